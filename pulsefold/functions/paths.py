@@ -11,8 +11,8 @@ from pulsefold.functions.columns import ColumnOrName, as_column, named
 # The folder id of a path too short to end in <short>/<watch>/<dataset>/<compound>/<file>.
 INVALID_FOLDER = "InvalidPINfolder"
 
-# Unicode white space, and the four ASCII separators that Python also counts as such.
-_BLANKS = r"[\p{IsWhite_Space}\x1c-\x1f]+"
+# All of Unicode's white space, which ends with the ideographic space.
+_BLANKS = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
 
 def is_grouped_path(path: ColumnOrName) -> Column:
@@ -36,7 +36,8 @@ def stem(path: ColumnOrName) -> Column:
 
 def watch_of(path: ColumnOrName) -> Column:
     """The watch whose folder holds an upload; null if the path is too short to name one."""
-    return F.when(F.size(F.split(path, "/")) >= 5, _part_from_end(path, 4))
+    has_five_parts = F.substring_index(path, "/", -4) != as_column(path)
+    return F.when(has_five_parts, _part_from_end(path, 4))
 
 
 def folder_id_of(path: ColumnOrName) -> Column:
@@ -46,7 +47,7 @@ def folder_id_of(path: ColumnOrName) -> Column:
 
 
 def strip_blanks(path: ColumnOrName) -> Column:
-    return F.regexp_replace(path, rf"^{_BLANKS}|{_BLANKS}\z", "")
+    return F.btrim(path, F.lit(_BLANKS))
 
 
 def parse_upload_path(path: ColumnOrName, run_time: datetime) -> list[Column]:

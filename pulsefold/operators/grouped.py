@@ -102,16 +102,9 @@ def minutes(
     minutes that follow it, so validating, clipping and filling share one pass and need no join
     to a spine.
     """
-    parts = tallies.select(
-        "*",
-        *named(
-            first_acc=_ACC_MINUTE,
-            last_acc=_ACC_MINUTE,
-            next_minute=f"lead(epoch_minute) OVER ({_IN_TIME_ORDER})",
-        ),
-    )
+    parts = tallies.selectExpr("*", f"{_ACC_MINUTE} AS first_acc", f"{_ACC_MINUTE} AS last_acc")
     dense = (
-        _with_findings(parts)
+        _with_findings(parts, f"lead(epoch_minute) OVER ({_IN_TIME_ORDER}) AS next_minute")
         .where("epoch_minute BETWEEN first_minute AND last_minute")
         .join(recordings.withColumn("pwid", resolve_pin("id_kind", "id_text")), "recording_id")
         .where(f"{_status(max_span)} = 'ok'")
@@ -145,7 +138,7 @@ def zero_fill_steps(has_steps: ColumnOrName, steps: ColumnOrName) -> Column:
     return null_absent_channel(has_steps, F.coalesce(steps, F.lit(0)))
 
 
-def _with_findings(parts: DataFrame) -> DataFrame:
+def _with_findings(parts: DataFrame, *in_same_pass: str) -> DataFrame:
     """Give every part of a recording what `_status` needs to know about the whole."""
     in_span = "epoch_minute BETWEEN first_minute AND last_minute"
     return parts.selectExpr(
@@ -153,6 +146,7 @@ def _with_findings(parts: DataFrame) -> DataFrame:
         f"min(first_acc) OVER ({_RECORDING}) AS first_minute",
         f"max(last_acc) OVER ({_RECORDING}) AS last_minute",
         f"bool_or(bad_times > 0) OVER ({_RECORDING}) AS bad_time",
+        *in_same_pass,
     ).selectExpr(
         "*", f"bool_or({_HR_IS_INFINITE} AND {in_span}) OVER ({_RECORDING}) AS infinite_hr"
     )

@@ -25,13 +25,6 @@ def newest_per_path(uploads: DataFrame) -> DataFrame:
     return first_per_group(uploads, ["path"], [F.desc("uploaded_at"), F.desc("file_id")])
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys and `group_size` of groups with over `limit` rows; None if there is no such group."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    crowded = materialize(sizes.where(f"group_size > {limit}"))
-    return None if crowded.isEmpty() else crowded
-
-
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -39,17 +32,17 @@ def by_group_size(
     large: Callable[[DataFrame], DataFrame],
     limit: int = GROUP_LIMIT,
 ) -> DataFrame:
-    """Give groups of up to `limit` rows to `small`, which may hold one in memory, and others to `large`.
+    """Give groups of up to `limit` rows to `small`, the others to `large`, and unite the results.
 
-    This suits iterative work: a small group iterates inside a task at no cost to the cluster, and
-    only the few large ones pay for a Spark job per iteration. Both must compute the same thing.
+    Both must compute the same thing. `small` may hold a group in memory, which is the fast way;
+    `large` may not, and is only called if there is a group for it. `rows` is read more than once.
     """
-    rows = materialize(rows)
-    crowded = crowded_groups(rows, keys, limit)
-    if crowded is None:
+    keys = list(keys)
+    crowded = materialize(rows.groupBy(*keys).count().where(f"count > {limit}"))
+    if crowded.isEmpty():
         return small(rows)
-    gathered = small(rows.join(crowded, list(keys), "left_anti"))
-    return gathered.unionByName(large(materialize(rows.join(crowded, list(keys), "left_semi"))))
+    gathered = small(rows.join(crowded, keys, "left_anti"))
+    return gathered.unionByName(large(rows.join(crowded, keys, "left_semi")))
 
 
 def spread(work: DataFrame, *keys: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Exact quantiles per group, with bounded memory however large a group is."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import named
-from pulsefold.operators.groups import GROUP_LIMIT, crowded_groups
+from pulsefold.operators.groups import GROUP_LIMIT, by_group_size
 from pulsefold.storage import materialize
 
 # For each result column, the column of doubles that it describes and the quantile, from 0 to 1.
@@ -21,28 +21,27 @@ def aggregate_with_quantiles(
     aggregates: Sequence[Column],
     quantiles: Quantiles,
     *,
-    sized_like: DataFrame | None = None,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
     """`groupBy(keys).agg(aggregates)`, followed by exact `quantiles` of finite or null values.
 
     A quantile q of n values is interpolated linearly at rank q(n-1), counting from 0. Groups of up
     to `group_limit` rows sort their values in an array; larger ones are never gathered, but
-    searched by histograms. Where `rows` is dear to compute, `sized_like` names a cheaper table
-    whose groups are at least as large, to tell the two kinds apart.
+    searched by histograms. Work that is dear and adds no rows to a group belongs in `derive`,
+    which runs only after the groups have been sized.
     """
     keys = list(keys)
-    crowded = crowded_groups(rows if sized_like is None else sized_like, keys, group_limit)
-    if crowded is None:
-        return _by_sorting(rows, keys, aggregates, quantiles, gather="true")
-
-    marked = rows.join(crowded, keys, "left")
-    summary = _by_sorting(marked, keys, aggregates, quantiles, gather="group_size IS NULL")
-    searched = _by_searching(rows.join(crowded, keys, "left_semi"), keys, quantiles)
-    return summary.join(searched, keys, "left").select(
-        F.coalesce(name, F.col("searched")[name]).alias(name) if name in quantiles else name
-        for name in summary.columns
-    )
+
+    def sort(small: DataFrame) -> DataFrame:
+        return _by_sorting(derive(small), keys, aggregates, quantiles)
+
+    def search(large: DataFrame) -> DataFrame:
+        large = materialize(derive(large))
+        summary = large.groupBy(*keys).agg(*aggregates)
+        return summary.join(_by_searching(large, keys, quantiles), keys, "left")
+
+    return by_group_size(rows, keys, sort, search, group_limit)
 
 
 def _interpolate(lower: str, upper: str, fraction: str) -> str:
@@ -50,13 +49,13 @@ def _interpolate(lower: str, upper: str, fraction: str) -> str:
 
 
 def _by_sorting(
-    rows: DataFrame, keys: list[str], aggregates: Sequence[Column], quantiles: Quantiles, gather: str
+    rows: DataFrame, keys: list[str], aggregates: Sequence[Column], quantiles: Quantiles
 ) -> DataFrame:
     arrays, results = {}, {}
     for name, (column, q) in quantiles.items():
         values = f"sorted_{column}"
         rank = f"{q}D * (size({values}) - 1)"
-        arrays[values] = f"sort_array(collect_list(if({gather}, {column}, NULL)))"
+        arrays[values] = f"sort_array(collect_list({column}))"
         results[name] = _interpolate(
             f"get({values}, int(floor({rank})))", f"get({values}, int(ceil({rank})))", f"{rank} % 1"
         )
@@ -65,7 +64,7 @@ def _by_sorting(
 
 
 def _by_searching(rows: DataFrame, keys: list[str], quantiles: Quantiles) -> DataFrame:
-    """Per group, the map `searched` from each quantile's name to its value."""
+    """Find the two values on either side of each quantile by narrowing a range around them."""
     series = [*keys, "measure"]
     columns = sorted({column for column, _ in quantiles.values()})
     values = materialize(
@@ -97,7 +96,7 @@ def _by_searching(rows: DataFrame, keys: list[str], quantiles: Quantiles) -> Dat
         targets.groupBy(*keys, "name", "fraction")
         .agg(*named(value=_interpolate("min(low)", "max(low)", "fraction")))
         .groupBy(*keys)
-        .agg(*named(searched="map_from_entries(collect_list(struct(name, value)))"))
+        .agg(*named(**{name: f"max(if(name = '{name}', value, NULL))" for name in quantiles}))
     )
 
 

@@ -26,7 +26,7 @@ def clipped_heart_rate_baseline(
 
     The clipping works on a histogram per wearer, so the samples are read only once.
     """
-    histograms = (
+    histograms = materialize(
         pulses(read_table(spark, data_dir, "grouped_samples"))
         .groupBy("recording_id", "value")
         .count()
@@ -128,6 +128,7 @@ def _clip_across_tasks(histograms: DataFrame) -> DataFrame:
             .selectExpr("*", f"{is_outlier('low')} OR {is_outlier('high')} AS has_outliers")
         )
 
+    histograms = materialize(histograms)
     state = describe(histograms.withColumn("rounds", F.lit(0)))
     while not state.where("has_outliers").isEmpty():
         state = describe(

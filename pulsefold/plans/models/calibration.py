@@ -26,7 +26,7 @@ def accelerometer_offsets(
     every reading by g toward the current offset, and takes the mean of where that ends up. The
     errors are the root mean square distance from the sphere, before and after.
     """
-    calm = (
+    calm = materialize(
         with_known_device(FLAT.read_minutes(spark, data_dir))
         .selectExpr("*", "sqrt(x * x + y * y + z * z) AS length")
         .where(f"step_count = 0 AND length > {GRAVITY} - 1 AND length < {GRAVITY} + 1")
@@ -59,6 +59,7 @@ def _fit(calm: pa.Table) -> pa.Table:
 
 def _fit_across_tasks(calm: DataFrame) -> DataFrame:
     """`_fit` as a loop of Spark jobs."""
+    calm = materialize(calm)
     squares = " + ".join(f"pow({axis} - offset_{axis}, 2)" for axis in AXES)
     error = f"sqrt(avg(pow(length - {GRAVITY}D, 2)))"
     moved = {

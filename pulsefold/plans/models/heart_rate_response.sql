@@ -1,4 +1,4 @@
-WITH minutes AS (FROM {{grouped_minutes}} WHERE pwid != 'InvalidPIN'),
+WITH minutes AS (SELECT * EXCLUDE (steps) FROM {{grouped_minutes}} WHERE pwid != 'InvalidPIN'),
 earlier AS (
     SELECT recording_id, m + lag_minutes AS m, lag_minutes, step_count AS steps
     FROM (SELECT *, unnest([0, 1, 2, 3]) AS lag_minutes FROM minutes)

@@ -42,13 +42,16 @@ def sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = timed(read_table(spark, data_dir, "flat_samples")).withColumn("channel", F.lit("flat"))
     samples = _sampled_channels(spark, data_dir).select(*_SERIES, "t")
     samples = samples.union(flat.select(*_SERIES, "t"))
-    intervals = with_neighbours(
-        samples.groupBy(*_SERIES, "t").count(),
-        _SERIES,
-        ["t"],
-        lambda window: {"seconds": F.col("t") - F.lag("t").over(window)},
-        block_width=3600,
-    )
+
+    def intervals(rows: DataFrame) -> DataFrame:
+        return with_neighbours(
+            rows.groupBy(*_SERIES, "t").count(),
+            _SERIES,
+            ["t"],
+            lambda window: {"seconds": F.col("t") - F.lag("t").over(window)},
+            block_width=3600,
+        )
+
     quantiles = {"median_interval": ("seconds", 0.5), "p95_interval": ("seconds", 0.95)}
     totals = named(
         samples="sum(count)",
@@ -56,7 +59,7 @@ def sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         max_interval="max(seconds)",
         rate_hz="try_divide(count(*) - 1, max(t) - min(t))",
     )
-    return aggregate_with_quantiles(intervals, _SERIES, totals, quantiles, sized_like=samples).select(
+    return aggregate_with_quantiles(samples, _SERIES, totals, quantiles, derive=intervals).select(
         *_SERIES, "samples", "times", *quantiles, "max_interval", "rate_hz"
     )
 

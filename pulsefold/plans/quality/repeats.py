@@ -29,8 +29,10 @@ def collapse_repeated_samples(
         samples.where(is_reading)
         .groupBy(*instant, "value")
         .count()
-        .withColumn("finite", finite_or_null("value"))
-        .groupBy(*instant)
+        .select("*", *named(finite=finite_or_null("value"), hour="floor(t / 3600)"))
+        # Keep an hour's readings together: readers of the table reduce them before they shuffle.
+        .repartition("recording_id", "hour")
+        .groupBy(*instant, "hour")
         .agg(
             *named(
                 copies="sum(count)",
@@ -38,6 +40,8 @@ def collapse_repeated_samples(
                 value="if(sum(count) = 1, max(value), avg(finite))",
             )
         )
+        .drop("hour")
+        .sortWithinPartitions(*instant)
     )
     cleaned = collapsed.unionByName(samples.where(~is_reading), allowMissingColumns=True)
     stored = write_table(cleaned, output_folder(spark, output_dir), "cleaned_grouped_samples")

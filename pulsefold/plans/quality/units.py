@@ -13,8 +13,9 @@ def acceleration_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gravity dominates the median magnitude, which is so about 1 in g, 10 in m/s2 and 1000 in mg.
     """
+    samples = accelerations(read_table(spark, data_dir, "flat_samples"))
     medians = aggregate_with_quantiles(
-        accelerations(read_table(spark, data_dir, "flat_samples")),
+        samples.select("recording_id", "magnitude"),
         ["recording_id"],
         named(samples="count(*)"),
         {"median_magnitude": ("magnitude", 0.5)},
