@@ -8,6 +8,7 @@ are only ever aggregated, never listed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsefold.operators.groups import join_back
 from pulsefold.storage import materialize
 
 
@@ -27,14 +28,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour instead, if that is lesser."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    linked = join_back(edges, least, ["root"], "left")
+    return linked.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all its lesser neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     return (
-        edges.join(least, "node")
+        join_back(edges, least, ["node"])
         .selectExpr("if(root = least, node, root) AS node", "least AS root")
         .distinct()
     )

@@ -37,7 +37,8 @@ def minute_rollup(samples: DataFrame) -> DataFrame:
     Samples without a usable time are gathered under a null epoch_minute, for validation to see.
     """
     means = {name: F.avg(nan_to_null(name)) for name in ("heart_rate", *AXES)}
-    return samples.groupBy("recording_id", floor_minute("t").alias("epoch_minute")).agg(
+    placed = samples.withColumn("epoch_minute", floor_minute("t"))
+    return placed.groupBy("recording_id", "epoch_minute").agg(
         *named(
             minute_samples="count(*)",
             bad_times=F.count_if(is_bad_time("t")),

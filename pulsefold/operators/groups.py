@@ -25,6 +25,20 @@ def newest_per_path(uploads: DataFrame) -> DataFrame:
     return first_per_group(uploads, ["path"], [F.desc("uploaded_at"), F.desc("file_id")])
 
 
+def join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a per-group summary in a way that lets Spark split a crowded group.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    nothing after it counts on their partitioning. A summary, being partitioned by its keys already,
+    would prevent that. Joining on a hash of the keys as well gives the join shuffles of its own.
+    """
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    joined = rows.select("*", key_hash).join(summary.select("*", key_hash), ["key_hash", *keys], how)
+    return joined.drop("key_hash")
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],

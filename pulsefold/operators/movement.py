@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import named
 from pulsefold.functions.numbers import finite_or_null, snap_to_zero
+from pulsefold.operators.groups import join_back
 from pulsefold.operators.readings import GRAVITY, accelerations, timed
 
 # From a slow stroll to a sprint, in cycles per minute.
@@ -28,7 +29,7 @@ def intensity(samples: DataFrame) -> DataFrame:
     rows = timed(accelerations(samples)).select(*_MINUTE, "magnitude")
     means = rows.groupBy(*_MINUTE).agg(F.avg("magnitude").alias("mean_magnitude"))
     return (
-        rows.join(means, _MINUTE)
+        join_back(rows, means, _MINUTE)
         .groupBy(*_MINUTE)
         .agg(
             *named(
@@ -61,8 +62,7 @@ def rhythm(samples: DataFrame, min_samples: int) -> DataFrame:
     )
     described = [*_MINUTE, "samples", "steps"]
     swings = (
-        rows.drop("steps")
-        .join(dense, _MINUTE)
+        join_back(rows.drop("steps"), dense, _MINUTE)
         .selectExpr(
             *described, "t - epoch_minute * 60 AS second", "magnitude - mean_magnitude AS swing"
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import named
-from pulsefold.operators.groups import GROUP_LIMIT, by_group_size
+from pulsefold.operators.groups import GROUP_LIMIT, by_group_size, join_back
 from pulsefold.storage import materialize
 
 # For each result column, the column of doubles that it describes and the quantile, from 0 to 1.
@@ -110,7 +110,7 @@ def _narrow(targets: DataFrame, values: DataFrame, series: list[str]) -> DataFra
                   floor((value - low) / (high - low) * {_HISTOGRAM_CELLS})) AS cell"""
     below = F.sum("n").over(Window.partitionBy(*target).orderBy("cell")) - F.col("n")
     return (
-        values.join(targets, series)
+        join_back(values, targets, series)
         .where("value BETWEEN low AND high")
         .groupBy(*target, "rank", F.expr(cell))
         .agg(*named(n="sum(n)", low="min(value)", high="max(value)"))

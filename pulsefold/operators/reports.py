@@ -7,6 +7,7 @@ from pulsefold.functions.clock import hour_labels
 from pulsefold.functions.columns import named
 from pulsefold.functions.identity import resolve_device_id, resolve_pin
 from pulsefold.functions.paths import flat_output_path, grouped_output_path, is_unsafe_output
+from pulsefold.operators.groups import join_back
 from pulsefold.storage import materialize
 
 # The messages that consumers of the reports match on, word for word.
@@ -79,7 +80,7 @@ def _grant_names(verdicts: DataFrame, path: str, unsafe: Column, **details: Colu
     )
     owners = claims.where("status = 'ok'").groupBy("output_file").agg(F.min("path").alias("owner"))
     return (
-        claims.join(owners, "output_file", "left")
+        join_back(claims, owners, ["output_file"], "left")
         .withColumn(
             "status", F.expr("if(status = 'ok' AND path != owner, 'duplicate_output', status)")
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.clock import minute_start
 from pulsefold.functions.columns import named
+from pulsefold.operators.groups import join_back
 from pulsefold.operators.intervals import points_in_intervals
 from pulsefold.plans.models.holdout import DEFAULT_TEST_FROM, is_held_out
 from pulsefold.plans.signals.movement import read_minutes_with_movement
@@ -83,8 +84,7 @@ def minute_labels(minutes: DataFrame, diary: DataFrame) -> DataFrame:
         *named(earliest="min(epoch_minute)", latest="max(epoch_minute)")
     )
     entries = (
-        diary.where("activity IS NOT NULL AND ended_at IS NOT NULL")
-        .join(spans, "recording_id")
+        join_back(diary.dropna(subset=["activity", "ended_at"]), spans, ["recording_id"])
         .selectExpr(
             "recording_id",
             "lower(trim(activity)) AS activity",

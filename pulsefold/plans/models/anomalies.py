@@ -46,7 +46,7 @@ def unusual_recordings(
 
     score = f"least(round(abs(value - usual) / spread, 2), {_MAX_SCORE}) AS score"
     oddest = (
-        values.join(norms, "reason")
+        values.join(F.broadcast(norms), "reason")
         .groupBy("recording_id")
         .agg(*named(oddest=f"max(struct({score}, reason, value, usual))"))
         .select("recording_id", "oddest.*")
@@ -54,7 +54,7 @@ def unusual_recordings(
     scored = materialize(
         recordings.drop(*TRAITS).join(oddest, "recording_id", "left").fillna({"score": 0.0})
     )
-    return scored.join(_ranks(scored), "score").select(*scored.columns, "rank")
+    return scored.join(F.broadcast(_ranks(scored)), "score").select(*scored.columns, "rank")
 
 
 def _traits(minutes: DataFrame) -> DataFrame:
@@ -74,6 +74,7 @@ def _traits(minutes: DataFrame) -> DataFrame:
 
 
 def _norms(values: DataFrame) -> DataFrame:
+    """One row per trait: its usual value and its spread."""
     quartiles = {"lower": ("value", 0.25), "usual": ("value", 0.5), "upper": ("value", 0.75)}
     least_spreads = ", ".join(f"'{name}', {least}D" for name, (_, least) in TRAITS.items())
     spread = f"greatest((upper - lower) / {_NORMAL_IQR}, map({least_spreads})[reason]) AS spread"
@@ -82,6 +83,6 @@ def _norms(values: DataFrame) -> DataFrame:
 
 
 def _ranks(scored: DataFrame) -> DataFrame:
-    """The rank of each score. Scores are rounded and capped, so at most 100,001 are sorted."""
+    """The rank of each score. Scores are rounded and capped, so there are at most 100,001."""
     ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     return scored.groupBy("score").count().select("score", (ahead + 1).alias("rank"))

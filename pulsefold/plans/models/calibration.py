@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold.functions.columns import named
 from pulsefold.layouts import FLAT
-from pulsefold.operators.groups import GROUP_LIMIT, by_group_size
+from pulsefold.operators.groups import GROUP_LIMIT, by_group_size, join_back
 from pulsefold.operators.readings import AXES, GRAVITY
 from pulsefold.operators.timeline import with_known_device
 from pulsefold.storage import materialize
@@ -70,7 +70,7 @@ def _fit_across_tasks(calm: DataFrame) -> DataFrame:
     }
 
     def against(offsets: DataFrame) -> DataFrame:
-        return calm.join(offsets, "deviceid").selectExpr("*", f"sqrt({squares}) AS length")
+        return join_back(calm, offsets, ["deviceid"]).selectExpr("*", f"sqrt({squares}) AS length")
 
     offsets = start = calm.selectExpr("deviceid", *(f"0D AS {name}" for name in _OFFSETS)).distinct()
     for _ in range(ITERATIONS):

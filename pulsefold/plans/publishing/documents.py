@@ -1,6 +1,6 @@
 """Publish each accepted recording as one named JSON document, and report what became of all.
 
-Documents go to `<layout>_documents/<output_file>` in the output folder, indented by two spaces, and
+Documents go to `documents/<layout>/<output_file>` in the output folder, indented by two spaces, and
 the report to the table `<layout>_run_report` beside them. A rerun overwrites both.
 """
 
@@ -136,7 +136,7 @@ def _prepare_decoded(
 def _write_files(layout: Layout, minutes: DataFrame, report: DataFrame, folder: str) -> DataFrame:
     """Write the documents that `report` names, and return it corrected for any that failed."""
     parts = indented_parts(minutes, report, layout.document)
-    refused = write_named_files(parts, f"{folder}/{layout.name}_documents", "recording_id")
+    refused = write_named_files(parts, f"{folder}/documents/{layout.name}", "recording_id")
     return mark_unwritable(report, refused)
 
 

@@ -7,6 +7,7 @@ from pulsefold.functions.clock import floor_minute, minute_start
 from pulsefold.functions.columns import named
 from pulsefold.functions.numbers import finite_or_null, nan_to_null
 from pulsefold.layouts import GROUPED
+from pulsefold.operators.groups import join_back
 from pulsefold.operators.readings import timed
 from pulsefold.sources.file_rows import SENSORS
 from pulsefold.sources.tables import read_table
@@ -27,11 +28,10 @@ END"""
 def sample_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every grouped sample under its fate: used in a published minute, or dropped and why."""
     alike = named(epoch_minute=floor_minute("t"), has_value=nan_to_null("value").isNotNull())
+    samples = read_table(spark, data_dir, "grouped_samples")
+    counts = samples.groupBy("recording_id", "channel", *alike).count()
     return (
-        read_table(spark, data_dir, "grouped_samples")
-        .groupBy("recording_id", "channel", *alike)
-        .count()
-        .join(GROUPED.read_verdicts(spark, data_dir), "recording_id", "left")
+        join_back(counts, GROUPED.read_verdicts(spark, data_dir), ["recording_id"], "left")
         .groupBy("recording_id", "channel", *named(fate=_FATE))
         .agg(F.sum("count").alias("samples"))
     )

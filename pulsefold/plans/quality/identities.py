@@ -7,6 +7,7 @@ from pulsefold.functions.columns import named
 from pulsefold.functions.identity import plain_pin, resolve_pin
 from pulsefold.functions.paths import INVALID_FOLDER, folder_id_of, strip_blanks, watch_of
 from pulsefold.operators.components import connected_components
+from pulsefold.operators.groups import join_back
 from pulsefold.operators.timeline import recording_wearers
 from pulsefold.sources.tables import read_table
 from pulsefold.storage import materialize
@@ -47,8 +48,8 @@ def linked_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
     )
     # Linking every pin to its watch's least pin connects as much as linking all pairs would.
-    leads = uses.groupBy("watch").agg(F.min("pwid").alias("lead"))
-    uses = materialize(uses.join(leads, "watch", "left"))
+    leads = uses.dropna(subset="watch").groupBy("watch").agg(F.min("pwid").alias("lead"))
+    uses = materialize(join_back(uses, leads, ["watch"], "left"))
     roots = connected_components(uses.selectExpr("pwid AS a", "lead AS b"))
 
     members = materialize(
@@ -60,4 +61,5 @@ def linked_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     families = members.groupBy("family").agg(
         *named(pins="count(*)", watches="sum(watches)", recordings="sum(recordings)")
     )
-    return members.select("pwid", "family").join(families, "family").select("pwid", *families.columns)
+    described = join_back(members.select("pwid", "family"), families, ["family"])
+    return described.select("pwid", *families.columns)

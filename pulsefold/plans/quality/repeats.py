@@ -7,7 +7,7 @@ from pulsefold.functions.clock import is_usable_time, minute_start
 from pulsefold.functions.columns import named
 from pulsefold.functions.numbers import finite_or_null
 from pulsefold.layouts import GROUPED
-from pulsefold.operators.groups import spread
+from pulsefold.operators.groups import join_back, spread
 from pulsefold.operators.timeline import with_known_wearer
 from pulsefold.sinks.tables import write_table
 from pulsefold.sources.tables import read_table
@@ -67,16 +67,19 @@ def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(original="min(recording_id)", copies="count(*)"))
         .where("copies > 1")
     )
-    return fingerprints.join(sets, ["samples", *sums]).select(
+    return join_back(fingerprints, sets, ["samples", *sums]).select(
         "recording_id", "original", "copies", "samples"
     )
 
 
-def overlapping_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_recordings(
+    spark: SparkSession, data_dir: str, pieces_per_task: int = 200
+) -> DataFrame:
     """List pairs of one wearer's recordings that publish the same minutes, and how they disagree.
 
     Recordings are cut into pieces of a clock hour, and a piece meets only the same wearer's pieces
-    of that hour. So the work follows the real overlaps and not the square of a wearer's files.
+    of that hour. So the work follows the real overlaps and not the square of a wearer's files. An
+    hour with more than `pieces_per_task`, as from a file copied many times, is shared among tasks.
     """
     pieces = materialize(
         with_known_wearer(GROUPED.read_minutes(spark, data_dir))
@@ -89,10 +92,16 @@ def overlapping_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    pieces = spread(pieces, "pwid", "hour")
+    crowds = pieces.groupBy("pwid", "hour").count().where("count > 1")
+    shared = join_back(pieces, crowds, ["pwid", "hour"])
+    slices = f"ceil(count / {pieces_per_task})"
+    meeting = ["pwid", "hour", "slice"]
+    ours = shared.selectExpr("*", f"pmod(xxhash64(recording_id), {slices}) AS slice")
+    theirs = shared.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS slice")
     common = (
-        pieces.alias("a")
-        .join(pieces.alias("b").hint("merge"), ["pwid", "hour"])
+        spread(ours, *meeting)
+        .alias("a")
+        .join(theirs.alias("b").hint("merge"), meeting)
         .where("a.recording_id < b.recording_id AND a.start <= b.end AND b.start <= a.end")
         .selectExpr(
             "a.recording_id AS recording_a",

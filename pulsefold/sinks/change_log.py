@@ -3,18 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsefold.operators.changes import row_changes
-from pulsefold.operators.groups import first_per_group
 from pulsefold.storage import finished_subfolders
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """A keyed table kept as one Parquet folder per batch of changes; a key's latest change wins.
+    """A keyed table kept as one Parquet folder per batch of changes.
 
+    A key's rows, one or many, are those of the latest batch that mentions the key.
     A write costs only as much as its changes, and writing a batch again overwrites that batch
     alone. This makes `foreachBatch`, which may repeat a batch, exactly-once. Readers ignore a
     batch until it is complete. With `compact_every`, a snapshot after that many batches spares
@@ -43,16 +43,20 @@ class ChangeLog:
         if within is not None:
             changes = changes.join(within, within.columns, "left_semi")
         if self.key and len(folders) > 1:
-            changes = first_per_group(changes, self.key, [F.desc("batch_id")])
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
+            changes = changes.select("*", age.alias("age")).where("age = 1").drop("age")
         return changes.where("NOT withdrawn").drop("batch_id", "withdrawn")
 
     def changed_keys(self, batch_id: int) -> DataFrame:
         """The keys that a batch inserted, updated or deleted."""
         return self._load([f"batch-{batch_id}"]).select(*self.key)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Insert or update `rows`, at most one per key, and return them as stored."""
-        self._write(rows.withColumn("withdrawn", F.lit(False)), batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int, withdrawn: str = "false") -> DataFrame:
+        """Make `rows` the rows of their keys, and return them as stored.
+
+        A row that meets the condition `withdrawn` only says that its key has no rows any more.
+        """
+        self._write(rows.selectExpr("*", f"{withdrawn} AS withdrawn"), batch_id)
         return self.read(batches=[batch_id])
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:

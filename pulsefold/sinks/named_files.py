@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 
 from pulsefold.storage import materialize, open_filesystem, qualified
 
+# Marks a file that is still being written, or whose executor was lost while writing it.
+DRAFT_SUFFIX = ".partial"
+
 # Errors that come from one file's name. Any other, such as a full disk, fails the task.
 _NAME_ERRORS = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EINVAL}
 
@@ -59,7 +62,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
 
 def _write_whole(filesystem: fs.FileSystem, path: str, chunks: Iterable[pa.Buffer]) -> None:
     folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.partial"
+    draft = f"{folder}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
     filesystem.create_dir(folder)
     try:
         with filesystem.open_output_stream(draft, compression=None) as stream:

@@ -112,11 +112,12 @@ def decode(
 
 def _outline(file) -> dict:
     root = next(iter(file.keys()), None)
-    datasets = FLAT_DATASETS | {key: f"{root}/{name}" for key, name in GROUPED_DATASETS.items()}
+    wanted = FLAT_DATASETS | {key: f"{root}/{name}" for key, name in GROUPED_DATASETS.items()}
+    found = {key: file[name] for key, name in wanted.items() if name in file}
     return {
         "root_group": root,
         "sensors": [channel for channel, name in SENSORS.items() if f"{root}/{name}" in file],
-        "lengths": {key: len(file[name]) for key, name in datasets.items() if name in file},
+        "lengths": {key: len(item) for key, item in found.items() if hasattr(item, "shape")},
         "pin": _attribute(file, PIN_ATTRIBUTE),
         "deviceid": _attribute(file, DEVICE_ATTRIBUTE),
     }

@@ -51,6 +51,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_feed(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+def read_feed(
+    spark: SparkSession, inbox: str, name: str, files_per_batch: int = 10_000
+) -> DataFrame:
     """Rows of the table `name` as a stream, from Parquet files that arrive beneath `inbox`."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(inbox, recursiveFileLookup=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsefold.sinks.change_log import ChangeLog
-from pulsefold.sources.tables import read_feed, read_table
+from pulsefold.sources.tables import read_feed, read_table, table_path
 from pulsefold.storage import finished_subfolders, output_folder
 
 # How often the tables that every batch consults get a snapshot.
@@ -56,19 +56,25 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def backfill(self, data_dir: str, deliveries: int = 3) -> None:
-        """Feed the job a stored table in `deliveries`, stopping and restarting between them.
+    def backfill(self, data_dir: str, batches: int = 3) -> None:
+        """Feed the job a stored table in several `batches`. If interrupted, it goes on from there.
 
-        Runs of rows are dealt out in turn, which keeps deliveries equally large however the table
-        is ordered. An interrupted backfill goes on where it stopped.
+        A table of many files is streamed where it lies. A batch cannot be less than a file, though,
+        so a table of few is dealt out into deliveries, with a stop and a restart after each.
         """
-        inbox = f"{self.folder}/backfill"
         rows = read_table(self.spark, data_dir, self.source)
-        run = f"hash(_metadata.file_name) + _metadata.row_index DIV {self.delivery_run}"
+        files_per_batch = len(rows.inputFiles()) // batches
+        if files_per_batch:
+            table = table_path(data_dir, self.source)
+            self.catch_up(read_feed(self.spark, table, self.source, files_per_batch))
+            return
+
+        inbox = f"{self.folder}/backfill"
         delivered = finished_subfolders(self.spark, inbox)
-        for number in range(deliveries):
+        turn = f"_metadata.row_index DIV {self.delivery_run} % {batches}"
+        for number in range(batches):
             if f"delivery-{number}" not in delivered:
-                delivery = rows.where(f"pmod({run}, {deliveries}) = {number}")
+                delivery = rows.where(f"{turn} = {number}")
                 delivery.write.parquet(f"{inbox}/delivery-{number}", mode="overwrite")
             self.catch_up(read_feed(self.spark, inbox, self.source))
 

@@ -39,7 +39,7 @@ class NewFiles(StreamJob):
         self.minutes = self._table(
             "minutes",
             f"path string, epoch_minute bigint, file_id bigint, {identity} string, {measures}",
-            ["path", "epoch_minute"],
+            ["path"],
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -56,15 +56,11 @@ class NewFiles(StreamJob):
         arrived = self._record(layout.verdicts(tallies, headers), batch_id)
         winners = self._winners(arrived, batch_id)
 
-        # All minutes of an upload are stored in the batch in which it arrived.
-        replaced = winners.select("replaces").dropna().distinct().collect()
-        stored = self.minutes.read(
-            within=winners.select("path"), batches=[row.replaces for row in replaced]
+        minutes = layout.minutes(tallies, headers, keep=["file_id"]).drop(layout.document.identity)
+        minutes = winners.join(minutes, "file_id", "left").select(
+            "path", "epoch_minute", "file_id", layout.document.identity, *layout.measures
         )
-        current = headers.join(winners, "file_id", "left_semi")
-        self.minutes.replace(stored, layout.minutes(tallies, current, ["path", "file_id"]), batch_id)
-
-        minutes = self.minutes.read(batches=[batch_id])
+        minutes = self.minutes.upsert(minutes, batch_id, withdrawn="epoch_minute IS NULL")
         parts = indented_parts(
             minutes.withColumnRenamed("file_id", "recording_id"),
             winners.withColumnRenamed("file_id", "recording_id"),
