@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key that differs: the key, the structs `old` and `new`, and the kind of change."""
+    """One row per key that differs: the key, the structs `old` and `new`, and its `change`."""
     values = F.struct(*(column for column in old.columns if column not in key))
     return (
         old.select(*key, values.alias("old"))

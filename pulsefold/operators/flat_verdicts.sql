@@ -1,5 +1,7 @@
 -- Flat headers with their device id and status.
-WITH out_of_range AS (SELECT recording_id FROM flat_samples WHERE NOT isnan(t) AND abs(t) > 9223372036),
+WITH out_of_range AS (
+    SELECT recording_id FROM flat_samples WHERE NOT isnan(t) AND abs(t) > 9223372036
+),
 nonfinite AS (
     SELECT recording_id FROM {{timed_flat_samples}} GROUP BY recording_id, m
     HAVING count(*) FILTER (NOT isnan(heart_rate)) = 0 OR bool_or(isinf(heart_rate) OR isinf(steps))

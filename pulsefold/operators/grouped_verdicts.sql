@@ -4,7 +4,9 @@ spans AS (
     SELECT recording_id, min(m) AS first_m, max(m) AS last_m
     FROM timed WHERE channel = 'acc' GROUP BY ALL
 ),
-out_of_range AS (SELECT recording_id FROM grouped_samples WHERE NOT isnan(t) AND abs(t) > 9223372036),
+out_of_range AS (
+    SELECT recording_id FROM grouped_samples WHERE NOT isnan(t) AND abs(t) > 9223372036
+),
 infinite AS (
     SELECT recording_id FROM timed JOIN spans USING (recording_id)
     WHERE channel = 'hr' AND isinf(value) AND m BETWEEN first_m AND last_m

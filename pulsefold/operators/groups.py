@@ -11,6 +11,9 @@ from pulsefold.storage import materialize
 # The most rows of one group that may be gathered into an array. Larger groups take another route.
 GROUP_LIMIT = 100_000
 
+# The most rows of keys and totals that are worth sending to every executor.
+BROADCAST_LIMIT = 100_000
+
 
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
@@ -35,8 +38,16 @@ def join_back(
     would prevent that. Joining on a hash of the keys as well gives the join shuffles of its own.
     """
     key_hash = F.xxhash64(*keys).alias("key_hash")
-    joined = rows.select("*", key_hash).join(summary.select("*", key_hash), ["key_hash", *keys], how)
-    return joined.drop("key_hash")
+    left, right = rows.select("*", key_hash), summary.select("*", key_hash)
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
+def broadcast_if_few(summary: DataFrame) -> DataFrame:
+    """Count a materialized summary, and have joins broadcast it if it is short enough.
+
+    Left to find that out as it runs, Spark would by then have shuffled the other side.
+    """
+    return F.broadcast(summary) if summary.count() <= BROADCAST_LIMIT else summary
 
 
 def by_group_size(
@@ -55,6 +66,7 @@ def by_group_size(
     crowded = materialize(rows.groupBy(*keys).count().where(f"count > {limit}"))
     if crowded.isEmpty():
         return small(rows)
+    crowded = broadcast_if_few(crowded)
     gathered = small(rows.join(crowded, keys, "left_anti"))
     return gathered.unionByName(large(rows.join(crowded, keys, "left_semi")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import named
-from pulsefold.operators.groups import GROUP_LIMIT, by_group_size, join_back
+from pulsefold.operators.groups import GROUP_LIMIT, broadcast_if_few, by_group_size, join_back
 from pulsefold.storage import materialize
 
 # For each result column, the column of doubles that it describes and the quantile, from 0 to 1.
@@ -74,7 +74,7 @@ def _by_searching(rows: DataFrame, keys: list[str], quantiles: Quantiles) -> Dat
         .agg(F.count("*").alias("n"))
     )
     wanted = ", ".join(f"('{name}', '{column}', {q}D)" for name, (column, q) in quantiles.items())
-    targets = (
+    targets = materialize(
         values.groupBy(*series)
         .agg(*named(n="sum(n)", low="min(value)", high="max(value)"))
         .selectExpr("*", f"inline(array({wanted})) AS (name, described, q)")
@@ -88,10 +88,8 @@ def _by_searching(rows: DataFrame, keys: list[str], quantiles: Quantiles) -> Dat
             "high",
         )
     )
-    while True:
+    while not targets.where("low < high").isEmpty():
         targets = materialize(_narrow(targets, values, series))
-        if targets.where("low < high").isEmpty():
-            break
     return (
         targets.groupBy(*keys, "name", "fraction")
         .agg(*named(value=_interpolate("min(low)", "max(low)", "fraction")))
@@ -110,7 +108,7 @@ def _narrow(targets: DataFrame, values: DataFrame, series: list[str]) -> DataFra
                   floor((value - low) / (high - low) * {_HISTOGRAM_CELLS})) AS cell"""
     below = F.sum("n").over(Window.partitionBy(*target).orderBy("cell")) - F.col("n")
     return (
-        join_back(values, targets, series)
+        join_back(values, broadcast_if_few(targets), series)
         .where("value BETWEEN low AND high")
         .groupBy(*target, "rank", F.expr(cell))
         .agg(*named(n="sum(n)", low="min(value)", high="max(value)"))

@@ -24,7 +24,7 @@ def with_minute_instant(rows: DataFrame) -> DataFrame:
 
 
 def heart_rates(samples: DataFrame) -> DataFrame:
-    """Grouped heart-rate samples with a finite value. A value of 0 means that no pulse was found."""
+    """Grouped heart-rate samples with a finite value, where 0 means that no pulse was found."""
     return samples.where("channel = 'hr'").where(is_finite("value"))
 
 

@@ -48,7 +48,7 @@ def combine_channels(*channels: DataFrame) -> DataFrame:
 
 
 def align_to_spine(spine: DataFrame, channel_minutes: DataFrame) -> DataFrame:
-    """Exactly the spine's minutes, with nulls where the channel has none. Nothing is carried over."""
+    """Exactly the spine's minutes, with nulls where the channel has none; no value carries over."""
     return spine.join(channel_minutes, MINUTE_KEY, "left")
 
 

@@ -51,7 +51,8 @@ def stitch(minutes: DataFrame) -> DataFrame:
 
 def device_timeline(minutes: DataFrame) -> DataFrame:
     """One row per watch and minute, from flat minutes. The least recording_id wins an overlap."""
-    return first_per_group(with_known_device(minutes), ["deviceid", "epoch_minute"], ["recording_id"])
+    known = with_known_device(minutes)
+    return first_per_group(known, ["deviceid", "epoch_minute"], ["recording_id"])
 
 
 def in_local_time(minutes: DataFrame, wearers: DataFrame, on: str = "pwid") -> DataFrame:

@@ -48,5 +48,6 @@ def ingest_hdf5_folder(
         )
 
     landed = across_layouts(land)
-    write_table(landed.where("decode_error IS NOT NULL").drop("samples"), folder, "unreadable_files")
+    unreadable = landed.where("decode_error IS NOT NULL").select("recording_id", "decode_error")
+    write_table(unreadable, folder, "unreadable_files")
     return landed

@@ -1,5 +1,6 @@
 WITH landed AS (
-    SELECT recording_id AS path FROM grouped_recordings UNION SELECT recording_id FROM flat_recordings
+    SELECT recording_id AS path FROM grouped_recordings
+    UNION SELECT recording_id FROM flat_recordings
 ),
 waiting AS (SELECT path FROM grouped_files UNION SELECT path FROM flat_files),
 paths AS (

@@ -70,7 +70,7 @@ def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("landed").isNotNull() | is_grouped_path("path"))
         .selectExpr(
             "path",
-            "CASE landed WHEN true THEN 'landed' WHEN false THEN 'waiting' ELSE 'missing' END state",
+            "nvl2(landed, if(landed, 'landed', 'waiting'), 'missing') AS state",
             "coalesce(announced, 0) AS announced",
             "last_announced",
         )

@@ -79,7 +79,8 @@ def heart_rate_response(
 
 def _clip_in_tasks(histograms: DataFrame) -> DataFrame:
     return histograms.groupBy("pwid").applyInArrow(
-        _clip, "pwid string, readings bigint, kept bigint, rounds int, mean double, deviation double"
+        _clip,
+        "pwid string, readings bigint, kept bigint, rounds int, mean double, deviation double",
     )
 
 

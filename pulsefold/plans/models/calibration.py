@@ -38,7 +38,8 @@ def accelerometer_offsets(
 
 def _fit_in_tasks(calm: DataFrame) -> DataFrame:
     results = ", ".join(f"{name} double" for name in _FIT)
-    return calm.groupBy("deviceid").applyInArrow(_fit, f"deviceid string, minutes bigint, {results}")
+    schema = f"deviceid string, minutes bigint, {results}"
+    return calm.groupBy("deviceid").applyInArrow(_fit, schema)
 
 
 def _fit(calm: pa.Table) -> pa.Table:
@@ -72,7 +73,8 @@ def _fit_across_tasks(calm: DataFrame) -> DataFrame:
     def against(offsets: DataFrame) -> DataFrame:
         return join_back(calm, offsets, ["deviceid"]).selectExpr("*", f"sqrt({squares}) AS length")
 
-    offsets = start = calm.selectExpr("deviceid", *(f"0D AS {name}" for name in _OFFSETS)).distinct()
+    start = calm.selectExpr("deviceid", *(f"0D AS {name}" for name in _OFFSETS)).distinct()
+    offsets = start
     for _ in range(ITERATIONS):
         offsets = materialize(against(offsets).groupBy("deviceid").agg(*named(**moved)))
     before = against(start).groupBy("deviceid").agg(*named(minutes="count(*)", error_before=error))

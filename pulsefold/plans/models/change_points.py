@@ -28,7 +28,7 @@ def heart_rate_change_points(
         return pd.Series(
             [
                 [
-                    {"start": at[a], "end": at[b - 1], "minutes": b - a, "heart_rate": bpm[a:b].mean()}
+                    dict(start=at[a], end=at[b - 1], minutes=b - a, heart_rate=bpm[a:b].mean())
                     for a, b in _segments(bpm, min_minutes, min_gain)
                 ]
                 for at, bpm in zip(minutes, rates, strict=True)

@@ -44,7 +44,9 @@ def minute_states(
             "recording_id", *named(minute=minute_start("epoch_minute"), **FEATURES)
         )
     )
-    scales = {name: f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation)" for name in FEATURES}
+    scales = {
+        name: f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation)" for name in FEATURES
+    }
     scaling = write_table(minutes.agg(*named(**scales)), folder, "state_scaling").first()
     points = minutes.withColumns(
         {
@@ -128,7 +130,7 @@ def _refine(points: DataFrame, borders: Centres) -> tuple[Centres, Centres]:
 
 
 def _regroup(points: DataFrame, centres: Centres, previous: Centres) -> tuple[Centres, float]:
-    """The mean of the points nearest each centre, and the share that `previous` placed elsewhere."""
+    """The mean of the points nearest each centre, and the share that `previous` put elsewhere."""
     mean = ", ".join(f"avg({name})" for name in FEATURES)
     groups = (
         points.selectExpr("*", f"{_nearest(centres)} AS state", f"{_nearest(previous)} AS before")

@@ -106,7 +106,9 @@ def load_published_documents(
     return _load(read_document_lines(spark, archive), folder)
 
 
-def load_document_folder(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+def load_document_folder(
+    spark: SparkSession, root: str, output_dir: str | None = None
+) -> DataFrame:
     """Load a folder tree of named JSON documents of both layouts as minute rows."""
     return _load(read_document_files(spark, root), output_folder(spark, output_dir))
 
@@ -120,7 +122,7 @@ def _load(texts: DataFrame, folder: str) -> DataFrame:
 def _prepare(
     layout: Layout, recordings: DataFrame, samples: DataFrame, path: str = "recording_id"
 ) -> tuple[DataFrame, DataFrame]:
-    """The minutes to publish and the report that names their files, from one scan of the samples."""
+    """The minutes to publish and the report that names their files, from one scan of samples."""
     tallies = materialize(layout.tally(samples))
     report = layout.report(layout.verdicts(tallies, recordings), path)
     return layout.minutes(tallies, recordings), report

@@ -10,7 +10,8 @@ totals AS (
         sum(heart_rate)::BIGINT AS heart_rate_sum, sum(step_count)::BIGINT AS step_sum
     FROM {{downsample_grouped}} GROUP BY ALL
 )
-SELECT recording_id AS path, status, pwid, first_hour, output_file, records, heart_rate_sum, step_sum,
+SELECT recording_id AS path, status, pwid, first_hour, output_file,
+    records, heart_rate_sum, step_sum,
     'Incomplete file ---- ' || CASE status
         WHEN 'missing_acc' THEN 'Missing ACC data from '
         WHEN 'missing_hr_data' THEN 'Found HR group, but HR data is empty in '

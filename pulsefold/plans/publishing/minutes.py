@@ -26,7 +26,7 @@ def downsample_grouped(
 
 
 def downsample_flat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write `flat_minutes`: mean heart rate, mean axes and summed steps for each observed minute."""
+    """Write `flat_minutes`: mean heart rate, mean axes and summed steps per observed minute."""
     return _downsample(FLAT, spark, data_dir, output_dir)
 
 

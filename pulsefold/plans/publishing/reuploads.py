@@ -14,7 +14,7 @@ from pulsefold.storage import materialize, output_folder
 def merge_reuploaded_minutes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each path's first accepted grouped upload, merge in its newest, and list the changes."""
+    """Store each path's first accepted grouped upload, merge in its newest, list the changes."""
     folder = output_folder(spark, output_dir)
     headers, samples = GROUPED.unpack(GROUPED.read(spark, data_dir, "files"))
     minutes = GROUPED.minutes(GROUPED.tally(samples), headers, ["file_id", "path", "uploaded_at"])
@@ -64,7 +64,9 @@ def merge_minutes(minutes: DataFrame, folder: str, merge_id: int) -> DataFrame:
     stored = table.read(before=merge_id, within=minutes.select("path").distinct())
     changes = materialize(row_changes(stored, minutes, table.key))
     table.apply(changes, merge_id)
-    sides = [f"{side}.{name} AS {side}_{name}" for name in GROUPED.measures for side in ("old", "new")]
+    sides = [
+        f"{side}.{name} AS {side}_{name}" for name in GROUPED.measures for side in ("old", "new")
+    ]
     return write_table(
         changes.selectExpr(*table.key, "change", *sides), folder, f"minute_changes_{merge_id}"
     )

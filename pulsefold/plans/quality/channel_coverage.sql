@@ -4,7 +4,7 @@ WITH minutes AS (
 ),
 gaps AS (
     SELECT *,
-        count(*) FILTER (heart_rate IS NULL) OVER (PARTITION BY recording_id, measured_so_far) AS gap
+        count(*) FILTER (heart_rate IS NULL) OVER (PARTITION BY recording_id, measured_so_far) gap
     FROM minutes
 )
 SELECT recording_id, min(minute) AS first_minute, max(minute) AS last_minute,

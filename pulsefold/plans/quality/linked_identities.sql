@@ -1,5 +1,6 @@
 WITH RECURSIVE uses AS (
-    SELECT pwid, string_split(recording_id, '/') AS parts, if(len(parts) >= 5, parts[-4], NULL) AS watch
+    SELECT pwid, string_split(recording_id, '/') AS parts,
+        if(len(parts) >= 5, parts[-4], NULL) AS watch
     FROM {{grouped_identities}} WHERE pwid != 'InvalidPIN'
 ),
 links AS (SELECT DISTINCT a.pwid AS here, b.pwid AS there FROM uses a JOIN uses b USING (watch)),

@@ -3,7 +3,8 @@ WITH grouped_samples AS (
     FROM {{first_channels}} WHERE sensor = 'Step_count' AND len(t) = len(readings)
 ),
 ordered AS (
-    SELECT *, lag(reading) OVER (PARTITION BY file_id, isfinite(reading) ORDER BY t, reading) AS prior
+    SELECT *,
+        lag(reading) OVER (PARTITION BY file_id, isfinite(reading) ORDER BY t, reading) AS prior
     FROM {{timed_grouped_samples}}
 )
 SELECT file_id, minute, count(*) AS counted_steps,

@@ -1,5 +1,7 @@
 WITH samples AS {{timed_grouped_samples}},
-steps AS (SELECT recording_id, t, count(*) AS steps FROM samples WHERE channel = 'step' GROUP BY ALL),
+steps AS (
+    SELECT recording_id, t, count(*) AS steps FROM samples WHERE channel = 'step' GROUP BY ALL
+),
 readings AS (
     SELECT recording_id, t, max(value) AS value
     FROM samples WHERE channel = 'hr' AND isfinite(value) GROUP BY ALL

@@ -9,7 +9,8 @@ efforts AS (
     FROM active GROUP BY recording_id, pwid, run HAVING count(*) >= 3
 ),
 rests AS (
-    SELECT recording_id, end_m, max(heart_rate) FILTER (m = end_m + 3 AND heart_rate > 0) AS recovered
+    SELECT recording_id, end_m,
+        max(heart_rate) FILTER (m = end_m + 3 AND heart_rate > 0) AS recovered
     FROM efforts JOIN minutes USING (recording_id)
     WHERE m - end_m BETWEEN 1 AND 3 AND step_count < 20
     GROUP BY ALL HAVING count(*) = 3

@@ -39,7 +39,7 @@ def movement_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movement_rhythm(spark: SparkSession, data_dir: str, min_samples: int = 300) -> DataFrame:
-    """Find the strongest rhythm of densely sampled minutes, to set beside the watch's step count."""
+    """Find the strongest rhythm of densely sampled minutes, as a check on their step count."""
     rhythms = with_minute_instant(rhythm(read_table(spark, data_dir, "flat_samples"), min_samples))
     return rhythms.selectExpr("* EXCEPT (steps)", "steps")
 

@@ -6,12 +6,15 @@ WITH dense AS (
 ),
 spectra AS (
     SELECT recording_id, minute, k, count(*) AS samples,
-        2 / count(*) * sqrt(sum(swing * cos(k * angle)) ** 2 + sum(swing * sin(k * angle)) ** 2) AS size,
+        sqrt(sum(swing * cos(k * angle)) ** 2 + sum(swing * sin(k * angle)) ** 2) * 2 / count(*)
+            AS size,
         coalesce(sum(steps) FILTER (isfinite(steps)), 0) AS steps
     FROM (SELECT *, unnest(generate_series(30, 240)) AS k FROM dense)
     GROUP BY ALL
 ),
-strongest AS (FROM spectra QUALIFY size >= max(size) OVER (PARTITION BY recording_id, minute) - 1e-9)
+strongest AS (
+    FROM spectra QUALIFY size >= max(size) OVER (PARTITION BY recording_id, minute) - 1e-9
+)
 SELECT recording_id, minute, samples, k::INT AS cycles_per_minute,
     if(size < 1e-9, 0, size) AS amplitude, steps
 FROM strongest

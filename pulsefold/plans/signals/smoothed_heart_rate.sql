@@ -1,5 +1,7 @@
 -- Follows the recurrence reading by reading, through each minute and the two hours before it.
-WITH readings AS (SELECT recording_id, m, minute, t, avg(value) AS value FROM {{timed_pulses}} GROUP BY ALL),
+WITH readings AS (
+    SELECT recording_id, m, minute, t, avg(value) AS value FROM {{timed_pulses}} GROUP BY ALL
+),
 minutes AS (
     SELECT recording_id, m, minute, list({t: t, level: value} ORDER BY t) AS own
     FROM readings GROUP BY ALL

@@ -89,19 +89,18 @@ def heart_rate_recovery(
     read `rest_minutes` later, provided that all of those stayed below `rest_steps`.
     """
     in_order = Window.partitionBy("recording_id").orderBy("epoch_minute")
-    resting = F.count_if(F.col("step_count") < rest_steps).over(in_order.rowsBetween(1, rest_minutes))
+    ahead = in_order.rowsBetween(1, rest_minutes)
+    rests = F.count_if(F.col("step_count") < rest_steps).over(ahead) == rest_minutes
     minutes = (
         GROUPED.read_minutes(spark, data_dir)
-        .selectExpr(
-            "*", "epoch_minute AS start", "epoch_minute AS end", "if(heart_rate > 0, heart_rate, NULL) peak"
-        )
-        .withColumn(
-            "recovered", F.when(resting == rest_minutes, F.lead("peak", rest_minutes).over(in_order))
-        )
+        .selectExpr("*", "if(heart_rate > 0, heart_rate, NULL) AS peak")
+        .withColumn("recovered", F.when(rests, F.lead("peak", rest_minutes).over(in_order)))
         .where(f"step_count >= {effort_steps}")
+        .selectExpr("*", "epoch_minute AS start", "epoch_minute AS end")
     )
     # Only an effort's last minute is followed by rest, so only it can have a recovered value.
-    efforts = merge_intervals(minutes, ["recording_id", "pwid"], 1, {"peak": F.max, "recovered": F.max})
+    totals = {"peak": F.max, "recovered": F.max}
+    efforts = merge_intervals(minutes, ["recording_id", "pwid"], 1, totals)
     return efforts.select(
         "recording_id",
         *named(last_minute=minute_start("end"), pwid="pwid", minutes="end - start + 1"),

@@ -3,7 +3,8 @@ WITH steps AS (
     FROM {{timed_grouped_samples}} WHERE channel = 'step'
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 5) OVER (PARTITION BY recording_id ORDER BY t) AS bout FROM steps
+    SELECT *, count(*) FILTER (pause > 5) OVER (PARTITION BY recording_id ORDER BY t) AS bout
+    FROM steps
 ),
 bouts AS (
     SELECT recording_id, min(t) AS start_t, max(t) AS end_t, count(*) AS steps

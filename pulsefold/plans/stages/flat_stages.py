@@ -12,9 +12,10 @@ from pulsefold.operators.readings import AXES, with_minute_instant
 
 
 def resolve_device_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each flat recording's stored device attribute beside the id that it is published under."""
+    """Show each flat recording's stored device attribute beside its published id."""
     recordings = FLAT.read(spark, data_dir, "recordings")
-    return recordings.select("recording_id", "id_kind", "id_text", FLAT.identify().alias("deviceid"))
+    deviceid = FLAT.identify().alias("deviceid")
+    return recordings.select("recording_id", "id_kind", "id_text", deviceid)
 
 
 def sample_times(spark: SparkSession, data_dir: str) -> DataFrame:

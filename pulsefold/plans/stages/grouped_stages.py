@@ -40,7 +40,8 @@ def combine_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_to_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the minutes that each grouped recording would publish if it were accepted."""
     samples = _samples(spark, data_dir)
-    sensors = GROUPED.read(spark, data_dir, "recordings").select("recording_id", "has_hr", "has_steps")
+    recordings = GROUPED.read(spark, data_dir, "recordings")
+    sensors = recordings.select("recording_id", "has_hr", "has_steps")
     spine = resample.minute_spine(samples, "acc").join(sensors, "recording_id")
     minutes = resample.align_to_spine(spine, _measures(samples)).select(
         *resample.MINUTE_KEY,
@@ -53,10 +54,11 @@ def align_to_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each accepted grouped recording's first minute, and its hour as reports and names spell it."""
+    """Give each accepted grouped recording's first minute, and both spellings of its hour."""
     first_hour, name_hour = hour_labels("epoch_minute")
     firsts = resample.first_minute(GROUPED.read_minutes(spark, data_dir))
-    return with_minute_instant(firsts.select("*", *named(first_hour=first_hour, name_hour=name_hour)))
+    labels = named(first_hour=first_hour, name_hour=name_hour)
+    return with_minute_instant(firsts.select("*", *labels))
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ WITH windows AS (
     QUALIFY count(*) OVER ten = 10
 ),
 days AS (
-    FROM windows QUALIFY row_number() OVER (PARTITION BY pwid, day ORDER BY resting, window_start) = 1
+    FROM windows
+    QUALIFY row_number() OVER (PARTITION BY pwid, day ORDER BY resting, window_start) = 1
 )
 SELECT *, avg(resting) OVER week AS baseline, count(*) OVER week AS baseline_days
 FROM days
 WINDOW week AS (
-    PARTITION BY pwid ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+    PARTITION BY pwid ORDER BY day
+    RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
 )

@@ -56,7 +56,8 @@ def sleep_periods(
         max_interruption + 1,
         {"pulse": F.min, "asleep": F.sum, "bouts": F.sum},
     )
-    main = first_per_group(periods.where(f"asleep >= {min_sleep}"), night, [F.desc("asleep"), "start"])
+    long_enough = periods.where(f"asleep >= {min_sleep}")
+    main = first_per_group(long_enough, night, [F.desc("asleep"), "start"])
     return main.select(
         *night,
         *named(

@@ -3,7 +3,8 @@ WITH flat AS (
     QUALIFY row_number() OVER (PARTITION BY deviceid, minute ORDER BY recording_id) = 1
 ),
 pairs AS (
-    SELECT pwid, g.heart_rate - flat.heart_rate AS d, g.step_count AS ours, flat.step_count AS theirs
+    SELECT pwid, g.heart_rate - flat.heart_rate AS d,
+        g.step_count AS ours, flat.step_count AS theirs
     FROM {{wearer_timeline}} g JOIN wearers USING (pwid) JOIN flat USING (deviceid, minute)
     WHERE g.heart_rate > 0 AND flat.heart_rate > 0
 )

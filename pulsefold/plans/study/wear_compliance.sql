@@ -6,7 +6,8 @@ expected AS (
     WHERE day >= enrolled_on AND (left_on IS NULL OR day <= left_on)
 ),
 lapses AS (
-    SELECT *, count(*) FILTER (NOT worn) OVER (PARTITION BY pwid, worn_so_far) AS lapse FROM expected
+    SELECT *, count(*) FILTER (NOT worn) OVER (PARTITION BY pwid, worn_so_far) AS lapse
+    FROM expected
 )
 SELECT pwid, site, count(day) AS expected_days, count(*) FILTER (worn) AS worn_days,
     worn_days / nullif(expected_days, 0) AS share, coalesce(max(lapse), 0) AS longest_lapse

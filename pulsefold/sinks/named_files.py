@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from pulsefold.storage import materialize, open_filesystem, qualified
+from pulsefold.storage import make_folder, materialize, open_filesystem, qualified
 
 # Marks a file that is still being written, or whose executor was lost while writing it.
 DRAFT_SUFFIX = ".partial"
@@ -30,6 +30,7 @@ def write_named_files(parts: DataFrame, folder: str, key: str) -> DataFrame:
 
     Returns the output_file and error of names that the file system refused.
     """
+    make_folder(parts.sparkSession, folder)
     uri = qualified(parts.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,9 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_daily_table(rows: DataFrame, folder: str, name: str, day: date | None = None) -> DataFrame:
+def write_daily_table(
+    rows: DataFrame, folder: str, name: str, day: date | None = None
+) -> DataFrame:
     """Store `rows` partitioned by their `day` column, and read the whole table back.
 
     Given a `day`, only that partition is rewritten, even if this leaves it empty. The rebalance

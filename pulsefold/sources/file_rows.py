@@ -59,7 +59,7 @@ def with_sensors(files: DataFrame) -> DataFrame:
         for channel, name in SENSORS.items()
     }
     return (
-        files.selectExpr("*", "if(open_error IS NULL, array_min(channels.root), NULL) AS root_group")
+        files.select("*", *named(root_group="nvl2(open_error, NULL, array_min(channels.root))"))
         .selectExpr("*", "filter(channels, e -> e.root = root_group) AS entries")
         .select("*", *named(**first_entries))
     )

@@ -145,8 +145,9 @@ def _read_slices(
 
     def read_arrays(file, wanted: dict) -> dict:
         start, stop = wanted["start"], min(wanted["start"] + slice_length, wanted["length"])
+        blank = np.full(stop - start, np.nan)
         return {
-            column: np.asarray(file[name][start:stop], float) if name else np.full(stop - start, np.nan)
+            column: np.asarray(file[name][start:stop], float) if name else blank
             for column, name in zip(columns, wanted["datasets"], strict=True)
         }
 

@@ -42,6 +42,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, hadoop_path = _hadoop_location(spark, path)
+    filesystem.mkdirs(hadoop_path)
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly under `folder` whose Spark write ran to its end."""
     filesystem, markers = _hadoop_location(spark, f"{folder}/*/_SUCCESS")

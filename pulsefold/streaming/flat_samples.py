@@ -131,5 +131,5 @@ def stream_flat_minutes(
 def stream_heart_rate_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Raise one alert per episode of high heart rate without steps; late samples can withdraw it."""
+    """Raise one alert per episode of high heart rate without steps; late samples can undo it."""
     return HeartRateAlerts(spark, output_dir).run(data_dir, inbox)

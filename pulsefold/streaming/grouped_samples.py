@@ -48,7 +48,8 @@ class GroupedMinutes(StreamJob):
         earlier = [row.arrival for row in history.select("arrival").distinct().collect()]
 
         tallies = self.tallies.read(within=touched, batches=[*earlier, batch_id])
-        minutes = grouped.minutes(grouped.add_tallies(tallies), self.recordings)
+        headers = self.recordings.join(touched, "recording_id", "left_semi")
+        minutes = grouped.minutes(grouped.add_tallies(tallies), headers)
         self.minutes.replace(
             self.minutes.read(within=touched, batches=earlier),
             minutes.withColumn("timestamp", iso_minute("epoch_minute")),

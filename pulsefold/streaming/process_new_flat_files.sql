@@ -1,4 +1,6 @@
-WITH flat_recordings AS (SELECT file_id AS recording_id, * EXCLUDE (path) FROM {{flat_file_manifest}}),
+WITH flat_recordings AS (
+    SELECT file_id AS recording_id, * EXCLUDE (path) FROM {{flat_file_manifest}}
+),
 flat_samples AS (SELECT * RENAME (file_id AS recording_id) FROM {{ingest_flat_files}}),
 newest AS (
     SELECT path, file_id FROM flat_files JOIN {{flat_verdicts}} USING (file_id)

@@ -1,5 +1,6 @@
 WITH high AS (
-    SELECT recording_id, minute, m - row_number() OVER (PARTITION BY recording_id ORDER BY m) AS run,
+    SELECT recording_id, minute,
+        m - row_number() OVER (PARTITION BY recording_id ORDER BY m) AS run,
         avg(heart_rate) FILTER (isfinite(heart_rate) AND heart_rate > 0) AS mean
     FROM {{timed_flat_samples}}
     GROUP BY recording_id, m, minute

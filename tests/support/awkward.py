@@ -4,6 +4,7 @@ import random
 from datetime import date, timedelta
 from itertools import accumulate
 
+from pulsefold.sources.file_rows import FLAT_DATASETS
 from tests.support.rows import (
     INF,
     NAN,
@@ -22,6 +23,7 @@ STARTS = [0, 0, 86_400 * 3, -T0 - 400, 1710053700 - T0, 1730613300 - T0, 1710046
 PAUSES = [0, 0.125, 4.875, 5, 5.125, 12, 20, 29.875, 30, 30.125]
 LONG_PAUSES = [60, 60.125, 240, 300, 300.125, 420, 3600, 3600.5]
 RATES = [0, 61, 70, 70.5, 71, 72, 80, 101, 101.015625, 125, 160]
+DIARY_SECONDS = [-60, 0, 90, 300, 2e11]
 MISSING = [None, NAN]
 BAD_TIMES = [INF, -INF, 1.7e12, -T0]
 
@@ -44,8 +46,8 @@ DEVICES = ["W1", "W1", "W1", "W2", "W3", "unknown", "", None]
 ZONES = ["America/New_York", "Australia/Adelaide", "local time", None, "+05:00"]
 OUTPUT_FILES = ["day.json", "out/day.json", "out/", "", "/abs.json", "a/../b.json", "..", "a..b/.."]
 OUTPUT_FOLDERS = ["out", "out", "out/", "", "/abs", "a/..", "a..b"]
-FOLDERS = ["/up/s/w{}/raw/site:1:1/", "up/s/w{}/raw/2/", "/w{}/b/c/", "w{}/b/c/", " /up/s//raw/x:/", ""]
-ENDINGS = [".h5", ".hdf5", ".hdf5", ".hdf5.b.hdf5", ".HDF5", ".h5\n", ".h5\u00a0", ".txt", "", "/", "."]
+FOLDERS = ["/up/s/w{}/raw/site:1:1/", "up/s/w{}/raw/2/", "/w{}/b/c/", "w{}/b/c/", " /s//r/x:/", ""]
+ENDINGS = ".h5|.hdf5|.hdf5|.hdf5.b.hdf5|.HDF5|.h5\n|.h5\u00a0|.txt||/|.".split("|")
 
 
 class Awkward(random.Random):
@@ -57,14 +59,15 @@ class Awkward(random.Random):
         return f"{folder}{self.choice(['', '', '.', '_', '..'])}{name}{self.choice(ENDINGS)}"
 
     def times(self, start: float, count: int, pauses: list) -> list:
-        steps = (self.sometimes(3 / (count + 30), LONG_PAUSES, self.choice(pauses)) for _ in range(count))
+        chance = 3 / (count + 30)
+        steps = (self.sometimes(chance, LONG_PAUSES, self.choice(pauses)) for _ in range(count))
         times = list(accumulate(steps, initial=start))[:count]
         if times and self.random() < 0.08:
             times[self.randrange(count)] = self.choice([*BAD_TIMES, start - 100])
         return [self.sometimes(0.02, MISSING, t) for t in times]
 
     def rates(self, count: int, missing: float = 0.05) -> list:
-        levels = accumulate(range(count), lambda bpm, _: self.sometimes(0.15, RATES, bpm), initial=125)
+        levels = accumulate([125, *range(count)], lambda bpm, _: self.sometimes(0.15, RATES, bpm))
         rates = [self.sometimes(missing, MISSING, bpm) for bpm in levels][:count]
         return [self.sometimes(0.1 / (count + 1), [INF, -INF], bpm) for bpm in rates]
 
@@ -89,7 +92,8 @@ class Awkward(random.Random):
             axes = (unit * (rest + self.randint(-sway, sway) / 64) for rest in (0, -1, 9.75))
             axes = (self.sometimes(0.01, [*MISSING, INF], axis) for axis in axes)
             steps = self.sometimes(stepping, [0.25, 1, 2.5, -7.75, *MISSING], 0)
-            rows.append(flat_sample(recording_id, t, bpm, self.sometimes(2e-4, [INF], steps), *axes))
+            steps = self.sometimes(2e-4, [INF], steps)
+            rows.append(flat_sample(recording_id, t, bpm, steps, *axes))
         return rows
 
     def faults(self, **odd) -> dict:
@@ -126,7 +130,7 @@ class Awkward(random.Random):
 
     def flat_upload(self, file_id: int) -> dict:
         rows = self.flat_rows("")
-        columns = {"timestamps": "t", "hr": "heart_rate", "steps": "steps", "x": "x", "y": "y", "z": "z"}
+        columns = {dataset.lower(): column for column, dataset in FLAT_DATASETS.items()}
         arrays = {name: [row[column] for row in rows] for name, column in columns.items()}
         faults = self.faults(**dict.fromkeys(columns, [None, [1.0]]))
         return self.upload(file_id, "deviceid", OUTPUT_FOLDERS) | arrays | faults
@@ -142,7 +146,8 @@ class Awkward(random.Random):
             uploaded_at=at(self.choice([0, 0.001, 83_000, 200_000])),
             has_hr=self.random() > 0.1,
             has_steps=self.random() > 0.1,
-            **self.faults(decode_error=["", "x"], root_group=[None], **dict.fromkeys(flags, [False])),
+            **self.faults(decode_error=["", "x"], root_group=[None]),
+            **self.faults(**dict.fromkeys(flags, [False])),
         )
 
     def flat_recording(self, recording_id: str) -> dict:
@@ -171,7 +176,7 @@ class Awkward(random.Random):
             "label_id": label_id,
             "recording_id": sample["recording_id"],
             "started_at": at(start + self.choice([0, 0, 0.001])),
-            "ended_at": self.sometimes(0.1, [None], at(start + self.choice([-60, 0, 90, 300, 2e11]))),
+            "ended_at": self.sometimes(0.1, [None], at(start + self.choice(DIARY_SECONDS))),
             "activity": self.choice(["rest", "rest", " Rest ", "WALK", None]),
         }
 
@@ -196,7 +201,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     for files in (grouped_files, flat_files):
         for upload in odd.sample(files, 25):
             upload["path"] = odd.choice(files)["path"]
-    announced = [*grouped_ids[5:], *flat_ids[5:], *(odd.path(number) for number in range(30)), ".h5"]
+    announced = [*grouped_ids[5:], *flat_ids[5:], *map(odd.path, range(30)), ".h5"]
     uploads = [
         notice(number, path, odd.choice([0, 120, 172_800, 172_920]), odd.choice([0, None, 512]))
         for number, path in enumerate(odd.choices(announced, k=220), start=1000)

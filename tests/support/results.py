@@ -21,6 +21,8 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for table in SCHEMAS:
             connection.read_parquet(table_path(data_dir, table)).create_view(table)
         return connection.sql(statement).to_arrow_table()

@@ -25,7 +25,7 @@ def files_in(folder: Path) -> dict[str, str]:
 @pytest.mark.parametrize(
     ("layout", "export"), [("grouped", export_grouped_documents), ("flat", export_flat_documents)]
 )
-def test_files_are_the_documents_indented_under_their_names(spark, awkward, tmp_path, layout, export):
+def test_files_are_the_documents_indented(spark, awkward, tmp_path, layout, export):
     documents = tuples(export(spark, awkward, str(tmp_path)), "output_file", "document")
     assert files_in(tmp_path / "documents" / layout) == {
         name: json.dumps(json.loads(document), indent=2, ensure_ascii=False)
@@ -115,7 +115,8 @@ def test_unsound_documents_are_quarantined(spark, tmp_path):
 
     minutes = load_document_folder(spark, str(root), str(tmp_path))
     assert tuples(minutes, "layout", "device_id", "heart_rate") == [("flat", "", 70)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/document_quarantine.parquet"), "path", "fault") == [
+    quarantine = spark.read.parquet(f"{tmp_path}/document_quarantine.parquet")
+    assert tuples(quarantine, "path", "fault") == [
         ("cut.json", "unparsable"),
         ("mistyped.json", "unparsable"),
         ("nameless.json", "no_identity"),

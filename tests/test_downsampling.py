@@ -18,13 +18,14 @@ from tests.support.rows import INF, NAN, flat_header, flat_sample, grouped_heade
 
 DAY = 86_400
 ACC = [250, 10, 70]
-HR = [(-5, 200), (2, 70), (59.875, 71), (60, 71), (90, 72), (185, NAN), (190, 80), (299, 90), (300, 200)]
+HR = {-5: 200, 2: 70, 59.875: 71, 60: 71, 90: 72, 185: NAN, 190: 80, 299: 90, 300: 200}
 STEPS = [-1, 61, 61, 119, 200, 305]
 
 
 def test_grouped_minutes_cover_the_accelerometer_span(spark, tables):
     data = tables(
-        grouped_recordings=[grouped_header("a")], grouped_samples=grouped_samples("a", ACC, HR, STEPS)
+        grouped_recordings=[grouped_header("a")],
+        grouped_samples=grouped_samples("a", ACC, HR.items(), STEPS),
     )
     assert tuples(downsample_grouped(spark, data), "timestamp", "heart_rate", "step_count") == [
         ("2024-01-01T00:58:00Z", 70, 0),
@@ -119,7 +120,9 @@ def test_each_flat_fault_is_named(spark, tables):
     ]
     data = tables(
         flat_recordings=[flat_header(f"r{n}", **case[1]) for n, case in enumerate(cases)],
-        flat_samples=[flat_sample(f"r{n}", *row) for n, case in enumerate(cases) for row in case[2]],
+        flat_samples=[
+            flat_sample(f"r{n}", *row) for n, (*_, rows) in enumerate(cases) for row in rows
+        ],
     )
     expected = [(f"r{n}", status, len(rows)) for n, (status, _, rows) in enumerate(cases)]
     assert tuples(validate_flat(spark, data)) == expected

@@ -57,7 +57,8 @@ def test_wearer_counts_are_close_and_minute_counts_exact(spark, data_dir):
 
 def test_sleep_is_told_from_rest_and_from_a_watch_on_the_table(spark, tables):
     asleep, resting, walking, taken_off = (52, 0, 0.03), (70, 0, 0.5), (90, 9, 2), (0, 0, 0)
-    night = [(resting, 60), (asleep, 120), (walking, 10), (asleep, 200), (resting, 60), (asleep, 30)]
+    night = [(resting, 60), (asleep, 120), (walking, 10), (asleep, 200)]
+    night += [(resting, 60), (asleep, 30)]
     nights = {"sleeper": (night, 1), "in mg": (night, 102), "table": ([(taken_off, 400)], 1)}
     # 22:00 in New York on the last evening of 2023.
     evening = 2 * 3600 + 120
@@ -67,7 +68,7 @@ def test_sleep_is_told_from_rest_and_from_a_watch_on_the_table(spark, tables):
         minutes = (state for state, length in phases for _ in range(length))
         for minute, (bpm, steps, sway) in enumerate(minutes):
             samples += [
-                flat_sample(name, evening + 60 * minute + 30 + side, bpm, steps, z=unit * (9.8 + side * sway))
+                flat_sample(name, evening + 60 * minute, bpm, steps, z=unit * (9.8 + side * sway))
                 for side in (-1, 1)
             ]
     wearer = {"time_zone": "America/New_York", "enrolled_on": date(2023, 1, 1)}

@@ -122,9 +122,11 @@ def test_upload_paths(apply):
 
 
 def test_output_names(apply):
-    grouped = apply(paths.grouped_output_path, ["out/day.json", "d"], ["4711", ""], [FIRST_MINUTE] * 2)
+    minutes = [FIRST_MINUTE] * 2
+    grouped = apply(paths.grouped_output_path, ["out/day.json", "d"], ["4711", ""], minutes)
     assert grouped == ["out/4711_20240101-000000_day.json", "_20240101-000000_d"]
-    flat = apply(paths.flat_output_path, ["in/a.hdf5.b.hdf5", "c.HDF5", "d.hdf5"], ["out", "o/", ""])
+    inputs = ["in/a.hdf5.b.hdf5", "c.HDF5", "d.hdf5"]
+    flat = apply(paths.flat_output_path, inputs, ["out", "o/", ""])
     assert flat == ["out/a.json.b.json", "o/c.HDF5", "d.json"]
 
 

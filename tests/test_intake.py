@@ -29,7 +29,7 @@ def without(datasets: dict, name: str) -> dict:
 
 @pytest.fixture(scope="module")
 def landed(spark, tmp_path_factory):
-    """The output folder and the summary of a tree of sound and broken files, read in tiny slices."""
+    """The output folder and summary of a tree of sound and broken files, read in tiny slices."""
     root, output = tmp_path_factory.mktemp("tree"), str(tmp_path_factory.mktemp("landed"))
     sound = grouped_datasets(acc=range(7), hr=[(0, 70), (1, NAN), (2, 72), (3, 73)], step=[])
     files = {
@@ -77,7 +77,8 @@ def test_landed_tables_feed_validation(spark, landed):
         ("f.h5", "unreadable"),
         ("up/site:1:7/_a:1.h5", "ok"),
     ]
-    assert tuples(FLAT.read_verdicts(spark, folder), "recording_id", "status", "missing_dataset") == [
+    flat = FLAT.read_verdicts(spark, folder)
+    assert tuples(flat, "recording_id", "status", "missing_dataset") == [
         ("up/g.hdf5", "ok", None),
         ("up/h.hdf5", "missing_dataset", "Y"),
         ("up/i.hdf5", "length_mismatch", None),
@@ -110,7 +111,8 @@ def test_a_missing_decoder_fails_the_job_and_blames_no_file(spark, tmp_path):
 
 
 def test_a_folder_becomes_documents(spark, tmp_path):
-    write_stand_in(tmp_path / "in/x/a.h5", grouped_datasets([0], [(0, 70.5)], [1, 2]), pin=("str", "7"))
+    grouped = grouped_datasets([0], [(0, 70.5)], [1, 2])
+    write_stand_in(tmp_path / "in/x/a.h5", grouped, pin=("str", "7"))
     write_stand_in(tmp_path / "in/x/b.hdf5", flat_datasets([0, 1]))
     report = hdf5_folder_to_json(spark, f"{tmp_path}/in", f"{tmp_path}/out", StandInFile)
     assert tuples(report, "layout", "output_file") == [

@@ -54,9 +54,11 @@ def test_calibration_gives_the_same_across_tasks(spark, study):
 
 def brute_force_phases(rows: list[tuple[int, int]]) -> list[list]:
     def cost(part):
-        return sum(bpm**2 for _, bpm in part) - Fraction(sum(bpm for _, bpm in part) ** 2, len(part))
+        rates = [bpm for _, bpm in part]
+        return sum(bpm**2 for bpm in rates) - Fraction(sum(rates) ** 2, len(rates))
 
-    gains = {cut: cost(rows) - cost(rows[:cut]) - cost(rows[cut:]) for cut in range(3, len(rows) - 2)}
+    cuts = range(3, len(rows) - 2)
+    gains = {cut: cost(rows) - cost(rows[:cut]) - cost(rows[cut:]) for cut in cuts}
     cut = max(gains, key=gains.get, default=None)
     if cut is None or gains[cut] <= 500:
         return [rows] if rows else []
@@ -91,7 +93,8 @@ def test_the_classifier_beats_the_commonest_label_and_reruns_agree(spark, study,
     labelled = tuples(result.where("label IS NOT NULL"), "label", "predicted")
     accuracy = np.mean([label == predicted for label, predicted in labelled])
     assert 1 - accuracy <= 0.5 * np.mean([label != "rest" for label, _ in labelled])
-    report = dict(tuples(spark.read.parquet(f"{tmp_path}/activity_accuracy.parquet"), "label", "accuracy"))
+    stored = spark.read.parquet(f"{tmp_path}/activity_accuracy.parquet")
+    report = dict(tuples(stored, "label", "accuracy"))
     assert report[None] == pytest.approx(accuracy)
     assert PipelineModel.load(f"{tmp_path}/activity_model").stages
     assert tuples(activity_classifier(spark, study)) == tuples(result)

@@ -63,15 +63,19 @@ def test_intervals_merge_across_blocks(series, points, block_width):
 
 
 def test_a_run_can_last_for_weeks(spark):
-    minutes = spark.range(-5, 40_000).where("id != 30000").selectExpr("1 AS k", "id AS epoch_minute")
-    assert tuples(minute_runs(minutes, ["k"])) == [(1, -5, 29_999, 30_005), (1, 30_001, 39_999, 9999)]
+    minutes = spark.range(-5, 40_000).selectExpr("1 AS k", "id AS epoch_minute")
+    runs = minute_runs(minutes.where("epoch_minute != 30000"), ["k"])
+    assert tuples(runs) == [(1, -5, 29_999, 30_005), (1, 30_001, 39_999, 9999)]
 
 
 def test_range_join_pairs_each_point_once(spark, series, points):
     spans = [(300, -35, 20), (300, 0, 0), (300, 10, 90), (40, -200, 200), (7, 0, 3)]
     intervals = spark.createDataFrame(spans, "k int, start bigint, end bigint")
     pairs = tuples(points_in_intervals(intervals, series, ["k"], "t", block_width=10))
-    expected = [(*span, t) for span in spans for k, t in points if k == span[0] and span[1] <= t <= span[2]]
+    expected = [
+        (k, start, end, t) for k, start, end in spans for t in range(start, end + 1)
+        if (k, t) in points
+    ]
     assert [pair for pair in pairs if pair[-1] is not None] == sorted(expected)
     assert (7, 0, 3, None) in pairs
 

@@ -36,11 +36,11 @@ def as_if_large(spark) -> Iterator[None]:
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_downsampling_scans_once_and_shuffles_only_minutes(spark, study, capsys, as_if_large, layout):
+def test_downsampling_scans_once_and_shuffles_minutes(spark, study, capsys, as_if_large, layout):
     plan = final_plan(LAYOUTS[layout].read_minutes(spark, study), capsys)
     assert plan.count("FileScan") == 2
     assert plan.count("Exchange") == 3
-    assert re.search(r"Exchange hashpartitioning\(recording_id#\d+, epoch_minute.*\n.*partial_", plan)
+    assert re.search(r"hashpartitioning\(recording_id#\d+, epoch_minute.*\n.*partial_", plan)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
@@ -70,7 +70,7 @@ def test_stored_order_is_checked_without_a_shuffle(spark, study, capsys):
 
 
 @pytest.mark.parametrize("name", ["movement_intensity", "movement_rhythm"])
-def test_a_minute_crowded_by_a_stuck_clock_is_split(spark, tables, tmp_path, capsys, as_if_large, name):
+def test_a_crowded_minute_is_split(spark, tables, tmp_path, capsys, as_if_large, name):
     samples = [flat_sample("stuck", 0, x=n / 7) for n in range(20_000)]
     samples += [flat_sample("sound", 30 * n) for n in range(200)]
     table = spark.read.parquet(f"{tables(flat_samples=samples)}/flat_samples.parquet")

@@ -18,7 +18,7 @@ from tests.support.rows import NAN, at, flat_sample, grouped_samples
 
 
 @pytest.mark.parametrize(("data", "block_seconds"), [("awkward", 45), ("study", 3600)])
-def test_segments_keep_the_error_and_cannot_be_merged(spark, request, tmp_path, data, block_seconds):
+def test_segments_keep_the_error_and_cannot_merge(spark, request, tmp_path, data, block_seconds):
     data_dir = request.getfixturevalue(data)
     rows = tuples(compress_heart_rate(spark, data_dir, str(tmp_path), block_seconds=block_seconds))
     readings = run_sql(

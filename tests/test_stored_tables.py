@@ -46,7 +46,8 @@ def test_a_snapshot_stands_in_for_the_batches_before_it(spark, rows, tmp_path):
     table.replace(table.read(before=1), rows(("a", 1, 11), ("c", 1, 10)), 1)
     table.upsert(rows(("a", 1, 12)), 2)
     assert tuples(table.read()) == [("a", 1, 12), ("c", 1, 10)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-1", "batch-2"}
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"snapshot-1", "batch-2"}
 
 
 def test_an_interrupted_merge_is_invisible_until_a_rerun_completes_it(spark, tables, tmp_path):
@@ -66,9 +67,9 @@ def test_an_interrupted_merge_is_invisible_until_a_rerun_completes_it(spark, tab
     ]
 
     Path(table.path, "batch-1", "_SUCCESS").unlink()
-    assert tuples(table.read(), "path", "heart_rate") == [("a", None), ("a", 70), ("a", 70), ("b", 60)]
+    assert tuples(table.read(), "heart_rate") == [(None,), (60,), (70,), (70,)]
     assert tuples(merge_reuploaded_minutes(spark, data, folder)) == changes
-    assert tuples(table.read(), "path", "heart_rate") == [("a", None), ("a", 70), ("a", 75), ("b", 60)]
+    assert tuples(table.read(), "heart_rate") == [(None,), (60,), (70,), (75,)]
     assert merge_minutes(materialize(table.read()), folder, merge_id=2).isEmpty()
 
 

@@ -112,7 +112,7 @@ def test_flat_minutes_are_corrected_and_untimed_rows_quarantined(spark, output,
 
 def test_late_samples_raise_shorten_and_withdraw_alerts(spark, output, deliver):
     job = HeartRateAlerts(spark, output)
-    high = {"joined": [0, 2], "shortened": [0, 1, 2, 3], "undone": [0, 1, 2], "untouched": [0, 1, 2]}
+    high = {"joined": [0, 2], "shortened": range(4), "undone": range(3), "untouched": range(3)}
     first = [flat_sample(name, 60 * minute, 130) for name in high for minute in high[name]]
     assert deliver(job, first).count() == 3
     late = [
