@@ -20,6 +20,19 @@ def json_string(text: ColumnOrName) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
+def json_ascii_string(text: ColumnOrName) -> Column:
+    """A quoted string in printable ASCII, which reads the same under any encoding."""
+
+    def escape(character: Column) -> Column:
+        short = F.regexp_extract(json_string(character), '"(.*)"', 1)
+        units = F.translate(F.hex(F.encode(character, "UTF-16BE")), "ABCDEF", "abcdef")
+        long = F.regexp_replace(units, "....", r"\\u$0")
+        return F.when(character.rlike(r"[ -~\x08\f\n\r\t]"), short).otherwise(long)
+
+    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    return F.concat(F.lit('"'), F.array_join(F.transform(characters, escape), ""), F.lit('"'))
+
+
 def json_integer(number: ColumnOrName) -> Column:
     return F.coalesce(as_column(number).cast("string"), F.lit("null"))
 

@@ -16,7 +16,7 @@ from pulsefold.operators import flat, grouped
 from pulsefold.operators.documents import FLAT_DOCUMENT, GROUPED_DOCUMENT, DocumentFormat
 from pulsefold.operators.reports import flat_report, grouped_report
 from pulsefold.sources.file_rows import flat_manifest, grouped_manifest, scan_flat, scan_grouped
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 
 
 @dataclass(frozen=True)
@@ -34,21 +34,21 @@ class Layout:
     document: DocumentFormat
     measures: dict[str, str]  # the published columns of a minute, with their types
 
-    def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, data: Tables, table: str) -> DataFrame:
         """This layout's table of `files`, `recordings` or `samples`."""
-        return read_table(spark, data_dir, f"{self.name}_{table}")
+        return read_table(spark, data, f"{self.name}_{table}")
 
-    def read_verdicts(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The headers in `data_dir`, each with its status and number of samples."""
-        tallies = self.screen(self.read(spark, data_dir, "samples"))
-        return self.verdicts(tallies, self.read(spark, data_dir, "recordings"))
+    def read_verdicts(self, spark: SparkSession, data: Tables) -> DataFrame:
+        """The headers in `data`, each with its status and number of samples."""
+        tallies = self.screen(self.read(spark, data, "samples"))
+        return self.verdicts(tallies, self.read(spark, data, "recordings"))
 
     def read_minutes(
-        self, spark: SparkSession, data_dir: str, keep: Sequence[str] = ()
+        self, spark: SparkSession, data: Tables, keep: Sequence[str] = ()
     ) -> DataFrame:
-        """The minutes of the accepted recordings in `data_dir`, with the header columns `keep`."""
-        tallies = self.tally(self.read(spark, data_dir, "samples"))
-        return self.minutes(tallies, self.read(spark, data_dir, "recordings"), keep)
+        """The minutes of the accepted recordings in `data`, with the header columns `keep`."""
+        tallies = self.tally(self.read(spark, data, "samples"))
+        return self.minutes(tallies, self.read(spark, data, "recordings"), keep)
 
     def unpack(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Headers and samples of uploads. A path can come twice, so recording_id is the file_id."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.clock import iso_minute
 from pulsefold.functions.columns import named
 from pulsefold.functions.json_text import (
+    json_ascii_string,
     json_decimal,
     json_integer,
     json_object,
@@ -34,9 +35,10 @@ class DocumentFormat:
     record: Callable[[], dict]
 
     def shape(self, data: list[Column]) -> dict:
+        """A document around the entries `data`, taking its identity from `quoted_identity`."""
         units = {**UNITS, "acceleration": self.acceleration_unit}
         return {
-            self.identity: json_string(self.identity),
+            self.identity: F.col("quoted_identity"),
             "device": DEVICE_NAME,
             "metadata": {"version": FORMAT_VERSION, "units": units},
             "data": data,
@@ -52,12 +54,13 @@ def _record(**nested: dict) -> dict:
     }
 
 
-def _record_with_acceleration() -> dict:
+def nest_acceleration() -> dict:
+    """A minute's record with its three axes under one key."""
     return _record(acceleration={axis: json_decimal(axis) for axis in AXES})
 
 
 GROUPED_DOCUMENT = DocumentFormat("pwid", "mg", _record)
-FLAT_DOCUMENT = DocumentFormat("deviceid", "m/s2", _record_with_acceleration)
+FLAT_DOCUMENT = DocumentFormat("deviceid", "m/s2", nest_acceleration)
 
 
 def order_records(minutes: DataFrame, record: Column) -> DataFrame:
@@ -71,7 +74,7 @@ def compact_documents(minutes: DataFrame, report: DataFrame, form: DocumentForma
     records = order_records(minutes, json_object(form.record()))
     document = json_object(form.shape([F.concat_ws(",", "data")]))
     return (
-        _published(report, form)
+        _published(report, json_string(form.identity))
         .join(records, "recording_id", "left")
         .select("recording_id", "output_file", document.alias("document"))
     )
@@ -93,8 +96,8 @@ def indented_parts(minutes: DataFrame, report: DataFrame, form: DocumentFormat)
         F.nvl2("following", F.lit(""), closing),
     )
     return (
-        _published(report, form)
-        .join(minutes.drop(form.identity), "recording_id", "left")
+        _published(report, json_ascii_string(form.identity))
+        .join(minutes, "recording_id", "left")
         .select(
             "*",
             *named(
@@ -113,7 +116,10 @@ def indented_parts(minutes: DataFrame, report: DataFrame, form: DocumentFormat)
     )
 
 
-def _published(report: DataFrame, form: DocumentFormat) -> DataFrame:
+def _published(report: DataFrame, quoted_identity: Column) -> DataFrame:
     """The merge hint keeps Spark from broadcasting minutes, which Parquet makes look small."""
-    published = report.where("status = 'ok'").select("recording_id", "output_file", form.identity)
-    return published.hint("merge")
+    return (
+        report.where("status = 'ok'")
+        .select("recording_id", "output_file", quoted_identity.alias("quoted_identity"))
+        .hint("merge")
+    )

@@ -1,6 +1,6 @@
 """Batch jobs.
 
-Each takes a session and a folder of input tables, and returns a DataFrame. A job that stores
-something also takes an `output_dir`; without one it uses a new folder in the cluster's shared
-checkpoint folder.
+Each takes a session and its input tables, as a folder or as DataFrames by name, and returns a
+DataFrame. A job that stores something also takes an `output_dir`; without one it uses a new folder
+in the cluster's shared checkpoint folder.
 """

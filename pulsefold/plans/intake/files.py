@@ -4,48 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold.layouts import FLAT, GROUPED, Layout
 from pulsefold.sinks.tables import write_table
+from pulsefold.sources.tables import Tables
 from pulsefold.storage import output_folder
 
 
 def grouped_file_manifest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Catalogue each grouped upload's pin, root group and channels, as `grouped_headers`."""
-    return _write_manifest(GROUPED, spark, data_dir, output_dir)
+    return _write_manifest(GROUPED, spark, data, output_dir)
 
 
 def flat_file_manifest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Catalogue each flat upload's device id and the state of its datasets, as `flat_headers`."""
-    return _write_manifest(FLAT, spark, data_dir, output_dir)
+    return _write_manifest(FLAT, spark, data, output_dir)
 
 
 def ingest_grouped_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Unpack grouped uploads into the long table `grouped_file_samples`, a row per sample."""
-    samples = GROUPED.scan(GROUPED.read(spark, data_dir, "files"))
+    samples = GROUPED.scan(GROUPED.read(spark, data, "files"))
     return write_table(samples, output_folder(spark, output_dir), "grouped_file_samples")
 
 
 def ingest_flat_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Unpack flat uploads into the wide table `flat_file_samples`, a row per array position.
 
     Uploads that don't open, or whose arrays are missing or unequal, go to `flat_files_set_aside`.
     """
     folder = output_folder(spark, output_dir)
-    files = FLAT.read(spark, data_dir, "files")
+    files = FLAT.read(spark, data, "files")
     faulty = "coalesce(decode_error, missing_dataset) IS NOT NULL OR NOT lengths_match"
     write_table(FLAT.manifest(files).where(faulty), folder, "flat_files_set_aside")
     return write_table(FLAT.scan(files), folder, "flat_file_samples")
 
 
 def _write_manifest(
-    layout: Layout, spark: SparkSession, data_dir: str, output_dir: str | None
+    layout: Layout, spark: SparkSession, data: Tables, output_dir: str | None
 ) -> DataFrame:
-    headers = layout.manifest(layout.read(spark, data_dir, "files"))
+    headers = layout.manifest(layout.read(spark, data, "files"))
     headers = headers.drop("uploaded_at", "output_path")
     return write_table(headers, output_folder(spark, output_dir), f"{layout.name}_headers")

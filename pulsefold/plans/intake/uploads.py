@@ -11,21 +11,21 @@ from pulsefold.functions.paths import is_grouped_path, parse_upload_path
 from pulsefold.layouts import LAYOUTS, Layout, across_layouts
 from pulsefold.operators.quantiles import aggregate_with_quantiles
 from pulsefold.operators.readings import timed
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 from pulsefold.storage import materialize
 
 # A fixed default, so that a rerun gives the same names. Pass the real time to tell runs apart.
 DEFAULT_RUN_TIME = datetime(2024, 1, 2, 3, 4, 5)
 
 
-def discover_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_recordings(spark: SparkSession, data: Tables) -> DataFrame:
     """List each uploaded path under every layout that accepts its extension.
 
     file_id and size_bytes are those of the path's newest upload; versions counts its uploads.
     """
     accepting = [F.when(layout.accepts("path"), name) for name, layout in LAYOUTS.items()]
     return (
-        read_table(spark, data_dir, "uploads")
+        read_table(spark, data, "uploads")
         .where(is_grouped_path("path"))
         .distinct()
         .groupBy("path")
@@ -41,27 +41,27 @@ def discover_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_upload_paths(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data: Tables, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Derive the watch, the folder's wearer id and a flat JSON name from every uploaded path."""
-    paths = read_table(spark, data_dir, "uploads").select("path").distinct()
+    paths = read_table(spark, data, "uploads").select("path").distinct()
     return paths.select("path", *parse_upload_path("path", run_time))
 
 
-def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_reconciliation(spark: SparkSession, data: Tables) -> DataFrame:
     """Tell for each recording's path whether it has landed, waits for decoding, or is missing.
 
     announced counts the uploads that storage gave notice of, so 0 means that notices were lost.
     """
     announced = (
-        read_table(spark, data_dir, "uploads")
+        read_table(spark, data, "uploads")
         .groupBy("path")
         .agg(*named(announced="count(DISTINCT file_id)", last_announced="max(uploaded_at)"))
     )
 
     def paths_on_hand(layout: Layout) -> DataFrame:
-        landed = layout.read(spark, data_dir, "recordings").selectExpr("recording_id", "true")
-        waiting = layout.read(spark, data_dir, "files").selectExpr("path", "false AS landed")
+        landed = layout.read(spark, data, "recordings").selectExpr("recording_id", "true")
+        waiting = layout.read(spark, data, "files").selectExpr("path", "false AS landed")
         return waiting.union(landed)
 
     on_hand = across_layouts(paths_on_hand).groupBy("path").agg(*named(landed="bool_or(landed)"))
@@ -77,16 +77,16 @@ def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upload_delays(spark: SparkSession, data_dir: str, late_after: int = 86_400) -> DataFrame:
+def upload_delays(spark: SparkSession, data: Tables, late_after: int = 86_400) -> DataFrame:
     """Measure per layout and day how many seconds after their last sample recordings arrive.
 
     The day is that of the last sample, so the report shows when a day's data is complete.
     """
 
     def delays_of(layout: Layout) -> DataFrame:
-        samples = timed(layout.read(spark, data_dir, "samples"))
+        samples = timed(layout.read(spark, data, "samples"))
         ends = samples.groupBy("recording_id").agg(F.max("t").alias("last_t"))
-        return ends.join(layout.read(spark, data_dir, "recordings"), "recording_id").select(
+        return ends.join(layout.read(spark, data, "recordings"), "recording_id").select(
             *named(day=utc_date("last_t"), delay=epoch_seconds("uploaded_at") - F.col("last_t"))
         )
 

@@ -6,29 +6,28 @@ from pulsefold.functions.clock import epoch_seconds, utc_date
 from pulsefold.functions.columns import named
 from pulsefold.layouts import FLAT, GROUPED, Layout, across_layouts
 from pulsefold.sinks.tables import write_table
+from pulsefold.sources.tables import Tables
 from pulsefold.storage import materialize, output_folder
 
 
-def validate_grouped(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def validate_grouped(spark: SparkSession, data: Tables, output_dir: str | None = None) -> DataFrame:
     """Name each grouped recording's first fault; rejected headers go to `grouped_quarantine`."""
-    return _validate(GROUPED, spark, data_dir, output_dir)
+    return _validate(GROUPED, spark, data, output_dir)
 
 
-def validate_flat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_flat(spark: SparkSession, data: Tables, output_dir: str | None = None) -> DataFrame:
     """Name each flat recording's first fault; rejected headers go to `flat_quarantine`."""
-    return _validate(FLAT, spark, data_dir, output_dir)
+    return _validate(FLAT, spark, data, output_dir)
 
 
-def intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def intake_summary(spark: SparkSession, data: Tables) -> DataFrame:
     """Count recordings and samples per layout, UTC upload day and status, with subtotals.
 
     A column that is summed over reads `all`. share is the row's part of all recordings under the
     same layout and day.
     """
     verdicts = across_layouts(
-        lambda layout: layout.read_verdicts(spark, data_dir).select(
+        lambda layout: layout.read_verdicts(spark, data).select(
             utc_date(epoch_seconds("uploaded_at")).cast("string").alias("day"), "status", "samples"
         )
     )
@@ -43,9 +42,9 @@ def intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validate(
-    layout: Layout, spark: SparkSession, data_dir: str, output_dir: str | None
+    layout: Layout, spark: SparkSession, data: Tables, output_dir: str | None
 ) -> DataFrame:
-    verdicts = materialize(layout.read_verdicts(spark, data_dir))
+    verdicts = materialize(layout.read_verdicts(spark, data))
     rejected = verdicts.where("status != 'ok'")
     write_table(rejected, output_folder(spark, output_dir), f"{layout.name}_quarantine")
     return verdicts.select("recording_id", "status", "samples")

@@ -15,7 +15,7 @@ from pulsefold.operators.intervals import points_in_intervals
 from pulsefold.plans.models.holdout import DEFAULT_TEST_FROM, is_held_out
 from pulsefold.plans.signals.movement import read_minutes_with_movement
 from pulsefold.sinks.tables import write_table
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 from pulsefold.storage import materialize, output_folder
 
 _MINUTE = ["recording_id", "epoch_minute"]
@@ -28,7 +28,7 @@ _ROWS_PER_PARTITION = 250_000
 
 def activity_classifier(
     spark: SparkSession,
-    data_dir: str,
+    data: Tables,
     output_dir: str | None = None,
     test_from: date = DEFAULT_TEST_FROM,
 ) -> DataFrame:
@@ -38,8 +38,8 @@ def activity_classifier(
     the later labelled minutes, per label and, under a null label, over all.
     """
     folder = output_folder(spark, output_dir)
-    minutes = materialize(activity_features(read_minutes_with_movement(spark, data_dir)))
-    labels = minute_labels(minutes, read_table(spark, data_dir, "activity_labels"))
+    minutes = materialize(activity_features(read_minutes_with_movement(spark, data)))
+    labels = minute_labels(minutes, read_table(spark, data, "activity_labels"))
     minutes = materialize(minutes.join(labels, _MINUTE, "left"))
     later = minutes.where(is_held_out(test_from))
 

@@ -7,6 +7,7 @@ from pulsefold.functions.columns import named
 from pulsefold.layouts import GROUPED
 from pulsefold.operators.quantiles import aggregate_with_quantiles
 from pulsefold.sinks.tables import write_table
+from pulsefold.sources.tables import Tables
 from pulsefold.storage import materialize, output_folder
 
 # For each trait: how to measure it over a recording's minutes, null where too few tell, and the
@@ -31,7 +32,7 @@ _NORMAL_IQR = 1.349
 
 
 def unusual_recordings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Rank accepted grouped recordings for review, such as stuck sensors or a pulse deaf to steps.
 
@@ -40,7 +41,7 @@ def unusual_recordings(
     is how many spreads its oddest trait lies from normal; that trait is given as the reason, with
     its value and the usual one. A recording too short to have any trait scores 0.
     """
-    recordings = materialize(_traits(GROUPED.read_minutes(spark, data_dir, keep=["has_hr"])))
+    recordings = materialize(_traits(GROUPED.read_minutes(spark, data, keep=["has_hr"])))
     values = recordings.unpivot("recording_id", list(TRAITS), "reason", "value").dropna()
     norms = write_table(_norms(values), output_folder(spark, output_dir), "recording_norms")
 

@@ -11,7 +11,7 @@ from pulsefold.layouts import GROUPED
 from pulsefold.operators.groups import GROUP_LIMIT, by_group_size, join_back
 from pulsefold.operators.readings import pulses
 from pulsefold.operators.timeline import recording_wearers, with_known_wearer
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 from pulsefold.storage import materialize
 
 # An outlier lies this many standard deviations from the mean, and clearly more than rounding could.
@@ -20,17 +20,17 @@ _SLACK = 1e-9
 
 
 def clipped_heart_rate_baseline(
-    spark: SparkSession, data_dir: str, group_limit: int = GROUP_LIMIT
+    spark: SparkSession, data: Tables, group_limit: int = GROUP_LIMIT
 ) -> DataFrame:
     """Find each wearer's usual heart rate and spread, discarding outliers until none is left.
 
     The clipping works on a histogram per wearer, so the samples are read only once.
     """
     histograms = materialize(
-        pulses(read_table(spark, data_dir, "grouped_samples"))
+        pulses(read_table(spark, data, "grouped_samples"))
         .groupBy("recording_id", "value")
         .count()
-        .join(recording_wearers(read_table(spark, data_dir, "grouped_recordings")), "recording_id")
+        .join(recording_wearers(read_table(spark, data, "grouped_recordings")), "recording_id")
         .groupBy("pwid", "value")
         .agg(F.sum("count").alias("n"))
     )
@@ -38,7 +38,7 @@ def clipped_heart_rate_baseline(
 
 
 def heart_rate_response(
-    spark: SparkSession, data_dir: str, max_lag: int = 3, min_pairs: int = 20
+    spark: SparkSession, data: Tables, max_lag: int = 3, min_pairs: int = 20
 ) -> DataFrame:
     """Fit for each wearer a line of heart rate on the steps taken 0 to `max_lag` minutes earlier.
 
@@ -47,7 +47,7 @@ def heart_rate_response(
     in_order = Window.partitionBy("recording_id").orderBy("epoch_minute")
     earlier = F.array(*(F.lag("step_count", lag).over(in_order) for lag in range(max_lag + 1)))
     moments = (
-        with_known_wearer(GROUPED.read_minutes(spark, data_dir))
+        with_known_wearer(GROUPED.read_minutes(spark, data))
         .withColumn("earlier", earlier)
         .where("heart_rate > 0")
         .selectExpr("pwid", "heart_rate", "posexplode(earlier) AS (lag_minutes, steps)")

@@ -9,6 +9,7 @@ from pulsefold.layouts import FLAT
 from pulsefold.operators.groups import GROUP_LIMIT, by_group_size, join_back
 from pulsefold.operators.readings import AXES, GRAVITY
 from pulsefold.operators.timeline import with_known_device
+from pulsefold.sources.tables import Tables
 from pulsefold.storage import materialize
 
 ITERATIONS = 20
@@ -18,7 +19,7 @@ _FIT = [*_OFFSETS, "error_before", "error_after"]
 
 
 def accelerometer_offsets(
-    spark: SparkSession, data_dir: str, min_minutes: int = 20, group_limit: int = GROUP_LIMIT
+    spark: SparkSession, data: Tables, min_minutes: int = 20, group_limit: int = GROUP_LIMIT
 ) -> DataFrame:
     """Estimate each flat-layout watch's axis offsets from calm minutes, when it feels only gravity.
 
@@ -27,7 +28,7 @@ def accelerometer_offsets(
     errors are the root mean square distance from the sphere, before and after.
     """
     calm = materialize(
-        with_known_device(FLAT.read_minutes(spark, data_dir))
+        with_known_device(FLAT.read_minutes(spark, data))
         .selectExpr("*", "sqrt(x * x + y * y + z * z) AS length")
         .where(f"step_count = 0 AND length > {GRAVITY} - 1 AND length < {GRAVITY} + 1")
         .select("deviceid", *AXES)

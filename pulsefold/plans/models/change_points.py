@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pulsefold.functions.clock import minute_start
 from pulsefold.functions.columns import named
 from pulsefold.layouts import GROUPED
+from pulsefold.sources.tables import Tables
 
 
 def heart_rate_change_points(
-    spark: SparkSession, data_dir: str, min_minutes: int = 3, min_gain: int = 500
+    spark: SparkSession, data: Tables, min_minutes: int = 3, min_gain: int = 500
 ) -> DataFrame:
     """Split each grouped recording's minutes with a pulse into phases of steady heart rate.
 
@@ -36,7 +37,7 @@ def heart_rate_change_points(
         )
 
     return (
-        GROUPED.read_minutes(spark, data_dir)
+        GROUPED.read_minutes(spark, data)
         .where("heart_rate > 0")
         .groupBy("recording_id")
         .agg(*named(series="sort_array(collect_list(struct(epoch_minute, heart_rate)))"))

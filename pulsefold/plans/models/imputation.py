@@ -12,6 +12,7 @@ from pulsefold.functions.columns import named
 from pulsefold.layouts import GROUPED
 from pulsefold.plans.models.holdout import DEFAULT_TEST_FROM, is_held_out
 from pulsefold.sinks.tables import write_table
+from pulsefold.sources.tables import Tables
 from pulsefold.storage import materialize, output_folder
 
 LOWEST_BPM, HIGHEST_BPM = 25, 250
@@ -24,7 +25,7 @@ _IN_ORDER = "PARTITION BY recording_id ORDER BY epoch_minute"
 
 def impute_heart_rate(
     spark: SparkSession,
-    data_dir: str,
+    data: Tables,
     output_dir: str | None = None,
     test_from: date = DEFAULT_TEST_FROM,
 ) -> DataFrame:
@@ -35,7 +36,7 @@ def impute_heart_rate(
     `heart_rate_model` and its error on the test minutes as `imputation_error`.
     """
     folder = output_folder(spark, output_dir)
-    minutes = GROUPED.read_minutes(spark, data_dir)
+    minutes = GROUPED.read_minutes(spark, data)
     minutes = materialize(minutes.select("recording_id", "epoch_minute", *GROUPED.measures))
     held_out = is_held_out(test_from)
     wanted = _features(_context(minutes).where(F.col("pulse").isNull() | held_out))

@@ -1,163 +1,43 @@
-"""Typical states of a minute, by k-means."""
+"""Typical states of a minute, found without labels."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.clock import minute_start
 from pulsefold.functions.columns import named
 from pulsefold.functions.numbers import is_finite
-from pulsefold.operators.groups import spread
+from pulsefold.operators.kmeans import k_means
 from pulsefold.plans.signals.movement import read_minutes_with_movement
 from pulsefold.sinks.tables import write_table
+from pulsefold.sources.tables import Tables
 from pulsefold.storage import materialize, output_folder
 
 FEATURES = {"pulse": "double(heart_rate)", "steps": "double(step_count)", "stir": "ln(0.01 + mad)"}
 
-# Starts are tried on a grid of this many cells per standard deviation, out to that many
-# deviations. This bounds what they work on at 129 cubed cells, however many minutes there are.
-_CELLS_PER_DEVIATION, _GRID_DEVIATIONS = 8, 8
-_STARTS = 8
-_MAX_ITERATIONS = 100
-# The centres have settled once no more than this share of minutes would change state.
-_SETTLED = 0.005
-
-Centres = dict[int, list[float]]
-
 
 def minute_states(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, states: int = 5
+    spark: SparkSession, data: Tables, output_dir: str | None = None, states: int = 5
 ) -> DataFrame:
     """Sort flat minutes with a pulse into typical states of heart rate, stepping and movement.
 
     Returns each minute's state and its distance from the state's centre, in standard deviations.
-    Stores `state_scaling` and `state_centres`. States are numbered by rising heart rate.
-
-    k-means depends on its start, and every pass over all minutes is dear. So several starts run to
-    the end on a grid summary, and only the best is refined on the minutes themselves.
+    Stores `state_scaling` and `state_centres`, which together place any other minute.
     """
     folder = output_folder(spark, output_dir)
-    minutes = read_minutes_with_movement(spark, data_dir)
     minutes = materialize(
-        minutes.where((F.col("heart_rate") > 0) & is_finite("mad")).select(
-            "recording_id", *named(minute=minute_start("epoch_minute"), **FEATURES)
-        )
+        read_minutes_with_movement(spark, data)
+        .where((F.col("heart_rate") > 0) & is_finite("mad"))
+        .select("recording_id", *named(minute=minute_start("epoch_minute"), **FEATURES))
     )
     scales = {
         name: f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation)" for name in FEATURES
     }
     scaling = write_table(minutes.agg(*named(**scales)), folder, "state_scaling").first()
-    points = minutes.withColumns(
-        {
-            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, (mean, deviation) in scaling.asDict().items()
-        }
-    )
-
-    borders, centres = _refine(points, _best_start(points, states))
-    centre = _lookup(centres, "state")
-    stored = spark.range(states, numPartitions=1).selectExpr("int(id) AS state")
-    stored = stored.selectExpr("state", f"{centre} AS centre").dropna().select("state", "centre.*")
-    write_table(stored, folder, "state_centres")
-    return (
-        points.selectExpr("*", f"{_nearest(borders)} AS state")
-        .selectExpr("*", f"{centre} AS centre")
-        .selectExpr(
-            "recording_id",
-            "minute",
-            "state",
-            f"sqrt({_squared_distance([f'centre.{name}' for name in FEATURES])}) AS distance",
-        )
-    )
-
-
-def _best_start(points: DataFrame, states: int) -> Centres:
-    cell = {
-        name: f"rint(least(greatest({name}, -{_GRID_DEVIATIONS}), {_GRID_DEVIATIONS})"
-        f" * {_CELLS_PER_DEVIATION}) / {_CELLS_PER_DEVIATION}"
-        for name in FEATURES
+    standardised = {
+        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in scaling.asDict().items()
     }
-    grid = points.groupBy(*named(**cell)).count()
-
-    def cluster(cells: pa.Table) -> pa.Table:
-        return _cluster_grid(cells, states)
-
-    trials = (
-        spread(grid.selectExpr("*", f"explode(sequence(1, {_STARTS})) AS seed"), "seed")
-        .groupBy("seed")
-        .applyInArrow(cluster, "cost double, centres array<array<double>>")
-    )
-    best = trials.orderBy("cost", "centres").first()
-    return dict(enumerate(sorted(best.centres))) if best else {}
-
-
-def _cluster_grid(grid: pa.Table, states: int) -> pa.Table:
-    """Weighted k-means on the grid's cells, from a k-means++ start."""
-    grid = grid.sort_by([(name, "ascending") for name in FEATURES])
-    cells = np.column_stack([grid[name].to_numpy() for name in FEATURES])
-    weights = grid["count"].to_numpy().astype(float)
-    random = np.random.default_rng(grid["seed"][0].as_py())
-
-    def distances(centres: list[np.ndarray]) -> np.ndarray:
-        return np.stack([((cells - centre) ** 2).sum(axis=1) for centre in centres])
 
-    centres, odds = [], weights
-    while len(centres) < states and odds.any():
-        centres.append(random.choice(cells, p=odds / odds.sum()))
-        odds = weights * distances(centres).min(axis=0)
-
-    owners = None
-    for _ in range(_MAX_ITERATIONS):
-        previous, owners = owners, distances(centres).argmin(axis=0)
-        if np.array_equal(previous, owners):
-            break
-        members = (owners == state for state in np.unique(owners))
-        centres = [np.average(cells[own], axis=0, weights=weights[own]) for own in members]
-    cost = weights @ distances(centres).min(axis=0)
-    return pa.table({"cost": [cost], "centres": [centres]})
-
-
-def _refine(points: DataFrame, borders: Centres) -> tuple[Centres, Centres]:
-    """Centres that assign the states, and the states' true means, which nearly assign the same."""
-    means, _ = _regroup(points, borders, borders)
-    for _ in range(_MAX_ITERATIONS):
-        next_means, moved = _regroup(points, means, borders)
-        if moved <= _SETTLED or len(next_means) < len(means):
-            break
-        borders, means = means, next_means
-    return borders, means
-
-
-def _regroup(points: DataFrame, centres: Centres, previous: Centres) -> tuple[Centres, float]:
-    """The mean of the points nearest each centre, and the share that `previous` put elsewhere."""
-    mean = ", ".join(f"avg({name})" for name in FEATURES)
-    groups = (
-        points.selectExpr("*", f"{_nearest(centres)} AS state", f"{_nearest(previous)} AS before")
-        .groupBy("state")
-        .agg(*named(mean=f"array({mean})", size="count(*)", moved="count_if(state != before)"))
-        .collect()
-    )
-    moved = sum(group.moved for group in groups) / max(sum(group.size for group in groups), 1)
-    return {group.state: group.mean for group in groups}, moved
-
-
-def _squared_distance(centre: list[str]) -> str:
-    return " + ".join(f"pow({name} - {at}, 2)" for name, at in zip(FEATURES, centre, strict=True))
-
-
-def _nearest(centres: Centres) -> str:
-    options = (
-        f"struct({_squared_distance([f'{at!r}D' for at in centre])} AS distance, {state} AS state)"
-        for state, centre in centres.items()
-    )
-    return f"array_min(array({', '.join(options)})).state" if centres else "int(NULL)"
-
-
-def _lookup(centres: Centres, state: str) -> str:
-    entries = (
-        f"{number}, struct({', '.join(f'{at!r}D' for at in centre)})"
-        for number, centre in centres.items()
-    )
-    fields = ", ".join(f"{name}: double" for name in FEATURES)
-    return f"CAST(map({', '.join(entries)}) AS map<int, struct<{fields}>>)[{state}]"
+    assigned, centres = k_means(minutes.withColumns(standardised), list(FEATURES), states)
+    write_table(centres.withColumnRenamed("cluster", "state"), folder, "state_centres")
+    return assigned.selectExpr("recording_id", "minute", "cluster AS state", "distance")

@@ -18,30 +18,31 @@ from pulsefold.sinks.named_files import write_named_files
 from pulsefold.sinks.tables import write_table
 from pulsefold.sources.documents import parse_documents, read_document_files, read_document_lines
 from pulsefold.sources.hdf5 import Opener, open_with_h5py
+from pulsefold.sources.tables import Tables
 from pulsefold.storage import materialize, output_folder
 
 _TOTALS = ("records", "heart_rate_sum", "step_sum")
 
 
 def grouped_files_to_json(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the newest upload of every .h5 or .hdf5 path into a grouped document, and report on it.
 
     The report has control totals for each document: its records, heart rates and steps.
     """
-    report = _files_to_json(GROUPED, spark, data_dir, output_dir)
+    report = _files_to_json(GROUPED, spark, data, output_dir)
     return report.select("path", "status", "pwid", "first_hour", "output_file", *_TOTALS, "message")
 
 
 def flat_files_to_json(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the newest upload of every .hdf5 path into a flat document, and report on it.
 
     The report has control totals for each document: its records, heart rates and steps.
     """
-    return _files_to_json(FLAT, spark, data_dir, output_dir).select(
+    return _files_to_json(FLAT, spark, data, output_dir).select(
         "path", "status", "deviceid", "output_file", *_TOTALS, "first_minute", "message"
     )
 
@@ -55,42 +56,42 @@ def hdf5_folder_to_json(
     return write_documents(spark, folder, folder)
 
 
-def write_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_documents(spark: SparkSession, data: Tables, output_dir: str | None = None) -> DataFrame:
     """Publish the decoded recordings of both layouts, and return their joint run report."""
     folder = output_folder(spark, output_dir)
-    return across_layouts(lambda layout: _export(layout, spark, data_dir, folder)[1].drop("path"))
+    return across_layouts(lambda layout: _export(layout, spark, data, folder)[1].drop("path"))
 
 
 def export_grouped_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the decoded grouped recordings, and return each one's file name and compact JSON."""
-    minutes, report = _export(GROUPED, spark, data_dir, output_folder(spark, output_dir))
+    minutes, report = _export(GROUPED, spark, data, output_folder(spark, output_dir))
     return compact_documents(minutes, report, GROUPED.document)
 
 
 def export_flat_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the decoded flat recordings, and return each one's file name and compact JSON."""
-    minutes, report = _export(FLAT, spark, data_dir, output_folder(spark, output_dir))
+    minutes, report = _export(FLAT, spark, data, output_folder(spark, output_dir))
     return compact_documents(minutes, report, FLAT.document)
 
 
 def grouped_run_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Report each grouped recording's wearer, first hour and file name, or why it gets none."""
-    return _report_only(GROUPED, spark, data_dir, output_dir).drop("path", "message")
+    return _report_only(GROUPED, spark, data, output_dir).drop("path", "message")
 
 
-def flat_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flat_run_report(spark: SparkSession, data: Tables, output_dir: str | None = None) -> DataFrame:
     """Report each flat recording's device id and file name, or why it gets none."""
-    return _report_only(FLAT, spark, data_dir, output_dir).drop("path")
+    return _report_only(FLAT, spark, data, output_dir).drop("path")
 
 
 def load_published_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Archive the documents of both layouts as JSON lines, and load that archive as minute rows.
 
@@ -99,7 +100,7 @@ def load_published_documents(
     folder = output_folder(spark, output_dir)
 
     def documents_of(layout: Layout) -> DataFrame:
-        return compact_documents(*_prepare_decoded(layout, spark, data_dir), layout.document)
+        return compact_documents(*_prepare_decoded(layout, spark, data), layout.document)
 
     archive = f"{folder}/document_archive"
     across_layouts(documents_of).select("document").write.mode("overwrite").text(archive)
@@ -129,9 +130,9 @@ def _prepare(
 
 
 def _prepare_decoded(
-    layout: Layout, spark: SparkSession, data_dir: str
+    layout: Layout, spark: SparkSession, data: Tables
 ) -> tuple[DataFrame, DataFrame]:
-    recordings, samples = (layout.read(spark, data_dir, name) for name in ("recordings", "samples"))
+    recordings, samples = (layout.read(spark, data, name) for name in ("recordings", "samples"))
     return _prepare(layout, recordings, samples)
 
 
@@ -147,24 +148,24 @@ def _write_report(layout: Layout, report: DataFrame, folder: str) -> DataFrame:
 
 
 def _report_only(
-    layout: Layout, spark: SparkSession, data_dir: str, output_dir: str | None
+    layout: Layout, spark: SparkSession, data: Tables, output_dir: str | None
 ) -> DataFrame:
-    report = layout.report(layout.read_verdicts(spark, data_dir))
+    report = layout.report(layout.read_verdicts(spark, data))
     return _write_report(layout, report, output_folder(spark, output_dir))
 
 
 def _export(
-    layout: Layout, spark: SparkSession, data_dir: str, folder: str
+    layout: Layout, spark: SparkSession, data: Tables, folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    minutes, report = _prepare_decoded(layout, spark, data_dir)
+    minutes, report = _prepare_decoded(layout, spark, data)
     return minutes, _write_report(layout, _write_files(layout, minutes, report, folder), folder)
 
 
 def _files_to_json(
-    layout: Layout, spark: SparkSession, data_dir: str, output_dir: str | None
+    layout: Layout, spark: SparkSession, data: Tables, output_dir: str | None
 ) -> DataFrame:
     folder = output_folder(spark, output_dir)
-    files = layout.read(spark, data_dir, "files").where(layout.accepts("path"))
+    files = layout.read(spark, data, "files").where(layout.accepts("path"))
     # Older uploads drop out with their headers. Choosing among the files would shuffle the arrays.
     headers, samples = layout.unpack(files)
     minutes, report = _prepare(layout, materialize(newest_per_path(headers)), samples, "path")

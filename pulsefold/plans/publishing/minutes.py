@@ -11,34 +11,35 @@ from pulsefold.functions.columns import named
 from pulsefold.functions.numbers import round_to_int
 from pulsefold.layouts import FLAT, GROUPED, Layout, across_layouts
 from pulsefold.sinks.tables import write_daily_table, write_table
+from pulsefold.sources.tables import Tables
 from pulsefold.storage import output_folder
 
 
 def downsample_grouped(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Write `grouped_minutes`: heart rate and steps for every minute of each accelerometer span.
 
     heart_rate is the minute's mean, rounded half to even, and step_count its number of step events.
     A sensor that the file lacks is null throughout; minutes without steps are otherwise 0.
     """
-    return _downsample(GROUPED, spark, data_dir, output_dir)
+    return _downsample(GROUPED, spark, data, output_dir)
 
 
-def downsample_flat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def downsample_flat(spark: SparkSession, data: Tables, output_dir: str | None = None) -> DataFrame:
     """Write `flat_minutes`: mean heart rate, mean axes and summed steps per observed minute."""
-    return _downsample(FLAT, spark, data_dir, output_dir)
+    return _downsample(FLAT, spark, data, output_dir)
 
 
 def publish_minute_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Keep the minutes of both layouts in the table `minutes`, partitioned by UTC day.
 
     Given a `day`, only that day is rewritten. Either way the whole stored table is returned.
     """
     minutes = across_layouts(
-        lambda layout: layout.read_minutes(spark, data_dir).select(
+        lambda layout: layout.read_minutes(spark, data).select(
             "recording_id",
             *named(
                 minute=minute_start("epoch_minute"),
@@ -52,7 +53,7 @@ def publish_minute_table(
 
 
 def grouped_coarser_buckets(
-    spark: SparkSession, data_dir: str, widths: Sequence[int] = (300, 3600, 86_400)
+    spark: SparkSession, data: Tables, widths: Sequence[int] = (300, 3600, 86_400)
 ) -> DataFrame:
     """Downsample grouped recordings to buckets of several widths in seconds, aligned to the epoch.
 
@@ -63,7 +64,7 @@ def grouped_coarser_buckets(
         raise ValueError(f"Bucket widths must be whole minutes, not {widths} seconds.")
     bucket = "timestamp_seconds(floor(epoch_minute * 60 / width_seconds) * width_seconds) AS bucket"
     return (
-        GROUPED.read_minutes(spark, data_dir)
+        GROUPED.read_minutes(spark, data)
         .withColumn("width_seconds", F.explode(F.lit(sorted(set(widths)))))
         .groupBy("recording_id", "width_seconds", F.expr(bucket))
         .agg(
@@ -78,9 +79,9 @@ def grouped_coarser_buckets(
 
 
 def _downsample(
-    layout: Layout, spark: SparkSession, data_dir: str, output_dir: str | None
+    layout: Layout, spark: SparkSession, data: Tables, output_dir: str | None
 ) -> DataFrame:
-    minutes = layout.read_minutes(spark, data_dir).select(
+    minutes = layout.read_minutes(spark, data).select(
         "recording_id",
         iso_minute("epoch_minute").alias("timestamp"),
         layout.document.identity,

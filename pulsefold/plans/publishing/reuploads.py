@@ -8,15 +8,16 @@ from pulsefold.layouts import GROUPED
 from pulsefold.operators.changes import row_changes
 from pulsefold.sinks.change_log import ChangeLog
 from pulsefold.sinks.tables import write_table
+from pulsefold.sources.tables import Tables
 from pulsefold.storage import materialize, output_folder
 
 
 def merge_reuploaded_minutes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Store each path's first accepted grouped upload, merge in its newest, list the changes."""
     folder = output_folder(spark, output_dir)
-    headers, samples = GROUPED.unpack(GROUPED.read(spark, data_dir, "files"))
+    headers, samples = GROUPED.unpack(GROUPED.read(spark, data, "files"))
     minutes = GROUPED.minutes(GROUPED.tally(samples), headers, ["file_id", "path", "uploaded_at"])
     minutes = materialize(
         minutes.select(

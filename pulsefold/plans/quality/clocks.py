@@ -9,18 +9,18 @@ from pulsefold.operators.ordered import with_neighbours
 from pulsefold.operators.quantiles import aggregate_with_quantiles
 from pulsefold.operators.readings import timed
 from pulsefold.sources.file_rows import complete_flat_files, with_sensors
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 
 _SERIES = ["recording_id", "channel"]
 
 
-def sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_gaps(spark: SparkSession, data: Tables) -> DataFrame:
     """List every dropout of more than 60 seconds in the accelerometer and heart-rate channels.
 
     No such gap fits inside a minute, so only each minute's first and last time are put in order.
     """
     minutes = (
-        _sampled_channels(spark, data_dir)
+        _sampled_channels(spark, data)
         .groupBy(*_SERIES, "epoch_minute")
         .agg(*named(to_t="min(t)", last_t="max(t)"))
     )
@@ -37,10 +37,10 @@ def sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampling_rates(spark: SparkSession, data: Tables) -> DataFrame:
     """Measure each channel's real rate and the seconds between its distinct sample times."""
-    flat = timed(read_table(spark, data_dir, "flat_samples")).withColumn("channel", F.lit("flat"))
-    samples = _sampled_channels(spark, data_dir).select(*_SERIES, "t")
+    flat = timed(read_table(spark, data, "flat_samples")).withColumn("channel", F.lit("flat"))
+    samples = _sampled_channels(spark, data).select(*_SERIES, "t")
     samples = samples.union(flat.select(*_SERIES, "t"))
 
     def intervals(rows: DataFrame) -> DataFrame:
@@ -64,19 +64,19 @@ def sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clock_jumps(spark: SparkSession, data_dir: str, max_leap: int = 3600) -> DataFrame:
+def clock_jumps(spark: SparkSession, data: Tables, max_leap: int = 3600) -> DataFrame:
     """Find where an upload's stored times run backward, or leap by more than `max_leap` seconds.
 
     Stored order is the order of the upload's arrays, so this needs no shuffle and no sort.
     """
-    grouped = with_sensors(read_table(spark, data_dir, "grouped_files")).selectExpr(
+    grouped = with_sensors(read_table(spark, data, "grouped_files")).selectExpr(
         "file_id",
         """stack(2,
             'acc', acc.t,
             'hr', if(array_size(hr.t) = array_size(hr.readings), hr.t, NULL)
         ) AS (channel, times)""",
     )
-    flat = complete_flat_files(read_table(spark, data_dir, "flat_files"))
+    flat = complete_flat_files(read_table(spark, data, "flat_files"))
     numbered = "transform(times, (t, position) -> struct(position, t))"
     finite = f"filter({numbered}, sample -> abs(sample.t) < double('inf')) AS samples"
     series = grouped.union(flat.selectExpr("file_id", "'flat'", "timestamps"))
@@ -88,7 +88,7 @@ def clock_jumps(spark: SparkSession, data_dir: str, max_leap: int = 3600) -> Dat
     )
 
 
-def step_counter_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def step_counter_check(spark: SparkSession, data: Tables) -> DataFrame:
     """Compare each minute's number of step events with the rise of the watch's own step counter.
 
     Published steps count the events. A counter that falls has restarted, and rises by its reading.
@@ -107,7 +107,7 @@ def step_counter_check(spark: SparkSession, data_dir: str) -> DataFrame:
         ELSE sample.reading - previous.reading
     END"""
     counters = (
-        with_sensors(read_table(spark, data_dir, "grouped_files"))
+        with_sensors(read_table(spark, data, "grouped_files"))
         .where("array_size(step.t) = array_size(step.readings)")
         .selectExpr("file_id", samples)
     )
@@ -118,9 +118,9 @@ def step_counter_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sampled_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sampled_channels(spark: SparkSession, data: Tables) -> DataFrame:
     """Steps are events and keep no rate, so only the other two channels can drop out."""
-    return timed(read_table(spark, data_dir, "grouped_samples")).where("channel IN ('acc', 'hr')")
+    return timed(read_table(spark, data, "grouped_samples")).where("channel IN ('acc', 'hr')")
 
 
 def _with_previous(rows: DataFrame) -> DataFrame:

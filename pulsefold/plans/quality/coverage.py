@@ -10,7 +10,7 @@ from pulsefold.layouts import GROUPED
 from pulsefold.operators.groups import join_back
 from pulsefold.operators.readings import timed
 from pulsefold.sources.file_rows import SENSORS
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 
 _FATE = """CASE
     WHEN status IS NULL THEN 'orphan'
@@ -25,19 +25,19 @@ _FATE = """CASE
 END"""
 
 
-def sample_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_accounting(spark: SparkSession, data: Tables) -> DataFrame:
     """Count every grouped sample under its fate: used in a published minute, or dropped and why."""
     alike = named(epoch_minute=floor_minute("t"), has_value=nan_to_null("value").isNotNull())
-    samples = read_table(spark, data_dir, "grouped_samples")
+    samples = read_table(spark, data, "grouped_samples")
     counts = samples.groupBy("recording_id", "channel", *alike).count()
     return (
-        join_back(counts, GROUPED.read_verdicts(spark, data_dir), ["recording_id"], "left")
+        join_back(counts, GROUPED.read_verdicts(spark, data), ["recording_id"], "left")
         .groupBy("recording_id", "channel", *named(fate=_FATE))
         .agg(F.sum("count").alias("samples"))
     )
 
 
-def channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_coverage(spark: SparkSession, data: Tables) -> DataFrame:
     """Show in how many minutes of each accepted grouped recording's span each sensor has data."""
     so_far = Window.partitionBy("recording_id").orderBy("epoch_minute")
     last_measured = F.coalesce(
@@ -45,7 +45,7 @@ def channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("epoch_minute").over(so_far) - 1,
     )
     return (
-        GROUPED.read_minutes(spark, data_dir)
+        GROUPED.read_minutes(spark, data)
         .withColumn("last_measured", last_measured)
         .groupBy("recording_id")
         .agg(
@@ -63,13 +63,13 @@ def channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def channel_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_minutes(spark: SparkSession, data: Tables) -> DataFrame:
     """Put the channels side by side per minute, unvalidated and unclipped, to recover dropped data.
 
     in_span tells whether the minute lies within the accelerometer's span.
     """
     samples = (
-        timed(read_table(spark, data_dir, "grouped_samples"))
+        timed(read_table(spark, data, "grouped_samples"))
         .where(F.col("channel").isin(*SENSORS))
         .withColumn("value", finite_or_null("value"))
     )

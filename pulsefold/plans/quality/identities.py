@@ -9,7 +9,7 @@ from pulsefold.functions.paths import INVALID_FOLDER, folder_id_of, strip_blanks
 from pulsefold.operators.components import connected_components
 from pulsefold.operators.groups import join_back
 from pulsefold.operators.timeline import recording_wearers
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 from pulsefold.storage import materialize
 
 _PIN_VERDICT = f"""CASE
@@ -21,12 +21,12 @@ _PIN_VERDICT = f"""CASE
 END"""
 
 
-def pin_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def pin_folder_check(spark: SparkSession, data: Tables) -> DataFrame:
     """Compare each grouped recording's pin with the id in its upload folder.
 
     `recoverable` means that only padding or the pin's stored type keeps the two apart.
     """
-    identities = read_table(spark, data_dir, "grouped_recordings").select(
+    identities = read_table(spark, data, "grouped_recordings").select(
         "recording_id",
         *named(
             pwid=resolve_pin("id_kind", "id_text"),
@@ -37,13 +37,13 @@ def pin_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.select("*", *named(verdict=_PIN_VERDICT))
 
 
-def linked_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_identities(spark: SparkSession, data: Tables) -> DataFrame:
     """Group pins into families that shared watches tie together, through chains of any length.
 
     A family of several pins points to a watch that was handed on or to a mistyped pin.
     """
     uses = materialize(
-        recording_wearers(read_table(spark, data_dir, "grouped_recordings"))
+        recording_wearers(read_table(spark, data, "grouped_recordings"))
         .groupBy("pwid", watch_of("recording_id").alias("watch"))
         .count()
     )

@@ -10,19 +10,19 @@ from pulsefold.layouts import GROUPED
 from pulsefold.operators.groups import join_back, spread
 from pulsefold.operators.timeline import with_known_wearer
 from pulsefold.sinks.tables import write_table
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 from pulsefold.storage import materialize, output_folder
 
 
 def collapse_repeated_samples(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Write `cleaned_grouped_samples`, with one reading per instant, and list what was collapsed.
 
     Repeated readings become the mean of their distinct finite values. All other rows are kept as
     they are, steps above all, since two steps can share a time.
     """
-    samples = read_table(spark, data_dir, "grouped_samples")
+    samples = read_table(spark, data, "grouped_samples")
     instant = ["recording_id", "channel", "t"]
     is_reading = (F.col("channel").isin("acc", "hr") & is_usable_time("t")).eqNullSafe(True)
     collapsed = (
@@ -48,7 +48,7 @@ def collapse_repeated_samples(
     return stored.where("copies > 1")
 
 
-def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_recordings(spark: SparkSession, data: Tables) -> DataFrame:
     """Find grouped recordings that hold exactly the same samples, and name one as the original.
 
     Recordings are compared by their size and by two independent sums of 64-bit row hashes. Sums
@@ -58,7 +58,7 @@ def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     row = "channel, coalesce(t + 0, double('nan')), coalesce(value + 0, double('nan'))"
     sums = {f"sum_{seed}": f"sum(CAST(xxhash64({seed}, {row}) AS decimal(28)))" for seed in (1, 2)}
     fingerprints = materialize(
-        read_table(spark, data_dir, "grouped_samples")
+        read_table(spark, data, "grouped_samples")
         .groupBy("recording_id")
         .agg(*named(samples="count(*)", **sums))
     )
@@ -73,7 +73,7 @@ def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_recordings(
-    spark: SparkSession, data_dir: str, pieces_per_task: int = 200
+    spark: SparkSession, data: Tables, pieces_per_task: int = 200
 ) -> DataFrame:
     """List pairs of one wearer's recordings that publish the same minutes, and how they disagree.
 
@@ -82,7 +82,7 @@ def overlapping_recordings(
     hour with more than `pieces_per_task`, as from a file copied many times, is shared among tasks.
     """
     pieces = materialize(
-        with_known_wearer(GROUPED.read_minutes(spark, data_dir))
+        with_known_wearer(GROUPED.read_minutes(spark, data))
         .groupBy("recording_id", "pwid", F.expr("floor(epoch_minute / 60) AS hour"))
         .agg(
             *named(

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsefold.functions.columns import named
 from pulsefold.operators.quantiles import aggregate_with_quantiles
 from pulsefold.operators.readings import GRAVITY, accelerations
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 
 
-def acceleration_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def acceleration_unit_check(spark: SparkSession, data: Tables) -> DataFrame:
     """Guess each flat recording's unit of acceleration, and the factor that turns it into m/s2.
 
     Gravity dominates the median magnitude, which is so about 1 in g, 10 in m/s2 and 1000 in mg.
     """
-    samples = accelerations(read_table(spark, data_dir, "flat_samples"))
+    samples = accelerations(read_table(spark, data, "flat_samples"))
     medians = aggregate_with_quantiles(
         samples.select("recording_id", "magnitude"),
         ["recording_id"],

@@ -9,7 +9,7 @@ from pulsefold.functions.numbers import round_to_int
 from pulsefold.layouts import GROUPED
 from pulsefold.operators.ordered import with_lookback, with_neighbours
 from pulsefold.operators.readings import one_per_instant, pulses, timed
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 
 _BLOCK_SECONDS = 3600
 
@@ -19,13 +19,13 @@ _MEMORY_MINUTES = 120
 _SMOOTHING_BLOCK_MINUTES = 360
 
 
-def time_weighted_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_weighted_heart_rate(spark: SparkSession, data: Tables) -> DataFrame:
     """Average heart rate per minute by how long each reading held, so that bursts don't dominate.
 
     A reading holds until the next one, for 60 seconds at most. The last one holds for no time.
     """
     readings = with_neighbours(
-        one_per_instant(_read_pulses(spark, data_dir)),
+        one_per_instant(_read_pulses(spark, data)),
         ["recording_id"],
         ["t"],
         lambda window: {"next_t": F.lead("t").over(window)},
@@ -46,7 +46,7 @@ def time_weighted_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def despiked_heart_rate(spark: SparkSession, data_dir: str, max_jump: float = 30) -> DataFrame:
+def despiked_heart_rate(spark: SparkSession, data: Tables, max_jump: float = 30) -> DataFrame:
     """Downsample heart rate to minutes without sensor zeros and isolated spikes.
 
     A spike is more than `max_jump` from the median of itself and two readings on either side.
@@ -54,7 +54,7 @@ def despiked_heart_rate(spark: SparkSession, data_dir: str, max_jump: float = 30
     # Three equal readings are the median of every window that is centred on one of them. So a
     # longer run, as from a stuck sensor, can be cut to three rows, the first standing for the rest.
     readings = (
-        timed(_read_pulses(spark, data_dir))
+        timed(_read_pulses(spark, data))
         .groupBy("recording_id", "t", "value")
         .count()
         .selectExpr("*", "explode(sequence(1, least(count, 3))) AS copy")
@@ -89,7 +89,7 @@ def despiked_heart_rate(spark: SparkSession, data_dir: str, max_jump: float = 30
     )
 
 
-def smoothed_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_heart_rate(spark: SparkSession, data: Tables) -> DataFrame:
     """Smooth irregular readings with a one-minute memory, and give the level at each minute's end.
 
     A reading v that comes d seconds after the last moves the level to v + (level - v) exp(-d/60).
@@ -97,7 +97,7 @@ def smoothed_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     So no loop is needed. Shares are summed per minute, and minutes by a running sum.
     """
     readings = with_neighbours(
-        one_per_instant(_read_pulses(spark, data_dir)),
+        one_per_instant(_read_pulses(spark, data)),
         ["recording_id"],
         ["t"],
         lambda window: {"previous_t": F.lag("t").over(window)},
@@ -132,7 +132,7 @@ def smoothed_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("recording_id", minute_start("epoch_minute").alias("minute"), "readings", "level")
 
 
-def fill_heart_rate_gaps(spark: SparkSession, data_dir: str, max_gap: int = 5) -> DataFrame:
+def fill_heart_rate_gaps(spark: SparkSession, data: Tables, max_gap: int = 5) -> DataFrame:
     """Fill holes of up to `max_gap` minutes along a straight line, and mark each value's source.
 
     A hole is filled whole or not at all, and only between two minutes that found a pulse.
@@ -146,7 +146,7 @@ def fill_heart_rate_gaps(spark: SparkSession, data_dir: str, max_gap: int = 5) -
         NULL
     )"""
     return (
-        GROUPED.read_minutes(spark, data_dir)
+        GROUPED.read_minutes(spark, data)
         .withColumn("before", F.expr(f"lag({measured}) IGNORE NULLS").over(in_order))
         .withColumn("after", F.expr(f"lead({measured}) IGNORE NULLS").over(in_order))
         .withColumn("line", F.expr(line))
@@ -161,5 +161,5 @@ def fill_heart_rate_gaps(spark: SparkSession, data_dir: str, max_gap: int = 5) -
     )
 
 
-def _read_pulses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pulses(read_table(spark, data_dir, "grouped_samples"))
+def _read_pulses(spark: SparkSession, data: Tables) -> DataFrame:
+    return pulses(read_table(spark, data, "grouped_samples"))

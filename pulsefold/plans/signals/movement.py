@@ -11,42 +11,42 @@ from pulsefold.operators.intervals import minute_runs
 from pulsefold.operators.movement import intensity, rhythm
 from pulsefold.operators.quantiles import aggregate_with_quantiles
 from pulsefold.operators.readings import AXES, GRAVITY, accelerations, timed, with_minute_instant
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 
 _MEASURES = ("heart_rate", "steps", *AXES)
 
 
-def read_minutes_with_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_minutes_with_movement(spark: SparkSession, data: Tables) -> DataFrame:
     """The minutes of accepted flat recordings with their mad, null without a complete sample.
 
     `movement` is mad rescaled as if the minute's mean magnitude were gravity, which makes it
     comparable between recordings whatever unit they are really in.
     """
-    moving = intensity(read_table(spark, data_dir, "flat_samples"))
+    moving = intensity(read_table(spark, data, "flat_samples"))
     return (
-        FLAT.read_minutes(spark, data_dir)
+        FLAT.read_minutes(spark, data)
         .join(moving, ["recording_id", "epoch_minute"], "left")
         .withColumn("movement", finite_or_null(F.try_divide("mad", "mean_magnitude") * GRAVITY))
     )
 
 
-def movement_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_intensity(spark: SparkSession, data: Tables) -> DataFrame:
     """Measure movement per minute from the magnitude of acceleration, which axis means cancel out.
 
     enmo is the mean excess over gravity and mad the mean absolute deviation, both in m/s2.
     """
-    return with_minute_instant(intensity(read_table(spark, data_dir, "flat_samples")))
+    return with_minute_instant(intensity(read_table(spark, data, "flat_samples")))
 
 
-def movement_rhythm(spark: SparkSession, data_dir: str, min_samples: int = 300) -> DataFrame:
+def movement_rhythm(spark: SparkSession, data: Tables, min_samples: int = 300) -> DataFrame:
     """Find the strongest rhythm of densely sampled minutes, as a check on their step count."""
-    rhythms = with_minute_instant(rhythm(read_table(spark, data_dir, "flat_samples"), min_samples))
+    rhythms = with_minute_instant(rhythm(read_table(spark, data, "flat_samples"), min_samples))
     return rhythms.selectExpr("* EXCEPT (steps)", "steps")
 
 
-def flat_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_minute_stats(spark: SparkSession, data: Tables) -> DataFrame:
     """Give count, extremes, mean, median and deviation of each flat measure in each minute."""
-    samples = timed(read_table(spark, data_dir, "flat_samples")).withColumns(
+    samples = timed(read_table(spark, data, "flat_samples")).withColumns(
         {name: finite_or_null(name) for name in _MEASURES}
     )
     spreads = {
@@ -67,7 +67,7 @@ def flat_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def non_wear_periods(
-    spark: SparkSession, data_dir: str, max_range: float = 0.125, min_minutes: int = 10
+    spark: SparkSession, data: Tables, max_range: float = 0.125, min_minutes: int = 10
 ) -> DataFrame:
     """Find stretches of at least `min_minutes` in which a flat-layout watch lay still.
 
@@ -75,7 +75,7 @@ def non_wear_periods(
     """
     ranges = ", ".join(f"max({axis}) - min({axis})" for axis in AXES)
     still = (
-        timed(accelerations(read_table(spark, data_dir, "flat_samples")))
+        timed(accelerations(read_table(spark, data, "flat_samples")))
         .groupBy("recording_id", "epoch_minute")
         .agg(*named(times="count(DISTINCT t)", widest=f"greatest({ranges})"))
         .where(f"times >= 3 AND widest <= {max_range}")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pulsefold.functions.columns import named
 from pulsefold.operators.readings import heart_rates, one_per_instant, timed
 from pulsefold.sinks.tables import write_table
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 from pulsefold.storage import materialize, output_folder
 
 
-def heart_rate_plot_points(spark: SparkSession, data_dir: str, width: int = 300) -> DataFrame:
+def heart_rate_plot_points(spark: SparkSession, data: Tables, width: int = 300) -> DataFrame:
     """Keep the first, last, lowest and highest point of every bucket of `width` seconds.
 
     With a bucket per column of a chart, a line through these looks like the line through all.
@@ -23,7 +23,7 @@ def heart_rate_plot_points(spark: SparkSession, data_dir: str, width: int = 300)
     roles = ("first", "last", "lowest", "highest")
     bucket = F.expr(f"timestamp_seconds(floor(t / {width}) * {width}) AS bucket")
     extremes = (
-        timed(heart_rates(read_table(spark, data_dir, "grouped_samples")))
+        timed(heart_rates(read_table(spark, data, "grouped_samples")))
         .groupBy("recording_id", bucket)
         .agg(
             *named(
@@ -41,7 +41,7 @@ def heart_rate_plot_points(spark: SparkSession, data_dir: str, width: int = 300)
 
 def compress_heart_rate(
     spark: SparkSession,
-    data_dir: str,
+    data: Tables,
     output_dir: str | None = None,
     max_error: float = 5,
     block_seconds: int = 3600,
@@ -55,7 +55,7 @@ def compress_heart_rate(
     neighbouring segments could be one.
     """
     block = ["recording_id", "block"]
-    readings = one_per_instant(heart_rates(read_table(spark, data_dir, "grouped_samples")))
+    readings = one_per_instant(heart_rates(read_table(spark, data, "grouped_samples")))
     readings = readings.selectExpr(
         "recording_id",
         f"floor(t / {block_seconds}) AS block",

@@ -15,17 +15,17 @@ from pulsefold.operators.intervals import (
 )
 from pulsefold.operators.ordered import with_lookback
 from pulsefold.operators.readings import pulses, timed
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 
 
-def heart_rate_at_steps(spark: SparkSession, data_dir: str, max_age: int = 30) -> DataFrame:
+def heart_rate_at_steps(spark: SparkSession, data: Tables, max_age: int = 30) -> DataFrame:
     """Give each step time the latest heart-rate reading, unless that is over `max_age` seconds old.
 
     This is an as-of join, done as one window over both channels in time order.
     """
     is_reading = (F.col("channel") == "hr") & is_finite("value")
     instants = (
-        timed(read_table(spark, data_dir, "grouped_samples"))
+        timed(read_table(spark, data, "grouped_samples"))
         .where(F.expr("channel = 'step'") | is_reading)
         .groupBy("recording_id", "t")
         .agg(*named(steps="count_if(channel = 'step')", bpm="max(if(channel = 'hr', value, NULL))"))
@@ -50,13 +50,13 @@ def heart_rate_at_steps(spark: SparkSession, data_dir: str, max_age: int = 30) -
 
 
 def walking_bouts(
-    spark: SparkSession, data_dir: str, max_pause: int = 5, min_steps: int = 30
+    spark: SparkSession, data: Tables, max_pause: int = 5, min_steps: int = 30
 ) -> DataFrame:
     """Group step events into walks, each with its cadence and its mean heart rate.
 
     A pause of over `max_pause` seconds ends a walk, and fewer than `min_steps` don't make one.
     """
-    samples = timed(read_table(spark, data_dir, "grouped_samples"))
+    samples = timed(read_table(spark, data, "grouped_samples"))
     cells = event_cells(samples.where("channel = 'step'"), ["recording_id"], max_pause)
     bouts = cell_sessions(cells, ["recording_id"], max_pause).where(f"events >= {min_steps}")
     readings = pulses(samples).select("recording_id", "t", "value")
@@ -77,7 +77,7 @@ def walking_bouts(
 
 def heart_rate_recovery(
     spark: SparkSession,
-    data_dir: str,
+    data: Tables,
     effort_steps: int = 60,
     effort_minutes: int = 3,
     rest_steps: int = 20,
@@ -92,7 +92,7 @@ def heart_rate_recovery(
     ahead = in_order.rowsBetween(1, rest_minutes)
     rests = F.count_if(F.col("step_count") < rest_steps).over(ahead) == rest_minutes
     minutes = (
-        GROUPED.read_minutes(spark, data_dir)
+        GROUPED.read_minutes(spark, data)
         .selectExpr("*", "if(heart_rate > 0, heart_rate, NULL) AS peak")
         .withColumn("recovered", F.when(rests, F.lead("peak", rest_minutes).over(in_order)))
         .where(f"step_count >= {effort_steps}")

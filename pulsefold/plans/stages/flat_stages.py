@@ -9,18 +9,19 @@ from pulsefold.functions.json_text import json_object
 from pulsefold.layouts import FLAT
 from pulsefold.operators import documents
 from pulsefold.operators.readings import AXES, with_minute_instant
+from pulsefold.sources.tables import Tables
 
 
-def resolve_device_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_device_id(spark: SparkSession, data: Tables) -> DataFrame:
     """Show each flat recording's stored device attribute beside its published id."""
-    recordings = FLAT.read(spark, data_dir, "recordings")
+    recordings = FLAT.read(spark, data, "recordings")
     deviceid = FLAT.identify().alias("deviceid")
     return recordings.select("recording_id", "id_kind", "id_text", deviceid)
 
 
-def sample_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_times(spark: SparkSession, data: Tables) -> DataFrame:
     """Show each flat sample's stored time as an instant, and the minute that it counts toward."""
-    return FLAT.read(spark, data_dir, "samples").select(
+    return FLAT.read(spark, data, "samples").select(
         "recording_id",
         "t",
         *named(
@@ -31,16 +32,16 @@ def sample_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_rollup(spark: SparkSession, data: Tables) -> DataFrame:
     """Give each flat minute's means and step sum, before validation and rounding."""
-    rollup = FLAT.tally(FLAT.read(spark, data_dir, "samples")).where("epoch_minute IS NOT NULL")
+    rollup = FLAT.tally(FLAT.read(spark, data, "samples")).where("epoch_minute IS NOT NULL")
     return with_minute_instant(
         rollup.select("recording_id", "epoch_minute", "heart_rate", *AXES, "steps")
     )
 
 
-def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_records(spark: SparkSession, data: Tables) -> DataFrame:
     """List the JSON record of each accepted flat minute, with its position in the document."""
     record = json_object(FLAT.document.record())
-    records = documents.order_records(FLAT.read_minutes(spark, data_dir), record)
+    records = documents.order_records(FLAT.read_minutes(spark, data), record)
     return records.select("recording_id", F.posexplode("data").alias("position", "record"))

@@ -9,38 +9,39 @@ from pulsefold.layouts import GROUPED
 from pulsefold.operators import resample
 from pulsefold.operators.grouped import null_absent_channel, zero_fill_steps
 from pulsefold.operators.readings import with_minute_instant
+from pulsefold.sources.tables import Tables
 
 
-def resolve_pin(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_pin(spark: SparkSession, data: Tables) -> DataFrame:
     """Show each grouped recording's stored pin beside the wearer id that it is published under."""
-    recordings = GROUPED.read(spark, data_dir, "recordings")
+    recordings = GROUPED.read(spark, data, "recordings")
     return recordings.select("recording_id", "id_kind", "id_text", GROUPED.identify().alias("pwid"))
 
 
-def minute_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_spine(spark: SparkSession, data: Tables) -> DataFrame:
     """List every minute of each accelerometer span of at most a year, before validation."""
-    return with_minute_instant(resample.minute_spine(_samples(spark, data_dir), "acc"))
+    return with_minute_instant(resample.minute_spine(_samples(spark, data), "acc"))
 
 
-def minute_mean(spark: SparkSession, data_dir: str, channel: str = "hr") -> DataFrame:
+def minute_mean(spark: SparkSession, data: Tables, channel: str = "hr") -> DataFrame:
     """Give a channel's mean per minute, before validation, clipping and rounding."""
-    return with_minute_instant(resample.minute_mean(_samples(spark, data_dir), channel))
+    return with_minute_instant(resample.minute_mean(_samples(spark, data), channel))
 
 
-def minute_event_count(spark: SparkSession, data_dir: str, channel: str = "step") -> DataFrame:
+def minute_event_count(spark: SparkSession, data: Tables, channel: str = "step") -> DataFrame:
     """Count a channel's events per minute, before validation and clipping."""
-    return with_minute_instant(resample.minute_event_count(_samples(spark, data_dir), channel))
+    return with_minute_instant(resample.minute_event_count(_samples(spark, data), channel))
 
 
-def combine_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def combine_channels(spark: SparkSession, data: Tables) -> DataFrame:
     """Put mean heart rate and steps side by side, for the minutes that have either."""
-    return with_minute_instant(_measures(_samples(spark, data_dir)))
+    return with_minute_instant(_measures(_samples(spark, data)))
 
 
-def align_to_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_to_spine(spark: SparkSession, data: Tables) -> DataFrame:
     """Give the minutes that each grouped recording would publish if it were accepted."""
-    samples = _samples(spark, data_dir)
-    recordings = GROUPED.read(spark, data_dir, "recordings")
+    samples = _samples(spark, data)
+    recordings = GROUPED.read(spark, data, "recordings")
     sensors = recordings.select("recording_id", "has_hr", "has_steps")
     spine = resample.minute_spine(samples, "acc").join(sensors, "recording_id")
     minutes = resample.align_to_spine(spine, _measures(samples)).select(
@@ -53,16 +54,16 @@ def align_to_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_minute_instant(minutes)
 
 
-def first_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_minute(spark: SparkSession, data: Tables) -> DataFrame:
     """Give each accepted grouped recording's first minute, and both spellings of its hour."""
     first_hour, name_hour = hour_labels("epoch_minute")
-    firsts = resample.first_minute(GROUPED.read_minutes(spark, data_dir))
+    firsts = resample.first_minute(GROUPED.read_minutes(spark, data))
     labels = named(first_hour=first_hour, name_hour=name_hour)
     return with_minute_instant(firsts.select("*", *labels))
 
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GROUPED.read(spark, data_dir, "samples")
+def _samples(spark: SparkSession, data: Tables) -> DataFrame:
+    return GROUPED.read(spark, data, "samples")
 
 
 def _measures(samples: DataFrame) -> DataFrame:

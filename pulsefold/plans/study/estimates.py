@@ -7,7 +7,7 @@ from pulsefold.functions.clock import utc_date
 from pulsefold.functions.columns import named
 from pulsefold.operators.readings import pulses, timed
 from pulsefold.operators.timeline import recording_wearers
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 
 PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -16,14 +16,14 @@ _HLL_BITS = 16
 
 
 def approx_heart_rate_percentiles(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.001
+    spark: SparkSession, data: Tables, rank_error: float = 0.001
 ) -> DataFrame:
     """Estimate percentiles of raw heart rate per layout, for each UTC day and for `all` days.
 
     Each estimate is a real reading whose rank is off by at most `rank_error` of all readings.
     """
-    grouped = read_table(spark, data_dir, "grouped_samples")
-    flat = read_table(spark, data_dir, "flat_samples")
+    grouped = read_table(spark, data, "grouped_samples")
+    flat = read_table(spark, data, "flat_samples")
     samples = grouped.selectExpr("'grouped' AS layout", "channel", "t", "value").union(
         flat.selectExpr("'flat'", "'hr'", "t", "heart_rate")
     )
@@ -42,17 +42,17 @@ def approx_heart_rate_percentiles(
     )
 
 
-def approx_active_wearers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_wearers(spark: SparkSession, data: Tables) -> DataFrame:
     """Count distinct wearers and recorded wearer-minutes per UTC day and per trailing week.
 
     Wearers come from a HyperLogLog sketch per day. Minutes come out exact at less cost than a
     sketch: an hour's minutes fit a bit mask, masks merge by OR, and no minute is in two days.
     """
     hours = (
-        timed(read_table(spark, data_dir, "grouped_samples").where("channel = 'acc'"))
+        timed(read_table(spark, data, "grouped_samples").where("channel = 'acc'"))
         .groupBy("recording_id", F.expr("floor(epoch_minute / 60) AS hour"))
         .agg(*named(mask="bit_or(shiftleft(1L, int(pmod(epoch_minute, 60))))"))
-        .join(recording_wearers(read_table(spark, data_dir, "grouped_recordings")), "recording_id")
+        .join(recording_wearers(read_table(spark, data, "grouped_recordings")), "recording_id")
         .groupBy("pwid", "hour")
         .agg(*named(minutes="bit_count(bit_or(mask))"))
     )

@@ -8,7 +8,7 @@ from pulsefold.functions.columns import named
 from pulsefold.operators.ordered import with_lookback
 from pulsefold.operators.timeline import in_local_time
 from pulsefold.plans.study.wear import read_local_timeline, read_timeline
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 
 _ZONE = """CASE
     WHEN birth_year IS NULL THEN 'unknown'
@@ -19,7 +19,7 @@ END"""
 
 
 def resting_heart_rate(
-    spark: SparkSession, data_dir: str, quiet_minutes: int = 10, baseline_days: int = 7
+    spark: SparkSession, data: Tables, quiet_minutes: int = 10, baseline_days: int = 7
 ) -> DataFrame:
     """Estimate each wearer's daily resting heart rate, and set it against the days before.
 
@@ -31,7 +31,7 @@ def resting_heart_rate(
         frame = window.rangeBetween(-reach, 0)
         return {"minutes": F.count("*").over(frame), "resting": F.avg("heart_rate").over(frame)}
 
-    quiet = read_timeline(spark, data_dir).where("heart_rate > 0 AND step_count = 0")
+    quiet = read_timeline(spark, data).where("heart_rate > 0 AND step_count = 0")
     windows = (
         with_lookback(
             quiet, ["pwid"], "epoch_minute", ending_here, block_width=MINUTES_PER_DAY, reach=reach
@@ -40,7 +40,7 @@ def resting_heart_rate(
         .selectExpr("pwid", f"epoch_minute - {reach} AS epoch_minute", "resting")
     )
     days = (
-        in_local_time(windows, read_table(spark, data_dir, "wearers"))
+        in_local_time(windows, read_table(spark, data, "wearers"))
         .groupBy("pwid", "day")
         .agg(*named(lowest="min(struct(resting, epoch_minute))"))
     )
@@ -57,13 +57,13 @@ def resting_heart_rate(
     )
 
 
-def heart_rate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def heart_rate_zones(spark: SparkSession, data: Tables) -> DataFrame:
     """Count each wearer's minutes and steps per local week in light, moderate and vigorous zones.
 
     The zones begin at 50 and 70 percent of the wearer's maximum, taken as 220 minus their age.
     """
     return (
-        read_local_timeline(spark, data_dir)
+        read_local_timeline(spark, data)
         .where("heart_rate > 0")
         .selectExpr("*", "220D - year(day) + birth_year AS maximum")
         .groupBy("pwid", *named(week="trunc(day, 'week')", zone=_ZONE))
@@ -71,7 +71,7 @@ def heart_rate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_profile(spark: SparkSession, data: Tables) -> DataFrame:
     """Describe each site's typical weekday and weekend day by local hour.
 
     Means are taken per wearer first, so that those who record the most don't outweigh the rest.
@@ -82,7 +82,7 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "hour": "hour(local_time)",
     }
     return (
-        read_local_timeline(spark, data_dir)
+        read_local_timeline(spark, data)
         .groupBy("pwid", *named(**slot))
         .agg(
             *named(

@@ -10,7 +10,7 @@ from pulsefold.operators.intervals import merge_intervals
 from pulsefold.operators.ordered import with_lookback
 from pulsefold.operators.timeline import device_timeline, in_local_time
 from pulsefold.plans.signals.movement import read_minutes_with_movement
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 from pulsefold.storage import materialize
 
 # Sleep is looked for from this local hour of the evening until that hour of the morning.
@@ -22,7 +22,7 @@ _HEART_RATE_MARGIN = 1.15
 
 def sleep_periods(
     spark: SparkSession,
-    data_dir: str,
+    data: Tables,
     max_movement: float = 0.075,
     max_interruption: int = 45,
     min_sleep: int = 20,
@@ -37,9 +37,9 @@ def sleep_periods(
     least `min_sleep` minutes.
     """
     night = ["pwid", "night"]
-    calm = _calm_stretches(read_minutes_with_movement(spark, data_dir), max_movement)
+    calm = _calm_stretches(read_minutes_with_movement(spark, data), max_movement)
     stretches = (
-        in_local_time(calm, read_table(spark, data_dir, "wearers"), on="deviceid")
+        in_local_time(calm, read_table(spark, data, "wearers"), on="deviceid")
         .where(f"hour(local_time) >= {EVENING_HOUR} OR hour(local_time) < {MORNING_HOUR}")
         .selectExpr(
             "pwid",

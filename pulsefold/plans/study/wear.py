@@ -10,25 +10,25 @@ from pulsefold.functions.columns import named
 from pulsefold.layouts import FLAT, GROUPED
 from pulsefold.operators.timeline import device_timeline, in_local_time, stitch
 from pulsefold.sinks.tables import write_table
-from pulsefold.sources.tables import read_table
+from pulsefold.sources.tables import Tables, read_table
 from pulsefold.storage import output_folder
 
 PEAK_CADENCE_MINUTES = 30
 
 
-def read_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_timeline(spark: SparkSession, data: Tables) -> DataFrame:
     """One row per wearer and minute, stitched from the accepted grouped recordings."""
-    return stitch(GROUPED.read_minutes(spark, data_dir, keep=["uploaded_at"]))
+    return stitch(GROUPED.read_minutes(spark, data, keep=["uploaded_at"]))
 
 
-def read_local_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_local_timeline(spark: SparkSession, data: Tables) -> DataFrame:
     """The timeline of the wearers on the roster, in their own time."""
-    return in_local_time(read_timeline(spark, data_dir), read_table(spark, data_dir, "wearers"))
+    return in_local_time(read_timeline(spark, data), read_table(spark, data, "wearers"))
 
 
-def wearer_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wearer_timeline(spark: SparkSession, data: Tables, output_dir: str | None = None) -> DataFrame:
     """Write `wearer_timeline`: each wearer's recordings as one series, no step counted twice."""
-    timeline = read_timeline(spark, data_dir).select(
+    timeline = read_timeline(spark, data).select(
         "pwid",
         minute_start("epoch_minute").alias("minute"),
         "recording_id",
@@ -38,7 +38,7 @@ def wearer_timeline(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(timeline, output_folder(spark, output_dir), "wearer_timeline")
 
 
-def wearer_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def wearer_days(spark: SparkSession, data: Tables) -> DataFrame:
     """Summarise wear, heart rate and steps per wearer and local day.
 
     A minute is worn if it has a pulse. peak_cadence is the mean of the day's 30 busiest minutes.
@@ -46,7 +46,7 @@ def wearer_days(spark: SparkSession, data_dir: str) -> DataFrame:
     busiest = f"slice(sort_array(collect_list(step_count), false), 1, {PEAK_CADENCE_MINUTES})"
     peak = f"aggregate({busiest}, 0D, (total, steps) -> total + steps) / {PEAK_CADENCE_MINUTES}"
     return (
-        read_local_timeline(spark, data_dir)
+        read_local_timeline(spark, data)
         .groupBy("pwid", "day")
         .agg(
             *named(
@@ -63,7 +63,7 @@ def wearer_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wear_compliance(
     spark: SparkSession,
-    data_dir: str,
+    data: Tables,
     first_day: date = date(2024, 2, 26),
     last_day: date = date(2024, 3, 17),
     min_worn_minutes: int = 30,
@@ -72,7 +72,7 @@ def wear_compliance(
 
     A lapse is the distance between two worn days or to an end, so unworn days are never listed.
     """
-    enrolment = read_table(spark, data_dir, "wearers").select(
+    enrolment = read_table(spark, data, "wearers").select(
         "pwid",
         "site",
         *named(
@@ -83,7 +83,7 @@ def wear_compliance(
     )
     previous = F.lag("day").over(Window.partitionBy("pwid").orderBy("day"))
     worn = (
-        wearer_days(spark, data_dir)
+        wearer_days(spark, data)
         .where(f"worn_minutes >= {min_worn_minutes}")
         .join(enrolment, "pwid")
         .where("day BETWEEN since AND until")
@@ -101,17 +101,17 @@ def wear_compliance(
     )
 
 
-def watch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def watch_agreement(spark: SparkSession, data: Tables) -> DataFrame:
     """Compare heart rate and steps of the two layouts in the minutes when a wearer wore both.
 
     bias, mean_error and deviation describe the grouped heart rate minus the flat one.
     """
-    flat = device_timeline(FLAT.read_minutes(spark, data_dir)).selectExpr(
+    flat = device_timeline(FLAT.read_minutes(spark, data)).selectExpr(
         "deviceid", "epoch_minute", "heart_rate AS flat_rate", "step_count AS flat_count"
     )
     return (
-        read_timeline(spark, data_dir)
-        .join(read_table(spark, data_dir, "wearers"), "pwid")
+        read_timeline(spark, data)
+        .join(read_table(spark, data, "wearers"), "pwid")
         .join(flat, ["deviceid", "epoch_minute"])
         .where("heart_rate > 0 AND flat_rate > 0")
         .groupBy("pwid")

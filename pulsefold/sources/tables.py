@@ -1,6 +1,12 @@
-"""The input tables and their declared schemas. A data folder holds each as `<name>.parquet`."""
+"""The input tables and their declared schemas."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# A job's input: a folder that holds each table as `<name>.parquet`, or DataFrames by table name.
+Tables = str | Mapping[str, DataFrame]
 
 _UPLOADED_FILE = """
     file_id bigint, path string, uploaded_at timestamp, output_path string, open_error string,
@@ -46,9 +52,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data: Tables, name: str) -> DataFrame:
     """One of the input tables, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if isinstance(data, Mapping):
+        schema = StructType.fromDDL(SCHEMAS[name])
+        return data[name].select(schema.names).to(schema)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data, name))
 
 
 def read_feed(

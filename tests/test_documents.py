@@ -28,8 +28,7 @@ def files_in(folder: Path) -> dict[str, str]:
 def test_files_are_the_documents_indented(spark, awkward, tmp_path, layout, export):
     documents = tuples(export(spark, awkward, str(tmp_path)), "output_file", "document")
     assert files_in(tmp_path / "documents" / layout) == {
-        name: json.dumps(json.loads(document), indent=2, ensure_ascii=False)
-        for name, document in documents
+        name: json.dumps(json.loads(document), indent=2) for name, document in documents
     }
 
 

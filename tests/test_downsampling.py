@@ -128,6 +128,15 @@ def test_each_flat_fault_is_named(spark, tables):
     assert tuples(validate_flat(spark, data)) == expected
 
 
+def test_tables_can_be_dataframes_in_any_order_and_partitioning(spark, awkward):
+    samples = GROUPED.read(spark, awkward, "samples").repartition(5, "t")
+    given = {
+        "grouped_recordings": GROUPED.read(spark, awkward, "recordings"),
+        "grouped_samples": samples.selectExpr("'extra'", *reversed(samples.columns)),
+    }
+    assert tuples(downsample_grouped(spark, given)) == tuples(downsample_grouped(spark, awkward))
+
+
 def test_a_rerun_replaces_the_minute_table(spark, tables, tmp_path):
     headers = [grouped_header("a")]
     for acc in ([0, 600], [0, 60]):

@@ -143,6 +143,13 @@ def test_json_strings_are_as_short_as_can_be(apply, texts):
     assert [len(text) for text in quoted] == [len(json.dumps(t, ensure_ascii=False)) for t in texts]
 
 
+@few_examples
+@given(st.lists(st.text(), min_size=50))
+def test_ascii_strings_are_spelled_as_python_spells_them(apply, texts):
+    texts = [*texts, "".join(map(chr, range(300))), "😀"]
+    assert apply(json_text.json_ascii_string, texts) == [json.dumps(text) for text in texts]
+
+
 def test_json_decimals_are_plain(apply):
     values = [n / 100 for n in range(-3000, 3000)] + [9999999.99, 1e7, 123456789012.34]
     expected = [f"{Decimal(repr(value)):f}" for value in values]
