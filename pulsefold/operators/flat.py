@@ -64,7 +64,8 @@ def minutes(rollup: DataFrame, recordings: DataFrame, keep: Sequence[str] = ())
     """Every observed minute of each accepted recording, rounded for publishing.
 
     Returns recording_id, epoch_minute, deviceid, heart_rate, x, y, z, step_count and the columns
-    in `keep`.
+    in `keep`. One bad minute rejects a recording, so its minutes meet in a window. That holds at
+    most 525,600 rows for each year that the recording lasts, however many samples it has.
     """
     findings = {name: f"{sql} OVER (PARTITION BY recording_id)" for name, sql in _FINDINGS.items()}
     return (

@@ -47,24 +47,26 @@ def with_neighbours(
     return marked.where("NOT at_end").drop("near_end").unionByName(ends).drop("at_end")
 
 
-def with_lookback(
+def with_surroundings(
     rows: DataFrame,
     keys: Sequence[str],
     position: str,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
     *,
     block_width: int,
-    reach: int,
+    back: int,
+    ahead: int = 0,
 ) -> DataFrame:
-    """Add window `columns` that look at most the distance `reach` back along `position`.
+    """Add window `columns` that look at most the distances `back` and `ahead` along `position`.
 
-    Rows near the end of a block are lent to the next one. `columns` may use the number of the
-    block, as `block`.
+    Rows near the ends of a block are lent to the blocks beside it. `columns` may use the number of
+    the block, as `block`.
     """
-    own_block = f"floor({position} / {block_width})"
-    blocks = f"sequence({own_block}, floor(({position} + {reach}) / {block_width}))"
+    own_block, first, last = (
+        f"floor(({position} + {shift}) / {block_width})" for shift in (0, -ahead, back)
+    )
     return (
-        rows.selectExpr("*", f"explode({blocks}) AS block")
+        rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
         .select("*", *named(**columns(Window.partitionBy(*keys, "block").orderBy(position))))
         .where(f"block = {own_block}")
         .drop("block")

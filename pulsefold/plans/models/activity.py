@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from pulsefold.functions.clock import minute_start
+from pulsefold.functions.clock import MINUTES_PER_DAY, minute_start
 from pulsefold.functions.columns import named
 from pulsefold.operators.groups import join_back
 from pulsefold.operators.intervals import points_in_intervals
+from pulsefold.operators.ordered import with_surroundings
 from pulsefold.plans.models.holdout import DEFAULT_TEST_FROM, is_held_out
 from pulsefold.plans.signals.movement import read_minutes_with_movement
 from pulsefold.sinks.tables import write_table
@@ -66,12 +67,23 @@ def activity_features(minutes: DataFrame) -> DataFrame:
 
     They are rounded so that the order of a floating-point sum cannot change a prediction.
     """
-    in_order = Window.partitionBy("recording_id").orderBy("epoch_minute")
-    means = {
-        name: F.round(F.avg(signal).over(in_order.rangeBetween(-reach, reach)), 6)
-        for name, (signal, reach) in _FEATURES.items()
-    }
-    return minutes.select(*_MINUTE, *named(**means)).fillna(-1.0)
+
+    def means(window: WindowSpec) -> dict[str, Column]:
+        return {
+            name: F.round(F.avg(signal).over(window.rangeBetween(-reach, reach)), 6)
+            for name, (signal, reach) in _FEATURES.items()
+        }
+
+    features = with_surroundings(
+        minutes.select(*_MINUTE, *_SIGNALS),
+        ["recording_id"],
+        "epoch_minute",
+        means,
+        block_width=MINUTES_PER_DAY,
+        back=max(_REACHES),
+        ahead=max(_REACHES),
+    )
+    return features.drop(*_SIGNALS).fillna(-1.0)
 
 
 def minute_labels(minutes: DataFrame, diary: DataFrame) -> DataFrame:

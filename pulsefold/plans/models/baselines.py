@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.columns import named
 from pulsefold.functions.numbers import snap_to_zero
 from pulsefold.layouts import GROUPED
-from pulsefold.operators.groups import GROUP_LIMIT, by_group_size, join_back
+from pulsefold.operators.groups import GROUP_LIMIT, broadcast_if_few, by_group_size, join_back
 from pulsefold.operators.readings import pulses
 from pulsefold.operators.timeline import recording_wearers, with_known_wearer
 from pulsefold.sources.tables import Tables, read_table
@@ -113,10 +113,10 @@ def _clip_across_tasks(histograms: DataFrame) -> DataFrame:
         return f"nanvl(abs({value} - mean) - {OUTLIER_DEVIATIONS} * deviation, 0) > {_SLACK}"
 
     def describe(kept: DataFrame) -> DataFrame:
-        means = kept.groupBy("pwid").agg(*named(mean="sum(value * n) / sum(n)"))
+        means = materialize(kept.groupBy("pwid").agg(*named(mean="sum(value * n) / sum(n)")))
         spread = "sqrt(sum(n * pow(value - mean, 2)) / sum(n))"
         return materialize(
-            join_back(kept, means, ["pwid"])
+            join_back(kept, broadcast_if_few(means), ["pwid"])
             .groupBy("pwid", "rounds", "mean")
             .agg(
                 *named(
@@ -133,7 +133,7 @@ def _clip_across_tasks(histograms: DataFrame) -> DataFrame:
     state = describe(histograms.withColumn("rounds", F.lit(0)))
     while not state.where("has_outliers").isEmpty():
         state = describe(
-            join_back(histograms, state, ["pwid"])
+            join_back(histograms, broadcast_if_few(state), ["pwid"])
             .where(f"value BETWEEN low AND high AND NOT {is_outlier('value')}")
             .selectExpr("pwid", "value", "n", "rounds + int(has_outliers) AS rounds")
         )

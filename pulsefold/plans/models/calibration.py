@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold.functions.columns import named
 from pulsefold.layouts import FLAT
-from pulsefold.operators.groups import GROUP_LIMIT, by_group_size, join_back
+from pulsefold.operators.groups import GROUP_LIMIT, broadcast_if_few, by_group_size, join_back
 from pulsefold.operators.readings import AXES, GRAVITY
 from pulsefold.operators.timeline import with_known_device
 from pulsefold.sources.tables import Tables
@@ -72,10 +72,11 @@ def _fit_across_tasks(calm: DataFrame) -> DataFrame:
     }
 
     def against(offsets: DataFrame) -> DataFrame:
-        return join_back(calm, offsets, ["deviceid"]).selectExpr("*", f"sqrt({squares}) AS length")
+        paired = join_back(calm, broadcast_if_few(offsets), ["deviceid"])
+        return paired.selectExpr("*", f"sqrt({squares}) AS length")
 
-    start = calm.selectExpr("deviceid", *(f"0D AS {name}" for name in _OFFSETS)).distinct()
-    offsets = start
+    zeros = named(**dict.fromkeys(_OFFSETS, "0D"))
+    offsets = start = materialize(calm.select("deviceid", *zeros).distinct())
     for _ in range(ITERATIONS):
         offsets = materialize(against(offsets).groupBy("deviceid").agg(*named(**moved)))
     before = against(start).groupBy("deviceid").agg(*named(minutes="count(*)", error_before=error))

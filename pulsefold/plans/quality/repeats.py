@@ -81,42 +81,52 @@ def overlapping_recordings(
     of that hour. So the work follows the real overlaps and not the square of a wearer's files. An
     hour with more than `pieces_per_task`, as from a file copied many times, is shared among tasks.
     """
-    pieces = materialize(
-        with_known_wearer(GROUPED.read_minutes(spark, data))
-        .groupBy("recording_id", "pwid", F.expr("floor(epoch_minute / 60) AS hour"))
+    pieces = materialize(_hour_pieces(with_known_wearer(GROUPED.read_minutes(spark, data))))
+
+    def total(measure: str, term: str) -> str:
+        ours, theirs = (
+            f"slice({side}.{measure}, since - {side}.start + 1, shared)" for side in ("a", "b")
+        )
+        terms = f"zip_with({ours}, {theirs}, (ours, theirs) -> {term})"
+        return f"sum(aggregate({terms}, 0L, (sum, term) -> sum + coalesce(term, 0)))"
+
+    return (
+        _meeting_pieces(pieces, pieces_per_task)
+        .selectExpr("*", "greatest(a.start, b.start) AS since")
+        .selectExpr("*", "least(a.end, b.end) - since + 1 AS shared")
+        .groupBy(*named(recording_a="a.recording_id", recording_b="b.recording_id"), "pwid")
         .agg(
             *named(
-                start="min(epoch_minute)",
-                end="max(epoch_minute)",
-                minutes="sort_array(collect_list(struct(epoch_minute, heart_rate, step_count)))",
+                first_minute=minute_start(F.min("since")),
+                shared_minutes="sum(shared)",
+                hr_conflicts=total("heart_rate", "int(ours != theirs)"),
+                double_steps=total("step_count", "least(coalesce(ours, 0), coalesce(theirs, 0))"),
             )
         )
     )
+
+
+def _hour_pieces(minutes: DataFrame) -> DataFrame:
+    """A recording's minutes in each hour, `start` to `end`, with an array for each measure."""
+    in_order = "sort_array(collect_list(struct(epoch_minute, heart_rate, step_count)))"
+    return (
+        minutes.groupBy("recording_id", "pwid", F.expr("floor(epoch_minute / 60) AS hour"))
+        .agg(*named(start="min(epoch_minute)", end="max(epoch_minute)", minutes=in_order))
+        .selectExpr("* EXCEPT (minutes)", "minutes.heart_rate", "minutes.step_count")
+    )
+
+
+def _meeting_pieces(pieces: DataFrame, pieces_per_task: int) -> DataFrame:
+    """Pairs of pieces, `a` and `b`, of one wearer that have a minute in common."""
     crowds = pieces.groupBy("pwid", "hour").count().where("count > 1")
-    shared = join_back(pieces, crowds, ["pwid", "hour"])
+    accompanied = join_back(pieces, crowds, ["pwid", "hour"])
     slices = f"ceil(count / {pieces_per_task})"
-    meeting = ["pwid", "hour", "slice"]
-    ours = shared.selectExpr("*", f"pmod(xxhash64(recording_id), {slices}) AS slice")
-    theirs = shared.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS slice")
-    common = (
-        spread(ours, *meeting)
+    place = ["pwid", "hour", "slice"]
+    a = accompanied.selectExpr("*", f"pmod(xxhash64(recording_id), {slices}) AS slice")
+    b = accompanied.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS slice")
+    return (
+        spread(a, *place)
         .alias("a")
-        .join(theirs.alias("b").hint("merge"), meeting)
+        .join(b.alias("b").hint("merge"), place)
         .where("a.recording_id < b.recording_id AND a.start <= b.end AND b.start <= a.end")
-        .selectExpr(
-            "a.recording_id AS recording_a",
-            "b.recording_id AS recording_b",
-            "pwid",
-            "filter(a.minutes, m -> m.epoch_minute BETWEEN b.start AND b.end) AS ours",
-            "filter(b.minutes, m -> m.epoch_minute BETWEEN a.start AND a.end) AS theirs",
-        )
-        .selectExpr("recording_a", "recording_b", "pwid", "inline(arrays_zip(ours, theirs))")
-    )
-    return common.groupBy("recording_a", "recording_b", "pwid").agg(
-        *named(
-            first_minute=minute_start(F.min("ours.epoch_minute")),
-            shared_minutes="count(*)",
-            hr_conflicts="count_if(ours.heart_rate != theirs.heart_rate)",
-            double_steps="sum(least(coalesce(ours.step_count, 0), coalesce(theirs.step_count, 0)))",
-        )
     )

@@ -7,7 +7,7 @@ from pulsefold.functions.clock import floor_minute, minute_start
 from pulsefold.functions.columns import named
 from pulsefold.functions.numbers import round_to_int
 from pulsefold.layouts import GROUPED
-from pulsefold.operators.ordered import with_lookback, with_neighbours
+from pulsefold.operators.ordered import with_neighbours, with_surroundings
 from pulsefold.operators.readings import one_per_instant, pulses, timed
 from pulsefold.sources.tables import Tables, read_table
 
@@ -122,13 +122,13 @@ def smoothed_heart_rate(spark: SparkSession, data: Tables) -> DataFrame:
         at_block_start = F.sum(F.expr(f"shares_at_start * exp({into_block})")).over(window)
         return {"level": at_block_start * F.expr(f"exp(-{into_block}) * exp(-last_reading)")}
 
-    return with_lookback(
+    return with_surroundings(
         minutes,
         ["recording_id"],
         "epoch_minute",
         level,
         block_width=_SMOOTHING_BLOCK_MINUTES,
-        reach=_MEMORY_MINUTES,
+        back=_MEMORY_MINUTES,
     ).select("recording_id", minute_start("epoch_minute").alias("minute"), "readings", "level")
 
 

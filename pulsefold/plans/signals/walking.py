@@ -13,7 +13,7 @@ from pulsefold.operators.intervals import (
     merge_intervals,
     points_in_intervals,
 )
-from pulsefold.operators.ordered import with_lookback
+from pulsefold.operators.ordered import with_surroundings
 from pulsefold.operators.readings import pulses, timed
 from pulsefold.sources.tables import Tables, read_table
 
@@ -37,8 +37,8 @@ def heart_rate_at_steps(spark: SparkSession, data: Tables, max_age: int = 30) ->
             "latest_bpm": F.last("bpm", ignorenulls=True).over(window),
         }
 
-    aligned = with_lookback(
-        instants, ["recording_id"], "t", latest_reading, block_width=3600, reach=max_age + 1
+    aligned = with_surroundings(
+        instants, ["recording_id"], "t", latest_reading, block_width=3600, back=max_age + 1
     )
     return aligned.where("steps > 0").selectExpr(
         "recording_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.clock import MINUTES_PER_DAY, minute_start
 from pulsefold.functions.columns import named
-from pulsefold.operators.ordered import with_lookback
+from pulsefold.operators.ordered import with_surroundings
 from pulsefold.operators.timeline import in_local_time
 from pulsefold.plans.study.wear import read_local_timeline, read_timeline
 from pulsefold.sources.tables import Tables, read_table
@@ -33,8 +33,8 @@ def resting_heart_rate(
 
     quiet = read_timeline(spark, data).where("heart_rate > 0 AND step_count = 0")
     windows = (
-        with_lookback(
-            quiet, ["pwid"], "epoch_minute", ending_here, block_width=MINUTES_PER_DAY, reach=reach
+        with_surroundings(
+            quiet, ["pwid"], "epoch_minute", ending_here, block_width=MINUTES_PER_DAY, back=reach
         )
         .where(f"minutes = {quiet_minutes}")
         .selectExpr("pwid", f"epoch_minute - {reach} AS epoch_minute", "resting")

@@ -7,7 +7,7 @@ from pulsefold.functions.clock import MINUTES_PER_DAY, minute_start
 from pulsefold.functions.columns import named
 from pulsefold.operators.groups import first_per_group
 from pulsefold.operators.intervals import merge_intervals
-from pulsefold.operators.ordered import with_lookback
+from pulsefold.operators.ordered import with_surroundings
 from pulsefold.operators.timeline import device_timeline, in_local_time
 from pulsefold.plans.signals.movement import read_minutes_with_movement
 from pulsefold.sources.tables import Tables, read_table
@@ -89,13 +89,13 @@ def _calm_stretches(minutes: DataFrame, max_movement: float) -> DataFrame:
         }
 
     return (
-        with_lookback(
+        with_surroundings(
             resting,
             ["deviceid"],
             "epoch_minute",
             ending_here,
             block_width=MINUTES_PER_DAY,
-            reach=_CALM_MINUTES,
+            back=_CALM_MINUTES,
         )
         .where(f"minutes = {_CALM_MINUTES} AND stir < {max_movement}")
         .join(usual, "deviceid")

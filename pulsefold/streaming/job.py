@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ COMPACT_EVERY = 50
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -110,11 +112,11 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     A query copies the session's settings as it starts, so they can be put back straight after.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    with _STARTING:
+        chosen = spark.conf.get(_STATE_STORE_SETTING, None)
+        spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(_STATE_STORE_SETTING)

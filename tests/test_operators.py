@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.columns import named
 from pulsefold.operators.components import connected_components
 from pulsefold.operators.intervals import merge_in_blocks, minute_runs, points_in_intervals
-from pulsefold.operators.ordered import with_lookback, with_neighbours
+from pulsefold.operators.ordered import with_neighbours, with_surroundings
 from pulsefold.operators.quantiles import aggregate_with_quantiles
 from tests.support.results import tuples
 
@@ -42,12 +42,12 @@ def test_neighbours_are_found_across_blocks(series, block_width):
 
 
 @pytest.mark.parametrize("block_width", [3, 10, 50])
-def test_lookback_reaches_across_blocks(series, block_width):
-    def recent(window):
-        return {"recent": F.collect_list("t").over(window.rangeBetween(-10, 0))}
+def test_surroundings_reach_across_blocks(series, block_width):
+    def near(window):
+        return {"near": F.collect_list("t").over(window.rangeBetween(-10, 4))}
 
-    blocked = with_lookback(series, ["k"], "t", recent, block_width=block_width, reach=10)
-    assert tuples(blocked) == tuples(series.withColumns(recent(whole_series())))
+    blocked = with_surroundings(series, ["k"], "t", near, block_width=block_width, back=10, ahead=4)
+    assert tuples(blocked) == tuples(series.withColumns(near(whole_series())))
 
 
 @pytest.mark.parametrize("block_width", [2, 20])
