@@ -1,6 +1,6 @@
 """Exact quantiles per group, with bounded memory however large a group is."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,23 +21,20 @@ def aggregate_with_quantiles(
     aggregates: Sequence[Column],
     quantiles: Quantiles,
     *,
-    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
     """`groupBy(keys).agg(aggregates)`, followed by exact `quantiles` of finite or null values.
 
     A quantile q of n values is interpolated linearly at rank q(n-1), counting from 0. Groups of up
     to `group_limit` rows sort their values in an array; larger ones are never gathered, but
-    searched by histograms. Work that is dear and adds no rows to a group belongs in `derive`,
-    which runs only after the groups have been sized.
+    searched by histograms. `rows` is read more than once.
     """
     keys = list(keys)
 
     def sort(small: DataFrame) -> DataFrame:
-        return _by_sorting(derive(small), keys, aggregates, quantiles)
+        return _by_sorting(small, keys, aggregates, quantiles)
 
     def search(large: DataFrame) -> DataFrame:
-        large = materialize(derive(large))
         summary = large.groupBy(*keys).agg(*aggregates)
         return summary.join(_by_searching(large, keys, quantiles), keys, "left")
 

@@ -1,5 +1,7 @@
 """Rank accepted recordings by how little they look like the others."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,23 +12,32 @@ from pulsefold.sinks.tables import write_table
 from pulsefold.sources.tables import Tables
 from pulsefold.storage import materialize, output_folder
 
-# For each trait: how to measure it over a recording's minutes, null where too few tell, and the
-# least spread that it is credited with, so that a trait on which most agree cannot swamp the rest.
+
+class Trait(NamedTuple):
+    """Something that can be odd about a recording. Traits are compared as ratios."""
+
+    measure: str  # an aggregate over a recording's minutes
+    known_if: str  # whether there are enough minutes to tell
+    floor: float  # values below this count as this, so that a ratio to zero stays finite
+
+
 TRAITS = {
-    "resting_heart_rate": ("if(count(still_pulse) >= 3, avg(still_pulse), NULL)", 3.0),
-    "heart_rate_jitter": ("if(count(change) >= 5, ln(0.1 + avg(change)), NULL)", 0.2),
-    "unchanged_heart_rate": ("if(count(change) >= 5, avg(int(change = 0)), NULL)", 0.08),
-    "missing_pulse": ("if(count(*) >= 5 AND bool_or(has_hr), avg(int(pulse IS NULL)), NULL)", 0.2),
-    "response_to_steps": (
-        """if(count(walking_pulse) >= 3 AND count(still_pulse) >= 3,
-              100 * (avg(walking_pulse) - avg(still_pulse)) / avg(cadence), NULL)""",
-        3.0,
+    "resting_heart_rate": Trait("avg(still_pulse)", "count(still_pulse) >= 3", floor=1),
+    "heart_rate_jitter": Trait("avg(change)", "count(change) >= 5", floor=0.1),
+    "changing_heart_rate": Trait("avg(int(change > 0))", "count(change) >= 5", floor=0.1),
+    "minutes_with_pulse": Trait("count(pulse) / count(*)", "count_if(has_hr) >= 5", floor=0.55),
+    "cadence": Trait("avg(cadence)", "count(cadence) >= 3", floor=1),
+    "response_to_steps": Trait(
+        "100 * (avg(walking_pulse) - avg(still_pulse)) / avg(cadence)",
+        "count(walking_pulse) >= 3 AND count(still_pulse) >= 3",
+        floor=2.5,
     ),
-    "cadence": ("if(count(cadence) >= 3, avg(cadence), NULL)", 25.0),
 }
 
+# No trait counts as varying by less than about 15 percent, or one on which nearly all recordings
+# agree would swamp the rest.
+_LEAST_SPREAD = 0.15
 _WALKING_STEPS = 60
-_MAX_SCORE = 1000
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
@@ -45,7 +56,7 @@ def unusual_recordings(
     values = recordings.unpivot("recording_id", list(TRAITS), "reason", "value").dropna()
     norms = write_table(_norms(values), output_folder(spark, output_dir), "recording_norms")
 
-    score = f"least(round(abs(value - usual) / spread, 2), {_MAX_SCORE}) AS score"
+    score = f"round(abs({_log_ratio('value', 'usual')}) / spread, 2) AS score"
     oddest = (
         values.join(F.broadcast(norms), "reason")
         .groupBy("recording_id")
@@ -67,23 +78,34 @@ def _traits(minutes: DataFrame) -> DataFrame:
         "if(step_count = 0, pulse, NULL) AS still_pulse",
         "nvl2(cadence, pulse, NULL) AS walking_pulse",
     )
+    measures = {name: f"if({t.known_if}, {t.measure}, NULL)" for name, t in TRAITS.items()}
     return (
         signals.withColumn("change", F.abs(F.col("pulse") - F.lag("pulse").over(in_order)))
         .groupBy("recording_id", "pwid")
-        .agg(*named(minutes="count(*)", **{name: sql for name, (sql, _) in TRAITS.items()}))
+        .agg(*named(minutes="count(*)", **measures))
     )
 
 
 def _norms(values: DataFrame) -> DataFrame:
-    """One row per trait: its usual value and its spread."""
+    """One row per trait: its usual value, its floor, and the spread of its logarithm."""
     quartiles = {"lower": ("value", 0.25), "usual": ("value", 0.5), "upper": ("value", 0.75)}
-    least_spreads = ", ".join(f"'{name}', {least}D" for name, (_, least) in TRAITS.items())
-    spread = f"greatest((upper - lower) / {_NORMAL_IQR}, map({least_spreads})[reason]) AS spread"
-    summary = aggregate_with_quantiles(values, ["reason"], named(recordings="count(*)"), quartiles)
-    return summary.selectExpr("reason", "recordings", "usual", spread)
+    floors = ", ".join(f"'{name}', {trait.floor}D" for name, trait in TRAITS.items())
+    spread = f"greatest({_log_ratio('upper', 'lower')} / {_NORMAL_IQR}, {_LEAST_SPREAD})"
+    return (
+        aggregate_with_quantiles(values, ["reason"], named(recordings="count(*)"), quartiles)
+        .selectExpr("*", f"map({floors})[reason] AS floor")
+        .selectExpr("reason", "recordings", "usual", "floor", f"{spread} AS spread")
+    )
+
+
+def _log_ratio(value: str, other: str) -> str:
+    return f"ln(greatest({value}, floor) / greatest({other}, floor))"
 
 
 def _ranks(scored: DataFrame) -> DataFrame:
-    """The rank of each score. Scores are rounded and capped, so there are at most 100,001."""
+    """The rank of each score.
+
+    No measure exceeds 1e21, so scores stay below 400, and at two decimals there are at most 40,000.
+    """
     ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     return scored.groupBy("score").count().select("score", (ahead + 1).alias("rank"))

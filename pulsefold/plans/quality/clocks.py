@@ -1,6 +1,6 @@
 """Checks on sample times: dropouts, real sampling rates, and clocks or counters that jump."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.clock import MAX_EPOCH_SECONDS, MINUTES_PER_DAY, floor_minute, minute_start
@@ -10,6 +10,7 @@ from pulsefold.operators.quantiles import aggregate_with_quantiles
 from pulsefold.operators.readings import timed
 from pulsefold.sources.file_rows import complete_flat_files, with_sensors
 from pulsefold.sources.tables import Tables, read_table
+from pulsefold.storage import materialize
 
 _SERIES = ["recording_id", "channel"]
 
@@ -41,25 +42,15 @@ def sampling_rates(spark: SparkSession, data: Tables) -> DataFrame:
     """Measure each channel's real rate and the seconds between its distinct sample times."""
     flat = timed(read_table(spark, data, "flat_samples")).withColumn("channel", F.lit("flat"))
     samples = _sampled_channels(spark, data).select(*_SERIES, "t")
-    samples = samples.union(flat.select(*_SERIES, "t"))
-
-    def intervals(rows: DataFrame) -> DataFrame:
-        return with_neighbours(
-            rows.groupBy(*_SERIES, "t").count(),
-            _SERIES,
-            ["t"],
-            lambda window: {"seconds": F.col("t") - F.lag("t").over(window)},
-            block_width=3600,
-        )
-
+    intervals = _intervals(samples.union(flat.select(*_SERIES, "t")))
     quantiles = {"median_interval": ("seconds", 0.5), "p95_interval": ("seconds", 0.95)}
     totals = named(
-        samples="sum(count)",
+        samples="sum(samples)",
         times="count(*)",
         max_interval="max(seconds)",
         rate_hz="try_divide(count(*) - 1, max(t) - min(t))",
     )
-    return aggregate_with_quantiles(samples, _SERIES, totals, quantiles, derive=intervals).select(
+    return aggregate_with_quantiles(intervals, _SERIES, totals, quantiles).select(
         *_SERIES, "samples", "times", *quantiles, "max_interval", "rate_hz"
     )
 
@@ -123,6 +114,24 @@ def _sampled_channels(spark: SparkSession, data: Tables) -> DataFrame:
     return timed(read_table(spark, data, "grouped_samples")).where("channel IN ('acc', 'hr')")
 
 
+def _intervals(samples: DataFrame) -> DataFrame:
+    """Each distinct time `t` of a series, with the `seconds` since the one before.
+
+    Times are shuffled as one array per ten minutes, which is far smaller than a row each. An
+    array's first time takes its interval from the array before, and carries its count of `samples`.
+    """
+    blocks = materialize(
+        samples.groupBy(*_SERIES, F.expr("floor(t / 600) AS block")).agg(
+            *named(samples="count(*)", times="sort_array(collect_set(t + 0))")
+        )
+    )
+    last_before = F.lag(F.array_max("times")).over(Window.partitionBy(*_SERIES).orderBy("block"))
+    firsts = blocks.select(*_SERIES, "samples", *named(t="times[0]", previous=last_before))
+    pairs = "arrays_zip(slice(times, 2, size(times) - 1), slice(times, 1, size(times) - 1))"
+    others = blocks.selectExpr(*_SERIES, "0 AS samples", f"inline({pairs}) AS (t, previous)")
+    return firsts.union(others).selectExpr("*", "t - previous AS seconds")
+
+
 def _with_previous(rows: DataFrame) -> DataFrame:
     """Explode the array `samples` into each `sample` and its `previous` one, null for the first."""
     shifted = F.expr("slice(concat(array(NULL), samples), 1, size(samples))")
