@@ -14,11 +14,13 @@ from pulsefold.storage import finished_subfolders
 class ChangeLog:
     """A keyed table kept as one Parquet folder per batch of changes.
 
-    A key's rows, one or many, are those of the latest batch that mentions the key.
+    A key's rows, one or many, are those of the latest batch that mentions the key. A table without
+    a key only appends.
+
     A write costs only as much as its changes, and writing a batch again overwrites that batch
     alone. This makes `foreachBatch`, which may repeat a batch, exactly-once. Readers ignore a
     batch until it is complete. With `compact_every`, a snapshot after that many batches spares
-    them the folders before it. A table without a key only appends.
+    them the folders before it.
     """
 
     spark: SparkSession
@@ -35,7 +37,7 @@ class ChangeLog:
     ) -> DataFrame:
         """The table's rows, now or just `before` a batch.
 
-        `within` keeps the rows that match it on its columns, which must be part of the key.
+        `within` keeps the rows that match it on its columns, which must be part of any key.
         A caller who knows which `batches` changed those rows can spare the scan of all others.
         """
         folders = self._folders(before) if batches is None else [f"batch-{n}" for n in batches]

@@ -5,11 +5,13 @@ second reads the datasets in slices that Spark deals out, so a huge file is shar
 and none holds it whole.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ from pulsefold.sources.file_rows import (
 from pulsefold.sources.records import map_records
 from pulsefold.storage import materialize, open_filesystem, qualified
 
-# Turns a seekable binary stream into something that behaves like an open `h5py.File`.
+# Turns a seekable binary stream into something like an open `h5py.File`: nested mappings of groups,
+# with `attrs` at the top, and datasets that have a `shape` and can be sliced.
 Opener = Callable[[pa.NativeFile], AbstractContextManager]
 
 SLICE_LENGTH = 1_000_000
@@ -65,13 +68,8 @@ def read_outlines(files: DataFrame, root: str, opener: Opener = open_with_h5py)
     def describe(listed: Iterator[dict]) -> Iterator[dict]:
         filesystem, top = open_filesystem(uri)
         for entry in listed:
-            with filesystem.open_input_file(f"{top}/{entry['path']}") as stream:
-                try:
-                    with opener(stream) as file:
-                        outline = _outline(file)
-                except _DAMAGE as error:
-                    outline = {"decode_error": str(error)}
-            yield entry | outline
+            outline, error = _try_reading(filesystem, f"{top}/{entry['path']}", opener, _outline)
+            yield {**entry, **outline, "decode_error": error}
 
     outlines = map_records(spread(files, "path"), describe, f"{files.schema.toDDL()}, {_OUTLINE}")
     has_flat_dataset = F.expr(f"coalesce({_lengths(*FLAT_DATASETS)}) IS NOT NULL")
@@ -110,14 +108,40 @@ def decode(
     return headers, samples
 
 
+def _try_reading(
+    filesystem: fs.FileSystem, path: str, opener: Opener, read: Callable[[Mapping], dict]
+) -> tuple[dict, str | None]:
+    """What `read` finds in a file, or else why the file is unreadable.
+
+    Storage that cannot be reached at all is not the file's fault, and fails the task.
+    """
+    try:
+        stream = filesystem.open_input_file(path)
+    except (FileNotFoundError, PermissionError) as error:
+        return {}, str(error)
+    try:
+        with stream, opener(stream) as file:
+            return read(file), None
+    except _DAMAGE as error:
+        return {}, str(error)
+
+
+def _find(node, path: str):
+    """The group or dataset at `path`, or None. It goes step by step, as one may be a dataset."""
+    for name in path.split("/"):
+        node = node.get(name) if isinstance(node, Mapping) else None
+    return node
+
+
 def _outline(file) -> dict:
     root = next(iter(file.keys()), None)
     wanted = FLAT_DATASETS | {key: f"{root}/{name}" for key, name in GROUPED_DATASETS.items()}
-    found = {key: file[name] for key, name in wanted.items() if name in file}
+    shapes = {key: getattr(_find(file, path), "shape", None) for key, path in wanted.items()}
+    sensors = {channel: _find(file, f"{root}/{name}") for channel, name in SENSORS.items()}
     return {
         "root_group": root,
-        "sensors": [channel for channel, name in SENSORS.items() if f"{root}/{name}" in file],
-        "lengths": {key: len(item) for key, item in found.items() if hasattr(item, "shape")},
+        "sensors": [channel for channel, group in sensors.items() if group is not None],
+        "lengths": {key: shape[0] for key, shape in shapes.items() if shape},
         "pin": _attribute(file, PIN_ATTRIBUTE),
         "deviceid": _attribute(file, DEVICE_ATTRIBUTE),
     }
@@ -147,26 +171,27 @@ def _read_slices(
         start, stop = wanted["start"], min(wanted["start"] + slice_length, wanted["length"])
         blank = np.full(stop - start, np.nan)
         return {
-            column: np.asarray(file[name][start:stop], float) if name else blank
+            column: _read_numbers(_find(file, name), start, stop) if name else blank
             for column, name in zip(columns, wanted["datasets"], strict=True)
         }
 
     def read(requests: Iterator[dict]) -> Iterator[dict]:
         filesystem, top = open_filesystem(uri)
         for wanted in requests:
-            with filesystem.open_input_file(f"{top}/{wanted['path']}") as stream:
-                try:
-                    with opener(stream) as file:
-                        arrays = read_arrays(file, wanted)
-                except _DAMAGE as error:
-                    arrays = dict.fromkeys(columns, [None]) | {"read_error": str(error)}
-            yield wanted | arrays
+            path, read_wanted = f"{top}/{wanted['path']}", partial(read_arrays, wanted=wanted)
+            arrays, error = _try_reading(filesystem, path, opener, read_wanted)
+            yield {**wanted, **dict.fromkeys(columns, [None]), **arrays, "read_error": error}
 
     fields = ", ".join(f"{column} array<double>" for column in columns)
     schema = f"{slices.select(keep).schema.toDDL()}, read_error string, {fields}"
     return map_records(spread(slices, "path", "start"), read, schema, batch_size=4)
 
 
+def _read_numbers(dataset, start: int, stop: int) -> np.ndarray:
+    """Raises ValueError unless the dataset holds one number per position."""
+    return np.asarray(dataset[start:stop], float).reshape(stop - start)
+
+
 def _lengths(*datasets: str) -> str:
     return ", ".join(f"lengths['{name}']" for name in datasets)
 

@@ -47,6 +47,9 @@ SCHEMAS = {
         activity string""",
 }
 
+# Left to itself, Spark's file source ignores a file that is a week older than the newest one.
+FEED_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": 100_000}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -60,9 +63,6 @@ def read_table(spark: SparkSession, data: Tables, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data, name))
 
 
-def read_feed(
-    spark: SparkSession, inbox: str, name: str, files_per_batch: int = 10_000
-) -> DataFrame:
+def read_feed(spark: SparkSession, inbox: str, name: str, **options) -> DataFrame:
     """Rows of the table `name` as a stream, from Parquet files that arrive beneath `inbox`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    return spark.readStream.schema(SCHEMAS[name]).options(**FEED_OPTIONS | options).parquet(inbox)

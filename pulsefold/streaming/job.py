@@ -68,7 +68,8 @@ class StreamJob(ABC):
         files_per_batch = len(rows.inputFiles()) // batches
         if files_per_batch:
             table = table_path(data_dir, self.source)
-            self.catch_up(read_feed(self.spark, table, self.source, files_per_batch))
+            feed = read_feed(self.spark, table, self.source, maxFilesPerTrigger=files_per_batch)
+            self.catch_up(feed)
             return
 
         inbox = f"{self.folder}/backfill"

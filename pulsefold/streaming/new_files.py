@@ -11,6 +11,7 @@ from pulsefold.operators.documents import indented_parts
 from pulsefold.operators.groups import newest_per_path
 from pulsefold.sinks.named_files import write_named_files
 from pulsefold.sources.hdf5 import Opener, decode, open_with_h5py, read_outlines
+from pulsefold.sources.tables import FEED_OPTIONS
 from pulsefold.storage import materialize, qualified
 from pulsefold.streaming.job import StreamJob
 
@@ -82,17 +83,10 @@ class NewFiles(StreamJob):
         return self.uploads.upsert(outcomes, batch_id)
 
     def _winners(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The arrivals that are now their path's newest, and the batch of what each `replaces`."""
-        accepted = arrived.where("status = 'ok'")
-        earlier = self.uploads.read(before=batch_id, within=accepted.select("path"))
-        holders = newest_per_path(earlier.where("status = 'ok'")).selectExpr(
-            "path", "struct(uploaded_at, file_id) AS holder", "arrival AS replaces"
-        )
-        return materialize(
-            newest_per_path(accepted)
-            .join(holders, "path", "left")
-            .where("holder IS NULL OR struct(uploaded_at, file_id) > holder")
-        )
+        """The uploads of this batch that are now their path's newest accepted one."""
+        rivals = self.uploads.read(before=batch_id + 1, within=arrived.select("path"))
+        newest = newest_per_path(rivals.where("status = 'ok'"))
+        return materialize(newest.where(f"arrival = {batch_id}"))
 
 
 class NewHdf5Files(NewFiles):
@@ -120,7 +114,7 @@ class NewHdf5Files(NewFiles):
         files = (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(self.root, recursiveFileLookup=True)
+            .load(self.root, **FEED_OPTIONS)
         )
         path = F.substr("path", F.lit(len(self.root.rstrip("/")) + 2))
         return files.select(

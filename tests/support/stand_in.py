@@ -2,6 +2,7 @@
 
 import json
 from contextlib import AbstractContextManager
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -12,28 +13,22 @@ from tests.support.rows import T0
 ATTRIBUTE_TYPES = {"str": str, "bytes": np.bytes_, "float64": np.float64, "int64": np.int64}
 
 
-class StandInFile(AbstractContextManager):
+class StandInFile(dict, AbstractContextManager):
     """The part of `h5py.File` that the decoder uses."""
 
     def __init__(self, stream):
         stored = json.loads(stream.read())
-        self.datasets = stored["datasets"]
         self.attrs = {
             name: ATTRIBUTE_TYPES[kind](value) for name, (kind, value) in stored["attrs"].items()
         }
+        for path, values in sorted(stored["datasets"].items()):
+            *groups, name = path.split("/")
+            group = reduce(lambda parent, child: parent.setdefault(child, {}), groups, self)
+            group[name] = np.array(values)
 
     def __exit__(self, *_):
         return None
 
-    def __contains__(self, name: str) -> bool:
-        return any(f"{dataset}/".startswith(f"{name}/") for dataset in self.datasets)
-
-    def __getitem__(self, name: str) -> np.ndarray | dict:
-        return np.array(self.datasets[name]) if name in self.datasets else {}
-
-    def keys(self) -> list[str]:
-        return sorted({name.partition("/")[0] for name in self.datasets})
-
 
 def write_stand_in(file: Path, datasets: dict, **attrs: tuple) -> None:
     file.parent.mkdir(parents=True, exist_ok=True)

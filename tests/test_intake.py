@@ -9,6 +9,7 @@ from pulsefold.plans.intake.files import ingest_flat_files
 from pulsefold.plans.intake.hdf5_folder import ingest_hdf5_folder
 from pulsefold.plans.publishing.documents import hdf5_folder_to_json
 from pulsefold.sources.folders import list_files
+from pulsefold.sources.hdf5 import read_outlines
 from pulsefold.streaming.new_files import process_new_recordings
 from tests.support.results import tuples
 from tests.support.rows import NAN, T0, flat_file
@@ -101,6 +102,18 @@ def test_slices_keep_times_and_values_paired(spark, landed):
     ]
 
 
+def test_a_file_that_vanished_after_listing_is_unreadable(spark, tmp_path):
+    outlines = read_outlines(spark.sql("SELECT 'gone.h5' AS path"), str(tmp_path), StandInFile)
+    assert "gone.h5" in outlines.first().decode_error
+
+
+def test_a_two_dimensional_dataset_is_unreadable(spark, tmp_path):
+    write_stand_in(tmp_path / "wide.hdf5", flat_datasets([0]) | {"X": [[1, 2]]})
+    summary = ingest_hdf5_folder(spark, str(tmp_path), opener=StandInFile)
+    unreadable = summary.where("decode_error IS NOT NULL")
+    assert tuples(unreadable, "recording_id", "samples") == [("wide.hdf5", 0)]
+
+
 def test_a_missing_decoder_fails_the_job_and_blames_no_file(spark, tmp_path):
     def opener(stream):
         raise ImportError("no decoder here")

@@ -1,6 +1,7 @@
 """Late rows, withdrawals, and restarts after a crash."""
 
 import json
+import os
 from itertools import count
 
 import pytest
@@ -170,6 +171,15 @@ def test_a_watch_goes_silent_when_others_move_on(spark, output, deliver):
     ]
 
 
+def test_a_file_with_an_old_date_is_still_taken_in(spark, output, deliver, tmp_path):
+    job = UploadCounts(spark, output)
+    deliver(job, [notice(1, "a.h5", 0)])
+    restored = tmp_path / "inbox" / "restored.parquet"
+    write_rows(restored, "uploads", [notice(2, "b.h5", 0)])
+    os.utime(restored, (T0, T0))
+    assert tuples(deliver(job, []), "files") == [(2,)]
+
+
 def test_a_repeated_backfill_adds_nothing(spark, tables, output):
     data = tables(flat_samples=[flat_sample("a", t / 10) for t in range(400)])
     for _ in range(2):
