@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnOrName
+from pulsefold.session import fixed_partitions
 from pulsefold.storage import materialize
 
 # The most rows of one group that may be gathered into an array. Larger groups take another route.
@@ -73,4 +74,4 @@ def by_group_size(
 
 def spread(work: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are small but stand for much reading, which Spark would leave together."""
-    return work.repartition(int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return work.repartition(fixed_partitions(work.sparkSession), *keys)

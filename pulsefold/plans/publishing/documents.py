@@ -139,7 +139,9 @@ def _prepare_decoded(
 def _write_files(layout: Layout, minutes: DataFrame, report: DataFrame, folder: str) -> DataFrame:
     """Write the documents that `report` names, and return it corrected for any that failed."""
     parts = indented_parts(minutes, report, layout.document)
-    refused = write_named_files(parts, f"{folder}/documents/{layout.name}", "recording_id")
+    refused = write_named_files(
+        parts, "recording_id", f"{folder}/documents/{layout.name}", drafts=f"{folder}/drafts"
+    )
     return mark_unwritable(report, refused)
 
 

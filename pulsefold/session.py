@@ -26,3 +26,15 @@ def build_session(
     """Start or reuse a session. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("pulsefold").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot choose, as for streaming state.
+
+    This is `spark.sql.shuffle.partitions` if it was set. Its default of 200 is too many for one
+    machine and too few for a large cluster, so otherwise the number of cores decides.
+    """
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else 200
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or max(context.defaultParallelism, least))

@@ -15,29 +15,28 @@ from pyspark.sql import DataFrame
 
 from pulsefold.storage import make_folder, materialize, open_filesystem, qualified
 
-# Marks a file that is still being written, or whose executor was lost while writing it.
-DRAFT_SUFFIX = ".partial"
-
 # Errors that come from one file's name. Any other, such as a full disk, fails the task.
 _NAME_ERRORS = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EINVAL}
 
 
-def write_named_files(parts: DataFrame, folder: str, key: str) -> DataFrame:
+def write_named_files(parts: DataFrame, key: str, folder: str, drafts: str) -> DataFrame:
     """Write each `key`'s `text` parts, in order of `position`, to its `output_file` in `folder`.
 
-    Executors stream the parts into a temporary file and then rename it. So no file is ever held
-    in memory or seen half written, and a retried task does no harm.
+    Executors stream the parts into a file in `drafts`, on the same file system, and then move it.
+    So no file is held in memory, `folder` never holds half a file even if an executor is lost, and
+    a retried task does no harm.
 
     Returns the output_file and error of names that the file system refused.
     """
-    make_folder(parts.sparkSession, folder)
-    uri = qualified(parts.sparkSession, folder)
+    spark = parts.sparkSession
+    folder, drafts = make_folder(spark, folder), make_folder(spark, drafts)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_filesystem(uri)
+        (filesystem, root), (_, draft_root) = open_filesystem(folder), open_filesystem(drafts)
         for name, chunks in groupby(_chunks(batches), key=itemgetter(0)):
+            draft = f"{draft_root}/{uuid.uuid4().hex}"
             try:
-                _write_whole(filesystem, f"{root}/{name}", map(itemgetter(1), chunks))
+                _write_whole(filesystem, draft, f"{root}/{name}", map(itemgetter(1), chunks))
             except (OSError, pa.ArrowInvalid) as error:
                 if isinstance(error, OSError) and error.errno not in _NAME_ERRORS:
                     raise
@@ -61,14 +60,14 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
             yield name, text.as_buffer()
 
 
-def _write_whole(filesystem: fs.FileSystem, path: str, chunks: Iterable[pa.Buffer]) -> None:
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
-    filesystem.create_dir(folder)
+def _write_whole(
+    filesystem: fs.FileSystem, draft: str, path: str, chunks: Iterable[pa.Buffer]
+) -> None:
     try:
         with filesystem.open_output_stream(draft, compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)
+        filesystem.create_dir(posixpath.dirname(path))
         filesystem.move(draft, path)
     except Exception:
         with suppress(OSError):

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.operators.groups import spread
-from pulsefold.sinks.named_files import DRAFT_SUFFIX
 from pulsefold.sources.folders import list_files
 from pulsefold.sources.records import map_records
 from pulsefold.storage import materialize, open_filesystem, qualified
@@ -39,7 +38,7 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
             with filesystem.open_input_file(f"{top}/{file['path']}") as stream:
                 yield {"path": file["path"], "text": stream.read().decode(errors="replace")}
 
-    files = list_files(spark, folder).where(~F.col("path").endswith(DRAFT_SUFFIX)).select("path")
+    files = list_files(spark, folder).select("path")
     texts = map_records(spread(files, "path"), read, "path string, text string", batch_size=16)
     return materialize(texts)
 

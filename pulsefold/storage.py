@@ -42,9 +42,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return it `qualified`."""
     filesystem, hadoop_path = _hadoop_location(spark, path)
     filesystem.mkdirs(hadoop_path)
+    return qualified(spark, path)
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:

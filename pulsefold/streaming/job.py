@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pulsefold.session import fixed_partitions
 from pulsefold.sinks.change_log import ChangeLog
 from pulsefold.sources.tables import read_feed, read_table, table_path
 from pulsefold.storage import finished_subfolders, output_folder
@@ -15,8 +16,13 @@ from pulsefold.storage import finished_subfolders, output_folder
 # How often the tables that every batch consults get a snapshot.
 COMPACT_EVERY = 50
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires outgrows the heap. RocksDB keeps it on disk and saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _STARTING = Lock()
 
 
@@ -103,21 +109,23 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
             .trigger(**trigger)
         )
-        with _state_on_disk(rows.sparkSession):
+        with _state_settings(rows.sparkSession):
             return writer.start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap, so use RocksDB unless the session says otherwise.
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings for streaming state that the session leaves open.
 
-    A query copies the session's settings as it starts, so they can be put back straight after.
+    A query copies the session's settings as it starts, so they are taken out again straight after.
     """
+    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(fixed_partitions(spark))}
     with _STARTING:
-        chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-        spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, wanted[name])
         try:
             yield
         finally:
-            if chosen is None:
-                spark.conf.unset(_STATE_STORE_SETTING)
+            for name in unset:
+                spark.conf.unset(name)

@@ -67,7 +67,9 @@ class NewFiles(StreamJob):
             winners.withColumnRenamed("file_id", "recording_id"),
             layout.document,
         )
-        write_named_files(parts, f"{self.folder}/documents", "recording_id")
+        write_named_files(
+            parts, "recording_id", f"{self.folder}/documents", drafts=f"{self.folder}/drafts"
+        )
 
     def result(self) -> DataFrame:
         minutes = self.minutes.read().withColumn("epoch_minute", iso_minute("epoch_minute"))

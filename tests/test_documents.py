@@ -70,26 +70,28 @@ def test_a_rerun_overwrites_even_with_an_empty_document(spark, tables, tmp_path)
     assert (name, json.loads(text)["data"]) == ("out/a.json", [])
 
 
+def write(parts, folder: Path):
+    return write_named_files(parts, "output_file", f"{folder}/out", f"{folder}/drafts")
+
+
 def test_a_file_is_written_in_order_across_batches(spark, tmp_path):
     parts = spark.range(50_000, numPartitions=7).selectExpr(
         "concat('f', id % 2, '.gz') AS output_file", "-id AS position", "concat(id, 'é') AS text"
     )
-    assert write_named_files(parts, str(tmp_path), "output_file").isEmpty()
+    assert write(parts, tmp_path).isEmpty()
     assert files_in(tmp_path) == {
-        f"f{odd}.gz": "".join(f"{n}é" for n in range(49_998 + odd, -1, -2)) for odd in (0, 1)
+        f"out/f{odd}.gz": "".join(f"{n}é" for n in range(49_998 + odd, -1, -2)) for odd in (0, 1)
     }
 
 
-def test_a_failed_write_leaves_the_earlier_file_whole(spark, tmp_path):
-    Path(tmp_path, "f").write_text("earlier")
-    parts = spark.range(30_000).selectExpr(
-        "'f' AS output_file",
-        "id AS position",
-        "string(1 DIV (25000 - row_number() OVER (PARTITION BY 'f' ORDER BY id))) AS text",
-    )
-    with pytest.raises(PySparkException):
-        write_named_files(parts, str(tmp_path), "output_file")
-    assert Path(tmp_path, "f").read_text() == "earlier"
+def test_a_task_that_dies_halfway_leaves_the_folder_as_it_was(spark, tmp_path):
+    write(spark.sql("SELECT 'f' AS output_file, 0 AS position, 'earlier' AS text"), tmp_path)
+    parts = spark.range(60_000).selectExpr("if(id >= 0, 'f', 'g') AS output_file", "id AS position")
+    place = "row_number() OVER (PARTITION BY output_file ORDER BY position)"
+    parts = parts.selectExpr("*", f"if({place} < 55000, 'x', raise_error('lost power')) AS text")
+    with pytest.raises(PySparkException, match="lost power"):
+        write(parts, tmp_path)
+    assert files_in(tmp_path / "out") == {"f": "earlier"}
 
 
 def test_named_documents_load_back(spark, awkward, tmp_path):

@@ -79,3 +79,17 @@ def test_sleep_is_told_from_rest_and_from_a_watch_on_the_table(spark, tables):
     )
     slept = (date(2023, 12, 31), at(evening + 60 * 60), at(evening + 390 * 60), 320, 1, 10, 52)
     assert tuples(sleep_periods(spark, data)) == [("in mg", *slept), ("sleeper", *slept)]
+
+
+def test_sleep_periods_agree_with_the_diary(spark, study):
+    periods = tuples(sleep_periods(spark, study), "pwid", "onset", "waking")
+    statement = f"""
+        SELECT pwid, timezone('UTC', minute) AS minute, label = 'sleep' AS asleep
+        FROM ({sql_definition("labelled_minutes")}) JOIN wearers USING (deviceid)
+        WHERE label IS NOT NULL"""
+    diary = run_sql(statement, study).to_pandas()
+    found = np.any(
+        [(diary.pwid == pwid) & diary.minute.between(*span, "left") for pwid, *span in periods], 0
+    )
+    assert diary.asleep[found].mean() >= 0.9
+    assert found[diary.asleep].mean() >= 0.6

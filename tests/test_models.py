@@ -18,14 +18,7 @@ from pulsefold.sql_definitions import sql_definition
 from tests.support.results import assert_same_rows, defined_result, records, run_sql, tuples
 from tests.support.rows import at, flat_header, flat_sample, grouped_header, grouped_samples
 
-LABELLED_MINUTES = f"""
-    SELECT recording_id, minute, (
-        SELECT if(count(DISTINCT lower(trim(activity))) = 1, min(lower(trim(activity))), NULL)
-        FROM activity_labels entry
-        WHERE entry.recording_id = minutes.recording_id
-            AND epoch(started_at) <= m * 60 + 30 AND epoch(ended_at) > m * 60 + 30
-    ) AS label
-    FROM ({sql_definition("flat_minutes")}) minutes"""
+LABELLED_MINUTES = f"SELECT recording_id, minute, label FROM ({sql_definition('labelled_minutes')})"
 
 # The last minute of 2024-01-01, as minutes after the builders' origin.
 BEFORE_MIDNIGHT = 23 * 60 + 1
