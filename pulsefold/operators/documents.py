@@ -81,38 +81,32 @@ def compact_documents(minutes: DataFrame, report: DataFrame, form: DocumentForma
 
 
 def indented_parts(minutes: DataFrame, report: DataFrame, form: DocumentFormat) -> DataFrame:
-    """The indented documents in parts of one minute: recording_id, output_file, position and text.
+    """The indented documents in parts of one minute, as `write_named_files` takes them.
 
     The first part opens the document and the last closes it, so a file of any length can be
     written without ever being assembled.
     """
-    inner = " " * 2 * INDENT
-    record = json_object(form.record(), INDENT, margin=inner)
+    margin = " " * 2 * INDENT
+    record = json_object(form.record(), INDENT, margin)
     *opening, _, closing = json_pieces(form.shape([record]), INDENT)
-    in_order = Window.partitionBy("recording_id").orderBy("epoch_minute")
-    text = F.concat(
-        F.nvl2("previous", F.lit(f",\n{inner}"), F.concat(*opening)),
+    part = F.concat(
+        F.when(F.col("is_first"), F.concat(*opening)).otherwise(f",\n{margin}"),
         record,
-        F.nvl2("following", F.lit(""), closing),
+        F.when(F.col("is_last"), closing).otherwise(""),
+    )
+    text = F.nvl2("epoch_minute", part, json_object(form.shape([]), INDENT))
+
+    in_order = Window.partitionBy("recording_id").orderBy("epoch_minute")
+    ends = named(
+        is_first=F.lag("epoch_minute").over(in_order).isNull(),
+        is_last=F.lead("epoch_minute").over(in_order).isNull(),
     )
     return (
         _published(report, json_ascii_string(form.identity))
         .join(minutes, "recording_id", "left")
-        .select(
-            "*",
-            *named(
-                previous=F.lag("epoch_minute").over(in_order),
-                following=F.lead("epoch_minute").over(in_order),
-            ),
-        )
-        .select(
-            "recording_id",
-            "output_file",
-            *named(
-                position="epoch_minute",
-                text=F.nvl2("epoch_minute", text, json_object(form.shape([]), INDENT)),
-            ),
-        )
+        .select("*", *ends)
+        .select("recording_id", "output_file", "epoch_minute", text.alias("text"), "is_last")
+        .withColumnRenamed("epoch_minute", "position")
     )
 
 

@@ -6,25 +6,32 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from pulsefold.storage import make_folder, materialize, open_filesystem, qualified
+from pulsefold.storage import make_folder, materialize, open_filesystem
 
 # Errors that come from one file's name. Any other, such as a full disk, fails the task.
 _NAME_ERRORS = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EINVAL}
 
 
+class _Chunk(NamedTuple):
+    output_file: str
+    text: pa.Buffer
+    is_last: bool
+
+
 def write_named_files(parts: DataFrame, key: str, folder: str, drafts: str) -> DataFrame:
     """Write each `key`'s `text` parts, in order of `position`, to its `output_file` in `folder`.
 
-    Executors stream the parts into a file in `drafts`, on the same file system, and then move it.
-    So no file is held in memory, `folder` never holds half a file even if an executor is lost, and
-    a retried task does no harm.
+    Executors stream the parts into a file in `drafts`, on the same file system, and move it once
+    they have written the part marked `is_last`. So no file is held in memory, `folder` never holds
+    half a file even if an executor is lost, and a retried task does no harm.
 
     Returns the output_file and error of names that the file system refused.
     """
@@ -33,10 +40,10 @@ def write_named_files(parts: DataFrame, key: str, folder: str, drafts: str) -> D
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (filesystem, root), (_, draft_root) = open_filesystem(folder), open_filesystem(drafts)
-        for name, chunks in groupby(_chunks(batches), key=itemgetter(0)):
+        for name, chunks in groupby(_chunks(batches), key=attrgetter("output_file")):
             draft = f"{draft_root}/{uuid.uuid4().hex}"
             try:
-                _write_whole(filesystem, draft, f"{root}/{name}", map(itemgetter(1), chunks))
+                _write_whole(filesystem, draft, f"{root}/{name}", chunks)
             except (OSError, pa.ArrowInvalid) as error:
                 if isinstance(error, OSError) and error.errno not in _NAME_ERRORS:
                     raise
@@ -44,29 +51,33 @@ def write_named_files(parts: DataFrame, key: str, folder: str, drafts: str) -> D
 
     ordered = parts.repartition(key).sortWithinPartitions(key, "position")
     return materialize(
-        ordered.select("output_file", "text").mapInArrow(
+        ordered.select(*_Chunk._fields).mapInArrow(
             write_partition, "output_file string, error string"
         )
     )
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Chunk]:
     """Join each batch's consecutive parts of one file, so that Python sees files and not rows."""
     for batch in batches:
         names = pc.run_end_encode(batch["output_file"])
-        parts = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["text"])
+        ends = names.run_ends.to_pylist()
+        parts = pa.ListArray.from_arrays([0, *ends], batch["text"])
         texts = pc.binary_join(parts, pa.scalar("", batch["text"].type))
-        for name, text in zip(names.values.to_pylist(), texts, strict=True):
-            yield name, text.as_buffer()
+        for name, text, end in zip(names.values.to_pylist(), texts, ends, strict=True):
+            yield _Chunk(name, text.as_buffer(), batch["is_last"][end - 1].as_py())
 
 
 def _write_whole(
-    filesystem: fs.FileSystem, draft: str, path: str, chunks: Iterable[pa.Buffer]
+    filesystem: fs.FileSystem, draft: str, path: str, chunks: Iterable[_Chunk]
 ) -> None:
     try:
         with filesystem.open_output_stream(draft, compression=None) as stream:
             for chunk in chunks:
-                stream.write(chunk)
+                stream.write(chunk.text)
+        # When the JVM dies between two batches, Python sees only that its input has ended.
+        if not chunk.is_last:
+            raise EOFError(f"The parts of {path} broke off before the last one.")
         filesystem.create_dir(posixpath.dirname(path))
         filesystem.move(draft, path)
     except Exception:

@@ -71,12 +71,16 @@ def test_a_rerun_overwrites_even_with_an_empty_document(spark, tables, tmp_path)
 
 
 def write(parts, folder: Path):
+    """Write parts whose positions count up to 0."""
+    parts = parts.selectExpr("*", "position = 0 AS is_last")
     return write_named_files(parts, "output_file", f"{folder}/out", f"{folder}/drafts")
 
 
 def test_a_file_is_written_in_order_across_batches(spark, tmp_path):
     parts = spark.range(50_000, numPartitions=7).selectExpr(
-        "concat('f', id % 2, '.gz') AS output_file", "-id AS position", "concat(id, 'é') AS text"
+        "concat('f', id % 2, '.gz') AS output_file",
+        "-(id DIV 2) AS position",
+        "concat(id, 'é') AS text",
     )
     assert write(parts, tmp_path).isEmpty()
     assert files_in(tmp_path) == {
@@ -86,7 +90,7 @@ def test_a_file_is_written_in_order_across_batches(spark, tmp_path):
 
 def test_a_task_that_dies_halfway_leaves_the_folder_as_it_was(spark, tmp_path):
     write(spark.sql("SELECT 'f' AS output_file, 0 AS position, 'earlier' AS text"), tmp_path)
-    parts = spark.range(60_000).selectExpr("if(id >= 0, 'f', 'g') AS output_file", "id AS position")
+    parts = spark.range(60_000).selectExpr("if(id < 0, 'g', 'f') AS output_file", "-id AS position")
     place = "row_number() OVER (PARTITION BY output_file ORDER BY position)"
     parts = parts.selectExpr("*", f"if({place} < 55000, 'x', raise_error('lost power')) AS text")
     with pytest.raises(PySparkException, match="lost power"):

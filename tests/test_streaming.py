@@ -29,6 +29,12 @@ from tests.support.rows import (
 )
 
 
+@pytest.fixture(autouse=True)
+def early_snapshots(monkeypatch):
+    """Take snapshots with the second batch, which is also the one that the tests crash."""
+    monkeypatch.setattr("pulsefold.streaming.job.COMPACT_EVERY", 2)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
