@@ -17,6 +17,7 @@ from pulsefold.operators.documents import FLAT_DOCUMENT, GROUPED_DOCUMENT, Docum
 from pulsefold.operators.reports import flat_report, grouped_report
 from pulsefold.sources.file_rows import flat_manifest, grouped_manifest, scan_flat, scan_grouped
 from pulsefold.sources.tables import Tables, read_table
+from pulsefold.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ class Layout:
     screen: Callable[[DataFrame], DataFrame]  # samples -> the cheapest tallies that verdicts take
     verdicts: Callable[..., DataFrame]  # tallies, headers -> headers with a status
     minutes: Callable[..., DataFrame]  # tallies, headers -> minutes of accepted recordings
+    rereads_tallies: bool  # whether `minutes` reads its tallies more than once
     report: Callable[..., DataFrame]  # verdicts -> file names, or why there are none
     document: DocumentFormat
     measures: dict[str, str]  # the published columns of a minute, with their types
@@ -48,6 +50,8 @@ class Layout:
     ) -> DataFrame:
         """The minutes of the accepted recordings in `data`, with the header columns `keep`."""
         tallies = self.tally(self.read(spark, data, "samples"))
+        if self.rereads_tallies:
+            tallies = materialize(tallies)
         return self.minutes(tallies, self.read(spark, data, "recordings"), keep)
 
     def unpack(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,6 +70,7 @@ GROUPED = Layout(
     screen=grouped.sample_tallies,
     verdicts=grouped.verdicts,
     minutes=grouped.minutes,
+    rereads_tallies=False,
     report=grouped_report,
     document=GROUPED_DOCUMENT,
     measures={"heart_rate": "bigint", "step_count": "bigint"},
@@ -81,6 +86,7 @@ FLAT = Layout(
     screen=flat.minute_rollup,
     verdicts=flat.verdicts,
     minutes=flat.minutes,
+    rereads_tallies=True,
     report=flat_report,
     document=FLAT_DOCUMENT,
     measures={

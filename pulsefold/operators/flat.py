@@ -9,6 +9,7 @@ from pulsefold.functions.clock import floor_minute, is_bad_time
 from pulsefold.functions.columns import named
 from pulsefold.functions.identity import resolve_device_id
 from pulsefold.functions.numbers import nan_to_null, round_2dp, round_to_int, truncate_to_int
+from pulsefold.operators.groups import join_back
 from pulsefold.operators.readings import AXES
 
 # Aggregates over a recording's minutes. A published minute needs an integer heart rate and step
@@ -64,23 +65,18 @@ def minutes(rollup: DataFrame, recordings: DataFrame, keep: Sequence[str] = ())
     """Every observed minute of each accepted recording, rounded for publishing.
 
     Returns recording_id, epoch_minute, deviceid, heart_rate, x, y, z, step_count and the columns
-    in `keep`. One bad minute rejects a recording, so its minutes meet in a window. That holds at
-    most 525,600 rows for each year that the recording lasts, however many samples it has.
+    in `keep`. `rollup` is read twice, for the verdicts and for the minutes. Nothing limits how long
+    a flat recording lasts, and this way its minutes never have to meet in one task.
     """
-    findings = {name: f"{sql} OVER (PARTITION BY recording_id)" for name, sql in _FINDINGS.items()}
-    return (
-        rollup.select("*", *named(**findings))
-        .join(recordings, "recording_id")
-        .where(f"epoch_minute IS NOT NULL AND {_STATUS} = 'ok'")
-        .select(
-            "recording_id",
-            "epoch_minute",
-            *named(
-                deviceid=resolve_device_id("id_text"),
-                heart_rate=round_to_int("heart_rate"),
-                **{axis: round_2dp(axis) for axis in AXES},
-                step_count=truncate_to_int("steps"),
-            ),
-            *keep,
-        )
+    accepted = verdicts(rollup, recordings).where("status = 'ok'")
+    return join_back(rollup.where("epoch_minute IS NOT NULL"), accepted, ["recording_id"]).select(
+        "recording_id",
+        "epoch_minute",
+        *named(
+            deviceid=resolve_device_id("id_text"),
+            heart_rate=round_to_int("heart_rate"),
+            **{axis: round_2dp(axis) for axis in AXES},
+            step_count=truncate_to_int("steps"),
+        ),
+        *keep,
     )

@@ -100,7 +100,8 @@ def minutes(
     Returns recording_id, epoch_minute, pwid, heart_rate and step_count, the acc_samples, hr_samples
     and hr_sum behind them, and the header columns in `keep`. Each tally also emits the empty
     minutes that follow it, so validating, clipping and filling share one pass and need no join
-    to a spine.
+    to a spine. The result is partitioned by recording and holds at most `max_span` rows of each,
+    so windows over a recording are both safe and free of a further shuffle.
     """
     parts = tallies.selectExpr("*", f"{_ACC_MINUTE} AS first_acc", f"{_ACC_MINUTE} AS last_acc")
     dense = (

@@ -11,6 +11,7 @@ from pulsefold.operators.groups import join_back
 from pulsefold.operators.readings import timed
 from pulsefold.sources.file_rows import SENSORS
 from pulsefold.sources.tables import Tables, read_table
+from pulsefold.storage import materialize
 
 _FATE = """CASE
     WHEN status IS NULL THEN 'orphan'
@@ -73,10 +74,13 @@ def channel_minutes(spark: SparkSession, data: Tables) -> DataFrame:
         .where(F.col("channel").isin(*SENSORS))
         .withColumn("value", finite_or_null("value"))
     )
-    acc_minute = F.expr("if(acc_samples > 0, epoch_minute, NULL)")
-    recording = Window.partitionBy("recording_id")
-    span = F.min(acc_minute).over(recording), F.max(acc_minute).over(recording)
-    return GROUPED.tally(samples).select(
+    tallies = materialize(GROUPED.tally(samples))
+    spans = (
+        tallies.where("acc_samples > 0")
+        .groupBy("recording_id")
+        .agg(*named(first_minute="min(epoch_minute)", last_minute="max(epoch_minute)"))
+    )
+    return join_back(tallies, spans, ["recording_id"], "left").select(
         "recording_id",
         *named(
             minute=minute_start("epoch_minute"),
@@ -84,6 +88,6 @@ def channel_minutes(spark: SparkSession, data: Tables) -> DataFrame:
             hr_samples="hr_samples",
             heart_rate="try_divide(hr_sum, hr_samples)",
             step_count="steps",
-            in_span=F.col("epoch_minute").between(*span).eqNullSafe(True),
+            in_span="(epoch_minute BETWEEN first_minute AND last_minute) IS TRUE",
         ),
     )

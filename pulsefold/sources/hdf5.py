@@ -153,7 +153,8 @@ def _attribute(file, name: str) -> dict | None:
     value = file.attrs[name]
     kinds = {"str": str, "bytes": bytes, "float64": float}
     kind = next((kind for kind, type_ in kinds.items() if isinstance(value, type_)), "other")
-    return {"kind": kind, "text": str(value)}
+    # Text that was not valid UTF-8 arrives with lone surrogates, which no Spark string can hold.
+    return {"kind": kind, "text": str(value).encode(errors="backslashreplace").decode()}
 
 
 def _read_slices(

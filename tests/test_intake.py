@@ -107,6 +107,13 @@ def test_a_file_that_vanished_after_listing_is_unreadable(spark, tmp_path):
     assert "gone.h5" in outlines.first().decode_error
 
 
+def test_a_pin_that_is_not_valid_text_stops_nothing(spark, tmp_path):
+    # A deliberately corrupted pin, made up for this test.
+    write_stand_in(tmp_path / "a.h5", {}, pin=("str", "7\udcff"))
+    outlines = read_outlines(spark.sql("SELECT 'a.h5' AS path"), str(tmp_path), StandInFile)
+    assert outlines.first().pin.text == "7\\udcff"
+
+
 def test_a_two_dimensional_dataset_is_unreadable(spark, tmp_path):
     write_stand_in(tmp_path / "wide.hdf5", flat_datasets([0]) | {"X": [[1, 2]]})
     summary = ingest_hdf5_folder(spark, str(tmp_path), opener=StandInFile)

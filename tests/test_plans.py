@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from pulsefold.jobs import JOBS
-from pulsefold.layouts import LAYOUTS
-from tests.support.rows import flat_sample
+from pulsefold.layouts import FLAT, GROUPED
+from tests.support.rows import flat_header, flat_sample
 
 
 def final_plan(result: DataFrame, capsys) -> str:
@@ -24,6 +24,7 @@ def as_if_large(spark) -> Iterator[None]:
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
@@ -35,15 +36,30 @@ def as_if_large(spark) -> Iterator[None]:
         spark.conf.set(name, value)
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_downsampling_scans_once_and_shuffles_minutes(spark, study, capsys, as_if_large, layout):
-    plan = final_plan(LAYOUTS[layout].read_minutes(spark, study), capsys)
+@pytest.mark.parametrize("layout", [GROUPED, FLAT], ids=lambda layout: layout.name)
+def test_samples_are_reduced_to_minutes_before_the_shuffle(spark, study, capsys, layout):
+    plan = final_plan(layout.tally(layout.read(spark, study, "samples")), capsys)
+    assert plan.count("Exchange") == 1
+    assert re.search(r"hashpartitioning\(recording_id#\d+, epoch_minute.*\n.*partial_", plan)
+
+
+def test_grouped_downsampling_is_one_pass_in_the_jvm(spark, study, capsys, as_if_large):
+    plan = final_plan(GROUPED.read_minutes(spark, study), capsys)
     assert plan.count("FileScan") == 2
     assert plan.count("Exchange") == 3
-    assert re.search(r"hashpartitioning\(recording_id#\d+, epoch_minute.*\n.*partial_", plan)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_a_long_flat_recording_is_split(spark, tables, capsys, as_if_large):
+    lengths = {"long": 20_000} | {f"short {number}": 3 for number in range(40)}
+    samples = [flat_sample(name, 60 * n) for name in lengths for n in range(lengths[name])]
+    data = tables(flat_recordings=map(flat_header, lengths), flat_samples=samples)
+    plan = final_plan(FLAT.read_minutes(spark, data), capsys)
+    assert "skew=true" in plan
+    assert plan.count("FileScan") == 1
+    assert not re.search("Window|Python|Arrow|Cartesian|NestedLoop", plan)
+
+
 @pytest.mark.parametrize(
     "name",
     [
