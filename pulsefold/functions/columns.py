@@ -1,5 +1,7 @@
 """Small conveniences for passing and naming columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def named(**expressions: Column | str) -> list[Column]:
         F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
         for name, value in expressions.items()
     ]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once, even if `body` uses it inside an array lambda."""
+    return F.transform(F.array(value), lambda computed: body(computed))[0]

@@ -43,12 +43,12 @@ def join_back(
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
-def broadcast_if_few(summary: DataFrame) -> DataFrame:
+def broadcast_if_few(summary: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Count a materialized summary, and have joins broadcast it if it is short enough.
 
     Left to find that out as it runs, Spark would by then have shuffled the other side.
     """
-    return F.broadcast(summary) if summary.count() <= BROADCAST_LIMIT else summary
+    return F.broadcast(summary) if summary.count() <= limit else summary
 
 
 def by_group_size(

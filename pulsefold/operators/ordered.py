@@ -10,7 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulsefold.functions.columns import named
+from pulsefold.functions.columns import ColumnOrName, named
+from pulsefold.storage import store
 
 
 def with_neighbours(
@@ -71,3 +72,29 @@ def with_surroundings(
         .where(f"block = {own_block}")
         .drop("block")
     )
+
+
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amount: Column, name: str
+) -> DataFrame:
+    """Add, as `name`, the sum of `amount` over the earlier rows of the same group.
+
+    Rows are cut into ranges of about equal size, however large a group is. Each range is summed
+    on its own, and only the ranges' totals meet. Null keys form a group like any other.
+    """
+    ranges = store(
+        rows.repartitionByRange(*keys, *order).select(
+            "*", F.struct(F.spark_partition_id().alias("number"), *keys).alias("key_range")
+        )
+    )
+    in_group = Window.partitionBy(*(f"key_range.{key}" for key in keys)).orderBy("key_range.number")
+    in_range = Window.partitionBy("key_range").orderBy(*order)
+    offsets = (
+        ranges.groupBy("key_range")
+        .agg(F.sum(amount).alias("total"))
+        .select("key_range", (F.sum("total").over(in_group) - F.col("total")).alias("range_offset"))
+    )
+    so_far = F.sum(amount).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    return ranges.join(offsets, "key_range").select(
+        *rows.columns, (F.col("range_offset") + so_far - amount).alias(name)
+    )

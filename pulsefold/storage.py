@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Has Spark free a query's shuffle files when the query ends, not at some later garbage collection.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -36,6 +44,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `materialize`, for large results: as compressed Parquet, which later reads can prune."""
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    setting = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
+    finally:
+        if setting != "true":
+            spark.conf.set(_FREE_SHUFFLES, setting)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a `store` whose tables lie in a new folder, which is removed when the block ends."""
+    folder = make_folder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+    try:
+        yield partial(store, folder=folder)
+    finally:
+        filesystem, hadoop_path = _hadoop_location(spark, folder)
+        filesystem.delete(hadoop_path, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, so that it means the same place to Spark and to a Python task."""
     filesystem, hadoop_path = _hadoop_location(spark, path)
