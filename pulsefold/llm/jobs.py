@@ -1,23 +1,40 @@
 """The operators as jobs over the tables `documents`, `benchmark` and `labels` of a data folder.
 
-Where an operator returns texts or token ids, its job reports their digests, to audit a run by.
+Some report digests in place of texts or token ids, to audit a run by. Call their operators for
+the texts themselves.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import named
 from pulsefold.llm.corpus import read_text_table
 from pulsefold.llm.decontamination import benchmark_overlap
+from pulsefold.llm.jaccard_join import near_duplicate_groups
 from pulsefold.llm.line_dedup import dedup_lines
 from pulsefold.llm.mixing import mixing_plan, repeating_weights
+from pulsefold.llm.substring_dedup import remove_repeated_passages
+from pulsefold.llm.suffix_dedup import remove_repeated_bytes
+from pulsefold.llm.surrogates import replace_personal_data
+from pulsefold.llm.token_shards import read_documents, write_shards
+from pulsefold.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pulsefold.sources.tables import Tables
+from pulsefold.storage import output_folder
 
 # The weights that the sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# The default tokenizer, in the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+
+SECRET_SETTING = "spark.pulsefold.surrogates.secret"
+
 
 def benchmark_contamination(spark: SparkSession, data: Tables) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many of each document's words lie in ten-word passages of which benchmark items."""
     docs, benchmark = (read_text_table(spark, data, name) for name in ("documents", "benchmark"))
     items = "array_join(sort_array(CAST(item_ids AS array<string>)), ',')"
     return benchmark_overlap(docs, benchmark, window=10).select(
@@ -32,12 +49,75 @@ def benchmark_contamination(spark: SparkSession, data: Tables) -> DataFrame:
     )
 
 
+def surrogate_texts(spark: SparkSession, data: Tables) -> DataFrame:
+    """Each document with its personal data replaced by surrogates.
+
+    The key is the setting `spark.pulsefold.surrogates.secret`. Without it a public key is used,
+    which is fit for trials only: anyone could test a guess at an original against its surrogate.
+    """
+    secret = spark.conf.get(SECRET_SETTING, "public trial key")
+    return replace_personal_data(read_text_table(spark, data, "documents"), secret)
+
+
+def repeated_passages(spark: SparkSession, data: Tables) -> DataFrame:
+    """What each document loses to passages of 35 words that also stand elsewhere."""
+    cleaned = remove_repeated_passages(read_text_table(spark, data, "documents"), min_words=35)
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def near_duplicates(spark: SparkSession, data: Tables) -> DataFrame:
+    """Each document's group, linked by a Jaccard similarity of 0.85 in four-word shingles."""
+    docs = read_text_table(spark, data, "documents")
+    return near_duplicate_groups(docs, shingle=4, threshold=0.85)
+
+
 def deduplicated_lines(spark: SparkSession, data: Tables) -> DataFrame:
     """Each document without the lines that lie within two edits of an earlier line."""
-    return dedup_lines(read_text_table(spark, data, "documents"))
+    return dedup_lines(read_text_table(spark, data, "documents"), max_edits=2)
 
 
 def source_mix(spark: SparkSession, data: Tables) -> DataFrame:
     """How many words a mix as large as the corpus takes of each document, at most three copies."""
     docs = read_text_table(spark, data, "documents")
     return mixing_plan(docs, repeating_weights(docs, SOURCE_WEIGHTS), share=1.0, max_copies=3)
+
+
+def token_shards(
+    spark: SparkSession,
+    data: Tables,
+    output_dir: str | None = None,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Write the documents as token shards, and report each one's place and checksum from them."""
+    folder = output_folder(spark, output_dir)
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    write_shards(read_text_table(spark, data, "documents"), folder, tokenizer_file, END_ID)
+    stored = read_documents(spark, folder)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32", "shard")
+
+
+def repeated_bytes(spark: SparkSession, data: Tables) -> DataFrame:
+    """What each document loses to strings of 200 bytes that also stand elsewhere."""
+    cleaned = remove_repeated_bytes(read_text_table(spark, data, "documents"), min_bytes=200)
+    digests = named(n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
+
+
+def toxicity_scores(spark: SparkSession, data: Tables) -> DataFrame:
+    """Each document's toxicity and toxic passages, and whether its label was held out."""
+    docs = read_text_table(spark, data, "documents")
+    return score_toxicity(docs, toxicity_model(spark, data)).select(
+        "doc_id",
+        *named(held_out=_held_out(), score="score", predicted="int(score >= 0.5)"),
+        "passages",
+    )
+
+
+def toxicity_model(spark: SparkSession, data: Tables) -> ToxicityModel:
+    """A model fitted on four fifths of the labels. The others are held out to judge it by."""
+    docs, labels = (read_text_table(spark, data, name) for name in ("documents", "labels"))
+    return fit_toxicity(docs, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return F.expr("crc32(binary(string(doc_id))) % 5 <=> 0")
