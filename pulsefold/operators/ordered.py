@@ -20,16 +20,23 @@ def with_neighbours(
     order: Sequence[str],
     columns: Callable[[WindowSpec], Mapping[str, Column]],
     *,
-    block_width: int,
+    block_width: int | None = None,
     reach: int = 1,
 ) -> DataFrame:
     """Add window `columns` that look at most `reach` rows back or ahead, however far off they lie.
 
-    Blocks are `block_width` wide along the first `order` column, and `order` must leave no ties.
+    Blocks are `block_width` wide along the first `order` column. Where one value of that column can
+    hold very many rows, leave the width out to get blocks of equal size, at the cost of storing the
+    rows once. `order` must leave no ties.
+
     Most rows find their neighbours in their own block. Only the few at either end of a block go on
     to a window over the whole series, along with the rows that they look at.
     """
-    in_block = Window.partitionBy(*keys, F.floor(F.col(order[0]) / block_width)).orderBy(*order)
+    if block_width is None:
+        rows, block = _in_ranges(rows, keys, order), F.col("key_range.number")
+    else:
+        block = F.floor(F.col(order[0]) / block_width)
+    in_block = Window.partitionBy(*keys, block).orderBy(*order)
     in_series = Window.partitionBy(*keys).orderBy(*order)
 
     def within_of_end(distance: int) -> Column:
@@ -45,7 +52,8 @@ def with_neighbours(
         .select(*rows.columns, *named(**columns(in_series)), "at_end")
         .where("at_end")
     )
-    return marked.where("NOT at_end").drop("near_end").unionByName(ends).drop("at_end")
+    inner = marked.where("NOT at_end").drop("near_end")
+    return inner.unionByName(ends).drop("at_end", "key_range")
 
 
 def with_surroundings(
@@ -82,11 +90,7 @@ def with_total_before(
     Rows are cut into ranges of about equal size, however large a group is. Each range is summed
     on its own, and only the ranges' totals meet. Null keys form a group like any other.
     """
-    ranges = store(
-        rows.repartitionByRange(*keys, *order).select(
-            "*", F.struct(F.spark_partition_id().alias("number"), *keys).alias("key_range")
-        )
-    )
+    ranges = _in_ranges(rows, keys, order)
     in_group = Window.partitionBy(*(f"key_range.{key}" for key in keys)).orderBy("key_range.number")
     in_range = Window.partitionBy("key_range").orderBy(*order)
     offsets = (
@@ -98,3 +102,9 @@ def with_total_before(
     return ranges.join(offsets, "key_range").select(
         *rows.columns, (F.col("range_offset") + so_far - amount).alias(name)
     )
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows, stored, with a `key_range`: their keys and a `number` that follows `order`."""
+    key_range = F.struct(F.spark_partition_id().alias("number"), *keys).alias("key_range")
+    return store(rows.repartitionByRange(*keys, *order).select("*", key_range))

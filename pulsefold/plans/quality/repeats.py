@@ -29,10 +29,8 @@ def collapse_repeated_samples(
         samples.where(is_reading)
         .groupBy(*instant, "value")
         .count()
-        .select("*", *named(finite=finite_or_null("value"), hour="floor(t / 3600)"))
-        # Keep an hour's readings together: readers of the table reduce them before they shuffle.
-        .repartition("recording_id", "hour")
-        .groupBy(*instant, "hour")
+        .withColumn("finite", finite_or_null("value"))
+        .groupBy(*instant)
         .agg(
             *named(
                 copies="sum(count)",
@@ -40,7 +38,8 @@ def collapse_repeated_samples(
                 value="if(sum(count) = 1, max(value), avg(finite))",
             )
         )
-        .drop("hour")
+        # Keep an hour's readings together: readers of the table reduce them before they shuffle.
+        .repartition("recording_id", F.floor(F.col("t") / 3600))
         .sortWithinPartitions(*instant)
     )
     cleaned = collapsed.unionByName(samples.where(~is_reading), allowMissingColumns=True)

@@ -1,5 +1,8 @@
 """Heart rate per minute, made robust against bursts, spikes, jitter and short holes."""
 
+import math
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -7,16 +10,15 @@ from pulsefold.functions.clock import floor_minute, minute_start
 from pulsefold.functions.columns import named
 from pulsefold.functions.numbers import round_to_int
 from pulsefold.layouts import GROUPED
-from pulsefold.operators.ordered import with_neighbours, with_surroundings
+from pulsefold.operators.ordered import with_neighbours
 from pulsefold.operators.readings import one_per_instant, pulses, timed
 from pulsefold.sources.tables import Tables, read_table
 
 _BLOCK_SECONDS = 3600
 
-# Smoothing forgets by a factor of e per minute. After two hours 1e-52 of a reading is left, which
-# no double can show beside a later one. Blocks are short enough for exp() not to overflow.
-_MEMORY_MINUTES = 120
-_SMOOTHING_BLOCK_MINUTES = 360
+# Smoothing forgets by a factor of e per minute. In so many hours even the largest double fades
+# below the smallest, so hours further back add exactly nothing.
+_FADING_HOURS = math.ceil((math.log(sys.float_info.max) - math.log(math.ulp(0))) / 60)
 
 
 def time_weighted_heart_rate(spark: SparkSession, data: Tables) -> DataFrame:
@@ -68,14 +70,7 @@ def despiked_heart_rate(spark: SparkSession, data: Tables, max_jump: float = 30)
     median = "(around[(size(around) - 1) DIV 2] + around[size(around) DIV 2]) / 2"
     kept_mean = "sum(if(spike, NULL, value * weight)) / sum(if(spike, NULL, weight))"
     return (
-        with_neighbours(
-            readings,
-            ["recording_id"],
-            ["t", "value", "copy"],
-            surrounding,
-            block_width=_BLOCK_SECONDS,
-            reach=2,
-        )
+        with_neighbours(readings, ["recording_id"], ["t", "value", "copy"], surrounding, reach=2)
         .withColumn("around", F.sort_array(F.array_compact("around")))
         .selectExpr("*", f"abs(value - {median}) > {max_jump} AS spike")
         .groupBy("recording_id", minute_start(floor_minute("t")).alias("minute"))
@@ -94,7 +89,8 @@ def smoothed_heart_rate(spark: SparkSession, data: Tables) -> DataFrame:
 
     A reading v that comes d seconds after the last moves the level to v + (level - v) exp(-d/60).
     Unrolled, the level is a sum: each reading adds v (1 - exp(-d/60)), which then fades with time.
-    So no loop is needed. Shares are summed per minute, and minutes by a running sum.
+    So no loop is needed. Shares are summed per minute and per hour, the level that each hour starts
+    with comes from the hours before it, and the minutes within it follow by a running sum.
     """
     readings = with_neighbours(
         one_per_instant(_read_pulses(spark, data)),
@@ -104,32 +100,40 @@ def smoothed_heart_rate(spark: SparkSession, data: Tables) -> DataFrame:
         block_width=_BLOCK_SECONDS,
     )
     share = "value * coalesce(-expm1((previous_t - t) / 60), 1)"
-    into_minute = "(t - epoch_minute * 60) / 60"
+    hour = ["recording_id", "hour"]
+    until_hour_ends = "exp((t - (hour + 1) * 3600) / 60)"
     minutes = (
         readings.withColumn("epoch_minute", floor_minute("t"))
-        .groupBy("recording_id", "epoch_minute")
+        .selectExpr("*", "floor(epoch_minute / 60) AS hour")
+        .groupBy(*hour, "epoch_minute")
         .agg(
             *named(
                 readings="count(*)",
-                shares_at_start=f"sum({share} * exp({into_minute}))",
-                last_reading=f"max({into_minute})",
+                shares=f"sum({share} * {until_hour_ends})",
+                last_fading=f"max({until_hour_ends})",
             )
         )
     )
 
-    def level(window: WindowSpec) -> dict[str, Column]:
-        into_block = f"(epoch_minute - block * {_SMOOTHING_BLOCK_MINUTES})"
-        at_block_start = F.sum(F.expr(f"shares_at_start * exp({into_block})")).over(window)
-        return {"level": at_block_start * F.expr(f"exp(-{into_block}) * exp(-last_reading)")}
-
-    return with_surroundings(
-        minutes,
-        ["recording_id"],
-        "epoch_minute",
-        level,
-        block_width=_SMOOTHING_BLOCK_MINUTES,
-        back=_MEMORY_MINUTES,
-    ).select("recording_id", minute_start("epoch_minute").alias("minute"), "readings", "level")
+    # Fading is applied in two halves, as the whole factor would underflow before the product does.
+    half = "exp((past.hour - hour) * 30)"
+    carried = f"aggregate(pasts, 0D, (sum, past) -> sum + past.shares * {half} * {half})"
+    earlier = Window.partitionBy("recording_id").orderBy("hour").rangeBetween(-_FADING_HOURS, -1)
+    hours = (
+        minutes.groupBy(*hour)
+        .agg(F.sum("shares").alias("shares"))
+        .withColumn("pasts", F.collect_list(F.struct("hour", "shares")).over(earlier))
+        .select(*hour, *named(carried=carried))
+    )
+    so_far = F.sum("shares").over(Window.partitionBy(*hour).orderBy("epoch_minute"))
+    return minutes.join(hours, hour).select(
+        "recording_id",
+        *named(
+            minute=minute_start("epoch_minute"),
+            readings="readings",
+            level=(F.col("carried") + so_far) / F.col("last_fading"),
+        ),
+    )
 
 
 def fill_heart_rate_gaps(spark: SparkSession, data: Tables, max_gap: int = 5) -> DataFrame:

@@ -1,9 +1,9 @@
 """Thin raw heart rate by its shape instead of by the clock."""
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -116,16 +116,45 @@ def _cut(ranges: DataFrame, keys: list[str], max_width: float, label: str) -> Da
 def _label_segments(
     batches: Iterator[pa.RecordBatch], max_width: float, label: str
 ) -> Iterator[pa.RecordBatch]:
-    segment_start, least, greatest = None, -math.inf, math.inf
+    # The segment that is still open leads each batch, as one more range.
+    unfinished = {"start": np.nan, "low": -np.inf, "high": np.inf, "opens": True}
     for batch in batches:
-        labels = []
-        columns = (
-            batch[name].to_numpy(zero_copy_only=False).tolist()
-            for name in ("start", "low", "high", "opens")
+        start, low, high, opens = (
+            np.append(value, batch[name].to_numpy(zero_copy_only=False))
+            for name, value in unfinished.items()
         )
-        for start, low, high, opens in zip(*columns, strict=True):
-            least, greatest = min(least, low), max(greatest, high)
-            if opens or greatest - least > max_width:
-                segment_start, least, greatest = start, low, high
-            labels.append(segment_start)
-        yield batch.append_column(label, pa.array(labels, pa.float64()))
+        firsts = _chain(_segment_ends(low, high, opens, max_width))
+        labels = np.repeat(start[firsts], np.diff(firsts, append=len(start)))
+        last = slice(firsts[-1], None)
+        unfinished |= {"start": labels[-1], "low": low[last].min(), "high": high[last].max()}
+        yield batch.append_column(label, pa.array(labels[1:]))
+
+
+def _segment_ends(
+    low: np.ndarray, high: np.ndarray, opens: np.ndarray, max_width: float
+) -> np.ndarray:
+    """Where a segment would end if it began at each range, by trying ever shorter strides."""
+    strides = [(1, low, high)]
+    while 2 * strides[-1][0] < len(low):
+        stride, lows, highs = strides[-1]
+        lows = np.minimum(lows[:-stride], lows[stride:])
+        highs = np.maximum(highs[:-stride], highs[stride:])
+        strides.append((2 * stride, lows, highs))
+
+    limits = np.append(np.flatnonzero(opens), len(low))[np.cumsum(opens)]
+    ends = np.arange(len(low)) + 1
+    for stride, lows, highs in reversed(strides):
+        least = np.minimum(low, lows.take(ends, mode="clip"))
+        greatest = np.maximum(high, highs.take(ends, mode="clip"))
+        fits = (ends + stride <= limits) & (greatest - least <= max_width)
+        low, high = np.where(fits, least, low), np.where(fits, greatest, high)
+        ends += stride * fits
+    return ends
+
+
+def _chain(ends: np.ndarray) -> np.ndarray:
+    """The indices met by going from 0 to its end, from there to the next, and so on."""
+    jumps, met = np.append(ends, len(ends)), np.array([0])
+    while met[-1] < len(ends):
+        met, jumps = np.append(met, jumps[met]), jumps[jumps]
+    return met[met < len(ends)]

@@ -7,7 +7,7 @@ from pulsefold.functions.clock import epoch_to_timestamp, floor_minute, is_bad_t
 from pulsefold.functions.columns import named
 from pulsefold.functions.json_text import json_object
 from pulsefold.layouts import FLAT
-from pulsefold.operators import documents
+from pulsefold.operators.ordered import with_total_before
 from pulsefold.operators.readings import AXES, with_minute_instant
 from pulsefold.sources.tables import Tables
 
@@ -42,6 +42,8 @@ def minute_rollup(spark: SparkSession, data: Tables) -> DataFrame:
 
 def order_records(spark: SparkSession, data: Tables) -> DataFrame:
     """List the JSON record of each accepted flat minute, with its position in the document."""
-    record = json_object(FLAT.document.record())
-    records = documents.order_records(FLAT.read_minutes(spark, data), record)
-    return records.select("recording_id", F.posexplode("data").alias("position", "record"))
+    minutes = FLAT.read_minutes(spark, data)
+    numbered = with_total_before(minutes, ["recording_id"], ["epoch_minute"], F.lit(1), "earlier")
+    return numbered.select(
+        "recording_id", *named(position="int(earlier)", record=json_object(FLAT.document.record()))
+    )

@@ -1,7 +1,7 @@
 import math
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -58,6 +58,17 @@ def test_smoothing_follows_the_recurrence_for_days(spark, tables):
     assert dict(tuples(result, "minute", "level")) == pytest.approx(expected, rel=1e-13)
 
 
+@pytest.mark.parametrize(("huge", "pause"), [(1e200, 60), (1e308, 6000)])
+def test_smoothing_remembers_a_huge_reading_for_as_long_as_it_shows(spark, tables, huge, pause):
+    readings = [(pause * n, 70 if n else huge) for n in range(800)]
+    levels = accumulate(
+        (bpm for _, bpm in readings), lambda level, bpm: bpm + (level - bpm) * math.exp(-pause / 60)
+    )
+    result = smoothed_heart_rate(spark, tables(grouped_samples=grouped_samples("a", hr=readings)))
+    found = [level for _, level in tuples(result, "minute", "level")]
+    assert found == pytest.approx(list(levels), rel=1e-11)
+
+
 def test_a_stuck_sensor_is_no_spike_and_counts_in_full(spark, tables):
     readings = [(0, 70), (1, 70), *[(2, 180)] * 500, (3, 70), (4, 70), (5, 180), (6, 70), (7, 70)]
     result = despiked_heart_rate(spark, tables(grouped_samples=grouped_samples("a", hr=readings)))
