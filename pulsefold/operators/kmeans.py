@@ -18,7 +18,7 @@ Centres = list[list[float]]
 
 # The grid reaches this far from zero, in steps of that size: at most 129 cells along each feature.
 _GRID_REACH, _GRID_STEP = 8, 0.125
-_STARTS = 8
+_STARTS, _START_ITERATIONS = 8, 100
 _MAX_ITERATIONS = 100
 # The centres have settled once no more than this share of points would change cluster.
 _SETTLED = 0.005
@@ -77,7 +77,7 @@ def _cluster_cells(
         odds = weights * squared_distances(centres).min(axis=0)
 
     owners = None
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(_START_ITERATIONS):
         previous, owners = owners, squared_distances(centres).argmin(axis=0)
         if np.array_equal(previous, owners):
             break
@@ -89,17 +89,25 @@ def _cluster_cells(
 def _refine(points: DataFrame, features: Sequence[str], start: Centres) -> tuple[Centres, Centres]:
     """Centres that draw the clusters' borders, and the clusters' means, which draw nearly the same.
 
-    A step that would leave a cluster empty is not taken.
+    A cluster that runs empty starts again at the point farthest from all centres. Clusters that
+    have not settled after `_MAX_ITERATIONS` passes are an error.
     """
     borders = start
     means, _ = _regroup(points, features, borders, borders)
     for _ in range(_MAX_ITERATIONS):
-        centres = [means.get(cluster, centre) for cluster, centre in enumerate(borders)]
+        centres = [means[cluster] for cluster in sorted(means)]
+        while len(centres) < len(start):
+            centres = sorted([*centres, _farthest(points, features, centres)])
         next_means, moved = _regroup(points, features, centres, borders)
-        if moved <= _SETTLED or len(next_means) < len(means):
-            break
+        if moved <= _SETTLED and len(means) == len(start):
+            return borders, centres
         borders, means = centres, next_means
-    return borders, [means.get(cluster, centre) for cluster, centre in enumerate(borders)]
+    raise RuntimeError(f"k-means has not settled after {_MAX_ITERATIONS} passes.")
+
+
+def _farthest(points: DataFrame, features: Sequence[str], centres: Centres) -> list[float]:
+    ranked = f"max(array(array_min({_distances(features, centres)}), {', '.join(features)}))"
+    return points.selectExpr(ranked).first()[0][1:]
 
 
 def _regroup(
@@ -125,8 +133,13 @@ def _squared_distance(features: Sequence[str], centre: Sequence[str]) -> str:
 def _nearest(features: Sequence[str], centres: Centres) -> str:
     if not centres:
         return "int(NULL)"
-    distances = ", ".join(_squared_distance(features, _doubles(centre)) for centre in centres)
-    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
+    distances = _distances(features, centres)
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
+
+
+def _distances(features: Sequence[str], centres: Centres) -> str:
+    each = (_squared_distance(features, _doubles(centre)) for centre in centres)
+    return f"array({', '.join(each)})"
 
 
 def _literal(centres: Centres) -> str:

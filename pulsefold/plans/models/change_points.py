@@ -13,6 +13,9 @@ from pulsefold.functions.columns import named
 from pulsefold.layouts import GROUPED
 from pulsefold.sources.tables import Tables
 
+# In a long segment, cuts are ruled out in blocks of this many.
+_BLOCK = 512
+
 
 def heart_rate_change_points(
     spark: SparkSession, data: Tables, min_minutes: int = 3, min_gain: int = 500
@@ -54,30 +57,65 @@ def heart_rate_change_points(
 def _segments(values: np.ndarray, min_size: int, min_gain: int) -> Iterator[tuple[int, int]]:
     """The half-open index ranges that remain when no more cuts pay."""
     sums = np.append(0.0, np.cumsum(values - values[0], dtype=float))
+    blocks = sums[: len(sums) // _BLOCK * _BLOCK].reshape(-1, _BLOCK)
+    chords = np.linspace(blocks[:, 0], blocks[:, -1], _BLOCK, axis=1)
+    bulges = np.abs(blocks - chords).max(axis=1)
+
     pending = [(0, len(values))]
     while pending:
         start, stop = pending.pop()
-        gain, cut = _best_cut(sums[start : stop + 1] - sums[start], min_size)
+        gain, cut = _best_cut(sums, start, stop, _open_cuts(sums, bulges, start, stop, min_size))
         if gain > min_gain:
-            pending += [(start + cut, stop), (start, start + cut)]
+            pending += [(cut, stop), (start, cut)]
         else:
             yield start, stop
 
 
-def _best_cut(sums: np.ndarray, min_size: int) -> tuple[Fraction, int]:
-    """The greatest fall in cost and the earliest cut that gives it, from a segment's running sums.
+def _open_cuts(
+    sums: np.ndarray, bulges: np.ndarray, start: int, stop: int, min_size: int
+) -> np.ndarray:
+    """A segment's cuts, less the blocks in which none can match the best cut at its ends.
+
+    Within a block the running sums stray from a straight line by no more than its bulge, which
+    bounds their imbalance. Periodic data loses one period at a time, and is so not scanned anew.
+    """
+    low, high = start + min_size, stop - min_size + 1
+    blocks = np.arange(low // _BLOCK + 2, high // _BLOCK - 1)
+    if len(blocks) == 0:
+        return np.arange(low, high)
+    head, tail = np.arange(low, blocks[0] * _BLOCK), np.arange((blocks[-1] + 1) * _BLOCK, high)
+    borders = blocks * _BLOCK + np.array([[0], [_BLOCK - 1]])
+    imbalance, spread = _balance(sums, start, stop, np.concatenate([head, *borders, tail]))
+    to_match = (imbalance**2 / spread).max() * (1 - 1e-6)
+
+    imbalance, spread = _balance(sums, start, stop, borders)
+    most = np.abs(imbalance).max(axis=0) + bulges[blocks] * (stop - start)
+    promising = blocks[most**2 / spread.min(axis=0) >= to_match]
+    return np.concatenate([head, *(promising[:, None] * _BLOCK + np.arange(_BLOCK)), tail])
+
+
+def _balance(
+    sums: np.ndarray, start: int, stop: int, cuts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each cut's imbalance and spread. Its gain goes with the first squared over the second."""
+    left, total = sums[cuts] - sums[start], sums[stop] - sums[start]
+    return left * (stop - start) - total * (cuts - start), (cuts - start) * (stop - cuts)
+
+
+def _best_cut(sums: np.ndarray, start: int, stop: int, cuts: np.ndarray) -> tuple[Fraction, int]:
+    """The greatest fall in cost among ascending `cuts`, and the earliest one that gives it.
 
     Floats shortlist the cuts, and exact fractions decide, so that ties are real ties.
     """
-    size = len(sums) - 1
-    cuts = np.arange(min_size, size - min_size + 1)
-    gains = (sums[cuts] * size - sums[-1] * cuts) ** 2 / (cuts * (size - cuts))
+    imbalance, spread = _balance(sums, start, stop, cuts)
+    gains = imbalance**2 / spread
     if not gains.any():
-        return Fraction(0), 0
+        return Fraction(0), start
 
     def exact_gain(cut: int) -> Fraction:
-        imbalance = int(sums[cut]) * size - int(sums[-1]) * cut
-        return Fraction(imbalance**2, size * cut * (size - cut))
+        left, total = int(sums[cut] - sums[start]), int(sums[stop] - sums[start])
+        exact_imbalance = left * (stop - start) - total * (cut - start)
+        return Fraction(exact_imbalance**2, (stop - start) * (cut - start) * (stop - cut))
 
     cut = max(cuts[gains >= gains.max() * (1 - 1e-9)].tolist(), key=exact_gain)
     return exact_gain(cut), cut

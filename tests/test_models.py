@@ -1,12 +1,15 @@
 import random
 from datetime import date
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 
+from pulsefold.operators import kmeans
+from pulsefold.plans.models import change_points
 from pulsefold.plans.models.activity import activity_classifier
 from pulsefold.plans.models.anomalies import unusual_recordings
 from pulsefold.plans.models.baselines import clipped_heart_rate_baseline
@@ -78,6 +81,24 @@ def test_change_points_match_brute_force(spark, tables):
     assert tuples(heart_rate_change_points(spark, tables(**minute_series(series)))) == expected
 
 
+@pytest.mark.parametrize("noise", [0, 15])
+def test_ruling_out_blocks_of_cuts_changes_no_phase_and_spares_most_cuts(monkeypatch, noise):
+    rates = np.tile([60] * 7 + [120] * 5, 500)
+    rates += np.random.default_rng(1).integers(0, noise + 1, 6000)
+    best_cut = Mock(wraps=change_points._best_cut)
+    monkeypatch.setattr(change_points, "_best_cut", best_cut)
+
+    def phases_and_cuts_tried(block: int) -> tuple[list, int]:
+        monkeypatch.setattr(change_points, "_BLOCK", block)
+        best_cut.reset_mock()
+        phases = list(change_points._segments(rates, min_size=3, min_gain=500))
+        return phases, sum(len(call.args[-1]) for call in best_cut.call_args_list)
+
+    (pruned, few), (whole, many) = phases_and_cuts_tried(16), phases_and_cuts_tried(10**4)
+    assert pruned == whole
+    assert few < many / 3
+
+
 def test_the_classifier_beats_the_commonest_label_and_reruns_agree(spark, study, tmp_path):
     result = activity_classifier(spark, study, str(tmp_path))
     expected = run_sql(f"{LABELLED_MINUTES} WHERE minute >= '2024-03-11'", study)
@@ -182,6 +203,34 @@ def test_equal_minutes_share_one_state(spark, tables):
     assert tuples(result, "state", "distance") == [(0, 0)] * 7
 
 
+def test_states_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_ITERATIONS", 2)
+    monkeypatch.setattr(kmeans, "_best_start", lambda *_: [[0.0], [1.0]])
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans.k_means(spark.range(1000).selectExpr("double(id) AS x"), ["x"], 2)
+
+
+def test_a_state_that_runs_empty_starts_again(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_best_start", lambda *_: [[0.0], [1e6]])
+    assigned, _ = kmeans.k_means(spark.range(10).selectExpr("id DIV 5 * 9D AS x"), ["x"], 2)
+    assert set(tuples(assigned)) == {(0, 0, 0), (9, 1, 0)}
+
+
+def test_doubled_and_halved_heart_rates_rank_first(spark, tables):
+    draw = random.Random(9)
+    steps = [0] * 10 + [100] * 6 + [0] * 4
+
+    def rates(factor):
+        resting = draw.uniform(58, 80)
+        return [factor * (resting + 0.3 * count + draw.uniform(-3, 3)) for count in steps]
+
+    series = {f"sound {number}": rates(1) for number in range(20)}
+    series |= {"doubled": rates(2), "halved": rates(0.5)}
+    data = tables(**minute_series(series, dict.fromkeys(series, steps)))
+    first = unusual_recordings(spark, data).where("rank <= 2")
+    assert tuples(first, "recording_id") == [("doubled",), ("halved",)]
+
+
 def test_stuck_and_unresponsive_sensors_rank_first(spark, tables):
     draw = random.Random(8)
     steps = [0] * 10 + [100] * 6 + [0] * 4
