@@ -11,7 +11,10 @@ from pulsefold.functions.columns import ColumnOrName, as_column, named
 # The folder id of a path too short to end in <short>/<watch>/<dataset>/<compound>/<file>.
 INVALID_FOLDER = "InvalidPINfolder"
 
-# All of Unicode's white space, which ends with the ideographic space.
+# The longest name of a file or folder that common file systems take.
+MAX_NAME_BYTES = 255
+
+# The separators U+001C to U+001F, and Unicode's white space, which ends with the ideographic space.
 _BLANKS = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
 
@@ -29,6 +32,11 @@ def base_name(path: ColumnOrName) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def folder_of(path: ColumnOrName) -> Column:
+    """What stands before the base name, the last slash included."""
+    return F.regexp_extract(path, "(?s)^.*/", 0)
+
+
 def stem(path: ColumnOrName) -> Column:
     """The base name without its last extension. Leading dots start no extension."""
     return F.regexp_replace(base_name(path), r"(?s)^(\.*[^.].*)\.[^.]*\z", "$1")
@@ -76,9 +84,8 @@ def grouped_output_path(
     output_path: ColumnOrName, pwid: ColumnOrName, first_minute: ColumnOrName
 ) -> Column:
     """The requested path, its name led by wearer and hour: out/4711_20240101-000000_day.json."""
-    folder = F.regexp_extract(output_path, "(?s)^.*/", 0)
     _, hour = hour_labels(first_minute)
-    return F.concat(folder, F.concat_ws("_", pwid, hour, base_name(output_path)))
+    return F.concat(folder_of(output_path), F.concat_ws("_", pwid, hour, base_name(output_path)))
 
 
 def flat_output_path(input_path: ColumnOrName, output_dir: ColumnOrName) -> Column:
@@ -89,7 +96,19 @@ def flat_output_path(input_path: ColumnOrName, output_dir: ColumnOrName) -> Colu
 
 def is_unsafe_output(output_file: ColumnOrName) -> Column:
     """True if a relative name could leave the output folder, or names no file."""
-    return as_column(output_file).rlike(r"^/|(^|/)\.\.(/|\z)|(^|/)\z")
+    return F.coalesce(output_file, F.lit("")).rlike(r"^/|(^|/)\.\.(/|\z)|(^|/)\z")
+
+
+def is_unwritable_output(output_file: ColumnOrName) -> Column:
+    """True if a name holds a NUL or a part that is too long."""
+    parts = F.split(output_file, "/")
+    too_long = F.exists(parts, lambda part: F.octet_length(part) > MAX_NAME_BYTES)
+    return too_long | as_column(output_file).contains("\0")
+
+
+def plain_name(output_file: ColumnOrName) -> Column:
+    """A relative name without its empty and '.' parts, so that each file has one spelling."""
+    return F.array_join(F.filter(F.split(output_file, "/"), lambda part: ~part.isin("", ".")), "/")
 
 
 def stable_document_name(path: ColumnOrName) -> Column:

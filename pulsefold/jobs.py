@@ -14,7 +14,7 @@ from pulsefold.plans.models import (
     imputation,
     states,
 )
-from pulsefold.plans.publishing import documents, minutes, reuploads
+from pulsefold.plans.publishing import daily, documents, minutes, requests, reuploads
 from pulsefold.plans.quality import clocks, coverage, identities, repeats, units
 from pulsefold.plans.signals import heart_rate, movement, thinning, walking
 from pulsefold.plans.stages import flat_stages, grouped_stages
@@ -42,6 +42,7 @@ TOPICS: dict[str, list[Job]] = {
         documents.hdf5_folder_to_json,
         documents.grouped_files_to_json,
         documents.flat_files_to_json,
+        requests.convert_listed_files,
         documents.write_documents,
         documents.export_grouped_documents,
         documents.export_flat_documents,
@@ -51,7 +52,7 @@ TOPICS: dict[str, list[Job]] = {
         documents.load_document_folder,
         minutes.downsample_grouped,
         minutes.downsample_flat,
-        minutes.publish_minute_table,
+        daily.publish_minute_table,
         minutes.grouped_coarser_buckets,
         reuploads.merge_reuploaded_minutes,
     ],

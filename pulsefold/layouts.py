@@ -14,9 +14,9 @@ from pulsefold.functions.identity import resolve_device_id, resolve_pin
 from pulsefold.functions.paths import is_flat_path, is_grouped_path
 from pulsefold.operators import flat, grouped
 from pulsefold.operators.documents import FLAT_DOCUMENT, GROUPED_DOCUMENT, DocumentFormat
-from pulsefold.operators.reports import flat_report, grouped_report
+from pulsefold.operators.reports import FLAT_NAMING, GROUPED_NAMING, Naming
 from pulsefold.sources.file_rows import flat_manifest, grouped_manifest, scan_flat, scan_grouped
-from pulsefold.sources.tables import Tables, read_table
+from pulsefold.sources.tables import SCHEMAS, Tables, read_table
 from pulsefold.storage import materialize
 
 
@@ -30,12 +30,17 @@ class Layout:
     tally: Callable[[DataFrame], DataFrame]  # samples -> one row per recording and minute
     screen: Callable[[DataFrame], DataFrame]  # samples -> the cheapest tallies that verdicts take
     verdicts: Callable[..., DataFrame]  # tallies, headers -> headers with a status
-    minutes: Callable[..., DataFrame]  # tallies, headers -> minutes of accepted recordings
-    rereads_tallies: bool  # whether `minutes` reads its tallies more than once
-    report: Callable[..., DataFrame]  # verdicts -> file names, or why there are none
+    minutes: Callable[..., DataFrame]  # tallies, verdicts -> minutes of accepted recordings
+    naming: Naming
     document: DocumentFormat
     measures: dict[str, str]  # the published columns of a minute, with their types
 
+    @property
+    def verdict_schema(self) -> str:
+        """The columns of `verdicts` that `minutes` and `naming` need, less the recording_id."""
+        _, header = SCHEMAS[f"{self.name}_recordings"].split(",", 1)
+        return f"{header}, status string, first_minute bigint, last_minute bigint"
+
     def read(self, spark: SparkSession, data: Tables, table: str) -> DataFrame:
         """This layout's table of `files`, `recordings` or `samples`."""
         return read_table(spark, data, f"{self.name}_{table}")
@@ -49,10 +54,9 @@ class Layout:
         self, spark: SparkSession, data: Tables, keep: Sequence[str] = ()
     ) -> DataFrame:
         """The minutes of the accepted recordings in `data`, with the header columns `keep`."""
-        tallies = self.tally(self.read(spark, data, "samples"))
-        if self.rereads_tallies:
-            tallies = materialize(tallies)
-        return self.minutes(tallies, self.read(spark, data, "recordings"), keep)
+        tallies = materialize(self.tally(self.read(spark, data, "samples")))
+        judged = self.verdicts(tallies, self.read(spark, data, "recordings"))
+        return self.minutes(tallies, judged, keep)
 
     def unpack(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Headers and samples of uploads. A path can come twice, so recording_id is the file_id."""
@@ -70,8 +74,7 @@ GROUPED = Layout(
     screen=grouped.sample_tallies,
     verdicts=grouped.verdicts,
     minutes=grouped.minutes,
-    rereads_tallies=False,
-    report=grouped_report,
+    naming=GROUPED_NAMING,
     document=GROUPED_DOCUMENT,
     measures={"heart_rate": "bigint", "step_count": "bigint"},
 )
@@ -86,8 +89,7 @@ FLAT = Layout(
     screen=flat.minute_rollup,
     verdicts=flat.verdicts,
     minutes=flat.minutes,
-    rereads_tallies=True,
-    report=flat_report,
+    naming=FLAT_NAMING,
     document=FLAT_DOCUMENT,
     measures={
         "heart_rate": "bigint",

@@ -61,14 +61,13 @@ def verdicts(rollup: DataFrame, recordings: DataFrame) -> DataFrame:
     )
 
 
-def minutes(rollup: DataFrame, recordings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every observed minute of each accepted recording, rounded for publishing.
+def minutes(rollup: DataFrame, judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every observed minute of each recording that its `verdicts` accept, rounded for publishing.
 
     Returns recording_id, epoch_minute, deviceid, heart_rate, x, y, z, step_count and the columns
-    in `keep`. `rollup` is read twice, for the verdicts and for the minutes. Nothing limits how long
-    a flat recording lasts, and this way its minutes never have to meet in one task.
+    in `keep`. A flat recording can last for any time, so its minutes never meet in one task.
     """
-    accepted = verdicts(rollup, recordings).where("status = 'ok'")
+    accepted = judged.where("status = 'ok'")
     return join_back(rollup.where("epoch_minute IS NOT NULL"), accepted, ["recording_id"]).select(
         "recording_id",
         "epoch_minute",

@@ -8,7 +8,7 @@ long it lasts and no longer on how densely it was sampled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.clock import MINUTES_PER_DAY, floor_minute, is_bad_time
@@ -19,15 +19,15 @@ from pulsefold.functions.numbers import nan_to_null, round_to_int
 # One stray time of 0 would otherwise stretch a recording over 28 million minutes.
 MAX_SPAN_MINUTES = 366 * MINUTES_PER_DAY
 
+MINUTE_KEY = ["recording_id", "epoch_minute"]
+
 TALLY_SCHEMA = """
     recording_id string, epoch_minute bigint, samples bigint, bad_times bigint,
-    acc_samples bigint, hr_samples bigint, hr_sum double, steps bigint"""
+    acc_samples bigint, hr_samples bigint, infinite_hrs bigint, hr_sum double, steps bigint"""
 
-_TALLIES = ("samples", "bad_times", "acc_samples", "hr_samples", "hr_sum", "steps")
+_TALLIES = ("samples", "bad_times", "acc_samples", "hr_samples", "infinite_hrs", "hr_sum", "steps")
 _ACC_MINUTE = "if(acc_samples > 0, epoch_minute, NULL)"
-_HR_IS_INFINITE = "abs(hr_sum) >= double('inf')"
-_IN_TIME_ORDER = "PARTITION BY recording_id ORDER BY epoch_minute"
-_RECORDING = f"{_IN_TIME_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+IN_SPAN = "epoch_minute BETWEEN first_minute AND last_minute"
 
 
 def sample_tallies(samples: DataFrame) -> DataFrame:
@@ -40,6 +40,7 @@ def sample_tallies(samples: DataFrame) -> DataFrame:
             bad_times=is_bad_time("t").cast("int"),
             acc_samples="int(channel = 'acc')",
             hr_samples="int(channel = 'hr' AND value IS NOT NULL)",
+            infinite_hrs="int(channel = 'hr' AND abs(value) <=> double('inf'))",
             hr_sum="if(channel = 'hr', value, NULL)",
             steps="int(channel = 'step')",
         ),
@@ -57,6 +58,15 @@ def minute_tallies(samples: DataFrame) -> DataFrame:
     return add_tallies(sample_tallies(samples))
 
 
+def span_findings() -> list[Column]:
+    """Aggregates of tallies: the span's first_minute and last_minute, and whether a time is bad."""
+    return named(
+        first_minute=f"min({_ACC_MINUTE})",
+        last_minute=f"max({_ACC_MINUTE})",
+        bad_time="bool_or(bad_times > 0)",
+    )
+
+
 def verdicts(
     tallies: DataFrame, recordings: DataFrame, max_span: int = MAX_SPAN_MINUTES
 ) -> DataFrame:
@@ -66,67 +76,63 @@ def verdicts(
     those of single samples, and hardly more than a row per recording is shuffled.
     """
     parts = tallies.groupBy(
-        "recording_id", F.expr(f"if({_HR_IS_INFINITE}, epoch_minute, NULL) AS epoch_minute")
-    ).agg(
-        *named(
-            samples="sum(samples)",
-            bad_times="sum(bad_times)",
-            hr_sum="sum(hr_sum)",
-            first_acc=f"min({_ACC_MINUTE})",
-            last_acc=f"max({_ACC_MINUTE})",
-        )
-    )
+        "recording_id", F.expr("if(infinite_hrs > 0, epoch_minute, NULL) AS epoch_minute")
+    ).agg(F.sum("samples").alias("samples"), *span_findings())
+    whole = Window.partitionBy("recording_id")
+    span = {"first_minute": F.min("first_minute"), "last_minute": F.max("last_minute")}
     findings = (
-        _with_findings(parts)
-        .groupBy("recording_id", "first_minute", "last_minute", "bad_time", "infinite_hr")
-        .agg(F.sum("samples").alias("counted"))
+        parts.withColumns({name: end.over(whole) for name, end in span.items()})
+        .groupBy("recording_id", *span)
+        .agg(
+            *named(
+                counted="sum(samples)",
+                bad_time="bool_or(bad_time)",
+                infinite_hr=f"bool_or({IN_SPAN})",
+            )
+        )
     )
     return recordings.join(findings, "recording_id", "left").select(
-        *recordings.columns,
-        *named(status=_status(max_span), samples="coalesce(counted, 0)"),
-        "first_minute",
-        "last_minute",
+        *recordings.columns, *named(status=status(max_span), samples="coalesce(counted, 0)"), *span
     )
 
 
-def minutes(
-    tallies: DataFrame,
-    recordings: DataFrame,
-    keep: Sequence[str] = (),
-    max_span: int = MAX_SPAN_MINUTES,
-) -> DataFrame:
-    """Every minute of each accepted recording's accelerometer span, from its `minute_tallies`.
+def minutes(tallies: DataFrame, judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every minute of each accepted recording's span, from its `minute_tallies` and `verdicts`.
+
+    Spans and tallies meet minute by minute, so no task gets a whole recording, and the tallies of
+    a rejected one meet nothing. No recording has more rows than the longest span allowed, which
+    makes windows over a recording safe from here on.
+    """
+    spine = judged.where("status = 'ok'").selectExpr(
+        "*", "explode(sequence(first_minute, last_minute)) AS epoch_minute"
+    )
+    return measure(spine, tallies, keep)
+
+
+def measure(spine: DataFrame, tallies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What is published for each row of `spine`, which is a header with an epoch_minute.
 
     Returns recording_id, epoch_minute, pwid, heart_rate and step_count, the acc_samples, hr_samples
-    and hr_sum behind them, and the header columns in `keep`. Each tally also emits the empty
-    minutes that follow it, so validating, clipping and filling share one pass and need no join
-    to a spine. The result is partitioned by recording and holds at most `max_span` rows of each,
-    so windows over a recording are both safe and free of a further shuffle.
+    and hr_sum behind them, and the header columns in `keep`.
     """
-    parts = tallies.selectExpr("*", f"{_ACC_MINUTE} AS first_acc", f"{_ACC_MINUTE} AS last_acc")
-    dense = (
-        _with_findings(parts, f"lead(epoch_minute) OVER ({_IN_TIME_ORDER}) AS next_minute")
-        .where("epoch_minute BETWEEN first_minute AND last_minute")
-        .join(recordings.withColumn("pwid", resolve_pin("id_kind", "id_text")), "recording_id")
-        .where(f"{_status(max_span)} = 'ok'")
-        .selectExpr(
-            "*", "explode(sequence(0, least(next_minute - 1, last_minute) - epoch_minute)) AS gap"
+    pwid = resolve_pin("id_kind", "id_text").alias("pwid")
+    mean = F.try_divide("hr_sum", "hr_samples")
+    return (
+        spine.select(*MINUTE_KEY, pwid, *sorted({"has_hr", "has_steps", *keep}))
+        .join(tallies, MINUTE_KEY, "left")
+        .select(
+            *MINUTE_KEY,
+            "pwid",
+            *named(
+                heart_rate=null_absent_channel("has_hr", round_to_int(mean)),
+                step_count=zero_fill_steps("has_steps", "steps"),
+                acc_samples="coalesce(acc_samples, 0)",
+                hr_samples="if(has_hr, coalesce(hr_samples, 0), 0)",
+                hr_sum=null_absent_channel("has_hr", "hr_sum"),
+            ),
+            *keep,
         )
     )
-    mean = F.expr("if(gap = 0, try_divide(hr_sum, hr_samples), NULL)")
-    return dense.select(
-        "recording_id",
-        *named(
-            epoch_minute="epoch_minute + gap",
-            pwid="pwid",
-            heart_rate=null_absent_channel("has_hr", round_to_int(mean)),
-            step_count=zero_fill_steps("has_steps", F.expr("if(gap = 0, steps, NULL)")),
-            acc_samples="if(gap = 0, acc_samples, 0)",
-            hr_samples="if(gap = 0 AND has_hr, hr_samples, 0)",
-            hr_sum="if(gap = 0 AND has_hr, hr_sum, NULL)",
-        ),
-        *keep,
-    )
 
 
 def null_absent_channel(has_channel: ColumnOrName, value: ColumnOrName) -> Column:
@@ -139,21 +145,7 @@ def zero_fill_steps(has_steps: ColumnOrName, steps: ColumnOrName) -> Column:
     return null_absent_channel(has_steps, F.coalesce(steps, F.lit(0)))
 
 
-def _with_findings(parts: DataFrame, *in_same_pass: str) -> DataFrame:
-    """Give every part of a recording what `_status` needs to know about the whole."""
-    in_span = "epoch_minute BETWEEN first_minute AND last_minute"
-    return parts.selectExpr(
-        "*",
-        f"min(first_acc) OVER ({_RECORDING}) AS first_minute",
-        f"max(last_acc) OVER ({_RECORDING}) AS last_minute",
-        f"bool_or(bad_times > 0) OVER ({_RECORDING}) AS bad_time",
-        *in_same_pass,
-    ).selectExpr(
-        "*", f"bool_or({_HR_IS_INFINITE} AND {in_span}) OVER ({_RECORDING}) AS infinite_hr"
-    )
-
-
-def _status(max_span: int) -> str:
+def status(max_span: int = MAX_SPAN_MINUTES) -> str:
     """A recording's first fault, in the order in which reading its file would meet them."""
     return f"""CASE
         WHEN decode_error IS NOT NULL THEN 'unreadable'

@@ -1,94 +1,92 @@
 """Decide under which name each recording is published, or why it is not."""
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.clock import hour_labels
-from pulsefold.functions.columns import named
 from pulsefold.functions.identity import resolve_device_id, resolve_pin
-from pulsefold.functions.paths import flat_output_path, grouped_output_path, is_unsafe_output
+from pulsefold.functions.paths import (
+    flat_output_path,
+    grouped_output_path,
+    is_unsafe_output,
+    is_unwritable_output,
+)
 from pulsefold.operators.groups import join_back
-from pulsefold.storage import materialize
 
 # The messages that consumers of the reports match on, word for word.
-INCOMPLETE_FILE_MESSAGES = {
+GROUPED_MESSAGES = {
     "missing_acc": "Incomplete file ---- Missing ACC data from %s",
     "missing_hr_data": "Incomplete file ---- Found HR group, but HR data is empty in %s",
     "missing_step_data": (
         "Incomplete file ---- Found step count group, but step count data is empty in %s"
     ),
 }
-PROCESSED_MESSAGE = "Processed: %s"
+FLAT_MESSAGES = {"ok": "Processed: %s"}
 
 
-def grouped_report(verdicts: DataFrame, path: str = "recording_id") -> DataFrame:
-    """Per grouped recording: path, result, status, pwid, first_hour, output_file and message.
+@dataclass(frozen=True)
+class Naming:
+    """How one layout names its documents and words its report."""
 
-    `path` names the column of `verdicts` that tells where the file came from.
-    """
-    pwid = resolve_pin("id_kind", "id_text")
-    first_hour, _ = hour_labels("first_minute")
-    report = _grant_names(
-        verdicts,
-        path,
-        unsafe=F.col("pwid").contains("/") | is_unsafe_output("output_file"),
-        pwid=pwid,
-        first_hour=first_hour,
-        output_file=grouped_output_path("output_path", pwid, "first_minute"),
-    )
-    messages = (
-        F.when(F.col("status") == status, F.format_string(text, "path"))
-        for status, text in INCOMPLETE_FILE_MESSAGES.items()
-    )
-    return report.withColumn("message", F.coalesce(*messages))
-
-
-def flat_report(verdicts: DataFrame, path: str = "recording_id") -> DataFrame:
-    """Per flat recording: path, result, status, deviceid, output_file and message."""
-    report = _grant_names(
-        verdicts,
-        path,
-        unsafe=is_unsafe_output("output_file"),
-        deviceid=resolve_device_id("id_text"),
-        output_file=flat_output_path(path, "output_path"),
-    )
-    message = F.when(F.col("status") == "ok", F.format_string(PROCESSED_MESSAGE, "path"))
-    return report.withColumn("message", message)
-
-
-def mark_unwritable(report: DataFrame, refused: DataFrame) -> DataFrame:
-    """Turn the recordings whose file names the file system `refused` into errors."""
-    failed = report.join(refused, "output_file").selectExpr(
-        "recording_id", "path", "'error' AS result", "'unwritable' AS status", "error AS message"
-    )
-    written = report.join(refused, "output_file", "left_anti").select(report.columns)
-    return written.unionByName(failed, allowMissingColumns=True)
-
-
-def _grant_names(verdicts: DataFrame, path: str, unsafe: Column, **details: Column) -> DataFrame:
-    """Refuse unsafe names, and give a contested name to the least path that asks for it.
-
-    `details`, output_file among them, are reported for the recordings that stay ok.
-    """
-    claims = materialize(
-        verdicts.select("recording_id", "status", *named(path=path, **details)).withColumn(
-            "status",
-            F.when(F.expr("status = 'ok'") & unsafe, "unsafe_output_name").otherwise(
-                F.col("status")
-            ),
+    details: Callable[[], dict[str, Column]]  # verdict and path -> identity, output_file and more
+    is_unsafe: Callable[[], Column]  # those details -> whether the name is refused
+    messages: Mapping[str, str]
+
+    def report(self, verdicts: DataFrame, path: str = "recording_id") -> DataFrame:
+        """Per recording: path, result, status, the details if it is ok, and message.
+
+        `path` names the column that tells where the file came from. A contested name goes to the
+        least path that asks for it. `verdicts` is read twice.
+        """
+        claims = self.claims(verdicts.withColumn("path", F.col(path)))
+        accepted = claims.where("status = 'ok'")
+        owners = accepted.groupBy("output_file").agg(F.min("path").alias("owner"))
+        contested = join_back(claims, owners, ["output_file"], "left")
+        return self.reject(contested, F.expr("path != owner"), "duplicate_output").select(
+            "recording_id", "path", "result", "status", *self.details(), "message"
         )
-    )
-    owners = claims.where("status = 'ok'").groupBy("output_file").agg(F.min("path").alias("owner"))
-    return (
-        join_back(claims, owners, ["output_file"], "left")
-        .withColumn(
-            "status", F.expr("if(status = 'ok' AND path != owner, 'duplicate_output', status)")
+
+    def claims(self, verdicts: DataFrame) -> DataFrame:
+        """`verdicts` with the columns of the report that each recording would get on its own."""
+        claims = verdicts.withColumns(self.details())
+        return self.reject(claims, self.is_unsafe(), "unsafe_output_name")
+
+    def reject_unwritable(self, report: DataFrame) -> DataFrame:
+        return self.reject(report, is_unwritable_output("output_file"), "unwritable")
+
+    def reject(self, report: DataFrame, condition: Column, fault: str) -> DataFrame:
+        """Give the status `fault` to the recordings that were ok and meet `condition`."""
+        is_ok = F.expr("status = 'ok'")
+        messages = (
+            F.when(F.col("status") == status, F.format_string(text, "path"))
+            for status, text in self.messages.items()
         )
-        .selectExpr(
-            "recording_id",
-            "path",
-            "if(status = 'ok', 'success', 'error') AS result",
-            "status",
-            *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in details),
+        judged = report.withColumn("status", F.coalesce(F.when(is_ok & condition, fault), "status"))
+        return judged.withColumns(
+            {name: F.when(is_ok, F.col(name)) for name in self.details()}
+            | {"result": F.when(is_ok, "success").otherwise("error")}
+            | {"message": F.coalesce(*messages)}
         )
-    )
+
+
+def _grouped_details() -> dict[str, Column]:
+    pwid = resolve_pin("id_kind", "id_text")
+    first_hour, _ = hour_labels("first_minute")
+    output_file = grouped_output_path("output_path", pwid, "first_minute")
+    return {"pwid": pwid, "first_hour": first_hour, "output_file": output_file}
+
+
+def _flat_details() -> dict[str, Column]:
+    output_file = flat_output_path("path", "output_path")
+    return {"deviceid": resolve_device_id("id_text"), "output_file": output_file}
+
+
+GROUPED_NAMING = Naming(
+    _grouped_details,
+    lambda: F.col("pwid").contains("/") | is_unsafe_output("output_file"),
+    GROUPED_MESSAGES,
+)
+FLAT_NAMING = Naming(_flat_details, lambda: is_unsafe_output("output_file"), FLAT_MESSAGES)

@@ -1,7 +1,7 @@
 """Building blocks for putting independently clocked channels on one timeline of minutes.
 
 They take any long table of recording_id, channel, t and value, so they also serve sensors that the
-grouped job doesn't know. That job gets the same minutes in one fused pass; see `grouped.minutes`.
+grouped job doesn't know. That job gets all its channels from one aggregation instead.
 """
 
 from functools import reduce
@@ -11,23 +11,28 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import named
 from pulsefold.functions.numbers import nan_to_null
-from pulsefold.operators.grouped import MAX_SPAN_MINUTES
+from pulsefold.operators.grouped import MAX_SPAN_MINUTES, MINUTE_KEY
 from pulsefold.operators.readings import timed
 
-MINUTE_KEY = ["recording_id", "epoch_minute"]
-
 
 def minute_spine(samples: DataFrame, channel: str, max_span: int = MAX_SPAN_MINUTES) -> DataFrame:
     """Every minute from a channel's first sample to its last, gaps included.
 
-    A span of over `max_span` minutes comes from a broken clock and gives no spine.
+    A span of over `max_span` minutes comes from a broken clock, and one stray time of 0 makes it
+    28 million. It is given as its first minute alone, with the `status` span_too_long. `minutes`
+    says how many a row stands for, so that it always adds up to the span.
     """
     return (
         _channel(samples, channel)
         .groupBy("recording_id")
         .agg(*named(earliest="min(epoch_minute)", latest="max(epoch_minute)"))
-        .where(f"latest - earliest < {max_span}")
-        .selectExpr("recording_id", "explode(sequence(earliest, latest)) AS epoch_minute")
+        .selectExpr("*", f"latest - earliest < {max_span} AS listed")
+        .selectExpr(
+            "recording_id",
+            "explode(sequence(earliest, if(listed, latest, earliest))) AS epoch_minute",
+            "if(listed, 1, latest - earliest + 1) AS minutes",
+            "if(listed, 'ok', 'span_too_long') AS status",
+        )
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.paths import is_grouped_path
-from pulsefold.layouts import Layout, across_layouts
+from pulsefold.layouts import LAYOUTS, Layout, across_layouts
 from pulsefold.sinks.tables import write_table
 from pulsefold.sources.folders import list_files
 from pulsefold.sources.hdf5 import SLICE_LENGTH, Opener, decode, open_with_h5py, read_outlines
@@ -19,17 +19,28 @@ def ingest_hdf5_folder(
     output_dir: str | None = None,
     opener: Opener = open_with_h5py,
     slice_length: int = SLICE_LENGTH,
+    layout: str | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Decode the HDF5 files beneath a folder into both layouts' recordings and samples tables.
 
     The output folder can then serve as the data folder of other jobs. A file's recording_id is its
     path relative to `root`. Files that cannot be read are listed in `unreadable_files`.
 
+    Each file's layout is told from its contents, unless `layout` states that of all. To take just
+    some files, list them in `files` by `path`, each with a `layout` and an `output_path` if wanted.
+
     Returns a row per file: layout, recording_id, id_kind, id_text, decode_error, and the number of
     samples that landed.
     """
     folder = output_folder(spark, output_dir)
-    files = list_files(spark, root).where(is_grouped_path("path"))
+    accepts = LAYOUTS[layout].accepts if layout else is_grouped_path
+    if files is None:
+        files = list_files(spark, root).where(accepts("path"))
+    if layout:
+        files = files.withColumn("layout", F.lit(layout))
+    elif "layout" in files.columns and not files.where(~F.col("layout").isin(*LAYOUTS)).isEmpty():
+        raise ValueError(f"A file's layout must be one of {', '.join(LAYOUTS)}.")
     outlines = read_outlines(files.selectExpr("path AS recording_id", "*"), root, opener)
 
     def land(layout: Layout) -> DataFrame:

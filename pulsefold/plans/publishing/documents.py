@@ -1,7 +1,8 @@
 """Publish each accepted recording as one named JSON document, and report what became of all.
 
 Documents go to `documents/<layout>/<output_file>` in the output folder, indented by two spaces, and
-the report to the table `<layout>_run_report` beside them. A rerun overwrites both.
+the report to the table `<layout>_run_report` beside them. A rerun overwrites both. That table
+also says whether each document was `written`, and if an accepted one was not, gives the `refusal`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from pulsefold.functions.clock import iso_minute
 from pulsefold.functions.columns import named
 from pulsefold.layouts import FLAT, GROUPED, Layout, across_layouts
-from pulsefold.operators.documents import compact_documents, indented_parts
-from pulsefold.operators.groups import newest_per_path
-from pulsefold.operators.reports import mark_unwritable
+from pulsefold.operators.documents import compact_documents
+from pulsefold.operators.grouped import MINUTE_KEY
+from pulsefold.operators.groups import BROADCAST_LIMIT, newest_per_path
 from pulsefold.plans.intake.hdf5_folder import ingest_hdf5_folder
-from pulsefold.sinks.named_files import write_named_files
+from pulsefold.sinks.document_folder import DocumentFolder
 from pulsefold.sinks.tables import write_table
 from pulsefold.sources.documents import parse_documents, read_document_files, read_document_lines
 from pulsefold.sources.hdf5 import Opener, open_with_h5py
@@ -31,7 +32,7 @@ def grouped_files_to_json(
 
     The report has control totals for each document: its records, heart rates and steps.
     """
-    report = _files_to_json(GROUPED, spark, data, output_dir)
+    report = _files_to_json(GROUPED, spark, data, output_dir, check_names=True)
     return report.select("path", "status", "pwid", "first_hour", "output_file", *_TOTALS, "message")
 
 
@@ -42,17 +43,25 @@ def flat_files_to_json(
 
     The report has control totals for each document: its records, heart rates and steps.
     """
-    return _files_to_json(FLAT, spark, data, output_dir).select(
+    return _files_to_json(FLAT, spark, data, output_dir, check_names=False).select(
         "path", "status", "deviceid", "output_file", *_TOTALS, "first_minute", "message"
     )
 
 
 def hdf5_folder_to_json(
-    spark: SparkSession, root: str, output_dir: str | None = None, opener: Opener = open_with_h5py
+    spark: SparkSession,
+    root: str,
+    output_dir: str | None = None,
+    opener: Opener = open_with_h5py,
+    layout: str | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
-    """Decode a folder tree of HDF5 files of both layouts, publish their documents, and report."""
+    """Decode a folder tree of HDF5 files, publish their documents in a like tree, and report.
+
+    `layout` and `files` are as for `ingest_hdf5_folder`.
+    """
     folder = output_folder(spark, output_dir)
-    ingest_hdf5_folder(spark, root, folder, opener)
+    ingest_hdf5_folder(spark, root, folder, opener, layout=layout, files=files)
     return write_documents(spark, folder, folder)
 
 
@@ -110,8 +119,47 @@ def load_published_documents(
 def load_document_folder(
     spark: SparkSession, root: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a folder tree of named JSON documents of both layouts as minute rows."""
-    return _load(read_document_files(spark, root), output_folder(spark, output_dir))
+    """Load a folder tree of named JSON documents of both layouts as minute rows.
+
+    If `root` is the `documents` of a publishing job, those that have gone stale are left out.
+    """
+    stale = DocumentFolder(spark, root).stale_documents().toDF("path")
+    return _load(read_document_files(spark, root, stale), output_folder(spark, output_dir))
+
+
+def convert_uploads(
+    layout: Layout, files: DataFrame, chosen: DataFrame, folder: str, check_names: bool
+) -> DataFrame:
+    """Publish the `files` whose file_id is among the `chosen`, under the output_path given there.
+
+    Returns their report with control totals. With `check_names`, a name that no file system takes
+    makes its upload `unwritable`; without, it only shows as a refusal.
+    """
+    # Beyond the limit, the others drop out with their headers: a join would shuffle the arrays.
+    if chosen.count() <= BROADCAST_LIMIT:
+        chosen = F.broadcast(chosen)
+        files = files.join(chosen, "file_id", "left_semi")
+    headers, samples = layout.unpack(files)
+    headers = headers.drop("output_path").join(chosen.select("file_id", "output_path"), "file_id")
+    minutes, report = _prepare(layout, headers, samples, "path")
+    if check_names:
+        report = layout.naming.reject_unwritable(report)
+
+    totals = minutes.groupBy("recording_id").agg(
+        *named(
+            status="'ok'",
+            records="count(*)",
+            heart_rate_sum="try_sum(heart_rate)",
+            step_sum="try_sum(step_count)",
+            first_minute=iso_minute(F.min("epoch_minute")),
+        )
+    )
+    return (
+        _write_files(layout, minutes, report, folder)
+        .join(totals, ["recording_id", "status"], "left")
+        .withColumn("records", F.expr("if(status = 'ok', coalesce(records, 0), NULL)"))
+        .withColumnRenamed("recording_id", "file_id")
+    )
 
 
 def _load(texts: DataFrame, folder: str) -> DataFrame:
@@ -125,8 +173,9 @@ def _prepare(
 ) -> tuple[DataFrame, DataFrame]:
     """The minutes to publish and the report that names their files, from one scan of samples."""
     tallies = materialize(layout.tally(samples))
-    report = layout.report(layout.verdicts(tallies, recordings), path)
-    return layout.minutes(tallies, recordings), report
+    judged = materialize(layout.verdicts(tallies, recordings))
+    minutes = layout.minutes(tallies, judged).select(*MINUTE_KEY, *layout.measures)
+    return materialize(minutes), layout.naming.report(judged, path)
 
 
 def _prepare_decoded(
@@ -137,12 +186,8 @@ def _prepare_decoded(
 
 
 def _write_files(layout: Layout, minutes: DataFrame, report: DataFrame, folder: str) -> DataFrame:
-    """Write the documents that `report` names, and return it corrected for any that failed."""
-    parts = indented_parts(minutes, report, layout.document)
-    refused = write_named_files(
-        parts, "recording_id", f"{folder}/documents/{layout.name}", drafts=f"{folder}/drafts"
-    )
-    return mark_unwritable(report, refused)
+    documents = DocumentFolder(report.sparkSession, f"{folder}/documents")
+    return documents.publish(layout, minutes, report)
 
 
 def _write_report(layout: Layout, report: DataFrame, folder: str) -> DataFrame:
@@ -152,7 +197,7 @@ def _write_report(layout: Layout, report: DataFrame, folder: str) -> DataFrame:
 def _report_only(
     layout: Layout, spark: SparkSession, data: Tables, output_dir: str | None
 ) -> DataFrame:
-    report = layout.report(layout.read_verdicts(spark, data))
+    report = layout.naming.report(materialize(layout.read_verdicts(spark, data)))
     return _write_report(layout, report, output_folder(spark, output_dir))
 
 
@@ -164,27 +209,10 @@ def _export(
 
 
 def _files_to_json(
-    layout: Layout, spark: SparkSession, data: Tables, output_dir: str | None
+    layout: Layout, spark: SparkSession, data: Tables, output_dir: str | None, check_names: bool
 ) -> DataFrame:
     folder = output_folder(spark, output_dir)
     files = layout.read(spark, data, "files").where(layout.accepts("path"))
-    # Older uploads drop out with their headers. Choosing among the files would shuffle the arrays.
-    headers, samples = layout.unpack(files)
-    minutes, report = _prepare(layout, materialize(newest_per_path(headers)), samples, "path")
-    report = _write_files(layout, minutes, report, folder)
-
-    totals = minutes.groupBy("recording_id").agg(
-        *named(
-            status="'ok'",
-            records="count(*)",
-            heart_rate_sum="try_sum(heart_rate)",
-            step_sum="try_sum(step_count)",
-            first_minute=iso_minute(F.min("epoch_minute")),
-        )
-    )
-    report = (
-        report.join(totals, ["recording_id", "status"], "left")
-        .withColumn("records", F.expr("if(status = 'ok', coalesce(records, 0), NULL)"))
-        .withColumnRenamed("recording_id", "file_id")
-    )
+    newest = materialize(newest_per_path(files).select("file_id", "output_path"))
+    report = convert_uploads(layout, files, newest, folder, check_names)
     return _write_report(layout, report, folder)

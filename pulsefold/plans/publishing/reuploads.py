@@ -18,7 +18,9 @@ def merge_reuploaded_minutes(
     """Store each path's first accepted grouped upload, merge in its newest, list the changes."""
     folder = output_folder(spark, output_dir)
     headers, samples = GROUPED.unpack(GROUPED.read(spark, data, "files"))
-    minutes = GROUPED.minutes(GROUPED.tally(samples), headers, ["file_id", "path", "uploaded_at"])
+    tallies = materialize(GROUPED.tally(samples))
+    judged = GROUPED.verdicts(tallies, headers)
+    minutes = GROUPED.minutes(tallies, judged, ["file_id", "path", "uploaded_at"])
     minutes = materialize(
         minutes.select(
             "file_id",

@@ -19,7 +19,10 @@ def resolve_pin(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def minute_spine(spark: SparkSession, data: Tables) -> DataFrame:
-    """List every minute of each accelerometer span of at most a year, before validation."""
+    """Account for every minute of each accelerometer span, before validation.
+
+    Each minute has a row. A span of over a year has one row, with its `minutes` and its `status`.
+    """
     return with_minute_instant(resample.minute_spine(_samples(spark, data), "acc"))
 
 
@@ -39,13 +42,18 @@ def combine_channels(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def align_to_spine(spark: SparkSession, data: Tables) -> DataFrame:
-    """Give the minutes that each grouped recording would publish if it were accepted."""
+    """Put heart rate and steps on each grouped recording's `minute_spine`, accepted or not.
+
+    The one row of a span that is too long has the measures of its first minute.
+    """
     samples = _samples(spark, data)
     recordings = GROUPED.read(spark, data, "recordings")
     sensors = recordings.select("recording_id", "has_hr", "has_steps")
     spine = resample.minute_spine(samples, "acc").join(sensors, "recording_id")
     minutes = resample.align_to_spine(spine, _measures(samples)).select(
         *resample.MINUTE_KEY,
+        "minutes",
+        "status",
         *named(
             heart_rate=null_absent_channel("has_hr", round_to_int("heart_rate")),
             step_count=zero_fill_steps("has_steps", "step_count"),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pulsefold.operators.changes import row_changes
 from pulsefold.storage import finished_subfolders
 
+MERGE_EVERY = 8
+
 
 @dataclass(frozen=True)
 class ChangeLog:
@@ -19,15 +21,17 @@ class ChangeLog:
 
     A write costs only as much as its changes, and writing a batch again overwrites that batch
     alone. This makes `foreachBatch`, which may repeat a batch, exactly-once. Readers ignore a
-    batch until it is complete. With `compact_every`, a snapshot after that many batches spares
-    them the folders before it.
+    batch until it is complete.
+
+    Every `MERGE_EVERY` batches are merged into one folder, every so many of those into a larger
+    one, and so on. A reader then needs at most 49 folders for the first two million batches, and
+    a row is rewritten at most seven times.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    compact_every: int | None = None
 
     def read(
         self,
@@ -41,13 +45,11 @@ class ChangeLog:
         A caller who knows which `batches` changed those rows can spare the scan of all others.
         """
         folders = self._folders(before) if batches is None else [f"batch-{n}" for n in batches]
-        changes = self._load(folders)
-        if within is not None:
-            changes = changes.join(within, within.columns, "left_semi")
-        if self.key and len(folders) > 1:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
-            changes = changes.select("*", age.alias("age")).where("age = 1").drop("age")
-        return changes.where("NOT withdrawn").drop("batch_id", "withdrawn")
+        return self._latest(folders, within).where("NOT withdrawn").drop("batch_id", "withdrawn")
+
+    def next_batch(self) -> int:
+        """The number after that of the last complete batch."""
+        return max((last for _, last in self._ranges()), default=-1) + 1
 
     def changed_keys(self, batch_id: int) -> DataFrame:
         """The keys that a batch inserted, updated or deleted."""
@@ -70,35 +72,46 @@ class ChangeLog:
         """Put `rows` in the place of the `stored` ones, writing only what differs."""
         self.apply(row_changes(stored, rows, self.key), batch_id)
 
-    def compact(self, batch_id: int) -> None:
-        """Write a snapshot of the table as `batch_id` left it, unless there is one."""
-        if batch_id not in self._numbers("snapshot"):
-            rows = self.read(before=batch_id + 1).withColumn("withdrawn", F.lit(False))
-            self._save(rows, "snapshot", batch_id)
-
     def _write(self, changes: DataFrame, batch_id: int) -> None:
-        self._save(changes, "batch", batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def _save(self, changes: DataFrame, kind: str, batch_id: int) -> None:
-        (
-            changes.selectExpr("*", f"bigint({batch_id}) AS batch_id")
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{kind}-{batch_id}", mode="overwrite")
-        )
+        self._save(changes.selectExpr("*", f"bigint({batch_id}) AS batch_id"), f"batch-{batch_id}")
+        size = 1
+        while (batch_id + 1) % (size * MERGE_EVERY) == 0:
+            size *= MERGE_EVERY
+        first = batch_id + 1 - size
+        if size > 1:
+            merged = self._latest([*self._folders(batch_id, since=first), f"batch-{batch_id}"])
+            # A withdrawal matters only while there are older folders for it to overrule.
+            needed = merged if first else merged.where("NOT withdrawn")
+            self._save(needed, f"merged-{first}-{batch_id}")
+
+    def _save(self, changes: DataFrame, folder: str) -> None:
+        writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{folder}", mode="overwrite")
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, withdrawn boolean, batch_id bigint")
         changes = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return changes if folders else changes.limit(0)
 
-    def _folders(self, before: int | None) -> list[str]:
-        snapshot = max(self._numbers("snapshot", before), default=-1)
-        later = [f"batch-{n}" for n in self._numbers("batch", before) if n > snapshot]
-        return later if snapshot < 0 else [f"snapshot-{snapshot}", *later]
-
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        names = finished_subfolders(self.spark, self.path)
-        numbers = (int(name.partition("-")[2]) for name in names if name.startswith(kind))
-        return [n for n in numbers if before is None or n < before]
+    def _latest(self, folders: Sequence[str], within: DataFrame | None = None) -> DataFrame:
+        changes = self._load(folders)
+        if within is not None:
+            changes = changes.join(within, within.columns, "left_semi")
+        if self.key and len(folders) > 1:
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
+            changes = changes.select("*", age.alias("age")).where("age = 1").drop("age")
+        return changes
+
+    def _folders(self, before: int | None, since: int = 0) -> list[str]:
+        """The fewest folders that hold the batches from `since` to just `before` another."""
+        ranges, folders = self._ranges(), []
+        for first, last in sorted(ranges, key=lambda ends: (ends[0], -ends[1])):
+            if first >= since and (before is None or last < before):
+                folders.append(ranges[first, last])
+                since = last + 1
+        return folders
+
+    def _ranges(self) -> dict[tuple[int, int], str]:
+        """The complete folders, by their first and last batch."""
+        numbers = {name: name.split("-")[1:] for name in finished_subfolders(self.spark, self.path)}
+        return {(int(ends[0]), int(ends[-1])): name for name, ends in numbers.items()}

@@ -20,13 +20,16 @@ def write_daily_table(
 ) -> DataFrame:
     """Store `rows` partitioned by their `day` column, and read the whole table back.
 
-    Given a `day`, only that partition is rewritten, even if this leaves it empty. The rebalance
-    hint gives a quiet day one file and splits a busy day over many tasks.
+    Given a `day`, only that partition is rewritten, even if this leaves it empty. It is staged
+    first and swapped in at the end, so a rewrite that fails leaves the old one. The rebalance hint
+    gives a quiet day one file and splits a busy day over many tasks.
     """
     path = table_path(folder, name)
-    if day is None:
-        rows.hint("rebalance", "day").write.parquet(path, mode="overwrite", partitionBy="day")
+    chosen = rows if day is None else rows.where(F.col("day") == day)
+    if day is not None and chosen.isEmpty():
+        chosen.limit(0).drop("day").write.parquet(f"{path}/day={day.isoformat()}", mode="overwrite")
     else:
-        one_day = rows.where(F.col("day") == day).drop("day").hint("rebalance")
-        one_day.write.parquet(f"{path}/day={day.isoformat()}", mode="overwrite")
+        writer = chosen.hint("rebalance", "day").write.partitionBy("day")
+        scope = "static" if day is None else "dynamic"
+        writer.option("partitionOverwriteMode", scope).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

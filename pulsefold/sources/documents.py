@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from pulsefold.operators.groups import spread
 from pulsefold.sources.folders import list_files
 from pulsefold.sources.records import map_records
-from pulsefold.storage import materialize, open_filesystem, qualified
+from pulsefold.storage import open_filesystem, qualified, store
+
+# Over twice what a year of flat minutes takes.
+MAX_DOCUMENT_BYTES = 256 << 20
+
+_GLANCE_BYTES = 1024
 
 DOCUMENT_SCHEMA = """
     pwid string,
@@ -25,32 +30,53 @@ DOCUMENT_SCHEMA = """
 
 def read_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The path and text of documents packed one to a line."""
-    return spark.read.text(folder).selectExpr("_metadata.file_path AS path", "value AS text")
+    return spark.read.text(folder).selectExpr(
+        "_metadata.file_path AS path", "value AS text", "string(NULL) AS fault"
+    )
 
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The path and text of the files beneath `folder`, one document each under any name."""
+def read_document_files(
+    spark: SparkSession, folder: str, skipped: DataFrame, max_bytes: int = MAX_DOCUMENT_BYTES
+) -> DataFrame:
+    """The path and text of the files beneath `folder`, under any name, less the `skipped` paths.
+
+    A file that does not open a JSON object, or is too large, gets a fault and only its first bytes.
+    """
     uri = qualified(spark, folder)
 
     def read(files: Iterator[dict]) -> Iterator[dict]:
         filesystem, top = open_filesystem(uri)
         for file in files:
             with filesystem.open_input_file(f"{top}/{file['path']}") as stream:
-                yield {"path": file["path"], "text": stream.read().decode(errors="replace")}
+                content, fault = stream.read(_GLANCE_BYTES), None
+                if content.lstrip()[:1] != b"{":
+                    fault = "not_a_document"
+                elif stream.size() > max_bytes:
+                    fault = "too_large"
+                else:
+                    content += stream.read()
+            yield {"path": file["path"], "text": content.decode(errors="replace"), "fault": fault}
 
-    files = list_files(spark, folder).select("path")
-    texts = map_records(spread(files, "path"), read, "path string, text string", batch_size=16)
-    return materialize(texts)
+    files = list_files(spark, folder).select("path").join(skipped, "path", "left_anti")
+    schema = "path string, text string, fault string"
+    return map_records(spread(files, "path"), read, schema, batch_size=1)
 
 
 def parse_documents(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row per minute of the sound documents, and the other documents with their fault."""
+    """One row per minute of the sound documents, and the other documents with their fault.
+
+    The texts are read and parsed once.
+    """
     document = F.from_json("text", DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "unparsed"})
+    fault = """coalesce(fault, CASE
+        WHEN unparsed IS NOT NULL THEN 'unparsable'
+        WHEN coalesce(pwid, deviceid) IS NULL THEN 'no_identity' END)"""
     # Through a generator, so that Catalyst doesn't parse once more for each field that is tested.
-    parsed = texts.select("path", "text", F.inline(F.array(document))).selectExpr(
-        "*",
-        """CASE WHEN unparsed IS NOT NULL THEN 'unparsable'
-                WHEN coalesce(pwid, deviceid) IS NULL THEN 'no_identity' END AS fault""",
+    parsed = store(
+        texts.select("*", F.inline(F.array(document)))
+        .withColumn("fault", F.expr(fault))
+        .withColumn("text", F.expr("nvl2(fault, text, NULL)"))
+        .drop("unparsed")
     )
     entries = parsed.where("fault IS NULL").selectExpr(
         "if(pwid IS NULL, 'flat', 'grouped') AS layout",

@@ -5,6 +5,8 @@ second reads the datasets in slices that Spark deals out, so a huge file is shar
 and none holds it whole.
 """
 
+import errno
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from functools import partial
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import named
-from pulsefold.functions.paths import is_flat_path, stem
+from pulsefold.functions.paths import folder_of, is_flat_path, stem
 from pulsefold.operators.groups import spread
 from pulsefold.sources.file_rows import (
     DEVICE_ATTRIBUTE,
@@ -43,8 +45,12 @@ GROUPED_DATASETS = {
     "step": f"{SENSORS['step']}/{FIRST_CHANNEL}/Data/t",
 }
 
-# What a decoder raises for a damaged file. A missing decoder raises none of them and fails the job.
-_DAMAGE = (OSError, KeyError, RuntimeError, TypeError, ValueError)
+# What a decoder raises for a damaged file, besides an OSError, which storage can raise as well.
+# A missing decoder raises none of them and fails the job.
+_DAMAGE = (KeyError, RuntimeError, TypeError, ValueError)
+
+# Seconds to wait before each attempt at a file.
+_PAUSES = (0, 0.1, 1)
 
 _OUTLINE = """
     decode_error string, root_group string, sensors array<string>, lengths map<string, bigint>,
@@ -59,10 +65,14 @@ def open_with_h5py(stream: pa.NativeFile) -> AbstractContextManager:
 
 
 def read_outlines(files: DataFrame, root: str, opener: Opener = open_with_h5py) -> DataFrame:
-    """Add its outline and its likely `layout` to each file, whose `path` is relative to `root`.
+    """Add its outline to each file, whose `path` is relative to `root`.
 
-    The extension .hdf5 fits both layouts; such a file is flat if it has any of the flat datasets.
+    `files` may state a `layout` and an `output_path`. A file without a layout is flat if it ends in
+    .hdf5 and has any of the flat datasets. One without an output path keeps its folder and name.
     """
+    files = files.withColumns(
+        {name: F.expr("string(NULL)") for name in {"layout", "output_path"} - {*files.columns}}
+    )
     uri = qualified(files.sparkSession, root)
 
     def describe(listed: Iterator[dict]) -> Iterator[dict]:
@@ -74,7 +84,7 @@ def read_outlines(files: DataFrame, root: str, opener: Opener = open_with_h5py)
     outlines = map_records(spread(files, "path"), describe, f"{files.schema.toDDL()}, {_OUTLINE}")
     has_flat_dataset = F.expr(f"coalesce({_lengths(*FLAT_DATASETS)}) IS NOT NULL")
     layout = F.when(is_flat_path("path") & has_flat_dataset, "flat").otherwise("grouped")
-    return materialize(outlines.withColumn("layout", layout))
+    return materialize(outlines.withColumn("layout", F.coalesce("layout", layout)))
 
 
 def decode(
@@ -113,17 +123,35 @@ def _try_reading(
 ) -> tuple[dict, str | None]:
     """What `read` finds in a file, or else why the file is unreadable.
 
-    Storage that cannot be reached at all is not the file's fault, and fails the task.
+    Trouble with the storage is not the file's fault. It is tried again, and then fails the task.
     """
-    try:
-        stream = filesystem.open_input_file(path)
-    except (FileNotFoundError, PermissionError) as error:
-        return {}, str(error)
-    try:
-        with stream, opener(stream) as file:
-            return read(file), None
-    except _DAMAGE as error:
-        return {}, str(error)
+    for pause in _PAUSES:
+        time.sleep(pause)
+        try:
+            return _read_or_blame(filesystem, path, opener, read)
+        except OSError as error:
+            trouble = error
+    raise trouble
+
+
+def _read_or_blame(
+    filesystem: fs.FileSystem, path: str, opener: Opener, read: Callable[[Mapping], dict]
+) -> tuple[dict, str | None]:
+    """An OSError is damage only if it names no system error and recurs after a clean plain read."""
+    for is_last_try in (False, True):
+        try:
+            with filesystem.open_input_file(path) as stream, opener(stream) as file:
+                return read(file), None
+        except (FileNotFoundError, PermissionError, *_DAMAGE) as error:
+            return {}, str(error)
+        except OSError as error:
+            if type(error) is not OSError or error.errno not in (None, errno.EINVAL):
+                raise
+            with filesystem.open_input_file(path) as stream:
+                while stream.read(1 << 20):
+                    pass
+            if is_last_try:
+                return {}, str(error)
 
 
 def _find(node, path: str):
@@ -198,12 +226,12 @@ def _lengths(*datasets: str) -> str:
 
 
 def _grouped_headers(outlines: DataFrame) -> DataFrame:
-    return outlines.select(
+    own_name = F.concat(folder_of("path"), stem("path"), F.lit(".json"))
+    return outlines.withColumn("output_path", F.coalesce("output_path", own_name)).select(
         "*",
         *named(
             id_kind="coalesce(pin.kind, 'missing')",
             id_text="pin.text",
-            output_path=F.concat(stem("path"), F.lit(".json")),
             has_acc_data="lengths.acc IS NOT NULL",
             has_hr="array_contains(sensors, 'hr') IS TRUE",
             has_hr_data="lengths.hr IS NOT NULL AND lengths.hr_value IS NOT NULL",
@@ -230,12 +258,12 @@ def _grouped_series(outlines: DataFrame) -> DataFrame:
 def _flat_headers(outlines: DataFrame) -> DataFrame:
     lengths = _lengths(*FLAT_DATASETS)
     absent = (f"if({_lengths(key)} IS NULL, '{name}', NULL)" for key, name in FLAT_DATASETS.items())
-    return outlines.drop("root_group").select(
+    placed = outlines.withColumn("output_path", F.coalesce("output_path", folder_of("path")))
+    return placed.drop("root_group").select(
         "*",
         *named(
             id_kind="coalesce(deviceid.kind, 'missing')",
             id_text="deviceid.text",
-            output_path="''",
             missing_dataset=f"if(decode_error IS NULL, coalesce({', '.join(absent)}), NULL)",
             lengths_match=f"least({lengths}) <=> greatest({lengths})",
         ),

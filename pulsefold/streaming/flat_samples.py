@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pulsefold.functions.clock import floor_minute, minute_start
 from pulsefold.functions.columns import named
@@ -17,40 +17,43 @@ _MINUTE = ["recording_id", "epoch_minute"]
 
 
 class FlatMinutes(StreamJob):
-    """Keeps `minutes`, unrounded, and a `quarantine` of the samples without a usable time."""
+    """Keeps `minutes`, unrounded, and a quarantine of the samples without a usable time.
+
+    Such a sample is counted in a group of its own, without a minute, so one query serves both.
+    """
 
     source = "flat_samples"
     delivery_run = 100
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.quarantine = self._table("quarantine", SCHEMAS[self.source], key=[])
         self.minutes = self._table(
             "minutes",
-            """recording_id string, minute timestamp, samples bigint, heart_rate double,
-               x double, y double, z double, step_count bigint""",
-            ["recording_id", "minute"],
+            f"""recording_id string, minute timestamp, untimed struct<{SCHEMAS[self.source]}>,
+                samples bigint, heart_rate double, x double, y double, z double,
+                step_count bigint""",
+            ["recording_id", "minute", "untimed"],
         )
 
-    def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        untimed = feed.where(floor_minute("t").isNull())
-        quarantine = self._start_query("quarantine", untimed, self.quarantine.upsert, every)
-        return [*super().start(feed, every), quarantine]
-
     def prepare(self, feed: DataFrame) -> DataFrame:
         means = {name: F.avg(finite_or_null(name)) for name in ("heart_rate", *AXES)}
         steps = truncate_to_int(F.coalesce(F.sum(finite_or_null("steps")), F.lit(0.0)))
-        return (
-            timed(feed)
-            .groupBy("recording_id", minute_start("epoch_minute").alias("minute"))
-            .agg(*named(samples="count(*)", **means, step_count=steps))
+        minute = minute_start(floor_minute("t"))
+        untimed = F.when(minute.isNull(), F.struct(*StructType.fromDDL(SCHEMAS[self.source]).names))
+        return feed.groupBy("recording_id", *named(minute=minute, untimed=untimed)).agg(
+            *named(samples="count(*)", **means, step_count=steps)
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.minutes.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.minutes.read()
+        return self.minutes.read().where("minute IS NOT NULL").drop("untimed")
+
+    def quarantine(self) -> DataFrame:
+        """The samples without a usable time, each as often as it came."""
+        untimed = self.minutes.read().where("minute IS NULL")
+        return untimed.selectExpr("inline(array_repeat(untimed, int(samples)))")
 
 
 class HeartRateAlerts(StreamJob):
@@ -77,14 +80,12 @@ class HeartRateAlerts(StreamJob):
             "high_minutes",
             "recording_id string, epoch_minute bigint, heart_rate double",
             _MINUTE,
-            consulted=True,
         )
         self.alerts = self._table(
             "alerts",
             """recording_id string, first_minute timestamp, last_minute timestamp,
                minutes bigint, peak double""",
             ["recording_id", "first_minute"],
-            consulted=True,
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:

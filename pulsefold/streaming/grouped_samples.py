@@ -1,12 +1,13 @@
 """Streams over a live feed of grouped samples."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.functions.clock import iso_minute, minute_start
+from pulsefold.functions.clock import MINUTES_PER_DAY, iso_minute, minute_start
 from pulsefold.functions.columns import named
 from pulsefold.functions.numbers import is_finite
 from pulsefold.operators import grouped
+from pulsefold.operators.grouped import IN_SPAN, MAX_SPAN_MINUTES, MINUTE_KEY
 from pulsefold.operators.intervals import cell_sessions, event_cells, merge_intervals
 from pulsefold.operators.readings import pulses, timed
 from pulsefold.operators.timeline import recording_wearers
@@ -14,13 +15,15 @@ from pulsefold.sources.tables import read_table
 from pulsefold.storage import materialize
 from pulsefold.streaming.job import StreamJob
 
+_DAY = f"floor(epoch_minute / {MINUTES_PER_DAY}) AS day"
+
 
 class GroupedMinutes(StreamJob):
     """Keeps `minutes` equal to what downsampling all samples so far would give.
 
-    One sample can widen its recording's span or get it rejected, so a batch downsamples the
-    recordings that it touches anew, from their stored tallies. The small table `arrivals` tells
-    which earlier batches hold anything of those recordings; no others are read.
+    A span only ever widens, and a fault never heals. So `spans` can keep each recording's ends and
+    faults, and a batch redoes only the minutes that it has samples for or that it adds to a span.
+    Of the stored `tallies`, it reads just the days of those minutes.
     """
 
     source = "grouped_samples"
@@ -29,35 +32,90 @@ class GroupedMinutes(StreamJob):
     def __init__(self, recordings: DataFrame, output_dir: str | None = None):
         super().__init__(recordings.sparkSession, output_dir)
         self.recordings = recordings
-        self.tallies = self._table("tallies", grouped.TALLY_SCHEMA, key=[])
-        self.arrivals = self._table(
-            "arrivals", "recording_id string, arrival bigint", key=[], consulted=True
+        self.tallies = self._table("tallies", f"{grouped.TALLY_SCHEMA}, day bigint", key=[])
+        self.spans = self._table(
+            "spans",
+            """recording_id string, first_minute bigint, last_minute bigint,
+               bad_time boolean, infinite_hr boolean, status string""",
+            ["recording_id"],
         )
         self.minutes = self._table(
             "minutes",
-            """recording_id string, timestamp string, pwid string,
+            """recording_id string, epoch_minute bigint, pwid string,
                heart_rate bigint, step_count bigint""",
-            ["recording_id", "timestamp"],
+            MINUTE_KEY,
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.tallies.upsert(grouped.minute_tallies(batch), batch_id)
-        arrivals = arrived.selectExpr("recording_id", f"bigint({batch_id}) AS arrival").distinct()
-        touched = self.arrivals.upsert(arrivals, batch_id).select("recording_id")
-        history = self.arrivals.read(before=batch_id, within=touched)
-        earlier = [row.arrival for row in history.select("arrival").distinct().collect()]
-
-        tallies = self.tallies.read(within=touched, batches=[*earlier, batch_id])
-        headers = self.recordings.join(touched, "recording_id", "left_semi")
-        minutes = grouped.minutes(grouped.add_tallies(tallies), headers)
-        self.minutes.replace(
-            self.minutes.read(within=touched, batches=earlier),
-            minutes.withColumn("timestamp", iso_minute("epoch_minute")),
+        by_day = grouped.minute_tallies(batch).selectExpr("*", _DAY).sortWithinPartitions("day")
+        arrived = self.tallies.upsert(by_day, batch_id)
+        widened = materialize(self._widened(arrived, batch_id))
+        changed = materialize(_changed_minutes(arrived, widened))
+        tallies = materialize(self.tallies_of(changed, batch_id))
+
+        infinite = tallies.where("infinite_hrs > 0").selectExpr("recording_id", "true AS infinite")
+        spans = self.spans.upsert(
+            widened.join(infinite.distinct(), "recording_id", "left")
+            .join(self.recordings, "recording_id")
+            .withColumn("infinite_hr", F.expr("old.infinite_hr OR infinite"))
+            .select(*widened.drop("old").columns, "infinite_hr", *named(status=grouped.status())),
             batch_id,
         )
+        accepted = self.recordings.join(spans.where("status = 'ok'"), "recording_id", "left_semi")
+        current = grouped.measure(changed.join(accepted, "recording_id"), tallies)
+        withdrawn = (
+            widened.where("old.status = 'ok'")
+            .join(spans.where("status != 'ok'"), "recording_id", "left_semi")
+            .select("recording_id", _each_minute("old.first_minute", "old.last_minute"))
+        )
+        changes = current.select(*MINUTE_KEY, "pwid", "heart_rate", "step_count").unionByName(
+            withdrawn.withColumn("gone", F.lit(True)), allowMissingColumns=True
+        )
+        self.minutes.upsert(changes, batch_id, withdrawn="gone IS TRUE")
+
+    def tallies_of(self, minutes: DataFrame, batch_id: int) -> DataFrame:
+        """The tallies of some `minutes` up to a batch. The clock's range has only 214,000 days."""
+        days = [row.day for row in minutes.selectExpr(_DAY).distinct().collect()]
+        stored = self.tallies.read(before=batch_id + 1, within=minutes)
+        return grouped.add_tallies(stored.where(F.col("day").isin(days)))
 
     def result(self) -> DataFrame:
-        return self.minutes.read()
+        minutes = self.minutes.read().withColumn("epoch_minute", iso_minute("epoch_minute"))
+        return minutes.withColumnRenamed("epoch_minute", "timestamp")
+
+    def _widened(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The span and bad_time of each recording in the batch, and its `old` row of `spans`."""
+        stored = self.spans.read(before=batch_id, within=arrived.select("recording_id").distinct())
+        return (
+            arrived.groupBy("recording_id")
+            .agg(*grouped.span_findings())
+            .join(stored.selectExpr("recording_id", "struct(*) AS old"), "recording_id", "left")
+            .withColumns(
+                {
+                    "first_minute": F.least("first_minute", "old.first_minute"),
+                    "last_minute": F.greatest("last_minute", "old.last_minute"),
+                    "bad_time": F.expr("bad_time OR old.bad_time"),
+                }
+            )
+        )
+
+
+def _changed_minutes(arrived: DataFrame, spans: DataFrame) -> DataFrame:
+    """The minutes that have new samples or are new to their span, unless that span is void."""
+    spans = spans.where(f"bad_time IS NOT TRUE AND last_minute - first_minute < {MAX_SPAN_MINUTES}")
+    before = _each_minute("first_minute", "coalesce(old.first_minute - 1, last_minute)")
+    after = _each_minute("old.last_minute + 1", "last_minute")
+    sampled = arrived.join(spans.select("old.*"), "recording_id").where(IN_SPAN)
+    return (
+        sampled.select(MINUTE_KEY)
+        .union(spans.select("recording_id", before))
+        .union(spans.select("recording_id", after))
+    )
+
+
+def _each_minute(first: str, last: str) -> Column:
+    minutes = f"if({first} <= {last}, sequence({first}, {last}), NULL)"
+    return F.expr(f"explode({minutes}) AS epoch_minute")
 
 
 class SlidingActivity(StreamJob):
@@ -117,7 +175,6 @@ class WearSessions(StreamJob):
             "sessions",
             "pwid string, start double, end double, events bigint",
             ["pwid", "start"],
-            consulted=True,
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

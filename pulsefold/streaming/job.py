@@ -1,7 +1,7 @@
 """What all streaming jobs share: starting, catching up on an inbox, and backfilling."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 
@@ -10,12 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsefold.session import fixed_partitions
 from pulsefold.sinks.change_log import ChangeLog
-from pulsefold.sources.tables import read_feed, read_table, table_path
+from pulsefold.sources.tables import read_feed, read_table
 from pulsefold.storage import finished_subfolders, output_folder
 
-# How often the tables that every batch consults get a snapshot.
-COMPACT_EVERY = 50
-
 # State that never expires outgrows the heap. RocksDB keeps it on disk and saves only its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,37 +47,38 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the last checkpoint, `every` interval or else until `feed` has nothing new."""
-        return [self._start_query("main", self.prepare(feed), self.store, every)]
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = (
+            self.prepare(feed)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.store)
+            .option("checkpointLocation", f"{self.folder}/checkpoints/main")
+            .trigger(**trigger)
+        )
+        with _state_settings(feed.sparkSession):
+            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Take in what is new in `feed`, and stop."""
-        queries = self.start(feed)
+        query = self.start(feed)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def backfill(self, data_dir: str, batches: int = 3) -> None:
         """Feed the job a stored table in several `batches`. If interrupted, it goes on from there.
 
-        A table of many files is streamed where it lies. A batch cannot be less than a file, though,
-        so a table of few is dealt out into deliveries, with a stop and a restart after each.
+        The table is dealt out into deliveries, with a stop and a restart after each. That copies
+        it once. To stream a folder of Parquet files where it lies, give it to `run` as the inbox.
         """
         rows = read_table(self.spark, data_dir, self.source)
-        files_per_batch = len(rows.inputFiles()) // batches
-        if files_per_batch:
-            table = table_path(data_dir, self.source)
-            feed = read_feed(self.spark, table, self.source, maxFilesPerTrigger=files_per_batch)
-            self.catch_up(feed)
-            return
-
         inbox = f"{self.folder}/backfill"
         delivered = finished_subfolders(self.spark, inbox)
-        turn = f"_metadata.row_index DIV {self.delivery_run} % {batches}"
+        run_number = f"hash(_metadata.file_name) + _metadata.row_index DIV {self.delivery_run}"
+        turn = f"pmod({run_number}, {batches})"
         for number in range(batches):
             if f"delivery-{number}" not in delivered:
                 delivery = rows.where(f"{turn} = {number}")
@@ -95,22 +93,8 @@ class StreamJob(ABC):
             self.catch_up(read_feed(self.spark, inbox, self.source))
         return self.result()
 
-    def _table(self, name: str, schema: str, key: list[str], consulted: bool = False) -> ChangeLog:
-        compact_every = COMPACT_EVERY if consulted else None
-        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, key, compact_every)
-
-    def _start_query(
-        self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], every: str | None
-    ) -> StreamingQuery:
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            rows.writeStream.outputMode("update")
-            .foreachBatch(store)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            .trigger(**trigger)
-        )
-        with _state_settings(rows.sparkSession):
-            return writer.start()
+    def _table(self, name: str, schema: str, key: list[str]) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, key)
 
 
 @contextmanager

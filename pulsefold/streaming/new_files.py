@@ -1,17 +1,16 @@
 """Pick up whole files as they arrive, and keep their minutes and documents current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsefold.functions.clock import iso_minute
-from pulsefold.functions.columns import named
 from pulsefold.functions.paths import stable_document_name
 from pulsefold.layouts import FLAT, GROUPED, LAYOUTS, Layout
 from pulsefold.operators.documents import indented_parts
 from pulsefold.operators.groups import newest_per_path
+from pulsefold.sinks.document_folder import DocumentFolder
 from pulsefold.sinks.named_files import write_named_files
+from pulsefold.sources.folders import list_files
 from pulsefold.sources.hdf5 import Opener, decode, open_with_h5py, read_outlines
-from pulsefold.sources.tables import FEED_OPTIONS
 from pulsefold.storage import materialize, qualified
 from pulsefold.streaming.job import StreamJob
 
@@ -32,10 +31,9 @@ class NewFiles(StreamJob):
         measures = ", ".join(f"{name} {type_}" for name, type_ in layout.measures.items())
         self.uploads = self._table(
             "uploads",
-            f"""path string, file_id bigint, uploaded_at timestamp, status string,
-                {identity} string, output_file string, arrival bigint""",
+            f"""path string, file_id bigint, arrival bigint, {layout.verdict_schema},
+                {identity} string, first_hour string, output_file string, message string""",
             key=[],
-            consulted=True,
         )
         self.minutes = self._table(
             "minutes",
@@ -50,53 +48,51 @@ class NewFiles(StreamJob):
         """The headers and samples of a batch, with each upload's file_id as its recording_id."""
         return self.layout.unpack(batch)
 
+    def name(self, verdicts: DataFrame) -> DataFrame:
+        """Add the identity and the output_file that each upload would be published under."""
+        identity = {self.layout.document.identity: self.layout.identify()}
+        return verdicts.withColumns({**identity, "output_file": stable_document_name("path")})
+
+    def rivals(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The uploads that compete for the paths of a batch, its own included."""
+        return self.uploads.read(before=batch_id + 1, within=arrived.select("path"))
+
+    def publish(self, minutes: DataFrame, winners: DataFrame) -> None:
+        parts = indented_parts(minutes, winners, self.layout.document)
+        write_named_files(
+            parts, "recording_id", f"{self.folder}/documents", drafts=f"{self.folder}/drafts"
+        )
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        layout = self.layout
+        layout, identity = self.layout, self.layout.document.identity
         headers, samples = self.unpack(batch)
         tallies = materialize(layout.tally(samples))
-        arrived = self._record(layout.verdicts(tallies, headers), batch_id)
-        winners = self._winners(arrived, batch_id)
+        judged = self.name(layout.verdicts(tallies, headers))
+        arrived = self.uploads.upsert(judged.selectExpr("*", f"{batch_id}L AS arrival"), batch_id)
+        newest = newest_per_path(self.rivals(arrived, batch_id).where("status = 'ok'"))
+        winners = materialize(
+            newest.where(f"arrival = {batch_id}").selectExpr("*", "file_id AS recording_id")
+        )
 
-        minutes = layout.minutes(tallies, headers, keep=["file_id"]).drop(layout.document.identity)
-        minutes = winners.join(minutes, "file_id", "left").select(
-            "path", "epoch_minute", "file_id", layout.document.identity, *layout.measures
+        minutes = layout.minutes(tallies, winners).drop(identity)
+        minutes = winners.join(minutes, "recording_id", "left").select(
+            "path", "epoch_minute", "file_id", identity, *layout.measures
         )
         minutes = self.minutes.upsert(minutes, batch_id, withdrawn="epoch_minute IS NULL")
-        parts = indented_parts(
-            minutes.withColumnRenamed("file_id", "recording_id"),
-            winners.withColumnRenamed("file_id", "recording_id"),
-            layout.document,
-        )
-        write_named_files(
-            parts, "recording_id", f"{self.folder}/documents", drafts=f"{self.folder}/drafts"
-        )
+        self.publish(minutes.withColumnRenamed("file_id", "recording_id"), winners)
 
     def result(self) -> DataFrame:
         minutes = self.minutes.read().withColumn("epoch_minute", iso_minute("epoch_minute"))
         return minutes.withColumnRenamed("epoch_minute", "timestamp")
 
-    def _record(self, verdicts: DataFrame, batch_id: int) -> DataFrame:
-        details = {
-            self.layout.document.identity: self.layout.identify(),
-            "output_file": stable_document_name("path"),
-            "arrival": f"bigint({batch_id})",
-        }
-        outcomes = verdicts.select("path", "file_id", "uploaded_at", "status", *named(**details))
-        return self.uploads.upsert(outcomes, batch_id)
-
-    def _winners(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The uploads of this batch that are now their path's newest accepted one."""
-        rivals = self.uploads.read(before=batch_id + 1, within=arrived.select("path"))
-        newest = newest_per_path(rivals.where("status = 'ok'"))
-        return materialize(newest.where(f"arrival = {batch_id}"))
-
 
 class NewHdf5Files(NewFiles):
-    """`NewFiles` for HDF5 files that appear, each all at once, in a folder tree.
+    """`NewFiles` for a folder tree of HDF5 files, published under the names of the batch jobs.
 
-    Spark's file source takes a path only once, and skips empty files and hidden names. Where that
-    won't do, start the job on upload notices instead of on `listing()`: any stream will serve that
-    has a unique file_id, an uploaded_at, and a path relative to `root`.
+    `sweep` takes in every file that is new or has another size or time of change than when it was
+    last seen, whatever its name, even if it is empty. `uploads` has its status, first hour and
+    message. Where listing the tree costs too much, start the job on upload notices instead: any
+    stream will serve that has a unique file_id, an uploaded_at, and a path relative to `root`.
     """
 
     def __init__(
@@ -110,24 +106,35 @@ class NewHdf5Files(NewFiles):
         super().__init__(spark, layout, output_dir)
         self.root = qualified(spark, root)
         self.opener = opener
-
-    def listing(self) -> DataFrame:
-        """The folder's files as a stream of names. Their contents are read later, in slices."""
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(self.root, **FEED_OPTIONS)
-        )
-        path = F.substr("path", F.lit(len(self.root.rstrip("/")) + 2))
-        return files.select(
-            *named(file_id=F.xxhash64(path), path=path, uploaded_at="modificationTime")
+        self.documents = DocumentFolder(spark, f"{self.folder}/documents")
+        self.seen = self._table(
+            "seen", "path string, size_bytes bigint, uploaded_at timestamp", ["path"]
         )
 
+    def sweep(self) -> None:
+        """Take in what has changed. Files count as seen last, so a stopped sweep is just redone."""
+        listed = list_files(self.spark, self.root).where(self.layout.accepts("path"))
+        changed = materialize(listed.subtract(self.seen.read()))
+        if not changed.isEmpty():
+            batch_id = self.seen.next_batch()
+            self.store(changed.selectExpr("*", f"xxhash64(path, {batch_id}) AS file_id"), batch_id)
+            self.seen.upsert(changed, batch_id)
+
     def unpack(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         files = batch.selectExpr("file_id AS recording_id", "file_id", "path", "uploaded_at")
         outlines = read_outlines(files, self.root, self.opener)
         return decode(outlines, self.root, self.layout.name, self.opener)
 
+    def name(self, verdicts: DataFrame) -> DataFrame:
+        return self.layout.naming.reject_unwritable(self.layout.naming.claims(verdicts))
+
+    def rivals(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """What was read last is what the file holds now, whatever its date says."""
+        return arrived
+
+    def publish(self, minutes: DataFrame, winners: DataFrame) -> None:
+        self.documents.publish(self.layout, minutes, self.layout.naming.report(winners, "path"))
+
 
 def process_new_grouped_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
@@ -150,7 +157,7 @@ def process_new_recordings(
     layout: str = "grouped",
     opener: Opener = open_with_h5py,
 ) -> DataFrame:
-    """Downsample and publish the HDF5 files that have appeared in a folder since the last run."""
+    """Downsample and publish a folder's HDF5 files that are new or changed since the last run."""
     job = NewHdf5Files(spark, LAYOUTS[layout], root, output_dir, opener)
-    job.catch_up(job.listing())
+    job.sweep()
     return job.result()

@@ -57,7 +57,6 @@ class SilentWatches(StreamJob):
             "watches",
             "watch string, last_upload timestamp, file_id bigint, folder_id string",
             ["watch"],
-            consulted=True,
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:

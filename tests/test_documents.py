@@ -9,12 +9,14 @@ from pulsefold.plans.publishing.documents import (
     export_grouped_documents,
     flat_files_to_json,
     grouped_files_to_json,
+    grouped_run_report,
     load_document_folder,
     write_documents,
 )
+from pulsefold.plans.publishing.requests import convert_listed_files
 from pulsefold.sinks.named_files import write_named_files
 from tests.support.results import assert_same_rows, defined_result, tuples
-from tests.support.rows import NAN, flat_file, grouped_file
+from tests.support.rows import NAN, flat_file, grouped_file, grouped_header, grouped_samples
 
 
 def files_in(folder: Path) -> dict[str, str]:
@@ -70,6 +72,64 @@ def test_a_rerun_overwrites_even_with_an_empty_document(spark, tables, tmp_path)
     assert (name, json.loads(text)["data"]) == ("out/a.json", [])
 
 
+def test_a_name_that_is_too_long_keeps_its_rows_and_its_refusal_is_stored(spark, tables, tmp_path):
+    data = tables(
+        grouped_recordings=[grouped_header("a", output_path="n" * 300), grouped_header("b")],
+        grouped_samples=grouped_samples("a", [0]) + grouped_samples("b", [0]),
+        flat_files=[flat_file(1, f"{'n' * 300}.hdf5", 0)],
+    )
+    assert tuples(grouped_run_report(spark, data), "status") == [("ok",), ("ok",)]
+    assert export_grouped_documents(spark, data, str(tmp_path)).count() == 2
+    assert tuples(flat_files_to_json(spark, data, str(tmp_path)), "status") == [("ok",)]
+    for layout, written in (("grouped", [False, True]), ("flat", [False])):
+        stored = spark.read.parquet(f"{tmp_path}/{layout}_run_report.parquet")
+        outcomes = tuples(stored, "written", "refusal")
+        assert [outcome for outcome, _ in outcomes] == written
+        assert "too long" in outcomes[0][1]
+
+
+def test_loading_after_reuploads_counts_each_minute_once(spark, tables, tmp_path):
+    first = [grouped_file(n, f"{name}.h5", 0, pin=name) for n, name in enumerate("abc")]
+    again = [grouped_file(3, "a.h5", 9, [-3540, 0], pin="a"), grouped_file(4, "b.h5", 9, None)]
+    for uploads in (first, again):
+        grouped_files_to_json(spark, tables(grouped_files=uploads), str(tmp_path))
+    assert len(files_in(tmp_path / "documents")) == 4
+    minutes = load_document_folder(spark, f"{tmp_path}/documents")
+    assert tuples(minutes.groupBy("device_id").count()) == [("a", 60), ("c", 1)]
+
+
+def test_two_spellings_of_one_name_do_not_overwrite_each_other(spark, tables, tmp_path):
+    uploads = [
+        flat_file(1, "1/a.hdf5", 0, heart_rate=61) | {"output_path": "./out//"},
+        flat_file(2, "2/a.hdf5", 0, heart_rate=62),
+    ]
+    flat_files_to_json(spark, tables(flat_files=uploads), str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/flat_run_report.parquet")
+    assert tuples(stored, "file_id", "status", "written") == [(1, "ok", True), (2, "ok", False)]
+    assert tuples(load_document_folder(spark, f"{tmp_path}/documents"), "heart_rate") == [(61,)]
+
+
+def test_every_request_is_answered_and_nothing_else_is_written(spark, tables, tmp_path):
+    grouped = [grouped_file(n, f"{name}.hdf5", 0) for n, name in enumerate(["_a", "b", "z"])]
+    flat = [flat_file(7, "b.hdf5", 5), flat_file(8, "c.hdf5", 0), flat_file(9, "d.hdf5", 0)]
+    data = tables(grouped_files=grouped, flat_files=flat)
+    answers = {
+        ("_a.hdf5", "flat", "x"): ("missing_dataset", None),
+        ("_a.hdf5", "grouped", "x/y.json"): ("ok", "x/4711_20240101-000000_y.json"),
+        ("b.hdf5", "flat", "x"): ("ok", "x/b.json"),
+        ("b.hdf5", "grouped", "b.json"): ("missing_acc", None),
+        ("c.hdf5", "flat", "n" * 300): ("unwritable", None),
+        ("d.hdf5", "flat", None): ("unsafe_output_name", None),
+        ("e.hdf5", "flat", "x"): ("not_found", None),
+    }
+    requests = spark.createDataFrame(list(answers), ["path", "layout", "output_path"])
+    report = convert_listed_files(spark, data, str(tmp_path), requests)
+    assert tuples(report, "path", "layout", "status", "output_file") == [
+        (*request[:2], *answer) for request, answer in answers.items()
+    ]
+    assert len(files_in(tmp_path / "documents")) == 2
+
+
 def write(parts, folder: Path):
     """Write parts whose positions count up to 0."""
     parts = parts.selectExpr("*", "position = 0 AS is_last")
@@ -111,6 +171,7 @@ def test_unsound_documents_are_quarantined(spark, tmp_path):
         "cut.json": '{"pwid": "1", "data": [{"timest',
         "mistyped.json": '{"pwid": "1", "data": [{"heart_rate": "high"}]}',
         "nameless.json": '{"data": [{"heart_rate": 70}]}',
+        "photo.png": "PNG" * 1_000_000,
         "sound.json": '{"deviceid": "", "data": [{"heart_rate": 70}]}',
     }
     root = tmp_path / "in"
@@ -125,4 +186,6 @@ def test_unsound_documents_are_quarantined(spark, tmp_path):
         ("cut.json", "unparsable"),
         ("mistyped.json", "unparsable"),
         ("nameless.json", "no_identity"),
+        ("photo.png", "not_a_document"),
     ]
+    assert quarantine.where("length(text) > 1024").isEmpty()

@@ -2,19 +2,31 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from pulsefold.layouts import GROUPED
 from pulsefold.plans.intake.validation import validate_flat, validate_grouped
+from pulsefold.plans.publishing.daily import publish_minute_table
 from pulsefold.plans.publishing.minutes import (
     downsample_flat,
     downsample_grouped,
     grouped_coarser_buckets,
-    publish_minute_table,
 )
 from pulsefold.plans.quality.coverage import sample_accounting
-from pulsefold.plans.stages.grouped_stages import align_to_spine
+from pulsefold.plans.stages.grouped_stages import align_to_spine, minute_spine
+from pulsefold.sinks.tables import write_daily_table
+from pulsefold.sources.tables import SCHEMAS, read_table
 from tests.support.results import tuples
-from tests.support.rows import INF, NAN, flat_header, flat_sample, grouped_header, grouped_samples
+from tests.support.rows import (
+    INF,
+    NAN,
+    T0,
+    flat_header,
+    flat_sample,
+    grouped_header,
+    grouped_samples,
+)
 
 DAY = 86_400
 ACC = [250, 10, 70]
@@ -160,12 +172,65 @@ def test_republishing_a_day_leaves_the_others_alone(spark, tables, tmp_path):
     assert sorted(first_day.iterdir()) == files
 
 
-def test_the_separate_stages_add_up_to_the_fused_job(spark, awkward):
+def test_a_day_is_rewritten_from_its_own_samples_alone(spark, tables, tmp_path):
+    data = tables(
+        grouped_recordings=[grouped_header("across"), grouped_header("rejected")],
+        grouped_samples=[
+            *grouped_samples("across", [0, 2 * DAY], [(DAY, 70)]),
+            *grouped_samples("rejected", [0, DAY], [(0, INF)]),
+        ],
+    )
+    whole = tuples(publish_minute_table(spark, data, str(tmp_path)))
+    given = {name: read_table(spark, data, name) for name in SCHEMAS}
+    guarded = F.expr(f"if(t = {T0 + DAY}, value, raise_error('another day was read'))")
+    given["grouped_samples"] = given["grouped_samples"].withColumn("value", guarded)
+    assert tuples(publish_minute_table(spark, given, str(tmp_path), date(2024, 1, 2))) == whole
+
+
+def test_a_rewritten_day_judges_new_and_changed_recordings_on_all_samples(spark, tables, tmp_path):
+    headers, samples = [grouped_header("spoilt")], grouped_samples("spoilt", [DAY])
+    folder, day = str(tmp_path), date(2024, 1, 2)
+    publish_minute_table(spark, tables(grouped_recordings=headers, grouped_samples=samples), folder)
+    headers += [grouped_header("new"), grouped_header("new and bad")]
+    samples += grouped_samples("spoilt", hr=[(DAY, INF)]) + grouped_samples("new", [0, 2 * DAY])
+    samples += grouped_samples("new and bad", [DAY, INF])
+    data = tables(grouped_recordings=headers, grouped_samples=samples)
+    table = publish_minute_table(spark, data, folder, day)
+    assert tuples(table.groupBy("recording_id", "day").count()) == [("new", day, 1440)]
+
+
+def test_a_rewrite_that_fails_leaves_the_old_day(spark, tmp_path):
+    old = spark.range(1000, numPartitions=4).selectExpr("id", "DATE '2024-01-01' AS day")
+    write_daily_table(old, str(tmp_path), "minutes")
+    failing = old.withColumn("id", F.expr("if(id < 999, -id, raise_error('lost power'))"))
+    with pytest.raises(PySparkException, match="lost power"):
+        write_daily_table(failing, str(tmp_path), "minutes", date(2024, 1, 1))
+    assert tuples(spark.read.parquet(f"{tmp_path}/minutes.parquet")) == tuples(old)
+
+
+def test_readings_whose_sum_overflows_are_accepted_and_published(spark, tables):
+    samples = grouped_samples("a", [0], [(0, 1e308), (1, 1e308)])
+    data = tables(grouped_recordings=[grouped_header("a")], grouped_samples=samples)
+    assert tuples(validate_grouped(spark, data), "status") == [("ok",)]
+    assert tuples(downsample_grouped(spark, data), "heart_rate", "step_count") == [(None, 0)]
+
+
+def test_the_spine_accounts_for_a_span_that_is_too_long(spark, tables):
+    samples = grouped_samples("stray", [-T0, 0]) + grouped_samples("sound", [0, 60])
+    assert tuples(minute_spine(spark, tables(grouped_samples=samples)), "status", "minutes") == [
+        ("ok", 1),
+        ("ok", 1),
+        ("span_too_long", T0 // 60 + 1),
+    ]
+
+
+def test_the_separate_stages_add_up_to_the_whole_job(spark, awkward):
     minutes = GROUPED.read_minutes(spark, awkward).selectExpr(
         "recording_id", "timestamp_seconds(epoch_minute * 60)", "heart_rate", "step_count"
     )
     staged = align_to_spine(spark, awkward).join(minutes, "recording_id", "left_semi")
-    assert tuples(staged) == tuples(minutes)
+    assert set(tuples(staged, "minutes", "status")) == {(1, "ok")}
+    assert tuples(staged.drop("minutes", "status")) == tuples(minutes)
 
 
 def test_every_sample_is_accounted_for(spark, awkward):

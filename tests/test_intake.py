@@ -1,4 +1,6 @@
+import errno
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,7 @@ from pulsefold.plans.intake.hdf5_folder import ingest_hdf5_folder
 from pulsefold.plans.publishing.documents import hdf5_folder_to_json
 from pulsefold.sources.folders import list_files
 from pulsefold.sources.hdf5 import read_outlines
-from pulsefold.streaming.new_files import process_new_recordings
+from pulsefold.streaming.new_files import NewHdf5Files, process_new_recordings
 from tests.support.results import tuples
 from tests.support.rows import NAN, T0, flat_file
 from tests.support.stand_in import (
@@ -136,10 +138,10 @@ def test_a_folder_becomes_documents(spark, tmp_path):
     write_stand_in(tmp_path / "in/x/b.hdf5", flat_datasets([0, 1]))
     report = hdf5_folder_to_json(spark, f"{tmp_path}/in", f"{tmp_path}/out", StandInFile)
     assert tuples(report, "layout", "output_file") == [
-        ("flat", "b.json"),
-        ("grouped", "7_20240101-000000_a.json"),
+        ("flat", "x/b.json"),
+        ("grouped", "x/7_20240101-000000_a.json"),
     ]
-    document = json.loads(Path(tmp_path, "out/documents/flat/b.json").read_text())
+    document = json.loads(Path(tmp_path, "out/documents/flat/x/b.json").read_text())
     assert document["deviceid"] == "unknown"
     assert document["data"] == [
         {
@@ -151,15 +153,97 @@ def test_a_folder_becomes_documents(spark, tmp_path):
     ]
 
 
-def test_a_watched_folder_is_read_only_for_what_is_new(spark, tmp_path):
+def test_files_of_one_name_in_several_folders_all_get_a_document(spark, tmp_path):
+    for watch in "ABC":
+        write_stand_in(tmp_path / f"in/watch{watch}/day1.hdf5", flat_datasets([0]))
+    Path(tmp_path, "in/broken.hdf5").touch()
+    report = hdf5_folder_to_json(spark, f"{tmp_path}/in", f"{tmp_path}/out", StandInFile, "flat")
+    assert tuples(report, "layout", "status", "output_file") == [
+        *(("flat", "ok", f"watch{watch}/day1.json") for watch in "ABC"),
+        ("flat", "unreadable", None),
+    ]
+
+
+def test_listed_files_are_read_in_their_stated_layout_and_named_as_asked(spark, tmp_path):
+    for name in ("a.h5", "unlisted.h5"):
+        write_stand_in(tmp_path / "in" / name, grouped_datasets([0]), pin=("str", "7"))
+    write_stand_in(tmp_path / "in/b.hdf5", flat_datasets([0]))
+    listed = [
+        ("a.h5", "grouped", "week 1/monday.json"),
+        ("b.hdf5", "flat", "week 2"),
+        ("b.hdf5", "grouped", None),
+        ("gone.hdf5", "flat", None),
+    ]
+    files = spark.createDataFrame(listed, "path string, layout string, output_path string")
+    report = hdf5_folder_to_json(spark, f"{tmp_path}/in", opener=StandInFile, files=files)
+    assert tuples(report, "recording_id", "layout", "status", "output_file") == [
+        ("a.h5", "grouped", "ok", "week 1/7_20240101-000000_monday.json"),
+        ("b.hdf5", "flat", "ok", "week 2/b.json"),
+        ("b.hdf5", "grouped", "missing_acc", None),
+        ("gone.hdf5", "flat", "unreadable", None),
+    ]
+
+
+def test_a_watched_folder_is_read_for_what_is_new_or_changed(spark, tmp_path):
     root, output = tmp_path / "in box", str(tmp_path / "out")
     write_stand_in(root / "site:1/a b.h5", grouped_datasets([0], [(0, 70)]))
     process_new_recordings(spark, str(root), output, opener=StandInFile)
 
     write_stand_in(root / "site:1/a b.h5", grouped_datasets([0], [(0, 99)]))
+    os.utime(root / "site:1/a b.h5", (T0, T0))
     write_stand_in(root / "c%20.h5", grouped_datasets([0], [(0, 80)]))
     minutes = process_new_recordings(spark, str(root), output, opener=StandInFile)
-    assert tuples(minutes, "path", "heart_rate") == [("c%20.h5", 80), ("site:1/a b.h5", 70)]
+    assert tuples(minutes, "path", "heart_rate") == [("c%20.h5", 80), ("site:1/a b.h5", 99)]
+    document = Path(output, "documents/grouped/site:1/InvalidPIN_20240101-000000_a b.json")
+    assert json.loads(document.read_text())["data"][0]["heart_rate"] == 99
+
+
+@pytest.mark.parametrize(
+    ("layout", "datasets"), [(GROUPED, grouped_datasets([0])), (FLAT, flat_datasets([0]))]
+)
+def test_hidden_and_empty_files_get_a_status_once(spark, tmp_path, layout, datasets):
+    hidden = [".c.hdf5", "_b.hdf5", "_dir/d.hdf5"]
+    for name in hidden:
+        write_stand_in(tmp_path / "in" / name, datasets)
+    Path(tmp_path, "in/empty.hdf5").touch()
+    job = NewHdf5Files(spark, layout, f"{tmp_path}/in", opener=StandInFile)
+    job.sweep()
+    job.sweep()
+    statuses = tuples(job.uploads.read(), "path", "status")
+    assert statuses == [*((name, "ok") for name in hidden), ("empty.hdf5", "unreadable")]
+
+
+@pytest.mark.parametrize("error", [TimeoutError("timed out"), OSError("connection lost")])
+def test_a_read_that_fails_once_is_tried_again(spark, tmp_path, error):
+    def opener(stream):
+        if not Path(tmp_path, "failed").exists():
+            Path(tmp_path, "failed").touch()
+            raise error
+        return StandInFile(stream)
+
+    write_stand_in(tmp_path / "in/a.h5", grouped_datasets([0], [(0, 70)]))
+    minutes = process_new_recordings(spark, f"{tmp_path}/in", opener=opener)
+    assert tuples(minutes, "path", "heart_rate") == [("a.h5", 70)]
+
+
+def test_lasting_storage_trouble_fails_the_run_and_loses_no_file(spark, tmp_path):
+    def opener(stream):
+        raise OSError(errno.EIO, "disk away")
+
+    write_stand_in(tmp_path / "in/a.h5", grouped_datasets([0]))
+    folders = f"{tmp_path}/in", f"{tmp_path}/out"
+    with pytest.raises(PythonException, match="disk away"):
+        process_new_recordings(spark, *folders, opener=opener)
+    assert process_new_recordings(spark, *folders, opener=StandInFile).count() == 1
+
+
+def test_a_decoder_s_lasting_complaint_is_the_file_s_fault(spark, tmp_path):
+    def opener(stream):
+        raise OSError("file signature not found")
+
+    write_stand_in(tmp_path / "a.h5", {})
+    outlines = read_outlines(spark.sql("SELECT 'a.h5' AS path"), str(tmp_path), opener)
+    assert outlines.first().decode_error == "file signature not found"
 
 
 def test_real_hdf5_files(spark, tmp_path):

@@ -2,13 +2,15 @@
 
 import re
 from collections.abc import Iterator
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
 from pulsefold.jobs import JOBS
 from pulsefold.layouts import FLAT, GROUPED
-from tests.support.rows import flat_header, flat_sample
+from pulsefold.plans.publishing.daily import samples_on
+from tests.support.rows import flat_header, flat_sample, grouped_header
 
 
 def final_plan(result: DataFrame, capsys) -> str:
@@ -43,13 +45,66 @@ def test_samples_are_reduced_to_minutes_before_the_shuffle(spark, study, capsys,
     assert re.search(r"hashpartitioning\(recording_id#\d+, epoch_minute.*\n.*partial_", plan)
 
 
-def test_grouped_downsampling_is_one_pass_in_the_jvm(spark, study, capsys, as_if_large):
+def test_grouped_downsampling_scans_samples_once_and_stays_in_the_jvm(
+    spark, study, capsys, as_if_large
+):
     plan = final_plan(GROUPED.read_minutes(spark, study), capsys)
-    assert plan.count("FileScan") == 2
-    assert plan.count("Exchange") == 3
+    assert plan.count("FileScan") == 1
+    assert "grouped_samples" not in plan
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def largest_window(result: DataFrame) -> int:
+    """How many rows go into the largest partition of any window in the optimized plan."""
+    spark, largest = result.sparkSession, 0
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    pending = [result._jdf.queryExecution().optimizedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Window":
+            rows = DataFrame(datasets.ofRows(spark._jsparkSession, node.child()), spark)
+            spec = node.partitionSpec()
+            keys = [spec.apply(n).name() for n in range(spec.size())]
+            sizes = rows.groupBy(*(f"`{key}`" for key in keys)).count()
+            largest = max(largest, sizes.selectExpr("max(count)").first()[0])
+    return largest
+
+
+def test_a_rejected_recording_s_scattered_minutes_reach_no_window(spark, tables):
+    headers = GROUPED.read(spark, tables(grouped_recordings=[grouped_header("a")]), "recordings")
+    samples = spark.range(1_000_000).selectExpr(
+        "'a' AS recording_id", "'acc' AS channel", "id * 600D AS t", "double(NULL) AS value"
+    )
+    data = {"grouped_recordings": headers, "grouped_samples": samples}
+    minutes = GROUPED.read_minutes(spark, data)
+    assert minutes.isEmpty()
+    assert largest_window(minutes) == 1
+
+
+def test_a_stuck_clock_is_despiked_in_many_tasks(spark, as_if_large):
+    samples = spark.range(40_000).selectExpr(
+        "'a' AS recording_id", "'hr' AS channel", "0D AS t", "60 + id / 4e3 AS value"
+    )
+    minutes = JOBS["despiked_heart_rate"](spark, {"grouped_samples": samples})
+    assert [row[2:] for row in minutes.collect()] == [(40_000, 0, 65)]
+    assert largest_window(minutes) < 10_000
+
+
+def test_a_long_recording_s_records_are_numbered_in_many_tasks(spark, tables, as_if_large):
+    samples = [flat_sample("a", 60 * minute) for minute in range(8000)]
+    data = tables(flat_recordings=[flat_header("a")], flat_samples=samples)
+    records = JOBS["order_records"](spark, data)
+    assert [row.position for row in records.orderBy("record").collect()] == list(range(8000))
+    assert largest_window(records) < 2000
+
+
+def test_a_day_s_times_reach_the_scan(spark, study, capsys):
+    one_day = samples_on(FLAT.read(spark, study, "samples"), date(1970, 1, 2))
+    FLAT.tally(one_day).explain("formatted")
+    assert "GreaterThanOrEqual(t,86400.0), LessThan(t,172800.0)" in capsys.readouterr().out
+
+
 def test_a_long_flat_recording_is_split(spark, tables, capsys, as_if_large):
     lengths = {"long": 20_000} | {f"short {number}": 3 for number in range(40)}
     samples = [flat_sample(name, 60 * n) for name in lengths for n in range(lengths[name])]

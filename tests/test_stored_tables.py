@@ -40,14 +40,17 @@ def test_replacing_writes_only_the_difference(spark, rows, tmp_path):
     assert tuples(table.changed_keys(1)) == [("a", 2), ("a", 3), ("a", 4)]
 
 
-def test_a_snapshot_stands_in_for_the_batches_before_it(spark, rows, tmp_path):
-    table = ChangeLog(spark, str(tmp_path), SCHEMA, ["k", "n"], compact_every=2)
-    table.upsert(rows(("a", 1, 10), ("b", 1, 10), ("c", 1, 10)), 0)
-    table.replace(table.read(before=1), rows(("a", 1, 11), ("c", 1, 10)), 1)
-    table.upsert(rows(("a", 1, 12)), 2)
-    assert tuples(table.read()) == [("a", 1, 12), ("c", 1, 10)]
+def test_merged_folders_stand_in_for_their_batches(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("pulsefold.sinks.change_log.MERGE_EVERY", 2)
+    table = ChangeLog(spark, str(tmp_path), SCHEMA, ["k", "n"])
+    table.upsert(rows(("a", 1, 0), ("b", 1, 10), ("c", 1, 10)), 0)
+    for batch_id in range(1, 7):
+        gone = [("b", 1, None)] * (batch_id == 4)
+        table.upsert(rows(("a", 1, batch_id), *gone), batch_id, withdrawn="v IS NULL")
+    assert tuples(table.read()) == [("a", 1, 6), ("c", 1, 10)]
+    assert tuples(table.read(before=3)) == [("a", 1, 2), ("b", 1, 10), ("c", 1, 10)]
     folders = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert folders == {"snapshot-1", "batch-2"}
+    assert folders == {"merged-0-3", "merged-4-5", "batch-6"}
 
 
 def test_an_interrupted_merge_is_invisible_until_a_rerun_completes_it(spark, tables, tmp_path):

@@ -3,6 +3,7 @@
 import json
 import os
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -30,9 +31,9 @@ from tests.support.rows import (
 
 
 @pytest.fixture(autouse=True)
-def early_snapshots(monkeypatch):
-    """Take snapshots with the second batch, which is also the one that the tests crash."""
-    monkeypatch.setattr("pulsefold.streaming.job.COMPACT_EVERY", 2)
+def early_merges(monkeypatch):
+    """Merge folders with the second batch, which is also the one that the tests crash."""
+    monkeypatch.setattr("pulsefold.sinks.change_log.MERGE_EVERY", 2)
 
 
 @pytest.fixture
@@ -89,6 +90,24 @@ def test_late_samples_widen_correct_and_withdraw_minutes(recordings, output, del
     ]
 
 
+def test_a_widened_span_can_bring_in_an_old_fault_that_never_heals(recordings, output, deliver):
+    job = GroupedMinutes(recordings, output)
+    assert deliver(job, grouped_samples("a", [0], [(-120, INF)])).count() == 1
+    assert deliver(job, grouped_samples("a", [-180])).isEmpty()
+    assert deliver(job, grouped_samples("a", [60])).isEmpty()
+    assert tuples(job.spans.read(), "status") == [("nonfinite_value",)]
+
+
+def test_one_late_sample_costs_one_minute_and_reads_one_day(recordings, output, deliver, capsys):
+    job = GroupedMinutes(recordings, output)
+    deliver(job, grouped_samples("a", range(0, 3 * 86_400, 600)))
+    deliver(job, grouped_samples("a", hr=[(86_400, 70)]))
+    changed = job.minutes.changed_keys(1)
+    assert tuples(changed) == [("a", (T0 + 86_400) // 60)]
+    job.tallies_of(changed, 1).explain("formatted")
+    assert f"EqualTo(day,{T0 // 86_400 + 1})" in capsys.readouterr().out
+
+
 def test_a_late_reading_joins_sessions_across_files(recordings, output, deliver):
     job = WearSessions(recordings, output)
     apart = grouped_samples("a", hr=[(0, 70), (600, 70), (900.5, 70)])
@@ -114,7 +133,7 @@ def test_flat_minutes_are_corrected_and_untimed_rows_quarantined(spark, output,
     late = [flat_sample("a", 1, 71, 0.5), flat_sample("a", None, 2), flat_sample("a", INF, 3)]
     minutes = deliver(job, late, crash=True)
     assert tuples(minutes, "samples", "heart_rate", "step_count") == [(2, 70.5, 1)]
-    assert tuples(job.quarantine.read(), "heart_rate") == [(1,), (2,), (3,)]
+    assert tuples(job.quarantine(), "heart_rate") == [(1,), (2,), (3,)]
 
 
 def test_late_samples_raise_shorten_and_withdraw_alerts(spark, output, deliver):
@@ -193,20 +212,24 @@ def test_a_repeated_backfill_adds_nothing(spark, tables, output):
     assert tuples(minutes, "samples") == [(400,)]
 
 
-def test_a_table_of_many_files_is_backfilled_without_a_copy(spark, output, tmp_path):
-    for number in range(4):
+@pytest.mark.parametrize("files", [1, 30])
+def test_a_backfill_stops_and_restarts_however_many_files_there_are(
+    spark, output, tmp_path, monkeypatch, files
+):
+    for number in range(files):
         file = tmp_path / "flat_samples.parquet" / f"{number}.parquet"
-        write_rows(file, "flat_samples", [flat_sample("a", number)])
-    assert tuples(FlatMinutes(spark, output).run(str(tmp_path)), "samples") == [(4,)]
-    assert len(list(tmp_path.glob("output/minutes/batch-*"))) > 1
-    assert not (tmp_path / "output/backfill").exists()
+        write_rows(file, "flat_samples", [flat_sample("a", number)] * (300 // files))
+    job = FlatMinutes(spark, output)
+    monkeypatch.setattr(job, "start", Mock(wraps=job.start))
+    assert tuples(job.run(str(tmp_path)), "samples") == [(300,)]
+    assert job.start.call_count == job.minutes.next_batch() == 3
 
 
 def test_a_job_can_keep_running(spark, output, tmp_path):
     inbox = tmp_path / "inbox"
     write_rows(inbox / "0.parquet", "uploads", [notice(1, "a.h5", 0)])
     job = UploadCounts(spark, output)
-    [query] = job.start(read_feed(spark, str(inbox), "uploads"), every="100 milliseconds")
+    query = job.start(read_feed(spark, str(inbox), "uploads"), every="100 milliseconds")
     try:
         query.processAllAvailable()
         assert query.isActive
