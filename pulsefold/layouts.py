@@ -4,7 +4,7 @@ A *grouped* file has a group and a clock for each sensor. A *flat* file has six
 Jobs that only differ in these steps are written once and given a layout.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -53,8 +53,13 @@ class Layout:
     def read_minutes(
         self, spark: SparkSession, data: Tables, keep: Sequence[str] = ()
     ) -> DataFrame:
-        """The minutes of the accepted recordings in `data`, with the header columns `keep`."""
-        tallies = materialize(self.tally(self.read(spark, data, "samples")))
+        """The minutes of the accepted recordings in `data`, with the header columns `keep`.
+
+        Among DataFrames, a stored result of `tally`, named `<layout>_tallies`, spares the samples.
+        """
+        tallies = data.get(f"{self.name}_tallies") if isinstance(data, Mapping) else None
+        if tallies is None:
+            tallies = materialize(self.tally(self.read(spark, data, "samples")))
         judged = self.verdicts(tallies, self.read(spark, data, "recordings"))
         return self.minutes(tallies, judged, keep)
 

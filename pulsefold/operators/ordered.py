@@ -93,14 +93,16 @@ def with_total_before(
     ranges = _in_ranges(rows, keys, order)
     in_group = Window.partitionBy(*(f"key_range.{key}" for key in keys)).orderBy("key_range.number")
     in_range = Window.partitionBy("key_range").orderBy(*order)
-    offsets = (
-        ranges.groupBy("key_range")
-        .agg(F.sum(amount).alias("total"))
-        .select("key_range", (F.sum("total").over(in_group) - F.col("total")).alias("range_offset"))
-    )
-    so_far = F.sum(amount).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    totals = ranges.groupBy("key_range").agg(F.sum(amount).alias("total"))
+
+    def sum_before(value: Column, window: WindowSpec) -> Column:
+        earlier = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        # Left at the greatest precision, decimals would lose places when they are added.
+        return F.coalesce(earlier, F.lit(0)).cast(totals.schema["total"].dataType)
+
+    offsets = totals.select("key_range", sum_before(F.col("total"), in_group).alias("range_offset"))
     return ranges.join(offsets, "key_range").select(
-        *rows.columns, (F.col("range_offset") + so_far - amount).alias(name)
+        *rows.columns, (F.col("range_offset") + sum_before(amount, in_range)).alias(name)
     )
 
 

@@ -25,6 +25,8 @@ _SIGNALS = ("heart_rate", "step_count", "movement")
 _REACHES = (0, 1, 3)
 _FEATURES = {f"{signal}_{reach}": (signal, reach) for signal in _SIGNALS for reach in _REACHES}
 _ROWS_PER_PARTITION = 250_000
+# Diary labels are free text. The model learns this many, the commonest first.
+MAX_CLASSES = 100
 
 
 def activity_classifier(
@@ -114,9 +116,11 @@ def minute_labels(minutes: DataFrame, diary: DataFrame) -> DataFrame:
 
 
 def _train(examples: DataFrame) -> PipelineModel | None:
-    counts = dict(examples.groupBy("label").count().collect())
+    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
+    counts = dict(commonest.take(MAX_CLASSES))
     if not counts:
         return None
+    examples = examples.where(F.col("label").isin(*counts))
     # The forest draws its samples by partition, so reruns agree only if partitions do.
     partitions = 1 + sum(counts.values()) // _ROWS_PER_PARTITION
     examples = examples.repartition(partitions, *_MINUTE).sortWithinPartitions(*_MINUTE)

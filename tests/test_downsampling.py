@@ -17,6 +17,7 @@ from pulsefold.plans.quality.coverage import sample_accounting
 from pulsefold.plans.stages.grouped_stages import align_to_spine, minute_spine
 from pulsefold.sinks.tables import write_daily_table
 from pulsefold.sources.tables import SCHEMAS, read_table
+from pulsefold.storage import store
 from tests.support.results import tuples
 from tests.support.rows import (
     INF,
@@ -149,6 +150,14 @@ def test_tables_can_be_dataframes_in_any_order_and_partitioning(spark, awkward):
     assert tuples(downsample_grouped(spark, given)) == tuples(downsample_grouped(spark, awkward))
 
 
+def test_stored_tallies_stand_in_for_the_samples(spark, awkward):
+    given = {
+        "grouped_recordings": GROUPED.read(spark, awkward, "recordings"),
+        "grouped_tallies": store(GROUPED.tally(GROUPED.read(spark, awkward, "samples"))),
+    }
+    assert tuples(downsample_grouped(spark, given)) == tuples(downsample_grouped(spark, awkward))
+
+
 def test_a_rerun_replaces_the_minute_table(spark, tables, tmp_path):
     headers = [grouped_header("a")]
     for acc in ([0, 600], [0, 60]):

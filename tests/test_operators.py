@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.columns import named
 from pulsefold.operators.components import connected_components
 from pulsefold.operators.intervals import merge_in_blocks, minute_runs, points_in_intervals
-from pulsefold.operators.ordered import with_neighbours, with_surroundings
+from pulsefold.operators.ordered import with_neighbours, with_surroundings, with_total_before
 from pulsefold.operators.quantiles import aggregate_with_quantiles
 from tests.support.results import tuples
 
@@ -121,3 +121,13 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
         **dict.fromkeys([301, 302], 300),
         **dict.fromkeys([*range(501, 600), 999], 500),
     }
+
+
+def test_running_totals_over_ranges_are_exact(spark):
+    rows = spark.range(5000).selectExpr(
+        "nullif(least(id % 10, 2), 1) AS k", "-id AS t", "CAST(id / 7 AS decimal(18, 12)) AS amount"
+    )
+    earlier = F.sum("amount").over(whole_series().rowsBetween(Window.unboundedPreceding, -1))
+    expected = rows.withColumn("before", F.coalesce(earlier, F.lit(0)))
+    found = with_total_before(rows, ["k"], ["t"], F.col("amount"), "before")
+    assert tuples(found) == tuples(expected)

@@ -9,7 +9,15 @@ from pulsefold.plans.publishing.reuploads import (
     path_minutes,
 )
 from pulsefold.sinks.change_log import ChangeLog
-from pulsefold.storage import materialize, open_filesystem, output_folder, qualified, shared_folder
+from pulsefold.storage import (
+    materialize,
+    open_filesystem,
+    output_folder,
+    qualified,
+    scratch_tables,
+    shared_folder,
+    store,
+)
 from tests.support.results import tuples
 from tests.support.rows import grouped_file
 
@@ -81,6 +89,15 @@ def test_jobs_without_an_output_folder_use_the_shared_one(spark):
     assert output_folder(spark, None) != output_folder(spark, None)
 
 
+def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
+    with scratch_tables(spark) as scratch:
+        passing = scratch(spark.range(3, numPartitions=1))
+        [file] = passing.inputFiles()
+        lasting = store(passing)
+    assert not Path(open_filesystem(file)[1]).exists()
+    assert tuples(lasting) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
