@@ -89,7 +89,7 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
 
 
 def window_starts(lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For texts laid end to end, where windows start that stay in one text, and how many in each."""
+    """For texts laid end to end, the starts of windows within one text, and how many each has."""
     counts = np.maximum(lengths - width + 1, 0)
     return ranges(borders_of(lengths)[:-1], counts), counts
 

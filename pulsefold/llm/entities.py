@@ -21,9 +21,13 @@ _SURNAMES = (
 
 # For each kind of entity, in order of precedence: a lead that stays, and the value that goes.
 KINDS = {
-    "email": ("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
+    "email": (
+        "",
+        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    ),
     "secret": (
-        r"(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?(?:= ?[\"']?|: ?[\"'])"
+        r"(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)"
+        r"[\"']? ?(?:= ?[\"']?|: ?[\"'])"
         r"|(?:AKIA|gh[oprsu]_|sk[_-](?:live_)?)(?=\w{16})",
         r"[\w+/=!#$%*@-]{6,512}+",
     ),
@@ -47,7 +51,8 @@ def mention_pattern(text: Column) -> Column:
     """A pattern for all mentions in `text`: the `KINDS`, and each surname that it introduces."""
     fixed = "|".join(f"(?:{lead})(?:{value})" for lead, value in KINDS.values())
     surnames = F.array_distinct(F.regexp_extract_all(text, F.lit(_SURNAMES), 1))
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(fixed), surnames), F.lit(f"){_END}"))
+    choices = F.concat_ws("|", F.lit(fixed), surnames)
+    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
 def parse_mention(mention: Column) -> Column:
@@ -74,7 +79,7 @@ def parse_mention(mention: Column) -> Column:
 
 
 def spelled_like(surrogate: Column, kind: Column, value: Column) -> Column:
-    """A surrogate identity with the separators, or else the capitals, of the `value` it replaces."""
+    """A surrogate with the separators, or else the capitals, of the `value` that it replaces."""
 
     def character(original: Column, i: Column) -> Column:
         nth = F.regexp_count(F.left(value, i + 1), F.lit(r"[A-Z\d]"))

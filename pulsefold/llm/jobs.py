@@ -93,7 +93,7 @@ def token_shards(
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     write_shards(read_text_table(spark, data, "documents"), folder, tokenizer_file, END_ID)
     stored = read_documents(spark, folder)
-    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32", "shard")
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def repeated_bytes(spark: SparkSession, data: Tables) -> DataFrame:
@@ -121,3 +121,19 @@ def toxicity_model(spark: SparkSession, data: Tables) -> ToxicityModel:
 
 def _held_out() -> Column:
     return F.expr("crc32(binary(string(doc_id))) % 5 <=> 0")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        benchmark_contamination,
+        surrogate_texts,
+        repeated_passages,
+        near_duplicates,
+        deduplicated_lines,
+        source_mix,
+        token_shards,
+        repeated_bytes,
+        toxicity_scores,
+    )
+}

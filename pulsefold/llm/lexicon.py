@@ -90,7 +90,7 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 
 def fit_lexicons(examples: DataFrame, max_terms: int, scratch: Store) -> list[Lexicon]:
-    """From `text`, `toxic` and `fold`: a lexicon without each fold, and last one from all of them."""
+    """From `text`, `toxic` and `fold`: a lexicon without each fold, and last one from all."""
     schema = ", ".join(["term string", *(f"{cell} bigint" for cell in _CELLS)])
     sums = [F.sum(cell).alias(cell) for cell in _CELLS]
     counts = scratch(examples.mapInArrow(_count_terms, schema).groupBy("term").agg(*sums))

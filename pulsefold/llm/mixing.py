@@ -111,7 +111,7 @@ def _copies(seed: int) -> Column:
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Each source's `source_size` and `target`, and the copies `expected` of its documents."""
-    given = weights.groupBy(F.struct("source").alias("stratum")).agg(F.max("weight").alias("weight"))
+    given = weights.groupBy(F.struct("source").alias("stratum")).agg(*named(weight="max(weight)"))
     sources = store(
         sizes.groupBy("stratum")
         .agg(F.sum("size").alias("source_size"))

@@ -3,9 +3,9 @@
 # Common given names that are not also ordinary words, by script and gender.
 GIVEN_NAMES = {
     ("Latin", "female"): """
-        Alice Anna Barbara Carmen Catherine Elena Elizabeth Emily Emma Hannah Isabel Jennifer Jessica
-        Julia Laura Linda Lucía Margaret Maria Marie Mary Olivia Patricia Sabine Sarah Sophie Susan
-        Ursula""".split(),
+        Alice Anna Barbara Carmen Catherine Elena Elizabeth Emily Emma Hannah Isabel Jennifer
+        Jessica Julia Laura Linda Lucía Margaret Maria Marie Mary Olivia Patricia Sabine Sarah
+        Sophie Susan Ursula""".split(),
     ("Latin", "male"): """
         Andreas Antonio Carlos Charles Daniel David François Hans Jacques James Javier John José
         Joseph Juan Klaus Matthew Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas

@@ -51,14 +51,14 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 
 
 class ExtremeValues(NamedTuple):
-    """In n tokens of harmless text, `n * rate * exp(-decay * (s - TAIL))` segments reach score s."""
+    """In n harmless tokens, `n * rate * exp(-decay * (s - TAIL))` segments reach score s."""
 
     rate: float
     decay: float
 
     @classmethod
     def fit(cls, tokens: int, segments: int, excess: float) -> Self:
-        """From how many segments exceed `TAIL`, and by how much in all. One is assumed beforehand."""
+        """From how many segments exceed `TAIL`, and by how much in all, with a prior of one."""
         return cls((segments + 1) / (tokens + 1), (segments + 1) / (excess + 1))
 
     def surprise(self, score: Column, tokens: Column) -> Column:

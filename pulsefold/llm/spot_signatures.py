@@ -19,7 +19,8 @@ from pulsefold.storage import store
 
 # Articles, forms of "to be" and other function words of English, German, French and Spanish.
 COMMON_WORDS = """
-    a an and are as at be been by for from had has have in is it of on that the this to was were with
+    a an and are as at be been by for from had has have in is it of on that the this to was were
+    with
     auf das dem den der des die ein eine für im ist mit nicht sich sind und von war zu
     au avec dans de du est et la le les pas par pour que qui sont sur un une
     al con del el en es las lo los no para por se son su una y
@@ -126,7 +127,7 @@ def matching_documents(docs: DataFrame, threshold: float = 0.8, **options) -> Ma
 
 
 def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs `key_a` < `key_b` of neighbouring partitions that share one of their rare signatures."""
+    """Pairs `key_a` < `key_b` of neighbouring partitions that share a rare signature."""
     ratio = threshold * (1 - 1e-9)  # so that rounding can only widen a bound
     entries = classes.selectExpr("key", "size(signatures) AS size", "explode(signatures) AS spot")
     rarest_first = Window.partitionBy("key").orderBy("count", "spot")

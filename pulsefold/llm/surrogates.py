@@ -80,15 +80,11 @@ def _assign(entities: DataFrame, secret: str, scratch: Store) -> DataFrame:
     is_given_name = F.col("kind") == "given_name"
     settled = [entities.where(is_given_name).withColumn("surrogate", cycle[F.col("identity")])]
     taken, waiting = entities.toDF("kind", "surrogate"), entities.where(~is_given_name)
+    drawn = draw(F.col("kind"), F.col("identity"), F.col("attempt"), secret).alias("surrogate")
     for turn in range(_ROUNDS):
         attempts = F.sequence(F.lit(4**turn // 4), F.lit(4**turn - 1))
-        free = (
-            scratch(
-                waiting.withColumn("attempt", F.explode(attempts)).withColumn(
-                    "surrogate", draw(F.col("kind"), F.col("identity"), F.col("attempt"), secret)
-                )
-            ).join(taken, ["kind", "surrogate"], "left_anti")
-        )
+        draws = scratch(waiting.withColumn("attempt", F.explode(attempts)).select("*", drawn))
+        free = draws.join(taken, ["kind", "surrogate"], "left_anti")
         wishes = first_per_group(free, _ENTITY, ["attempt"])
         won = scratch(first_per_group(wishes, ["kind", "surrogate"], ["identity"]).drop("attempt"))
         settled.append(won)

@@ -162,7 +162,8 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
 
     def tokens(shard: Shard, entry: dict) -> dict:
         wanted = np.array(entry["positions"])
-        return {"position": wanted, "token": shard.matrix.access(wanted - entry["start"]).astype(int)}
+        found = shard.matrix.access(wanted - entry["start"])
+        return {"position": wanted, "token": found.astype(np.int64)}
 
     return _ask(requests, tokens, "position bigint, token bigint")
 

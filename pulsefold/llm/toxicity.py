@@ -98,7 +98,7 @@ def _scored(rows: DataFrame, name: str, model: ToxicityModel, max_p_value: float
 
 
 def _scan(rows: DataFrame, name: str, lexicons: Sequence[Lexicon]) -> DataFrame:
-    """The integer column `name`, `n_tokens` and the `segments` by the lexicon of the row's `fold`."""
+    """The integer column `name`, `n_tokens` and the `segments` by each `fold`'s lexicon."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

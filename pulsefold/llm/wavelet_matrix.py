@@ -66,8 +66,8 @@ class WaveletMatrix:
         """The whole sequence."""
         symbols = np.zeros(self.size, np.min_scalar_type(len(self.alphabet)))
         for shift, plane in enumerate(self.planes[::-1]):
-            bits = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little").view(bool)
-            zeros, ones = np.flatnonzero(~bits), np.flatnonzero(bits)
+            bits = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little")
+            zeros, ones = np.flatnonzero(bits == 0), np.flatnonzero(bits == 1)
             unsorted = np.empty_like(symbols)
             unsorted[zeros] = symbols[: len(zeros)]
             unsorted[ones] = symbols[len(zeros) :] | (1 << shift)

@@ -36,7 +36,7 @@ def mutated(rng: random.Random, original: Sequence[str], edits: int, spare: Sequ
 
 
 def repetitive_corpus(seed: int) -> list[Document]:
-    """Exact and near copies, passages at every alignment, periodic text, and all kinds of odd rows."""
+    """Exact and near copies, passages at every alignment, periodic text, and odd rows."""
     rng = random.Random(seed)
     passage, texts = words(rng, 60), []
     for _ in range(12):
@@ -44,7 +44,8 @@ def repetitive_corpus(seed: int) -> list[Document]:
         texts += [mutated(rng, original, edits, words(rng, 9)) for edits in (0, 0, 1, 2, 3, 6)]
     for length in range(1, 60):
         start = rng.randrange(61 - length)
-        texts.append(words(rng, rng.randrange(40)) + passage[start : start + length] + words(rng, 3))
+        part = passage[start : start + length]
+        texts.append(words(rng, rng.randrange(40)) + part + words(rng, 3))
     texts += [["ab"] * 900, ["x", "y", "z"] * 13, words(rng, 400, vocabulary=1), words(rng, 20_000)]
     joined = ["".join(word + rng.choice("     \n\t") for word in text) for text in texts[::2]]
     joined += map(" ".join, texts[1::2])
@@ -52,7 +53,7 @@ def repetitive_corpus(seed: int) -> list[Document]:
 
 
 def with_odd_rows(texts: Sequence[str], rng: random.Random) -> list[Document]:
-    """The texts and `ODD_TEXTS` under scattered ids, with a repeated row, a shared id and null ids."""
+    """The texts and `ODD_TEXTS` under scattered ids, some repeated, shared or null."""
     texts = [*texts, *ODD_TEXTS]
     rows = list(zip(rng.sample(range(-50, 10**12), len(texts)), texts))
     extra = [" ".join(words(rng, 50)) for _ in range(3)]

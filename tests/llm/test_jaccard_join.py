@@ -31,7 +31,7 @@ def linked(sets, threshold):
 
 
 def drifting_corpus(seed):
-    """Chains of copies of copies, and a crowd around one text, with many pairs near any threshold."""
+    """Chains of copies of copies, and a crowd around one text, with pairs near any threshold."""
     rng = random.Random(seed)
     texts = []
     for length in (3, 8, 30, 90, 200):
@@ -63,13 +63,14 @@ def test_no_link_between_different_texts_is_lost(spark, width, threshold):
     members = [(doc_id, first.setdefault(shingles(text, width), doc_id)) for doc_id, text in rows]
     ids = list(first.values())
     links = jaccard_links(documents(spark, rows), width, threshold)
-    assert plain(links.pairs) == in_order((ids[i], ids[j], s) for i, j, s in linked(first, threshold))
+    expected = ((ids[i], ids[j], similarity) for i, j, similarity in linked(first, threshold))
+    assert plain(links.pairs) == in_order(expected)
     assert plain(links.members) == in_order(members)
 
 
 def test_the_threshold_itself_links(spark):
     shared = [f"w{i}" for i in range(17)]
-    rows = [(1, " ".join(shared)), (2, " ".join([*shared, *"abc"])), (3, " ".join([*shared, *"wxyz"]))]
+    rows = [(n, " ".join([*shared, *own])) for n, own in enumerate(["", "abc", "wxyz"], start=1)]
     kept = drop_near_duplicates(documents(spark, rows), shingle=1, threshold=0.85)
     assert plain(kept.select("doc_id")) == [(1,), (3,)]
 

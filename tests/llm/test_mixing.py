@@ -43,7 +43,7 @@ def test_sources_reach_their_targets_and_documents_their_expected_copies(spark,
 
 
 def test_the_mix_follows_its_plan_on_any_partitioning_and_changes_with_the_seed(spark, rows):
-    weights = spark.createDataFrame([("a", 1), (None, 1), ("unused", 9)], "source string, weight int")
+    weights = spark.createDataFrame([("a", 1), (None, 1), ("unused", 9)], ["source", "weight"])
     plan = mixing_plan(documents(spark, rows, partitions=1), weights)
     planned = Counter({row.doc_id: row.copies for row in plan.collect()})
     docs = documents(spark, rows, partitions=7)

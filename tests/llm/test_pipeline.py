@@ -3,22 +3,10 @@ import random
 import pytest
 
 import corpus_pipeline
-from pulsefold.llm import jobs
+from pulsefold.llm.jobs import JOBS
 from pulsefold.storage import store
 from tests.llm.corpora import ODD_TEXTS, documents, words
 
-JOBS = [
-    jobs.benchmark_contamination,
-    jobs.surrogate_texts,
-    jobs.repeated_passages,
-    jobs.near_duplicates,
-    jobs.deduplicated_lines,
-    jobs.source_mix,
-    jobs.token_shards,
-    jobs.repeated_bytes,
-    jobs.toxicity_scores,
-]
-
 
 def tables_of(spark, rows, items=(), labels=()):
     return {
@@ -53,12 +41,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
     assert encode(spark, mixed, tables).count() == mixed.count()
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run])
 def test_no_documents_give_no_rows(spark, job):
     assert job(spark, tables_of(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", JOBS.values())
 def test_rows_of_nothing_but_nulls_each_get_a_result(spark, job):
     tables = tables_of(spark, [(None, None)] * 2, [None], [(None, None)])
     assert [row.doc_id for row in job(spark, tables).collect()] == [None, None]

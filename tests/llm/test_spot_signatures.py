@@ -40,14 +40,15 @@ def test_texts_without_anchors_or_words_still_differ(spark):
 def test_a_menu_around_the_prose_changes_nothing(spark):
     prose = "The mayor opened a new bridge on Monday morning."
     framed = f"Home | Sport | Weather\n{prose}\nLogin | Contact"
-    assert value(spark, likeness(spot_signatures(F.lit(prose)), spot_signatures(F.lit(framed)))) == 1
+    assert value(spark, likeness(*(spot_signatures(F.lit(text)) for text in (prose, framed)))) == 1
 
 
 @pytest.mark.parametrize("threshold", [0.44, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, threshold):
     docs = documents(spark, repetitive_corpus(5))
     first, members = {}, []
-    for doc_id, _, own in in_key_order(docs.select("doc_id", "text", spot_signatures("text")).collect()):
+    prints = docs.select("doc_id", "text", spot_signatures("text")).collect()
+    for doc_id, _, own in in_key_order(prints):
         members.append((doc_id, first.setdefault(frozenset(own), doc_id)))
     pairs = [(first[a], first[b], len(a & b) / len(a | b)) for a, b in combinations(first, 2)]
 

@@ -9,7 +9,7 @@ from pulsefold.llm.surrogates import replace_personal_data
 from tests.llm.corpora import ODD_TEXTS, documents
 
 TEXTS = {
-    "email": "Write to jo.doe42@mail.example.com, or to JO.DOE42@mail.example.com.",
+    "email": "Ask jo.doe42@mail.example.com, or JO.DOE42@mail.example.com.",
     "phone": "+1 (446) 555-0162 or 446-555-0162 or +49 30 5550123456",
     "card": "4111 1111 1111 1111 / 4111111111111111",
     "iban": "DE89 3704 0044 0532 0130 00",
@@ -43,7 +43,7 @@ def new(result):
 @pytest.mark.parametrize(
     ("name", "shape"),
     [
-        ("email", r"Write to ([a-z]{2}\.[a-z]{3}\d\d)(@\w{4}\.\w{7}\.com), or to (?=[A-Z])(?i:\1)\2\."),
+        ("email", r"Ask ([a-z]{2}\.[a-z]{3}\d\d)(@\w{4}\.\w{7}\.com), or (?=[A-Z])(?i:\1)\2\."),
         ("phone", r"\+1 \((\d{3})\) (\d{3}-\d{4}) or \1-\2 or \+49 \d\d \d{10}"),
         ("card", r"(4\d{3}) (\d{4}) (\d{4}) (\d{4}) / \1\2\3\4"),
         ("iban", r"DE\d\d( \d{4}){4} \d\d"),
@@ -57,7 +57,7 @@ def new(result):
 def test_surrogates_keep_format_and_coreference(new, name, shape):
     assert re.fullmatch(shape, new[name])
     kept = set(re.findall(r"\w{4,}", new[name])) & set(re.findall(r"\w{4,}", TEXTS[name]))
-    assert kept <= {"Write", "from", "token", "password", "left"}
+    assert kept <= {"from", "token", "password", "left"}
     assert new[name] != TEXTS[name]
 
 

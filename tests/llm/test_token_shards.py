@@ -25,10 +25,11 @@ FRAGMENTS = [
     *"  \n\n\t\r,..'!aZ9éж×漢🙂\u00a0\u0085\u2003\u3000\x1f\x00",
     *("the", "'s", "'ll", "<|endoftext|>", "..."),
 ]
+TOKENS = st.sampled_from([0, 1, 2, 77, 70_000]) | st.integers(0, 600)
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 2, 77, 70_000]) | st.integers(0, 600), max_size=400), st.data())
+@given(st.lists(TOKENS, max_size=400), st.data())
 def test_the_matrix_answers_like_the_plain_sequence(values, data):
     tokens = np.array(values, np.uint32)
     matrix = WaveletMatrix.of(tokens)
@@ -83,7 +84,7 @@ def test_documents_come_back_in_order(spark, written):
 
 def test_tokens_are_counted_found_and_fetched_in_place(spark, written):
     folder, expected = written
-    places = [(doc_id, offset, token) for doc_id, ids in expected for offset, token in enumerate(ids)]
+    places = [(doc_id, *placed) for doc_id, ids in expected for placed in enumerate(ids)]
     ends = [(at, doc_id, offset) for at, (doc_id, offset, token) in enumerate(places) if token == 2]
     assert plain(find_token(spark, folder, 2)) == in_order(ends)
     assert plain(count_tokens(spark, folder, [2, 60_000])) == [(2, len(ends)), (60_000, 0)]
