@@ -18,7 +18,7 @@ from pulsefold.storage import scratch_tables, store
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: Tables) -> DataFrame:
-    """Drop what a model fitted on the folder's labelled documents finds more likely toxic than not."""
+    """Drop what is likely toxic, by a model fitted on the folder's labelled documents."""
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
@@ -37,9 +37,11 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: Tables) -> DataFrame:
     return mix_sources(docs, repeating_weights(docs, jobs.SOURCE_WEIGHTS), max_copies=3)
 
 
-def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: Tables) -> DataFrame:
+def tokenized(
+    spark: SparkSession, docs: DataFrame, sf_dir: Tables, output_dir: str | None = None
+) -> DataFrame:
     """Write every row, copies included, to token shards, and list where each lies."""
-    return jobs.token_shards(spark, {"documents": docs})
+    return jobs.token_shards(spark, {"documents": docs}, output_dir)
 
 
 STAGES = [
@@ -51,11 +53,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: Tables) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: Tables, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written as Parquet and read by the next.
+
+    The shards go to `output_dir`, or else to a new folder under `spark.checkpoint.dir`.
+    """
     docs = read_text_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with scratch_tables(spark) as scratch:
         for _, stage in earlier:
             docs = scratch(stage(spark, docs, sf_dir))
-        return store(last(spark, docs, sf_dir))
+        return store(last(spark, docs, sf_dir, output_dir))
