@@ -1,9 +1,9 @@
 """Find the hashes that occur more than once in a corpus, when there is one for every word.
 
-A row for each would be several times as large as the corpus. So a batch of texts sends its hashes
-as one row of arrays per bucket. Buckets multiply with the corpus, which keeps each small enough to
-sort in memory and lets a few bytes tell its hashes apart. A hash that crowds a batch is settled
-there: only two of its occurrences go to its bucket, and the rest are dealt out evenly.
+Hashes meet in buckets, and the places of those that match return to their documents, both ways as
+packed rows. Buckets multiply with the corpus, which keeps each small enough to sort in memory and
+lets a few bytes tell its hashes apart. A hash that crowds a batch is settled there: only two of
+its occurrences go to its bucket, and the rest are dealt out evenly.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,15 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pulsefold.llm.batches import (
-    binary_slices,
-    borders_of,
-    joined_bytes,
-    lists_of,
-    run_lengths,
-    run_starts,
-    small_batches,
-)
+from pulsefold.llm.batches import lists_of, run_lengths, run_starts, small_batches, window_hashes
+from pulsefold.llm.packing import Packing
 from pulsefold.session import fixed_partitions
 
 MARKS_PER_BUCKET = 1_500_000
@@ -49,63 +42,66 @@ class Marks(NamedTuple):
 def repeated_marks(
     texts: DataFrame, marks_of: Callable[[pa.RecordBatch], Marks], expected: int, tag_type: type
 ) -> DataFrame:
-    """The `positions` of all marks that match another, in one or more rows per `key`.
+    """Each `key` that has marks which match another, and their ascending `positions`.
 
     `expected` is about how many marks there are. With a `tag_type` of `np.uint32`, up to one mark
     in 3,000 matches by chance, which suits a filter; with `np.uint64`, one in 10**13. A hash that
     one batch holds three times matches even if none of its marks is indexed.
     """
     buckets = max(-(-expected // MARKS_PER_BUCKET), fixed_partitions(texts.sparkSession))
-    fields = {"key": np.int64, "position": np.int32, "tag": tag_type, "role": np.uint8}
+    place = {"key": np.int64, "position": np.int32}
+    outward = Packing({**place, "tag": tag_type, "role": np.uint8}, buckets)
+    homeward = Packing(place, buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            marks = marks_of(batch)
+        for marks in map(marks_of, small_batches(batches)):
             bucket, role = route(marks, buckets)
-            order = np.argsort(bucket, kind="stable")
-            borders = borders_of(run_lengths(bucket[order]))
-            values = marks._asdict() | {"role": role}
-            yield pa.record_batch(
-                {"bucket": bucket[order[borders[:-1]]].astype(np.int64)}
-                | {
-                    name: binary_slices(values[name].astype(kind)[order], borders)
-                    for name, kind in fields.items()
-                }
-            )
+            yield outward.pack({**marks._asdict(), "bucket": bucket, "role": role})
 
-    def match(bucket: pa.Table) -> pa.Table:
-        return _matches(*(joined_bytes(bucket[name])[0].view(kind) for name, kind in fields.items()))
+    def match(rows: pa.Table) -> pa.Table:
+        marks = outward.unpack(rows)
+        is_hit = _matching(marks["tag"], marks["role"])
+        hits = {name: marks[name][is_hit] for name in place}
+        homes = _bucket_of(window_hashes(hits["key"], 1), buckets)
+        return pa.table(homeward.pack({**hits, "bucket": homes}))
 
-    packed = ", ".join(["bucket bigint", *(f"{name} binary" for name in fields)])
-    grouped = texts.mapInArrow(send, packed).groupBy("bucket")
-    return grouped.applyInArrow(match, "key bigint, positions array<int>")
+    def gather(rows: pa.Table) -> pa.Table:
+        hits = homeward.unpack(rows)
+        order = np.lexsort((hits["position"], hits["key"]))
+        keys, positions = hits["key"][order], hits["position"][order]
+        return pa.table(
+            {"key": keys[run_starts(keys)], "positions": lists_of(positions, run_lengths(keys))}
+        )
+
+    sent = texts.mapInArrow(send, outward.schema)
+    matched = outward.by_bucket(sent).applyInArrow(match, homeward.schema)
+    return homeward.by_bucket(matched).applyInArrow(gather, "key bigint, positions array<int>")
 
 
 def route(marks: Marks, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Each mark's bucket and role."""
-    bucket = ((marks.hash >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    bucket = _bucket_of(marks.hash, buckets)
     role = np.full(len(bucket), np.where(marks.indexed, _INDEXED, _PROBE), np.uint8)
     order = np.argsort(marks.hash)
     ascending = marks.hash[order]
     surplus = np.flatnonzero(ascending[2:] == ascending[:-2]) + 2
     role[order[surplus - 2]] = _INDEXED
     role[order[surplus]] = _SETTLED
-    bucket[order[surplus]] = (marks.key[order[surplus]] + order[surplus] // 1024) % buckets
+    bucket[order[surplus]] = _bucket_of(window_hashes(marks.key[order[surplus]], 1), buckets)
     return bucket, role
 
 
-def _matches(key: np.ndarray, position: np.ndarray, tag: np.ndarray, role: np.ndarray) -> pa.Table:
-    unsettled = np.flatnonzero(role != _SETTLED)
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """From the high half, which leaves the low half free to serve as a tag."""
+    return (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+
+
+def _matching(tag: np.ndarray, role: np.ndarray) -> np.ndarray:
+    is_hit = role == _SETTLED
+    unsettled = np.flatnonzero(~is_hit)
     order = unsettled[np.argsort(tag[unsettled])]
     starts = run_starts(tag[order])
     sizes = np.diff(starts, append=len(order))
     matching = (sizes > 1) & (np.maximum.reduceat(role[order], starts) == _INDEXED)
-
-    is_hit = role == _SETTLED
     is_hit[order[np.repeat(matching, sizes)]] = True
-    hits = np.flatnonzero(is_hit)
-    hits = hits[np.argsort(key[hits], kind="stable")]
-    keys = key[hits]
-    return pa.table(
-        {"key": keys[run_starts(keys)], "positions": lists_of(position[hits], run_lengths(keys))}
-    )
+    return is_hit

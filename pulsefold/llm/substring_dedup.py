@@ -40,9 +40,9 @@ _RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, spans {SPANS}, text
 def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     """Remove each word inside `min_words` consecutive ones that also stand anywhere else.
 
-    Words lie between ASCII white space and are compared unchanged, by two 64-bit hashes of each
-    passage. All occurrences go, also within one document and also if they overlap. Passages never
-    cross documents, and are judged on the input and not on what is left.
+    Words lie between ASCII white space and are taken unchanged. All occurrences go, also within
+    one document and also if they overlap. Passages are compared by hash, never cross documents,
+    and are judged on the input and not on what is left.
 
     Returns `doc_id`, `n_words`, `n_removed`, the removed `spans` of words, and as `text` the other
     words joined by spaces. Null and empty texts have no words. Repeated rows lose all their words,
@@ -56,23 +56,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     with scratch_tables(docs.sparkSession) as scratch:
         probe = partial(_blocks_and_probes, block=block)
         words = text_bytes(texts) // BYTES_PER_WORD
-        hits = scratch(_per_document(repeated_marks(texts, probe, words, np.uint32)))
+        hits = scratch(repeated_marks(texts, probe, words, np.uint32))
 
         extend = partial(_extensions, block=block, width=min_words)
         n_hits = hits.agg(F.sum(F.size("positions"))).first()[0] or 0
         extensions = min(words, n_hits * (min_words - block + 1))
         hit_texts = having_keys(texts, hits.select("key")).join(hits, "key")
-        repeats = store(_per_document(repeated_marks(hit_texts, extend, extensions, np.uint64)))
+        repeats = store(repeated_marks(hit_texts, extend, extensions, np.uint64))
     marked = corpus.select("key", "doc_id", "text").join(repeats, "key", "left")
     return marked.mapInArrow(partial(_cut, width=min_words), _RESULT)
 
 
-def _per_document(marks: DataFrame) -> DataFrame:
-    return marks.groupBy("key").agg(
-        F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions")
-    )
-
-
 def _blocks_and_probes(batch: pa.RecordBatch, block: int) -> Marks:
     """Every window of `block` words. Those that start at a multiple of it are the index."""
     words = split_words(batch["text"])

@@ -120,8 +120,7 @@ def _repeats_within(
     if True in size:
         crowded = _with_bytes(wanted.where("crowded"), texts, scratch)
         marks = repeated_marks(crowded, partial(_string_marks, width=width), size[True], np.uint64)
-        starts = marks.groupBy("key").agg(F.flatten(F.collect_list("positions")).alias("positions"))
-        found = found.union(starts.mapInArrow(partial(_spans_of_marks, width=width), _FOUND))
+        found = found.union(marks.mapInArrow(partial(_spans_of_marks, width=width), _FOUND))
     whole = "array(named_struct('start', 0, 'end', size))"
     found = found.union(variants.where("copies > 1").selectExpr("variant", whole))
     return found.join(variants.select("variant", "anchor", "digest"), "variant")

@@ -40,6 +40,12 @@ def test_repeated_passages_match_brute_force(spark, width):
     assert plain(cleaned) == without_passages(rows, width)
 
 
+def test_more_buckets_than_one_shuffle_serves_give_the_same_passages(spark, monkeypatch):
+    monkeypatch.setattr("pulsefold.llm.packing.FAN_OUT", 3)
+    rows = repetitive_corpus(2)
+    assert plain(remove_repeated_passages(documents(spark, rows))) == without_passages(rows, 35)
+
+
 @pytest.mark.parametrize("width", [35, 36])
 def test_a_passage_in_just_two_places_is_found_at_any_alignment(spark, width):
     rng = random.Random(1)
