@@ -3,7 +3,7 @@
 After Wang, Li and Feng, "Can We Beat the Prefix Filtering? An Adaptive Framework for Similarity
 Join and Search" (2012). With tokens ordered rarest first, two sets that overlap in `o` tokens
 share at least `m` of them before the last `o - m` of either. A greater `m` means longer prefixes
-to join but fewer pairs to verify, and each set picks the `m` that it expects to be cheapest.
+to compare but fewer pairs to verify, and each set picks the `m` that it expects to be cheapest.
 
 Sets are rows of `key`, `size` and `tokens`. Pairs are rows of two keys, `a` and `b`.
 """
@@ -19,8 +19,8 @@ from pulsefold.storage import Store
 
 MAX_MATCHES = 6
 
-# Verifying a pair of sets of this size costs about as much as one row of the prefix join.
-_TOKENS_PER_ROW = 20
+# Verifying a pair of sets of this size costs about as much as following up one match in a prefix.
+_TOKENS_PER_MATCH = 20
 
 
 def prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -35,13 +35,13 @@ def prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     commonest_first = in_set.orderBy(F.desc("frequency"), F.desc("token"))
     overlap = _ceiling(F.col("size"), threshold)
 
-    def joined_rows(matches: int) -> Column:
+    def met(matches: int) -> Column:
         partners = F.when(F.col("remaining") > overlap - matches, F.col("frequency") - 1)
         return F.sum(partners).over(in_set)
 
     def option(matches: int) -> Column:
-        candidates = F.least(joined_rows(1), joined_rows(matches) / matches)
-        cost = joined_rows(matches) + candidates * F.col("size") / _TOKENS_PER_ROW
+        candidates = F.least(met(1), met(matches) / matches)
+        cost = met(matches) + candidates * F.col("size") / _TOKENS_PER_MATCH
         return F.when(overlap >= matches, F.struct(cost, F.lit(matches).alias("matches")))
 
     cheapest = F.least(*map(option, range(1, MAX_MATCHES + 1))).matches
@@ -49,7 +49,7 @@ def prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
         join_back(tokens, shared, ["token"])
         .withColumn("remaining", F.row_number().over(commonest_first))
         .where(F.col("remaining") > overlap - MAX_MATCHES)
-        .withColumn("matches", F.when(joined_rows(1) > 0, cheapest))
+        .withColumn("matches", F.when(met(1) > 0, cheapest))
         .where("matches IS NOT NULL")
     )
 
@@ -57,22 +57,23 @@ def prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def candidates(index: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of sets with enough matches in their `prefixes`, unless they are of the same `group`.
 
-    The larger set of a pair probes. Under each token, the sets of one group stand apart and never
-    meet each other. That is the group of the token's hub, so a known crowd costs no pairs.
+    The larger set of a pair decides how many are enough. A first match must lie in the shortest
+    prefixes, so only those are joined, and the longer ones are compared for the pairs that met.
     """
-    hubs = _hubs(index).selectExpr("token", "b_group AS hub_group")
-    entries = join_back(index, hubs, ["token"]).withColumn("apart", F.expr("group = hub_group"))
-    in_own_prefix = F.col("remaining") > _ceiling(F.col("size"), threshold) - F.col("matches")
-    sides = F.expr("explode(if(apart, array(false), array(false, true)))")
+    listed = index.groupBy("key", "size", "matches").agg(
+        F.collect_list(F.struct("remaining", "token")).alias("prefix")
+    )
+    partners = listed.selectExpr("key AS b_key", "size AS b_size", "prefix AS b_prefix")
+    last = _overlap_needed(threshold) - F.col("matches")
+    ours, theirs = (
+        F.filter(prefix, lambda entry: entry.remaining > last).token
+        for prefix in ("prefix", "b_prefix")
+    )
     return (
-        entries.where(in_own_prefix)
-        .withColumn("apart", sides)
-        .join(entries.select("token", "apart", *_as_partner()), ["token", "apart"])
-        .where("group != b_group AND (b_size < size OR b_size = size AND b_key < key)")
-        .where(_in_both_prefixes(threshold, F.col("matches")))
-        .groupBy("key", "b_key", "matches")
-        .count()
-        .where("count >= matches")
+        _first_matches(index, threshold)
+        .join(listed, "key")
+        .join(partners, "b_key")
+        .where(F.size(F.array_intersect(ours, theirs)) >= F.col("matches"))
         .selectExpr("key AS a", "b_key AS b")
     )
 
@@ -81,7 +82,7 @@ def hub_candidates(index: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set paired with the hub of each of its tokens, which ties up a crowd in linear time."""
     return (
         join_back(index, _hubs(index), ["token"])
-        .where((F.col("group") != F.col("b_group")) & _in_both_prefixes(threshold, F.lit(1)))
+        .where((F.col("group") != F.col("b_group")) & _may_be_first_match(threshold))
         .selectExpr("key AS a", "b_key AS b")
         .distinct()
     )
@@ -99,13 +100,32 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, scratch: St
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         # As a generator, the intersection is computed once and not again for each use.
-        .selectExpr("*", "explode(array(bigint(size(array_intersect(a_tokens, b_tokens))))) AS both")
+        .selectExpr("*", "explode(array(size(array_intersect(a_tokens, b_tokens)) + 0L)) AS both")
         .withColumn("either", F.expr("a_size + b_size - both"))
         .where(F.col("both") * threshold.denominator >= F.col("either") * threshold.numerator)
         .selectExpr("a", "b", "both / either AS similarity")
     )
 
 
+def _first_matches(index: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `key` with the smaller sets, `b_key`, of other groups that its shortest prefix meets.
+
+    Under each token, the sets of its hub's group stand apart and never probe each other. So a crowd
+    that is known to belong together costs no pairs.
+    """
+    shortest = index.where(F.col("remaining") >= _ceiling(F.col("size"), threshold))
+    hubs = _hubs(shortest).selectExpr("token", "b_group AS hub_group")
+    entries = join_back(shortest, hubs, ["token"]).withColumn("apart", F.expr("group = hub_group"))
+    return (
+        entries.withColumn("apart", F.expr("explode(if(apart, array(false), array(false, true)))"))
+        .join(entries.select("token", "apart", *_as_partner()), ["token", "apart"])
+        .where("group != b_group AND (b_size < size OR b_size = size AND b_key < key)")
+        .where(_may_be_first_match(threshold))
+        .select("key", "b_key")
+        .distinct()
+    )
+
+
 def _as_partner() -> list[Column]:
     return [F.col(name).alias(f"b_{name}") for name in ("size", "key", "remaining", "group")]
 
@@ -117,11 +137,13 @@ def _hubs(index: DataFrame) -> DataFrame:
     return hubs.select("token", "hub.*")
 
 
-def _in_both_prefixes(threshold: Fraction, matches: Column) -> Column:
-    """Whether a shared token stands early enough for the overlap that these two sizes need."""
-    overlap = _ceiling(F.col("size") + F.col("b_size"), threshold / (1 + threshold))
-    early = F.least("remaining", "b_remaining") > overlap - matches
-    return early & (F.least("size", "b_size") >= overlap)
+def _may_be_first_match(threshold: Fraction) -> Column:
+    """Whether enough tokens remain in both sets from a shared one on."""
+    return F.least("remaining", "b_remaining") >= _overlap_needed(threshold)
+
+
+def _overlap_needed(threshold: Fraction) -> Column:
+    return _ceiling(F.col("size") + F.col("b_size"), threshold / (1 + threshold))
 
 
 def _ceiling(count: Column, share: Fraction) -> Column:
