@@ -17,12 +17,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsefold.functions.columns import named
 from pulsefold.llm.batches import borders_of, lists_of, small_batches, split_words, window_hashes
-from pulsefold.llm.corpus import documents_without, having_keys, keyed, text_bytes
+from pulsefold.llm.corpus import BROADCAST_KEYS, documents_without, having_keys, keyed, text_bytes
 from pulsefold.llm.prefix_filter import candidates, hub_candidates, prefixes, verified
 from pulsefold.llm.repeats import BYTES_PER_WORD, Marks, repeated_marks
 from pulsefold.operators.components import connected_components
-from pulsefold.operators.groups import join_back
+from pulsefold.operators.groups import broadcast_if_few, join_back
 from pulsefold.storage import Store, scratch_tables, store
 
 # Sets that share a prefix token with more than this many others are first tied to its hub.
@@ -120,14 +121,16 @@ def _classes(
         raise ValueError("shingle must be at least 1")
     texts = corpus.select("key", "text")
     marks = partial(_shingle_marks, width=shingle)
+    repeated = repeated_marks(texts, marks, text_bytes(texts) // BYTES_PER_WORD, np.uint32)
+    counts = named(shared="bigint(size(positions))", size="bigint(positions[0])")
     shared = scratch(
-        repeated_marks(texts, marks, text_bytes(texts) // BYTES_PER_WORD, np.uint32)
-        .groupBy("key")
-        .agg(F.sum(F.size("positions")).alias("shared"))
+        repeated.select("key", *counts)
+        .where(F.col("shared") * threshold.denominator >= F.col("size") * threshold.numerator)
+        .select("key", "shared")
     )
     documents = scratch(
         corpus.select("key", "doc_id", "text")
-        .join(shared, "key", "left")
+        .join(broadcast_if_few(shared, BROADCAST_KEYS), "key", "left")
         .mapInArrow(partial(_sets_worth_joining, width=shingle, threshold=threshold), _SETS)
     )
     hopeful = documents.where("digest IS NOT NULL")
@@ -154,10 +157,11 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _shingle_marks(batch: pa.RecordBatch, width: int) -> Marks:
+    """Each distinct shingle of each text, with the size of its set in place of a position."""
     sets = _shingle_sets(batch["text"], width)
-    hashes = np.concatenate(sets)
-    keys = np.repeat(batch["key"].to_numpy(), list(map(len, sets)))
-    return Marks(keys, np.zeros(len(keys), np.int32), hashes, tag=hashes)
+    hashes, sizes = np.concatenate(sets), list(map(len, sets))
+    keys = np.repeat(batch["key"].to_numpy(), sizes)
+    return Marks(keys, np.repeat(sizes, sizes), hashes, tag=hashes)
 
 
 def _sets_worth_joining(
@@ -167,16 +171,15 @@ def _sets_worth_joining(
     for batch in small_batches(batches):
         sets = _shingle_sets(batch["text"], width)
         sizes = np.array(list(map(len, sets)))
-        shared = batch["shared"].fill_null(0).to_numpy()
-        hopeful = (sizes > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
-        digests = [xxhash.xxh3_128_digest(own) if keep else None for own, keep in zip(sets, hopeful)]
+        hopeful = batch["shared"].is_valid().to_numpy(zero_copy_only=False)
+        digests = list(map(xxhash.xxh3_128_digest, sets))
         tokens = np.concatenate(sets)[np.repeat(hopeful, sizes)].view(np.int64)
         yield pa.record_batch(
             {
                 "key": batch["key"],
                 "doc_id": batch["doc_id"],
                 "size": sizes,
-                "digest": pa.array(digests, pa.binary()),
+                "digest": pa.array(digests, pa.binary(), mask=~hopeful),
                 "tokens": lists_of(tokens, sizes * hopeful),
             }
         )
