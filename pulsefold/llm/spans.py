@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pulsefold.llm.batches import lists_of, merged
+from pulsefold.llm.batches import borders_of, lists_of, merged
 
 # Half-open and counted from 0.
 SPANS = "array<struct<start: int, end: int>>"
@@ -23,3 +23,9 @@ def maximal_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_rows
         [starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"]
     )
     return lists_of(spans, np.bincount(starts >> 32, minlength=n_rows))
+
+
+def total_lengths(spans: pa.Array) -> np.ndarray:
+    """How many positions each row's `SPANS` cover."""
+    starts, ends = (side.to_numpy() for side in spans.flatten().flatten())
+    return np.diff(borders_of(ends - starts)[spans.offsets])

@@ -31,7 +31,7 @@ from pulsefold.llm.batches import (
 )
 from pulsefold.llm.corpus import having_keys, keyed, text_bytes
 from pulsefold.llm.repeats import BYTES_PER_WORD, Marks, repeated_marks
-from pulsefold.llm.spans import SPANS, listed_positions, maximal_spans
+from pulsefold.llm.spans import SPANS, listed_positions, maximal_spans, total_lengths
 from pulsefold.storage import scratch_tables, store
 
 _RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, spans {SPANS}, text string"
@@ -97,14 +97,15 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
         borders = borders_of(words.counts)
         rows, starts = listed_positions(batch["positions"])
         removed = covered(borders[rows] + starts, borders[rows] + starts + width, borders[-1])
-        n_removed = np.diff(borders_of(removed)[borders])
+        spans = maximal_spans(rows, starts, starts + width, len(batch))
+        n_removed = total_lengths(spans)
         kept = lists_of(words.values.filter(~removed), words.counts - n_removed)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_words": words.counts,
                 "n_removed": n_removed,
-                "spans": maximal_spans(rows, starts, starts + width, len(batch)),
+                "spans": spans,
                 "text": pc.binary_join(kept, " "),
             }
         )

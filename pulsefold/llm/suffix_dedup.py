@@ -35,7 +35,7 @@ from pulsefold.llm.batches import (
 from pulsefold.llm.burrows_wheeler import repeated_starts
 from pulsefold.llm.corpus import having_keys, keyed
 from pulsefold.llm.repeats import Marks, repeated_marks
-from pulsefold.llm.spans import SPANS, listed_positions, maximal_spans
+from pulsefold.llm.spans import SPANS, listed_positions, maximal_spans, total_lengths
 from pulsefold.operators.groups import join_back
 from pulsefold.storage import Store, scratch_tables, store
 
@@ -142,9 +142,21 @@ def _with_bytes(variants: DataFrame, texts: DataFrame, scratch: Store) -> DataFr
     )
 
 
+def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Texts in bounded stretches from an `origin` on, so that each string starts in exactly one."""
+    for batch in small_batches(batches):
+        data, lengths = joined_bytes(batch["text"])
+        counts = lengths // SHARD_BYTES + 1
+        rows, origins = np.repeat(np.arange(len(batch)), counts), ranges(0, counts) * SHARD_BYTES
+        starts = borders_of(lengths)[rows] + origins
+        ends = starts + np.minimum(lengths[rows] - origins, SHARD_BYTES + width - 1)
+        texts = pa.array([data[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary())
+        yield pa.record_batch({"key": batch["key"].take(rows), "origin": origins, "text": texts})
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     gram = (width + 1) // 2
-    for batch in small_batches(batches, SHARD_BYTES):
+    for batch in small_batches(_stretches(batches, width), SHARD_BYTES):
         data, lengths = joined_bytes(batch["text"])
         starts, counts = window_starts(lengths, width)
         rows = np.repeat(np.arange(len(batch), dtype=np.uint64), counts)
@@ -159,6 +171,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         first = np.repeat(runs, parts) + ranges(0, parts) * _STRINGS_PER_PIECE
         last = first + np.diff(first, append=len(starts)) - 1
         begin, end = starts[first], starts[last] + width
+        shifts = batch["origin"].to_numpy() - borders_of(lengths)[:-1]
         content = data.tobytes()
         digests = (
             xxhash.xxh3_64_intdigest(content[i:j]) for i, j in zip(begin.tolist(), end.tolist())
@@ -168,7 +181,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
                 "anchor": anchors[first].view(np.int64),
                 "digest": np.fromiter(digests, np.uint64, len(first)).view(np.int64),
                 "key": batch["key"].take(rows[first]),
-                "start": (begin - borders_of(lengths)[rows[first]]).astype(np.int32),
+                "start": (begin + shifts[rows[first]]).astype(np.int32),
                 "size": (end - begin).astype(np.int32),
                 "periodic": least[first] != least[last],
             }
@@ -204,13 +217,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (rows, starts), (_, ends) = (listed_positions(batch[side]) for side in ("starts", "ends"))
         borders = borders_of(lengths)
         removed = covered(borders[rows] + starts, borders[rows] + ends, len(data))
-        n_removed = np.diff(borders_of(removed)[borders])
+        spans = maximal_spans(rows, starts, ends, len(batch))
+        n_removed = total_lengths(spans)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": lengths,
                 "n_removed": n_removed,
-                "spans": maximal_spans(rows, starts, ends, len(batch)),
+                "spans": spans,
                 "kept": binary_slices(data[~removed], borders_of(lengths - n_removed)),
             }
         )

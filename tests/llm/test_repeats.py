@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pulsefold.llm.burrows_wheeler import common_prefixes, sorted_rotations
 from pulsefold.llm.repeats import Marks, route
 from pulsefold.llm.substring_dedup import remove_repeated_passages
-from pulsefold.llm.suffix_dedup import remove_repeated_bytes
+from pulsefold.llm.suffix_dedup import SHARD_BYTES, remove_repeated_bytes
 from tests.llm.corpora import documents, in_order, plain, repetitive_corpus, spans_of, words
 
 
@@ -67,6 +67,15 @@ def test_repeated_bytes_match_brute_force(spark, width, crowd):
     assert plain(cleaned.drop("text")) == in_order(brute_force(rows, width, bytes, bytes))
 
 
+def test_a_repeat_is_found_wherever_it_lies_in_a_very_long_text(spark):
+    rng = random.Random(3)
+    long = "".join(rng.choices("abcdefgh", k=3 * SHARD_BYTES))
+    starts = (SHARD_BYTES - 1, 2 * SHARD_BYTES - 199, 3 * SHARD_BYTES - 200)
+    rows = [(0, long), *((start, long[start : start + 200]) for start in starts)]
+    spans = remove_repeated_bytes(documents(spark, rows)).where("doc_id = 0").select("spans")
+    assert plain(spans) == [([(start, start + 200) for start in starts],)]
+
+
 def test_strings_do_not_cross_documents_and_cut_characters_are_marked(spark):
     rows = [(1, "abc"), (2, "def"), (3, "abcdef"), (4, "12345é"), (5, "12345è")]
     cleaned = remove_repeated_bytes(documents(spark, rows, partitions=1), min_bytes=5)
