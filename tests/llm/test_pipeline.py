@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -28,12 +29,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
     rows += [rows[3], (None, "no id and no source", None)]
     tables = tables_of(spark, rows, [item], [(i, int(i in toxic)) for i in range(140)])
 
-    docs, left = tables["documents"], {None, *range(len(texts))}
+    docs, left = tables["documents"], Counter(doc_id for doc_id, *_ in rows)
     *filters, (_, mix), (_, encode) = corpus_pipeline.STAGES
-    for (_, stage), removed in zip(filters, [toxic, {150, 151}, {152}], strict=True):
-        docs, left = store(stage(spark, docs, tables)), left - removed
+    for (_, stage), removed in zip(filters, [toxic, {3, 150, 151}, {152}], strict=True):
+        docs, left = store(stage(spark, docs, tables)), left - Counter(removed)
         assert docs.dtypes == tables["documents"].dtypes
-        assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted(left, key=str)
+        assert Counter(row.doc_id for row in docs.collect()) == left
 
     mixed = store(mix(spark, docs, tables))
     per_source = dict(mixed.groupBy("source").count().collect())
