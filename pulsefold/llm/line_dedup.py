@@ -5,16 +5,18 @@ k edits leave one of a line's k + 1 segments intact, and can move it only a litt
 is indexed by its segments and its length, and probes that index with the few substrings that
 could be a segment of a line as long as itself or up to k shorter.
 
-Equal lines are merged first. Lines that crowd around one segment, as those of a template do, are
-not paired: the segment is cut out, and what remains of them is partitioned again.
+Equal lines are merged first, and those that meet no other in the index are set aside. Lines that
+crowd around one segment, as those of a template do, are not paired: the segment is cut out, and
+what remains of them is partitioned again. Two lines become a pair only if the counts of their
+characters and bigrams also allow it, which two machine words per line can mostly rule out.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.functions.columns import named
+from pulsefold.functions.columns import let, named
 from pulsefold.llm.corpus import BROADCAST_KEYS, having_keys, keyed
 from pulsefold.llm.edit_distance import bounded_edit_distance
 from pulsefold.operators.groups import broadcast_if_few, first_per_group
@@ -80,12 +82,12 @@ def dedup_lines(
 
 def similar_lines(lines: DataFrame, max_edits: int, crowd: int, scratch: Store) -> DataFrame:
     """The places `a` and `b` of the distinct `lines` within `max_edits`, and their `distance`."""
-    pairs = scratch(_candidates(lines, max_edits, crowd, scratch))
-    involved = scratch(pairs.selectExpr("explode(array(a_id, b_id)) AS line_id").distinct())
-    texts = scratch(having_keys(lines, involved))
+    involved = having_keys(lines, scratch(_with_company(lines, max_edits)))
+    texts = scratch(involved.withColumn("parities", let(F.split("line", ""), _parities)))
     distance = bounded_edit_distance(F.col("a_line"), F.col("b_line"), max_edits)
     return (
-        pairs.join(texts.selectExpr("line_id AS a_id", "place AS a", "line AS a_line"), "a_id")
+        _candidates(texts, max_edits, crowd, scratch)
+        .join(texts.selectExpr("line_id AS a_id", "place AS a", "line AS a_line"), "a_id")
         .join(texts.selectExpr("line_id AS b_id", "place AS b", "line AS b_line"), "b_id")
         .select("a", "b", distance.alias("distance"))
         .where("distance IS NOT NULL")
@@ -107,24 +109,56 @@ def _first_occurrences(corpus: DataFrame) -> DataFrame:
     )
 
 
+def _with_company(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The `line_id` of each line that finds another in the index, or is found by one."""
+    whole = lines.selectExpr("line_id", "0L AS scope", "line", "length")
+    segments = _substrings(whole, _own_cuts(max_edits), max_edits)
+    index = segments.groupBy("slot").agg(F.min("line_id").alias("other"))
+    return (
+        _substrings(whole, _probe_cuts(max_edits), max_edits)
+        .join(index.hint("shuffle_hash"), "slot")
+        .where("line_id != other")
+        .selectExpr("explode(array(line_id, other)) AS line_id")
+        .distinct()
+    )
+
+
+def _parities(characters: Column) -> Column:
+    """For each of 64 classes of characters, and of bigrams, whether a line has an odd number."""
+
+    def odd_ones(classes: Column) -> Column:
+        def flip(bits: Column, number: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), number))
+
+        return F.aggregate(classes, F.expr("0L"), flip)
+
+    bigrams = F.transform(characters, lambda first, i: F.hash(first, F.get(characters, i + 1)))
+    return F.struct(
+        *named(singles=odd_ones(F.transform(characters, F.ascii)), bigrams=odd_ones(bigrams))
+    )
+
+
 def _candidates(lines: DataFrame, max_edits: int, crowd: int, scratch: Store) -> DataFrame:
-    """Pairs `a_id`, `b_id` of lines of which one holds a segment of the other in the right place."""
-    own_cuts = [(0, segment, 0) for segment in range(max_edits + 1)]
-    indexed = probing = lines.selectExpr("line_id", "0L AS scope", "line", "length")
+    """Pairs `a_id`, `b_id` of lines of which one holds a segment of the other where it could."""
+    # A replacement flips up to two parities of characters and four of bigrams; any other edit one
+    # fewer of each.
+    alike = f"""
+        bit_count(singles ^ b.singles) + length - b.length <= {2 * max_edits}
+        AND bit_count(bigrams ^ b.bigrams) + length - b.length <= {4 * max_edits}"""
+    indexed = probing = lines.selectExpr("line_id", "parities.*", "0L AS scope", "line", "length")
     found = []
     while True:
-        segments = _substrings(indexed, own_cuts, max_edits)
+        segments = _substrings(indexed, _own_cuts(max_edits), max_edits)
         probes = _substrings(probing, _probe_cuts(max_edits), max_edits)
-        index = scratch(
-            segments.selectExpr("slot", "line_id AS other", f"length - width > {max_edits} AS long")
-        )
-        counts = index.where("long").groupBy("slot").count()
+        counts = segments.where(f"length - width > {max_edits}").groupBy("slot").count()
         crowded = scratch(counts.where(F.col("count") > crowd).select("slot"))
-        sparse = index.join(broadcast_if_few(crowded, BROADCAST_KEYS), "slot", "left_anti")
+        sparse = segments.selectExpr("slot", "struct(line_id, length, singles, bigrams) AS b").join(
+            broadcast_if_few(crowded, BROADCAST_KEYS), "slot", "left_anti"
+        )
         found.append(
-            probes.join(sparse.hint("shuffle_hash"), "slot")
-            .where("line_id != other")
-            .selectExpr("least(line_id, other) AS a_id", "greatest(line_id, other) AS b_id")
+            probes.join(sparse, "slot")
+            .where(f"(b.length < length OR b.line_id < line_id) AND {alike}")
+            .selectExpr("line_id AS a_id", "b.line_id AS b_id")
         )
         if crowded.isEmpty():
             return reduce(DataFrame.union, found).distinct()
@@ -132,6 +166,10 @@ def _candidates(lines: DataFrame, max_edits: int, crowd: int, scratch: Store) ->
         probing = scratch(_remainders(having_keys(probes, crowded)))
 
 
+def _own_cuts(max_edits: int) -> list[tuple[int, int, int]]:
+    return [(0, segment, 0) for segment in range(max_edits + 1)]
+
+
 def _probe_cuts(max_edits: int) -> list[tuple[int, int, int]]:
     """For partners that are `shorter` by some characters, each `segment` and its possible `shift`.
 
@@ -171,6 +209,8 @@ def _remainders(substrings: DataFrame) -> DataFrame:
     """Lines without the substring that they share, which leaves their distance no greater."""
     return substrings.selectExpr(
         "line_id",
+        "singles",
+        "bigrams",
         "slot AS scope",
         "concat(left(line, start), substr(line, start + width + 1)) AS line",
         "length - width AS length",
