@@ -111,16 +111,22 @@ def _first_matches(index: DataFrame, threshold: Fraction) -> DataFrame:
     """Each `key` with the smaller sets, `b_key`, of other groups that its shortest prefix meets.
 
     Under each token, the sets of its hub's group stand apart and never probe each other. So a crowd
-    that is known to belong together costs no pairs.
+    that is known to belong together costs no pairs. Nor does one whose sets share a little too
+    little: a probe is tried on each size and place that occurs under a token, and not on each set.
     """
     shortest = index.where(F.col("remaining") >= _ceiling(F.col("size"), threshold))
     hubs = _hubs(shortest).selectExpr("token", "b_group AS hub_group")
     entries = join_back(shortest, hubs, ["token"]).withColumn("apart", F.expr("group = hub_group"))
+    # A partner is the smaller set, so it needs the overlap of two of its own size at least.
+    is_early = F.col("remaining") >= _ceiling(F.col("size"), 2 * threshold / (1 + threshold))
+    partners = entries.where(is_early).select("token", "apart", *_as_partner())
+    place = ["token", "apart", "b_size", "b_remaining"]
     return (
         entries.withColumn("apart", F.expr("explode(if(apart, array(false), array(false, true)))"))
-        .join(entries.select("token", "apart", *_as_partner()), ["token", "apart"])
-        .where("group != b_group AND (b_size < size OR b_size = size AND b_key < key)")
-        .where(_may_be_first_match(threshold))
+        .join(partners.select(place).distinct(), ["token", "apart"])
+        .where((F.col("b_size") <= F.col("size")) & _may_be_first_match(threshold))
+        .join(partners, place)
+        .where("group != b_group AND (b_size < size OR b_key < key)")
         .select("key", "b_key")
         .distinct()
     )

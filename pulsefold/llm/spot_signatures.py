@@ -135,7 +135,7 @@ def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
         join_back(entries, entries.groupBy("spot").count(), ["spot"])
         .withColumn("rank", F.row_number().over(rarest_first))
         .where(f"count > 1 AND rank <= size - ceil(size * {ratio}D) + 1")
-        .selectExpr("key", "size", "spot", f"floor(ln(size) / {-math.log(ratio)}D) AS partition")
+        .selectExpr("*", f"floor(ln(size) / {-math.log(ratio)}D) AS partition")
     )
     probes = index.selectExpr(
         "key AS longer_key",
@@ -143,8 +143,10 @@ def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
         "spot",
         "explode(array(partition, partition - 1)) AS partition",
     )
+    # The shorter set of a match can miss fewer signatures than the longer one.
     return (
-        index.join(probes, ["spot", "partition"])
+        index.where(f"rank <= size - ceil(size * {2 * ratio / (1 + ratio)}D) + 1")
+        .join(probes, ["spot", "partition"])
         .where("size < longer OR size = longer AND key < longer_key")
         .where(F.col("size") >= F.col("longer") * ratio)
         .selectExpr("least(key, longer_key) AS key_a", "greatest(key, longer_key) AS key_b")

@@ -95,3 +95,13 @@ def test_a_crowd_of_near_copies_is_tied_up_with_one_pair_each(spark):
     index = prefixes(sets, threshold).cache()
     assert hub_candidates(index.withColumn("group", F.col("key")), threshold).count() == 399
     assert candidates(index.withColumn("group", F.lit(0)), threshold).isEmpty()
+
+
+def test_a_crowd_that_shares_a_little_too_little_meets_nobody(spark):
+    # Any two of these sets have a similarity of 9/11. There are 20 billion such pairs.
+    threshold = Fraction(17, 20)
+    sets = spark.range(200_000).selectExpr(
+        "id AS key", "10L AS size", "array_append(sequence(-9L, -1L), id) AS tokens"
+    )
+    index = prefixes(sets, threshold).withColumn("group", F.col("key"))
+    assert candidates(index, threshold).isEmpty()
