@@ -1,6 +1,7 @@
 """A Spark session tuned for this workload. Jobs give the same results in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch of a stream runs the same plans. Keep their compiled code, and let it be shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -38,3 +42,16 @@ def fixed_partitions(spark: SparkSession) -> int:
     least = 1 if context.master.startswith("local") else 200
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(chosen or max(context.defaultParallelism, least))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those of `settings` that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -10,11 +10,17 @@ from functools import partial
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsefold.session import default_settings
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# Has Spark free a query's shuffle files when the query ends, not at some later garbage collection.
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Free the shuffle files once the result is stored, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python are held several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -48,13 +54,8 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like `materialize`, for large results: as compressed Parquet, which later reads can prune."""
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    setting = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
-    try:
+    with default_settings(spark, _WHILE_STORING):
         rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
-    finally:
-        if setting != "true":
-            spark.conf.set(_FREE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 

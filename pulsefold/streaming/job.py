@@ -1,14 +1,12 @@
 """What all streaming jobs share: starting, catching up on an inbox, and backfilling."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsefold.session import fixed_partitions
+from pulsefold.session import default_settings, fixed_partitions
 from pulsefold.sinks.change_log import ChangeLog
 from pulsefold.sources.tables import read_feed, read_table
 from pulsefold.storage import finished_subfolders, output_folder
@@ -57,7 +55,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoints/main")
             .trigger(**trigger)
         )
-        with _state_settings(feed.sparkSession):
+        spark = feed.sparkSession
+        partitions = {"spark.sql.shuffle.partitions": str(fixed_partitions(spark))}
+        # A query copies the session's settings as it starts, so they can go again straight after.
+        with _STARTING, default_settings(spark, _STATE_SETTINGS | partitions):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> None:
@@ -95,21 +96,3 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: str, key: list[str]) -> ChangeLog:
         return ChangeLog(self.spark, f"{self.folder}/{name}", schema, key)
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings for streaming state that the session leaves open.
-
-    A query copies the session's settings as it starts, so they are taken out again straight after.
-    """
-    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(fixed_partitions(spark))}
-    with _STARTING:
-        unset = [name for name in wanted if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, wanted[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
