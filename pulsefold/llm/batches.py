@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # A task holds a few dozen times this much text in arrays, or as many times its longest document.
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 1 << 20
 
 # Odd constants of SplitMix64, one for each independent family of window hashes.
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)

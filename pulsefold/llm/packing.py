@@ -13,7 +13,7 @@ from pulsefold.llm.batches import binary_slices, borders_of, joined_bytes, run_l
 Records = Mapping[str, np.ndarray]
 
 # The most rows that one batch of records is divided into, so that rows stay well filled.
-FAN_OUT = 4096
+FAN_OUT = 2048
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pulsefold.llm.batches import lists_of, run_lengths, run_starts, small_batch
 from pulsefold.llm.packing import Packing
 from pulsefold.session import fixed_partitions
 
-MARKS_PER_BUCKET = 1_500_000
+MARKS_PER_BUCKET = 1_000_000
 
 # For sizing only: what a word and the space after it usually take.
 BYTES_PER_WORD = 6
@@ -45,7 +45,7 @@ def repeated_marks(
     """Each `key` that has marks which match another, and their ascending `positions`.
 
     `expected` is about how many marks there are. With a `tag_type` of `np.uint32`, up to one mark
-    in 3,000 matches by chance, which suits a filter; with `np.uint64`, one in 10**13. A hash that
+    in 4,000 matches by chance, which suits a filter; with `np.uint64`, one in 10**13. A hash that
     one batch holds three times matches even if none of its marks is indexed.
     """
     buckets = max(-(-expected // MARKS_PER_BUCKET), fixed_partitions(texts.sparkSession))
