@@ -39,10 +39,21 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_few(keys, BROADCAST_KEYS), keys.columns, "left_semi")
 
 
+def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_few(keys, BROADCAST_KEYS), keys.columns, "left_anti")
+
+
+def with_findings(corpus: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document beside its row of `findings`, if any.
+
+    The hint keeps Spark from broadcasting arrays that Parquet makes look small.
+    """
+    return corpus.select("key", "doc_id", "text").join(findings.hint("merge"), "key", "left")
+
+
 def documents_without(corpus: DataFrame, rejected: DataFrame) -> DataFrame:
     """The original rows of a `keyed` corpus, less those whose key is among the `rejected`."""
-    keys = broadcast_if_few(rejected.select("key"), BROADCAST_KEYS)
-    return corpus.join(keys, "key", "left_anti").select("row.*")
+    return lacking_keys(corpus, rejected.select("key")).select("row.*")
 
 
 def text_bytes(rows: DataFrame) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import let, named
-from pulsefold.llm.corpus import BROADCAST_KEYS, having_keys, keyed
+from pulsefold.llm.corpus import BROADCAST_KEYS, having_keys, keyed, with_findings
 from pulsefold.llm.edit_distance import bounded_edit_distance
 from pulsefold.operators.groups import broadcast_if_few, first_per_group
 from pulsefold.storage import Store, scratch_tables, store
@@ -65,7 +65,7 @@ def dedup_lines(
     blanks = f"transform(lines, (line, number) -> if({_HAS_CONTENT}, -1, number))"
     unique = "coalesce(array_except(firsts, echoes), array())"
     return (
-        corpus.join(firsts, "key", "left")
+        with_findings(corpus, firsts)
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("kept", F.expr(f"sort_array(concat({unique}, array_remove({blanks}, -1)))"))
         .select(

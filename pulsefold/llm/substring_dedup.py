@@ -29,7 +29,7 @@ from pulsefold.llm.batches import (
     window_hashes,
     window_starts,
 )
-from pulsefold.llm.corpus import having_keys, keyed, text_bytes
+from pulsefold.llm.corpus import having_keys, keyed, text_bytes, with_findings
 from pulsefold.llm.repeats import BYTES_PER_WORD, Marks, repeated_marks
 from pulsefold.llm.spans import SPANS, listed_positions, maximal_spans, total_lengths
 from pulsefold.storage import scratch_tables, store
@@ -63,8 +63,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
         extensions = min(words, n_hits * (min_words - block + 1))
         hit_texts = having_keys(texts, hits.select("key")).join(hits, "key")
         repeats = store(repeated_marks(hit_texts, extend, extensions, np.uint64))
-    marked = corpus.select("key", "doc_id", "text").join(repeats, "key", "left")
-    return marked.mapInArrow(partial(_cut, width=min_words), _RESULT)
+    return with_findings(corpus, repeats).mapInArrow(partial(_cut, width=min_words), _RESULT)
 
 
 def _blocks_and_probes(batch: pa.RecordBatch, block: int) -> Marks:

@@ -33,7 +33,7 @@ from pulsefold.llm.batches import (
     window_starts,
 )
 from pulsefold.llm.burrows_wheeler import repeated_starts
-from pulsefold.llm.corpus import having_keys, keyed
+from pulsefold.llm.corpus import having_keys, keyed, with_findings
 from pulsefold.llm.repeats import Marks, repeated_marks
 from pulsefold.llm.spans import SPANS, listed_positions, maximal_spans, total_lengths
 from pulsefold.operators.groups import join_back
@@ -79,7 +79,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, crowd: int = CR
             .groupBy("key")
             .agg(*named(starts="collect_list(origin + start)", ends="collect_list(origin + end)"))
         )
-    marked = corpus.select("key", "doc_id", "text").join(removals, "key", "left")
+    marked = with_findings(corpus, removals)
     return marked.mapInArrow(_cut, _RESULT).selectExpr("*", "make_valid_utf8(string(kept)) AS text")
 
 
