@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import named
-from pulsefold.llm.corpus import keyed
+from pulsefold.llm.corpus import having_keys, keyed, lacking_keys, with_findings
 from pulsefold.llm.entities import (
     draw,
     given_name_surrogates,
@@ -63,15 +63,13 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     woven = F.zip_with(
         F.split("text", pattern), "replacements", lambda gap, new: F.concat_ws("", gap, new)
     )
-    is_unchanged = F.col("replacements").isNull()
-    return corpus.join(changes, "key", "left").select(
+    keys = changes.select("key")
+    changed = with_findings(having_keys(corpus, keys), changes).select(
         "doc_id",
-        *named(
-            text=F.when(is_unchanged, F.col("text")).otherwise(F.array_join(woven, "")),
-            n_replaced="bigint(coalesce(array_size(replacements), 0))",
-            kinds="coalesce(kinds, array())",
-        ),
+        *named(text=F.array_join(woven, ""), n_replaced="bigint(size(replacements))"),
+        "kinds",
     )
+    return changed.union(lacking_keys(corpus, keys).selectExpr("doc_id", "text", "0L", "array()"))
 
 
 def _assign(entities: DataFrame, secret: str, scratch: Store) -> DataFrame:
