@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from pulsefold.llm.batches import binary_slices, borders_of, joined_bytes
 
 # The most pieces that a worker remembers, at about 150 bytes each, and the longest of them.
-_MEMO_PIECES = 1 << 20
+_MEMO_PIECES = 1 << 18
 _MEMO_PIECE_BYTES = 48
 
 _PIECES_PER_CALL = 256
