@@ -51,6 +51,11 @@ def with_findings(corpus: DataFrame, findings: DataFrame) -> DataFrame:
     return corpus.select("key", "doc_id", "text").join(findings.hint("merge"), "key", "left")
 
 
+def having_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Like `with_findings`, but only the texts that have any, which spares the rest a shuffle."""
+    return having_keys(texts, findings.select("key")).join(findings.hint("merge"), "key")
+
+
 def documents_without(corpus: DataFrame, rejected: DataFrame) -> DataFrame:
     """The original rows of a `keyed` corpus, less those whose key is among the `rejected`."""
     return lacking_keys(corpus, rejected.select("key")).select("row.*")

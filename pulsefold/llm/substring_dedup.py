@@ -29,7 +29,7 @@ from pulsefold.llm.batches import (
     window_hashes,
     window_starts,
 )
-from pulsefold.llm.corpus import having_keys, keyed, text_bytes, with_findings
+from pulsefold.llm.corpus import having_findings, keyed, text_bytes, with_findings
 from pulsefold.llm.repeats import BYTES_PER_WORD, Marks, repeated_marks
 from pulsefold.llm.spans import SPANS, listed_positions, maximal_spans, total_lengths
 from pulsefold.storage import scratch_tables, store
@@ -61,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
         extend = partial(_extensions, block=block, width=min_words)
         n_hits = hits.agg(F.sum(F.size("positions"))).first()[0] or 0
         extensions = min(words, n_hits * (min_words - block + 1))
-        hit_texts = having_keys(texts, hits.select("key")).join(hits, "key")
+        hit_texts = having_findings(texts, hits)
         repeats = store(repeated_marks(hit_texts, extend, extensions, np.uint64))
     return with_findings(corpus, repeats).mapInArrow(partial(_cut, width=min_words), _RESULT)
 

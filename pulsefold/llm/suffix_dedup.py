@@ -33,7 +33,7 @@ from pulsefold.llm.batches import (
     window_starts,
 )
 from pulsefold.llm.burrows_wheeler import repeated_starts
-from pulsefold.llm.corpus import having_keys, keyed, with_findings
+from pulsefold.llm.corpus import having_findings, keyed, with_findings
 from pulsefold.llm.repeats import Marks, repeated_marks
 from pulsefold.llm.spans import SPANS, listed_positions, maximal_spans, total_lengths
 from pulsefold.operators.groups import join_back
@@ -135,10 +135,8 @@ def _with_bytes(variants: DataFrame, texts: DataFrame, scratch: Store) -> DataFr
     )
     pieces = """transform(cuts, cut -> struct(
         cut.variant, cut.anchor, substr(bytes, cut.start + 1, cut.size) AS text))"""
-    return (
-        having_keys(texts, cuts.select("key"))
-        .join(cuts, "key")
-        .selectExpr(f"inline(transform(array(binary(text)), bytes -> {pieces})[0])")
+    return having_findings(texts, cuts).selectExpr(
+        f"inline(transform(array(binary(text)), bytes -> {pieces})[0])"
     )
 
 
