@@ -4,17 +4,21 @@ After Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document
 (2003). Equal windows of words have the same least k-gram hash, so joining on those minima misses
 no shared window, and only a third of all positions take part. Hits are then extended to whole
 windows and compared word for word, so a hash collision costs time and nothing else.
+
+Items often share a passage, such as an instruction. It is searched for once, and its items are
+looked up once for each document that holds it, however often it stands there.
 """
 
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import named
-from pulsefold.llm.corpus import BROADCAST_KEYS, documents_without, having_keys, keyed
+from pulsefold.llm.corpus import BROADCAST_KEYS, documents_without, having_findings, keyed
 from pulsefold.operators.groups import broadcast_if_few
-from pulsefold.storage import store
+from pulsefold.storage import Store, scratch_tables, store
 
 # A word is a run of lower-case ASCII letters, digits and anything outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -25,6 +29,18 @@ _RUNS_OF_HITS = """zip_with(
     (first, last) -> named_struct('start', first, 'end', last + 1))"""
 
 
+class _Search(NamedTuple):
+    """`sizes` has every `key` with its `doc_id` and `n_words`.
+
+    `found` has the keys with any match, the words that are `hits`, and the `passages` that occur.
+    `owners` has each `passage` with every `item_id` that it belongs to.
+    """
+
+    sizes: DataFrame
+    found: DataFrame
+    owners: DataFrame
+
+
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
 ) -> DataFrame:
@@ -37,7 +53,27 @@ def benchmark_overlap(
     runs, counted from 0) and the sorted `item_ids`. Null and empty texts have no words and match
     nothing. A repeated item counts once; one without an id marks words but is not listed.
     """
-    return _overlap(keyed(docs), benchmark, window, gram).drop("key")
+    sizes, found, owners = _search(keyed(docs), benchmark, window, gram, store)
+    quoted = (
+        found.selectExpr("key", "explode(passages) AS passage")
+        .join(owners, "passage")
+        .groupBy("key")
+        .agg(*named(item_ids="sort_array(collect_set(item_id))"))
+    )
+    return (
+        sizes.join(found.select("key", "hits").hint("merge"), "key", "left")
+        .join(quoted.hint("merge"), "key", "left")
+        .withColumn("hits", F.expr("coalesce(hits, array())"))
+        .select(
+            "doc_id",
+            *named(
+                n_words="bigint(n_words)",
+                n_hit="bigint(size(hits))",
+                spans=_RUNS_OF_HITS,
+                item_ids="coalesce(item_ids, array())",
+            ),
+        )
+    )
 
 
 def drop_contaminated(
@@ -45,21 +81,26 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` in which `benchmark_overlap` finds nothing."""
     corpus = keyed(docs)
-    hit = _overlap(corpus, benchmark, window, gram).where("n_hit > 0")
-    return documents_without(corpus, store(hit.select("key")))
+    with scratch_tables(docs.sparkSession) as scratch:
+        hit = store(_search(corpus, benchmark, window, gram, scratch).found.select("key"))
+    return documents_without(corpus, hit)
 
 
-def _overlap(corpus: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+def _search(
+    corpus: DataFrame, benchmark: DataFrame, window: int, gram: int, keep: Store
+) -> _Search:
     if min(window, gram) < 1:
         raise ValueError("window and gram must be at least 1")
-    passages = store(_item_windows(benchmark, window))
+    items = keep(_item_windows(benchmark, window))
+    distinct = items.select("length", "words").distinct()
+    passages = keep(distinct.withColumn("passage", F.monotonically_increasing_id()))
     lengths = {window, *(row[0] for row in passages.select("length").distinct().collect())}
-    wanted = store(_winnow(passages, window, gram).select("fingerprint").distinct())
+    wanted = keep(_winnow(passages, window, gram).select("fingerprint").distinct())
 
     words = corpus.select("key", "doc_id", _words().alias("words"))
     per_length = words.select("*", F.explode(F.lit(sorted(lengths))).alias("length"))
     # Each document's first fingerprint goes on even without a hit, to carry its number of words.
-    probed = store(
+    probed = keep(
         _winnow(per_length, window, gram)
         .join(
             broadcast_if_few(wanted.withColumn("hit", F.lit(True)), BROADCAST_KEYS),
@@ -70,31 +111,15 @@ def _overlap(corpus: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
         .groupBy("key", "doc_id", "n_words")
         .agg(F.expr("collect_list(struct(start, length)) FILTER (WHERE hit) AS seeds"))
     )
-    found = (
+    covered = "flatten(collect_set(sequence(start, start + length - 1)))"
+    found = keep(
         _extend(corpus, probed.where("size(seeds) > 0").select("key", "seeds"), gram)
         .join(passages, ["length", "words"])
         .groupBy("key")
-        .agg(
-            *named(
-                hits="flatten(collect_set(sequence(start, start + length - 1)))",
-                item_ids="sort_array(collect_set(item_id))",
-            )
-        )
-    )
-    return (
-        probed.join(found, "key", "left")
-        .withColumn("hits", F.expr("sort_array(array_distinct(coalesce(hits, array())))"))
-        .select(
-            "key",
-            "doc_id",
-            *named(
-                n_words="bigint(n_words)",
-                n_hit="bigint(size(hits))",
-                spans=_RUNS_OF_HITS,
-                item_ids="coalesce(item_ids, array())",
-            ),
-        )
+        .agg(*named(hits=f"sort_array(array_distinct({covered}))", passages="collect_set(passage)"))
     )
+    owners = passages.join(items, ["length", "words"]).select("passage", "item_id")
+    return _Search(probed.drop("seeds"), found, owners)
 
 
 def _words() -> Column:
@@ -139,8 +164,7 @@ def _extend(corpus: DataFrame, seeded: DataFrame, gram: int) -> DataFrame:
         sequence(seed.start, seed.start + greatest(seed.length - {gram}, 0)),
         start -> named_struct('start', start, 'length', seed.length))))"""
     return (
-        having_keys(corpus, seeded.select("key"))
-        .join(seeded, "key")
+        having_findings(corpus, seeded)
         .select("key", _words().alias("document"), F.expr(windows).alias("windows"))
         .selectExpr("key", "document", "inline_outer(windows)")
         .selectExpr("key", "start", "length", "slice(document, start + 1, length) AS words")

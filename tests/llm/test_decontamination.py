@@ -62,3 +62,14 @@ def test_the_job_sorts_item_ids_as_strings(spark):
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [(1, "some text"), (None, None)])
     assert plain(drop_contaminated(docs, spark.createDataFrame([], ITEMS))) == plain(docs)
+
+
+def test_a_passage_of_many_items_may_stand_many_times_in_one_document(spark):
+    instruction, times = "read the question and pick the best of four answers ", 30_000
+    benchmark = spark.range(times).selectExpr("id AS item_id", f"'{instruction}' AS text")
+    docs = documents(spark, [(1, instruction * times), (2, "clean")])
+    # Pairing every occurrence with every item would take 900 million rows.
+    assert plain(benchmark_overlap(docs, benchmark)) == [
+        (1, 10 * times, 10 * times, [(0, 10 * times)], list(range(times))),
+        (2, 1, 0, [], []),
+    ]
