@@ -7,6 +7,7 @@ rounded up or down. Since they are laid out by size, the words taken from a sour
 by less than its longest document.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,8 +42,9 @@ def mixing_plan(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     only, and `draws=1` keeps every document's chance exact. The same `seed` gives the same mix.
 
     Returns `doc_id`, `size`, `source_size`, `target`, `taken` (all in words), `source` and
-    `copies`. Null is a source like any other. A source without a weight or without words gives
-    nothing. Null and empty texts have size 0 and are sampled at their source's rate.
+    `copies`. Null is a source like any other. A source gives nothing if it has no words, or if its
+    weight is missing, NaN or negative; of several weights the greatest counts. Null and empty
+    texts have size 0 and are sampled at their source's rate.
     """
     return _plan(keyed(docs), weights, **options).drop("key")
 
@@ -66,6 +68,10 @@ def _plan(
     draws: int = 16,
     seed: int = 0,
 ) -> DataFrame:
+    if not 0 <= share < math.inf:
+        raise ValueError("share must be finite and not negative")
+    if min(max_copies, draws) < 1:
+        raise ValueError("max_copies and draws must be at least 1")
     # Inside a struct, a null source joins and groups like any other.
     sizes = store(
         corpus.select(
@@ -111,12 +117,14 @@ def _copies(seed: int) -> Column:
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Each source's `source_size` and `target`, and the copies `expected` of its documents."""
-    given = weights.groupBy(F.struct("source").alias("stratum")).agg(*named(weight="max(weight)"))
+    given = weights.groupBy(F.struct("source").alias("stratum")).agg(
+        *named(weight="max(nanvl(double(weight), 0))")
+    )
     sources = store(
         sizes.groupBy("stratum")
         .agg(F.sum("size").alias("source_size"))
         .join(given, "stratum", "left")
-        .withColumn("weight", F.expr("greatest(double(weight), 0)"))
+        .withColumn("weight", F.expr("greatest(weight, 0)"))
     )
     ceiling = F.col("source_size") * max_copies
     # Words per unit of weight. Each pass raises it by what the full sources cannot supply.

@@ -57,3 +57,19 @@ def test_the_mix_follows_its_plan_on_any_partitioning_and_changes_with_the_seed(
 def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
     docs = documents(spark, [(1, "a b", "s"), (1, "a b", "s"), (None, "c", "s"), (None, None, "s")])
     assert plain(mix_sources(docs, repeating_weights(docs, [1]))) == plain(docs)
+
+
+def test_sources_without_a_usable_weight_give_nothing(spark):
+    docs = documents(spark, [(1, "w w w", "a"), (2, "w", "b"), (3, "w", "c"), (4, "w", "d")])
+    given = [("a", 1.0), ("a", math.nan), ("b", math.nan), ("c", -1.0), ("d", None)]
+    plan = mixing_plan(docs, spark.createDataFrame(given, "source string, weight double"))
+    assert plain(plan.select("source", "copies")) == [("a", 2), ("b", 0), ("c", 0), ("d", 0)]
+
+
+@pytest.mark.parametrize(
+    "options", [{"share": math.nan}, {"share": -1}, {"max_copies": 0}, {"draws": 0}]
+)
+def test_options_that_allow_no_mix_are_refused(spark, options):
+    weights = spark.createDataFrame([("a", 1)], ["source", "weight"])
+    with pytest.raises(ValueError):
+        mixing_plan(documents(spark, [(1, "w", "a")]), weights, **options)
