@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pulsefold.jobs import JOBS, Job
@@ -19,13 +19,17 @@ _PARSERS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+    program: str = "pulsefold",
+) -> None:
     """Run one job, and store its result as the table `<job>_result` in the output folder."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     name, source, folder, master, show = (
         options.pop(key) for key in ("job", "input", "output", "master", "show")
     )
-    job = JOBS[name]
+    job = jobs[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = folder
     keep_result = options.pop("result")
@@ -37,11 +41,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Job] = JOBS, program: str = "pulsefold"
+) -> argparse.ArgumentParser:
     """A subcommand for each job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="pulsefold", description=main.__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=main.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder of input tables or files")
