@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The most Arrow data that becomes Python objects at once, unless one row is larger. As objects it
+# takes many times the space.
+_CONVERTED_BYTES = 1 << 19
+
 
 def map_records(
     rows: DataFrame,
@@ -19,8 +23,17 @@ def map_records(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(record for batch in batches for record in batch.to_pylist())
+        results = convert(record for batch in batches for record in _records(batch))
         while records := list(islice(results, batch_size)):
             yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
     return rows.mapInArrow(convert_batches, schema)
+
+
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    half = len(batch) // 2
+    if half and batch.nbytes > _CONVERTED_BYTES:
+        yield from _records(batch[:half])
+        yield from _records(batch[half:])
+    else:
+        yield from batch.to_pylist()

@@ -1,6 +1,7 @@
 import errno
 import json
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from pulsefold.plans.intake.hdf5_folder import ingest_hdf5_folder
 from pulsefold.plans.publishing.documents import hdf5_folder_to_json
 from pulsefold.sources.folders import list_files
 from pulsefold.sources.hdf5 import read_outlines
+from pulsefold.sources.records import map_records
 from pulsefold.streaming.new_files import NewHdf5Files, process_new_recordings
 from tests.support.results import tuples
 from tests.support.rows import NAN, T0, flat_file
@@ -268,6 +270,22 @@ def test_listing_skips_no_name(spark, tmp_path):
     assert listed == [(name, 0) for name in names]
 
 
+def test_long_rows_become_python_objects_a_few_at_a_time(spark):
+    def count_objects(rows):
+        before = sys.getallocatedblocks()
+        for row in rows:
+            held = sys.getallocatedblocks() - before
+            yield {"id": row["id"], "total": sum(row["readings"]), "held": held}
+
+    lengths = [10_000] * 100 + [1] * 900
+    rows = spark.range(1000, numPartitions=1).selectExpr(
+        "id", "array_repeat(double(id), if(id < 100, 10000, 1)) AS readings"
+    )
+    seen = map_records(rows, count_objects, "id bigint, total double, held bigint").collect()
+    assert [(row.id, row.total) for row in seen] == [(n, n * k) for n, k in enumerate(lengths)]
+    assert max(row.held for row in seen) < sum(lengths) / 5
+
+
 def test_incomplete_flat_uploads_are_set_aside_and_a_rerun_adds_nothing(spark, tables, tmp_path):
     faults = [{}, {"open_error": ""}, {"x": None}, {"x": [1.0, 2.0]}]
     data = tables(flat_files=[flat_file(n, "a.hdf5", 0) | fault for n, fault in enumerate(faults)])
