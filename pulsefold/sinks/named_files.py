@@ -12,6 +12,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from pulsefold.storage import make_folder, materialize, open_filesystem
@@ -40,8 +41,11 @@ def write_named_files(parts: DataFrame, key: str, folder: str, drafts: str) -> D
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (filesystem, root), (_, draft_root) = open_filesystem(folder), open_filesystem(drafts)
+        # Tasks that shared one folder of drafts would wait for each other at its lock.
+        own_drafts = f"{draft_root}/{TaskContext.get().partitionId()}"
+        filesystem.create_dir(own_drafts)
         for name, chunks in groupby(_chunks(batches), key=attrgetter("output_file")):
-            draft = f"{draft_root}/{uuid.uuid4().hex}"
+            draft = f"{own_drafts}/{uuid.uuid4().hex}"
             try:
                 _write_whole(filesystem, draft, f"{root}/{name}", chunks)
             except (OSError, pa.ArrowInvalid) as error:

@@ -4,6 +4,7 @@ Spark's file sources skip empty files and names that start with a dot or an unde
 a colon in a file name. Uploads and published documents have all of these.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from functools import reduce
 
@@ -16,31 +17,46 @@ from pulsefold.storage import materialize, open_filesystem, qualified
 
 _ENTRY = "path string, is_folder boolean, size_bytes bigint, uploaded_at timestamp"
 
+# How many folders of one subtree a task lists before it hands the rest back to be dealt out.
+_FOLDERS_PER_VISIT = 32
+
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file beneath `root`: its relative path, size_bytes, and last change as uploaded_at.
 
-    The tree is walked a level at a time, with each level's folders dealt out over the cluster.
+    Subtrees are dealt out over the cluster. A small one is finished in one visit, so that its
+    levels don't cost a Spark job each, and what is left of a large one is dealt out again.
     """
     uri = qualified(spark, root)
 
     def list_folders(folders: Iterator[dict]) -> Iterator[dict]:
         filesystem, top = open_filesystem(uri)
         for folder in folders:
-            for entry in filesystem.get_file_info(fs.FileSelector(f"{top}/{folder['path']}")):
-                yield {
-                    "path": f"{folder['path']}/{entry.base_name}".removeprefix("/"),
-                    "is_folder": entry.type == fs.FileType.Directory,
-                    "size_bytes": entry.size,
-                    "uploaded_at": entry.mtime,
-                }
-
-    levels = []
+            yield from _visit(filesystem, top, folder["path"])
+
+    found = []
     folders = spark.sql("SELECT '' AS path")
     while True:
         entries = materialize(map_records(folders, list_folders, _ENTRY))
-        levels.append(entries.where("NOT is_folder").drop("is_folder"))
+        found.append(entries.where("NOT is_folder").drop("is_folder"))
         folders = entries.where("is_folder").select("path")
         if folders.isEmpty():
-            return reduce(DataFrame.union, levels)
+            return reduce(DataFrame.union, found)
         folders = spread(folders, "path")
+
+
+def _visit(filesystem: fs.FileSystem, top: str, subtree: str) -> Iterator[dict]:
+    """The files in a subtree's uppermost folders, and the folders that are still to be listed."""
+    waiting, listed = deque([subtree]), 0
+    while waiting and listed < _FOLDERS_PER_VISIT:
+        folder = waiting.popleft()
+        listed += 1
+        for entry in filesystem.get_file_info(fs.FileSelector(f"{top}/{folder}")):
+            path = f"{folder}/{entry.base_name}".removeprefix("/")
+            if entry.type == fs.FileType.Directory:
+                waiting.append(path)
+            else:
+                details = {"size_bytes": entry.size, "uploaded_at": entry.mtime}
+                yield {"path": path, "is_folder": False, **details}
+    for path in waiting:
+        yield {"path": path, "is_folder": True}

@@ -37,6 +37,10 @@ Opener = Callable[[pa.NativeFile], AbstractContextManager]
 
 SLICE_LENGTH = 1_000_000
 
+# Slices go back to Spark once they hold so many samples. Even an empty one counts for some.
+_BATCH_SAMPLES = 100_000
+_SLICE_OVERHEAD = 100
+
 # The datasets that are read from a grouped file, beneath its first top-level group.
 GROUPED_DATASETS = {
     "acc": f"{SENSORS['acc']}/{FIRST_CHANNEL}/Data/t",
@@ -92,23 +96,32 @@ def decode(
     root: str,
     layout: str,
     opener: Opener = open_with_h5py,
-    land: Callable[[DataFrame], DataFrame] = materialize,
+    land: Callable[[DataFrame], DataFrame] | None = None,
     slice_length: int = SLICE_LENGTH,
 ) -> tuple[DataFrame, DataFrame]:
     """The headers and samples of outlined files that have a recording_id, read as one `layout`.
 
-    `land` stores the samples, so that files are decoded once. A slice that cannot be read lands as
-    one empty sample with a read_error, which becomes the decode_error of its file.
+    Files are decoded once: `land` stores the samples, or else they are kept as whole slices, which
+    costs far less than a row for each. A slice that cannot be read gives one empty sample with a
+    read_error, which becomes the decode_error of its file.
     """
-    headers_of, series_of, columns = _READERS[layout]
-    slices = series_of(outlines).where("length > 0")
-    slices = slices.selectExpr("*", f"explode(sequence(0, length - 1, {slice_length})) AS start")
-    keep = [name for name in ("recording_id", "channel") if name in slices.columns]
-    arrays = _read_slices(slices, keep, columns, root, opener, slice_length)
-    samples = zip_samples(arrays, [*keep, "read_error"], {name: name for name in columns})
-    samples = land(samples.drop("position"))
-
-    failures = samples.where("read_error IS NOT NULL").groupBy("recording_id")
+    headers_of, series_of, labels, columns = _READERS[layout]
+    slices = (
+        series_of(outlines)
+        .withColumn("longest", F.array_max("series.length"))
+        .where("longest > 0")
+        .withColumn("start", F.expr(f"explode(sequence(0, longest - 1, {slice_length}))"))
+        .withColumn("series", F.expr("filter(series, s -> s.length > start)"))
+    )
+    arrays = _read_slices(slices, labels, columns, root, opener, slice_length)
+    if land is None:
+        stored = arrays = materialize(arrays)
+    keep = ["recording_id", *labels, "read_error"]
+    samples = zip_samples(arrays, keep, {name: name for name in columns}).drop("position")
+    if land is not None:
+        stored = samples = land(samples)
+
+    failures = stored.where("read_error IS NOT NULL").groupBy("recording_id")
     headers = (
         headers_of(outlines)
         .join(failures.agg(F.min("read_error").alias("read_error")), "recording_id", "left")
@@ -126,7 +139,8 @@ def _try_reading(
     Trouble with the storage is not the file's fault. It is tried again, and then fails the task.
     """
     for pause in _PAUSES:
-        time.sleep(pause)
+        if pause:
+            time.sleep(pause)
         try:
             return _read_or_blame(filesystem, path, opener, read)
         except OSError as error:
@@ -158,6 +172,8 @@ def _find(node, path: str):
     """The group or dataset at `path`, or None. It goes step by step, as one may be a dataset."""
     for name in path.split("/"):
         node = node.get(name) if isinstance(node, Mapping) else None
+        if node is None:
+            break
     return node
 
 
@@ -187,33 +203,58 @@ def _attribute(file, name: str) -> dict | None:
 
 def _read_slices(
     slices: DataFrame,
-    keep: list[str],
+    labels: tuple[str, ...],
     columns: tuple[str, ...],
     root: str,
     opener: Opener,
     slice_length: int,
 ) -> DataFrame:
-    """One row per slice, with an array for each of `columns`; all NaN if it has no dataset."""
+    """One row per slice and series, with an array for each of `columns`; all NaN without a dataset.
+
+    One opening of a file serves all its series. If that fails, each is tried on its own, so that
+    a damaged one costs the others nothing.
+    """
     uri = qualified(slices.sparkSession, root)
 
-    def read_arrays(file, wanted: dict) -> dict:
-        start, stop = wanted["start"], min(wanted["start"] + slice_length, wanted["length"])
+    def read_arrays(file, start: int, wanted: dict) -> dict:
+        stop = min(start + slice_length, wanted["length"])
         blank = np.full(stop - start, np.nan)
         return {
             column: _read_numbers(_find(file, name), start, stop) if name else blank
             for column, name in zip(columns, wanted["datasets"], strict=True)
         }
 
+    def read_series(attempt: Callable, start: int, series: list[dict]) -> Iterator[dict]:
+        found, error = attempt(
+            lambda file: {n: read_arrays(file, start, wanted) for n, wanted in enumerate(series)}
+        )
+        for n, wanted in enumerate(series):
+            if error is None:
+                yield wanted | found[n]
+            elif len(series) > 1:
+                yield from read_series(attempt, start, [wanted])
+            else:
+                yield {**wanted, **dict.fromkeys(columns, [None]), "read_error": error}
+
     def read(requests: Iterator[dict]) -> Iterator[dict]:
         filesystem, top = open_filesystem(uri)
-        for wanted in requests:
-            path, read_wanted = f"{top}/{wanted['path']}", partial(read_arrays, wanted=wanted)
-            arrays, error = _try_reading(filesystem, path, opener, read_wanted)
-            yield {**wanted, **dict.fromkeys(columns, [None]), **arrays, "read_error": error}
-
-    fields = ", ".join(f"{column} array<double>" for column in columns)
-    schema = f"{slices.select(keep).schema.toDDL()}, read_error string, {fields}"
-    return map_records(spread(slices, "path", "start"), read, schema, batch_size=4)
+        for request in requests:
+            attempt = partial(_try_reading, filesystem, f"{top}/{request['path']}", opener)
+            for result in read_series(attempt, request["start"], request["series"]):
+                yield {"recording_id": request["recording_id"], **result}
+
+    fields = [
+        slices.select("recording_id").schema.toDDL(),
+        *(f"{name} string" for name in (*labels, "read_error")),
+        *(f"{column} array<double>" for column in columns),
+    ]
+    return map_records(
+        spread(slices, "path", "start"),
+        read,
+        ", ".join(fields),
+        batch_size=_BATCH_SAMPLES,
+        size_of=lambda result: len(result["t"]) + _SLICE_OVERHEAD,
+    )
 
 
 def _read_numbers(dataset, start: int, stop: int) -> np.ndarray:
@@ -247,11 +288,15 @@ def _grouped_series(outlines: DataFrame) -> DataFrame:
     return outlines.selectExpr(
         "recording_id",
         "path",
-        """stack(3,
-            'acc', array({acc}, NULL), lengths.acc,
-            'hr', array({hr}, {hr_value}), if(lengths.hr = lengths.hr_value, lengths.hr, NULL),
-            'step', array({step}, NULL), lengths.step
-        ) AS (channel, datasets, length)""".format(**paths),
+        """array(
+            struct('acc' AS channel, array({acc}, NULL) AS datasets, lengths.acc AS length),
+            struct(
+                'hr' AS channel,
+                array({hr}, {hr_value}) AS datasets,
+                if(lengths.hr = lengths.hr_value, lengths.hr, NULL) AS length
+            ),
+            struct('step' AS channel, array({step}, NULL) AS datasets, lengths.step AS length)
+        ) AS series""".format(**paths),
     )
 
 
@@ -272,11 +317,11 @@ def _flat_headers(outlines: DataFrame) -> DataFrame:
 
 def _flat_series(outlines: DataFrame) -> DataFrame:
     complete = _flat_headers(outlines).where("missing_dataset IS NULL AND lengths_match")
-    datasets = F.lit(list(FLAT_DATASETS.values()))
-    return complete.select("recording_id", "path", *named(datasets=datasets, length="lengths.t"))
+    series = F.struct(*named(datasets=F.lit(list(FLAT_DATASETS.values())), length="lengths.t"))
+    return complete.select("recording_id", "path", F.array(series).alias("series"))
 
 
 _READERS = {
-    "grouped": (_grouped_headers, _grouped_series, ("t", "value")),
-    "flat": (_flat_headers, _flat_series, tuple(FLAT_DATASETS)),
+    "grouped": (_grouped_headers, _grouped_series, ("channel",), ("t", "value")),
+    "flat": (_flat_headers, _flat_series, (), tuple(FLAT_DATASETS)),
 }

@@ -1,7 +1,6 @@
 """Run a Python generator over rows that each stand for a file or a folder."""
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,13 +17,23 @@ def map_records(
     convert: Callable[[Iterator[dict]], Iterator[dict]],
     schema: str,
     batch_size: int = 1000,
+    size_of: Callable[[dict], int] = lambda record: 1,
 ) -> DataFrame:
-    """Pass each partition through `convert` as dictionaries. Fields left out become null."""
+    """Pass each partition through `convert` as dictionaries. Fields left out become null.
+
+    Results go back to Spark as soon as their sizes add up to `batch_size`.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(record for batch in batches for record in _records(batch))
-        while records := list(islice(results, batch_size)):
+        records, size = [], 0
+        for result in convert(record for batch in batches for record in _records(batch)):
+            records.append(result)
+            size += size_of(result)
+            if size >= batch_size:
+                yield pa.RecordBatch.from_pylist(records, arrow_schema)
+                records, size = [], 0
+        if records:
             yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
     return rows.mapInArrow(convert_batches, schema)

@@ -11,6 +11,7 @@ from pulsefold.layouts import FLAT, GROUPED
 from pulsefold.plans.intake.files import ingest_flat_files
 from pulsefold.plans.intake.hdf5_folder import ingest_hdf5_folder
 from pulsefold.plans.publishing.documents import hdf5_folder_to_json
+from pulsefold.sinks.change_log import ChangeLog
 from pulsefold.sources.folders import list_files
 from pulsefold.sources.hdf5 import read_outlines
 from pulsefold.sources.records import map_records
@@ -270,6 +271,52 @@ def test_listing_skips_no_name(spark, tmp_path):
     assert listed == [(name, 0) for name in names]
 
 
+def test_a_wide_and_deep_tree_is_listed_whole_without_a_job_for_each_level(spark, tmp_path):
+    depth = 40
+    names = [f"{'d/' * n}f" for n in range(depth)] + [f"w/{n}/x/f" for n in range(100)]
+    for name in names:
+        Path(tmp_path, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(tmp_path, name).touch()
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        listed = list_files(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(row.path for row in listed.collect()) == sorted(names)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("listing")) < depth
+
+
+def test_a_file_is_opened_once_for_its_outline_and_once_for_all_its_sensors(spark, tmp_path):
+    def opener(stream):
+        with Path(tmp_path, "openings").open("a") as log:
+            log.write("x")
+        return StandInFile(stream)
+
+    write_stand_in(tmp_path / "in/a.h5", grouped_datasets([0], [(0, 70), (1, 72)], [1, 2, 3]))
+    minutes = process_new_recordings(spark, f"{tmp_path}/in", opener=opener)
+    assert tuples(minutes, "path", "heart_rate", "step_count") == [("a.h5", 71, 3)]
+    assert Path(tmp_path, "openings").read_text() == "xx"
+
+
+@pytest.mark.parametrize(
+    ("layout", "datasets"), [(GROUPED, grouped_datasets([0])), (FLAT, flat_datasets([0]))]
+)
+def test_a_sweep_broadcasts_no_minutes(spark, tmp_path, capsys, layout, datasets):
+    class ExplainedLog(ChangeLog):
+        def upsert(self, rows, *args, **kwargs):
+            rows.explain()
+            return super().upsert(rows, *args, **kwargs)
+
+    write_stand_in(tmp_path / "a.hdf5", datasets)
+    job = NewHdf5Files(spark, layout, str(tmp_path), opener=StandInFile)
+    job.minutes = ExplainedLog(**vars(job.minutes))
+    job.sweep()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+    assert tuples(job.result(), "path") == [("a.hdf5",)]
+
+
 def test_long_rows_become_python_objects_a_few_at_a_time(spark):
     def count_objects(rows):
         before = sys.getallocatedblocks()
